@@ -38,9 +38,9 @@ def date_spine(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def month_text(day: Column) -> Column:
-    """A date's month as ``yyyy-MM``."""
-    return F.substring(day.cast("string"), 1, 7)
+def month_number(day: Column) -> Column:
+    """A date's month as the integer ``yyyyMM``."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -13,10 +13,10 @@ _MAX_NEWTON_STEPS = 200
 
 def huber_line(days: Column, weights: Column, threshold: float) -> Column:
     """The line of least loss, as an array of its slope, its value on the mean day and its loss."""
-    return per_series(_huber_line, days, weights, threshold=threshold)
+    return per_series(fit_huber_line, days, weights, threshold=threshold)
 
 
-def _huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
+def fit_huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
     """Newton steps with an exact line search, which end on the minimum (Madsen and Nielsen 1990)."""
     design = np.column_stack([x - x.mean(), np.ones_like(x)])
 

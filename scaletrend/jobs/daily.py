@@ -37,7 +37,7 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
 
     written = log.written_after(seen)
     same_ids = store.scan_months(months_of(written, id_date(F.col("doc_id"))), version=seen)
-    displaced = same_ids.join(written, DOC_KEY, "left_semi")
+    displaced = same_ids.join(written, DOC_KEY, "semi")
     with staging(spark) as stage:
         changed = stage(written.unionByName(displaced).select(DAY_KEY).dropna().distinct())
         months = months_of(changed, F.col("date"))
@@ -70,9 +70,11 @@ def materialize_daily(
     cache = cached_daily_table(spark, cache_path)
     fresh = cache.read().where(F.col("refreshed_at") > clock.now - max_age).select("subject_id").distinct()
     if forced is not None:
-        fresh = fresh.join(forced.select("subject_id").distinct(), "subject_id", "left_anti")
+        fresh = fresh.join(forced.select("subject_id").distinct(), "subject_id", "anti")
     written_at = F.col("ingested_at")
     visible = Store(spark, store_path).scan_measurements().where(written_at.isNull() | (written_at <= clock.now))
-    rebuilt = daily_means(visible).join(fresh, "subject_id", "left_anti")
+    # Catalyst could move an anti join below the daily means, and so shuffle a hot subject's raw rows to one task.
+    rebuilt = daily_means(visible).join(fresh.withColumn("fresh", F.lit(True)), "subject_id", "left")
+    rebuilt = rebuilt.where(F.isnull("fresh"))
     cache.upsert(rebuilt.withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names))
     return cache.read()

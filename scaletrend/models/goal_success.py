@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scaletrend.functions.goal_line import goal_weight
+from scaletrend.functions.goal_line import GOAL_SETTINGS, goal_weight
 from scaletrend.functions.numbers import TOLERANCE, clamp, finite
-from scaletrend.operators.goals import subject_profiles
+from scaletrend.models.features import damped_slope, is_typical
+from scaletrend.operators.goals import period_days
 from scaletrend.sources.scratch import materialize
 
 EARLY_DAYS = 28
@@ -18,14 +19,15 @@ FINAL_DAYS = 14
 MIN_EARLY_POINTS = 3
 MIN_PERIOD_DAYS = 56
 
-_FEATURES = ["early_change", "projected_change", "planned_change", "early_points"]
+_FEATURES = ["pace_so_far", "pace_needed"]
+_MAX_PACE = 5.0
 
 
 def predict_goal_success(subjects: DataFrame, daily: DataFrame, cutoff: date, today: date) -> DataFrame:
     """The probability of success for every subject with a long enough period and enough early weights.
 
-    A logistic regression learns from the periods that ended by ``cutoff`` (split ``train``).
-    Those that ended since are the ``test`` split, and those without an outcome are ``open``.
+    A logistic regression weighs the pace so far against the pace still needed. It learns from the periods that ended
+    by ``cutoff`` (split ``train``); those that ended since are ``test``, and those without an outcome ``open``.
     """
     cases = materialize(_cases(subjects, daily, cutoff, today))
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cases)
@@ -44,30 +46,30 @@ def _cases(subjects: DataFrame, daily: DataFrame, cutoff: date, today: date) ->
     """One row per eligible subject. Only ``reached`` looks at weights after the early weeks."""
     day, weight, end = F.datediff("date", "start_date"), F.col("weight"), F.col("end_date")
     length = F.datediff(end, "start_date")
-    early_day = F.when(weight.isNotNull() & day.between(0, EARLY_DAYS - 1), day)
-    final_day = F.when(weight.isNotNull() & F.datediff(end, "date").between(0, FINAL_DAYS - 1), day)
-    profiles = subject_profiles(
-        subjects.where(length >= MIN_PERIOD_DAYS),
-        daily,
-        F.count(early_day).alias("early_points"),
-        F.regr_slope(weight, early_day).alias("early_slope"),
-        F.regr_intercept(weight, early_day).alias("early_intercept"),
-        F.max_by(weight, final_day).alias("final_weight"),
+    early_weight = F.when(day < EARLY_DAYS, weight)
+    typical = is_typical(early_weight, F.col("usual"))
+    courses = (
+        period_days(subjects.where(length >= MIN_PERIOD_DAYS), daily)
+        .withColumn("usual", F.median(early_weight).over(Window.partitionBy("subject_id")))
+        .groupBy("subject_id", *GOAL_SETTINGS)
+        .agg(
+            F.count(early_weight).alias("early_points"),
+            F.avg(F.when(typical, weight)).alias("early_level"),
+            damped_slope(weight, F.when(typical, day)).alias("early_slope"),
+            F.max_by(weight, F.when(F.datediff(end, "date") < FINAL_DAYS, day)).alias("final_weight"),
+        )
     )
-
-    def percent_of_start(kilograms: Column, limit: float) -> Column:
-        """Held within a plausible range, so that a guest's reading cannot dominate the fit."""
-        percent = finite(F.try_divide(100 * kilograms, F.col("start_weight")))
-        return F.coalesce(clamp(percent, -limit, limit), F.lit(0.0))
-
-    start, slope = F.col("start_weight"), F.col("early_slope")
     reached = F.when(end < today, F.col("final_weight") <= goal_weight() + TOLERANCE)
-    return profiles.where(F.col("early_points") >= MIN_EARLY_POINTS).select(
+    return courses.where(F.col("early_points") >= MIN_EARLY_POINTS).select(
         "subject_id",
         F.when(reached.isNull(), "open").when(end <= cutoff, "train").otherwise("test").alias("split"),
         reached.alias("reached"),
-        percent_of_start(F.col("early_intercept") + slope * EARLY_DAYS - start, 5.0).alias("early_change"),
-        percent_of_start(slope * (length - EARLY_DAYS), 20.0).alias("projected_change"),
-        percent_of_start(goal_weight() - start, 20.0).alias("planned_change"),
-        "early_points",
+        _pace(F.col("early_slope")).alias("pace_so_far"),
+        _pace((goal_weight() - F.col("early_level")) / (length - EARLY_DAYS / 2)).alias("pace_needed"),
     )
+
+
+def _pace(kg_per_day: Column) -> Column:
+    """Percent of the start weight per four weeks, held within what is plausible so that no case dominates."""
+    percent = finite(F.try_divide(100 * EARLY_DAYS * kg_per_day, F.col("start_weight")))
+    return F.coalesce(clamp(percent, -_MAX_PACE, _MAX_PACE), F.lit(0.0))

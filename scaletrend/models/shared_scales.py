@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scaletrend.functions.numbers import TOLERANCE, is_finite
 from scaletrend.functions.tracking import person_numbers
 from scaletrend.operators.daily import finite_readings
-from scaletrend.operators.skew import hot_keys, lookup_join
+from scaletrend.operators.skew import by_group_size, hot_keys, lookup_join
 from scaletrend.schemas import DAY_KEY, DOC_KEY
 from scaletrend.sources.scratch import materialize
 
@@ -25,11 +25,11 @@ def split_accounts(log: DataFrame, max_passes: int = 20, weights_per_task: int =
     """
     weight = F.col("weight")
     histogram = materialize(log.where(is_finite(weight) & (weight > 0)).groupBy("subject_id", "weight").count())
-    wide = hot_keys(histogram, ["subject_id"], weights_per_task)
-    if wide.isEmpty():
-        return _split_in_one_row(histogram, max_passes)
-    return _split_in_one_row(histogram.join(wide, "subject_id", "left_anti"), max_passes).unionByName(
-        _split_pass_by_pass(materialize(histogram.join(wide, "subject_id", "left_semi")), max_passes)
+    return by_group_size(
+        histogram,
+        hot_keys(histogram, ["subject_id"], weights_per_task),
+        lambda bars: _split_in_one_row(bars, max_passes),
+        lambda bars: _split_pass_by_pass(materialize(bars), max_passes),
     )
 
 

@@ -10,17 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.functions.numbers import clamp
+from scaletrend.models.features import damped_slope, is_typical
 from scaletrend.operators.daily import drop_missing_weight
 from scaletrend.sources.scratch import materialize
 
 HISTORY_DAYS = 28
 MIN_HISTORY_POINTS = 3
 
-# A weight further than this share from the usual one is taken for a guest or a slip.
-_TYPICAL_SHARE = 0.05
 _HALF_LIFE_DAYS = 4.0
-# Pulls the slope of a short history toward zero: the sum of squared day offsets of 15 daily weights.
-_SLOPE_RIDGE = 280.0
 # Counting in three deviations of 0.4 kg keeps the scatter of a short history away from zero.
 _PRIOR_POINTS, _PRIOR_SCATTER = 3, 0.4
 # Standardised errors are counted in hundredths up to this size, which bounds their histogram.
@@ -73,9 +70,8 @@ def _cases(daily: DataFrame, cutoff: date, horizon_days: int, replays: int) -> D
         .withColumn("usual", F.median(known).over(Window.partitionBy(key)))
     )
     deviation = F.abs(known - usual)
-    typical_day = F.when(deviation <= _TYPICAL_SHARE * F.abs(usual), ahead)
+    typical_day = F.when(is_typical(known, usual), ahead)
     recency = F.pow(2.0, typical_day / _HALF_LIFE_DAYS)
-    slope = F.regr_sxy(weight, typical_day) / (F.regr_sxx(weight, typical_day) + _SLOPE_RIDGE)
     scatter = (F.sum(deviation) + _PRIOR_POINTS * _PRIOR_SCATTER) / (F.count(known) + _PRIOR_POINTS)
     return (
         days.groupBy(key)
@@ -84,7 +80,7 @@ def _cases(daily: DataFrame, cutoff: date, horizon_days: int, replays: int) -> D
             F.max_by(weight, F.when(ahead <= 0, ahead)).alias("last_weight"),
             F.coalesce(F.sum(recency * weight) / F.sum(recency), F.max(usual)).alias("level"),
             F.coalesce(F.sum(recency * ahead) / F.sum(recency), F.lit(0.0)).alias("level_day"),
-            F.coalesce(slope, F.lit(0.0)).alias("slope"),
+            damped_slope(weight, typical_day).alias("slope"),
             scatter.alias("scatter"),
             F.map_from_entries(F.collect_list(F.when(ahead > 0, F.struct(ahead, weight)))).alias("actuals"),
         )
@@ -97,7 +93,7 @@ def _fit_drift(past: DataFrame) -> Column:
     level, lead = F.col("level"), F.col("ahead") - F.col("level_day")
     change = F.col("actual") - level
     carry_over, drift = (
-        past.where(F.abs(change) <= _TYPICAL_SHARE * F.abs(level))
+        past.where(is_typical(F.col("actual"), level))
         .agg(F.regr_slope(change / lead, "slope"), F.regr_intercept(change / lead, "slope"))
         .first()
     )

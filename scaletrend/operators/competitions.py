@@ -83,7 +83,7 @@ def follower_vs_anchor(subjects: DataFrame, daily: DataFrame) -> DataFrame:
     """
     anchors = subjects.where("is_anchor")
     first_anchors = anchors.groupBy("competition_id").agg(F.min("subject_id").alias("subject_id"))
-    anchor_days = subject_days(anchors.join(first_anchors, "subject_id", "left_semi"), daily).select(
+    anchor_days = subject_days(anchors.join(first_anchors, "subject_id", "semi"), daily).select(
         "competition_id",
         "date",
         F.col("subject_id").alias("anchor_id"),

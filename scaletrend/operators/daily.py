@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.functions.dates import date_spine
 from scaletrend.functions.numbers import finite_mean, is_finite
+from scaletrend.operators.skew import lookup_join
 from scaletrend.schemas import DAY_KEY
 
 
@@ -71,8 +72,8 @@ def day_changes(daily: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
     )
     # The semi joins let a short list of days filter both tables before they are shuffled.
     return (
-        days.join(daily_means(log).join(days, DAY_KEY, "left_semi"), DAY_KEY, "left")
-        .join(old.join(days, DAY_KEY, "left_semi"), DAY_KEY, "left")
+        days.join(daily_means(lookup_join(log, days, DAY_KEY, "semi")), DAY_KEY, "left")
+        .join(old.join(days, DAY_KEY, "semi"), DAY_KEY, "left")
         .withColumn("action", action)
         .fillna({"readings": 0})
         .drop("old_readings")
@@ -99,6 +100,30 @@ def fill_gaps(daily: DataFrame) -> DataFrame:
     )
 
 
+def interpolate_curve(daily: DataFrame, probes: DataFrame) -> DataFrame:
+    """Give each probe the ``weight`` on its subject's curve at its ``date``, and whether that was ``observed``.
+
+    The curve is straight between daily weights and level beyond the first and last. Probes of a subject without
+    weights are dropped. Merging the probes into the series takes one shuffle, and no range join.
+    """
+    points = drop_missing_weight(daily).select(*DAY_KEY, F.struct("date", "weight").alias("point"))
+    subject, is_probe = Window.partitionBy("subject_id"), F.isnull("point")
+
+    def nearest_point(date_order: Column) -> Column:
+        so_far = subject.orderBy(date_order, is_probe).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("point", ignorenulls=True).over(so_far)
+
+    before, after = F.coalesce("before", "after"), F.coalesce("after", "before")
+    share = F.try_divide(F.datediff("date", before["date"]), F.datediff(after["date"], before["date"]))
+    weight = before["weight"] + F.coalesce(share, F.lit(0.0)) * (after["weight"] - before["weight"])
+    return (
+        probes.unionByName(points, allowMissingColumns=True)
+        .withColumns({"before": nearest_point(F.asc("date")), "after": nearest_point(F.desc("date"))})
+        .where(is_probe & before.isNotNull())
+        .select(*probes.columns, weight.alias("weight"), (before["date"] == F.col("date")).alias("observed"))
+    )
+
+
 def rolling_weight(daily: DataFrame) -> DataFrame:
     """Each daily weight beside the means and extremes of the 14 and 30 calendar days before it."""
 

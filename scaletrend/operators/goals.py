@@ -1,12 +1,14 @@
 """Start weights, goal curves and progress toward the goal."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.functions.dates import date_spine
 from scaletrend.functions.goal_line import goal_on, goal_weight, has_period, in_period, pct_of_goal
 from scaletrend.functions.numbers import TOLERANCE, fixed_text
-from scaletrend.operators.daily import drop_missing_weight, in_date_order
+from scaletrend.operators.daily import drop_missing_weight, in_date_order, interpolate_curve
 from scaletrend.schemas import DAY_KEY
 
 
@@ -109,6 +111,22 @@ def goal_gaps(subjects: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def weekly_checkins(subjects: DataFrame, daily: DataFrame, today: date) -> DataFrame:
+    """Each subject's weight and goal after every full week of its period so far, whether it weighed in or not.
+
+    Reading the chart's line at fixed points makes subjects comparable who weigh in on different days.
+    """
+    elapsed = F.datediff(F.least("end_date", F.lit(today)), "start_date")
+    weeks = F.when(elapsed >= 0, F.sequence(F.lit(0), F.floor(elapsed / 7).cast("int")))
+    day = F.date_add("start_date", 7 * F.col("week_no"))
+    checkins = (
+        subject_profiles(subjects, daily)
+        .withColumn("week_no", F.explode(weeks))
+        .select("subject_id", "week_no", day.alias("date"), goal_on(day).alias("goal_weight"))
+    )
+    return interpolate_curve(daily, checkins)
+
+
 def on_track_streaks(subjects: DataFrame, daily: DataFrame) -> DataFrame:
     """The unbroken runs of daily weights at or below the goal line. Days without a weight break nothing."""
     goal, weight = goal_on(F.col("date")), F.col("weight")

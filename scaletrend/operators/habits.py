@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scaletrend.functions.goal_line import in_period
 from scaletrend.functions.numbers import TOLERANCE
 from scaletrend.operators.daily import finite_readings, in_date_order
 from scaletrend.schemas import DAY_KEY
@@ -16,6 +15,7 @@ def weighin_adherence(subjects: DataFrame, log: DataFrame, today: date) -> DataF
     elapsed = F.datediff(F.least("end_date", F.lit(today)), "start_date") + 1
     periods = subjects.select("subject_id", "start_date", F.greatest(elapsed, F.lit(0)).alias("elapsed_days"))
     day_no = F.datediff("date", "start_date") + 1
+    missed_earlier = F.lag("missed", 1, 0).over(Window.partitionBy("subject_id").orderBy("missed"))
     # The number of days missed so far stays the same throughout a streak, and grows by the gap before the next.
     streaks = (
         finite_readings(log)
@@ -26,7 +26,7 @@ def weighin_adherence(subjects: DataFrame, log: DataFrame, today: date) -> DataF
         .withColumn("missed", day_no - F.row_number().over(in_date_order()))
         .groupBy("subject_id", "missed")
         .agg(F.count("*").cast("int").alias("length"))
-        .withColumn("gap", F.col("missed") - F.lag("missed", 1, 0).over(Window.partitionBy("subject_id").orderBy("missed")))
+        .withColumn("gap", F.col("missed") - missed_earlier)
     )
     totals = streaks.groupBy("subject_id").agg(
         F.sum("length").cast("int").alias("weighed_days"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.functions.doc_ids import id_date, numbered_id
 from scaletrend.functions.numbers import finite
-from scaletrend.operators.skew import lookup_join, number_rows
+from scaletrend.operators.skew import HOT_ROWS, HotKeys, by_group_size, hot_keys, lookup_join, number_rows
 from scaletrend.schemas import DAY_KEY, DOC_KEY
 
 _READING_KEY = [*DAY_KEY, "weight"]
@@ -17,49 +17,81 @@ _NUMBERS_PER_BLOCK = 65_536
 def scan_days(log: DataFrame, rows: DataFrame) -> DataFrame:
     """What the log holds for the subjects and dates of ``rows``, found in one pass over the log.
 
-    A stored row bears on the day it is dated and on the day its id names, which differ after a correction.
-    It is returned under each such ``date``, and ``dated_here`` tells which it is.
+    A stored row bears on the day it is dated and on the day its id names, which differ after a correction. It is
+    returned under each such ``date``, and ``dated_here`` tells which it is.
     """
-    own_date = F.col("date")
-    bearings = log.select(
-        *DOC_KEY,
-        "weight",
-        own_date.alias("own_date"),
-        F.explode(F.array_distinct(F.array(own_date, id_date(F.col("doc_id"))))).alias("date"),
-    )
-    wanted = lookup_join(bearings, rows.select(DAY_KEY).distinct(), DAY_KEY, "left_semi")
-    return wanted.select(*DAY_KEY, "doc_id", "weight", F.col("own_date").eqNullSafe(F.col("date")).alias("dated_here"))
+    dated, named = F.col("dated"), F.col("named")
+    bearings = log.select(*DOC_KEY, "weight", F.col("date").alias("dated"), id_date(F.col("doc_id")).alias("named"))
+    days = F.when(dated == named, F.array(dated)).otherwise(F.array(dated, named))
+    wanted = lookup_join(bearings.withColumn("date", F.explode(days)), rows.select(DAY_KEY).distinct(), DAY_KEY, "semi")
+    return wanted.select(*DAY_KEY, "doc_id", "weight", dated.eqNullSafe(F.col("date")).alias("dated_here"))
 
 
 def new_readings(readings: DataFrame, stored_days: DataFrame) -> DataFrame:
     """The first fetch of each weight that no stored row of its day has exactly. Body fat plays no part."""
-    first_fetches = readings.groupBy(_READING_KEY).agg(
-        F.min("fetch_seq").alias("fetch_seq"), F.min_by("body_fat", "fetch_seq").alias("body_fat")
+    fetched = readings.select(*_READING_KEY, "fetch_seq", "body_fat")
+    stored = stored_days.where("dated_here").select(*_READING_KEY, "dated_here")
+    return (
+        fetched.unionByName(stored, allowMissingColumns=True)
+        .groupBy(_READING_KEY)
+        .agg(
+            F.min("fetch_seq").alias("fetch_seq"),
+            F.min_by("body_fat", "fetch_seq").alias("body_fat"),
+            F.count("dated_here").alias("stored_rows"),
+        )
+        .where(F.col("stored_rows") == 0)
+        .drop("stored_rows")
     )
-    known = stored_days.where("dated_here").select(_READING_KEY).distinct()
-    return first_fetches.join(known, _READING_KEY, "left_anti")
 
 
-def assign_doc_ids(rows: DataFrame, stored_days: DataFrame, sequence: str) -> DataFrame:
+def assign_doc_ids(rows: DataFrame, stored_days: DataFrame, sequence: str, hot: HotKeys | None) -> DataFrame:
     """Add ids ``yyyy-MM-dd_n`` in ``sequence`` order, counting on from the number of rows stored that day.
 
-    Deletions and corrections leave ids in use above that count, and those are skipped. So the nth new row of
-    a day is paired with the day's nth free id; neither list is ever held in one place.
+    Deletions and corrections leave ids in use above that count, and those are skipped: the nth new row of a day
+    gets the day's nth free id. ``hot`` comes from :func:`hot_days`.
     """
-    free_ids = _candidate_ids(rows, stored_days).join(stored_days.select(DOC_KEY), DOC_KEY, "left_anti")
-    nth_free = number_rows(free_ids, DAY_KEY, "number").drop("number")
-    return number_rows(rows, DAY_KEY, sequence).join(nth_free, [*DAY_KEY, "nth"]).drop("nth")
+    row = F.struct(F.col(sequence).alias("arrival"), *rows.drop(*DAY_KEY).columns).alias("row")
+    events = rows.select(*DAY_KEY, row).unionByName(stored_days.drop("weight"), allowMissingColumns=True)
+    pairs = by_group_size(events, hot, _pair_in_one_row, _pair_by_join)
+    return pairs.select(*DAY_KEY, "doc_id", "row.*").drop("arrival")
+
+
+def hot_days(rows: DataFrame, stored_days: DataFrame, hot_rows: int = HOT_ROWS) -> HotKeys | None:
+    """The days whose incoming and stored rows together are too many to gather in one place."""
+    return hot_keys(rows.select(DAY_KEY).unionByName(stored_days.select(DAY_KEY)), DAY_KEY, hot_rows)
+
+
+def _pair_in_one_row(events: DataFrame) -> DataFrame:
+    days = events.groupBy(DAY_KEY).agg(
+        F.sort_array(F.collect_list("row")).alias("rows"),
+        F.collect_list("doc_id").alias("taken"),
+        F.count_if("dated_here").alias("stored_rows"),
+    )
+    count = F.col("stored_rows")
+    numbers = F.sequence(count + 1, count + F.size("taken") + F.size("rows"))
+    free = F.array_except(F.transform(numbers, lambda number: numbered_id(F.col("date"), number)), "taken")
+    return (
+        days.withColumn("free", free)
+        .select(*DAY_KEY, "free", F.posexplode("rows").alias("position", "row"))
+        .select(*DAY_KEY, F.get("free", F.col("position")).alias("doc_id"), "row")
+    )
+
+
+def _pair_by_join(events: DataFrame) -> DataFrame:
+    rows = events.where(F.isnotnull("row")).select(*DAY_KEY, "row")
+    free = _candidate_ids(events).join(events.select(DOC_KEY).dropna(), DOC_KEY, "anti")
+    pairs = number_rows(rows, DAY_KEY, "row.arrival").join(number_rows(free, DAY_KEY, "number"), [*DAY_KEY, "nth"])
+    return pairs.select(*DAY_KEY, "doc_id", "row")
 
 
-def _candidate_ids(rows: DataFrame, stored_days: DataFrame) -> DataFrame:
+def _candidate_ids(events: DataFrame) -> DataFrame:
     """For each day, enough ids above its row count that the new rows fit once taken ids are removed."""
-    suffix = F.substring_index("doc_id", "_", -1).try_cast("long")
-    stored = stored_days.groupBy(DAY_KEY).agg(
+    days = events.groupBy(DAY_KEY).agg(
+        F.count("row").alias("new_rows"),
         F.count_if("dated_here").alias("stored_rows"),
-        F.count("*").alias("stored_ids"),
-        F.max(suffix).alias("top_suffix"),
+        F.count("doc_id").alias("stored_ids"),
+        F.max(F.substring_index("doc_id", "_", -1).try_cast("long")).alias("top_suffix"),
     )
-    days = rows.groupBy(DAY_KEY).agg(F.count("*").alias("new_rows")).join(stored, DAY_KEY, "left").fillna(0)
     count = F.col("stored_rows")
     most_skipped = F.least(F.greatest("top_suffix", count) - count, F.col("stored_ids"))
     blocks = days.withColumn("last", count + most_skipped + F.col("new_rows")).withColumn(
@@ -81,7 +113,8 @@ def stamp_provenance(rows: DataFrame, source: str, written_at: datetime | None)
 def with_stored_version(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add whether the log has each row's id (``replaced``), and the fetch that wrote it, if known."""
     stored = log.select(*DOC_KEY, F.lit(True).alias("replaced"), F.col("fetch_seq").alias("stored_fetch_seq"))
-    return rows.join(stored, DOC_KEY, "left").fillna({"replaced": False})
+    # The semi join lets a small batch filter the log in place; a large one needs the same shuffle anyway.
+    return rows.join(stored.join(rows, DOC_KEY, "semi"), DOC_KEY, "left").fillna({"replaced": False})
 
 
 def day_inventory(log: DataFrame, days: DataFrame) -> DataFrame:
@@ -92,7 +125,7 @@ def day_inventory(log: DataFrame, days: DataFrame) -> DataFrame:
     days = days.select(DAY_KEY).distinct()
     weight = F.col("weight")
     counted = (
-        lookup_join(log.select(*DAY_KEY, finite(weight).alias("weight")), days, DAY_KEY, "left_semi")
+        lookup_join(log.select(*DAY_KEY, finite(weight).alias("weight")), days, DAY_KEY, "semi")
         .groupBy(_READING_KEY)
         .count()
     )

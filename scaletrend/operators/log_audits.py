@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scaletrend.functions.doc_ids import is_id_of, numbered_id
 from scaletrend.functions.numbers import TOLERANCE, sorted_median
 from scaletrend.operators.daily import calendar_window, dated, finite_readings
-from scaletrend.operators.skew import HOT_ROWS, exact_median, hot_keys, lookup_join
+from scaletrend.operators.skew import HOT_ROWS, by_group_size, gathered_median, hot_keys, lookup_join, spread_median
 from scaletrend.schemas import DAY_KEY, DOC_KEY, FEED_KEY, FEEDS, SUMMARY
 
 
@@ -106,7 +106,12 @@ def outlier_readings(
 ) -> DataFrame:
     """The readings that are more than ``max_share`` off the median of the day medians around their date."""
     readings = finite_readings(log).select(*DOC_KEY, "date", "weight")
-    medians = exact_median(readings, DAY_KEY, F.col("weight"), hot_keys(readings, DAY_KEY, hot_rows))
+    medians = by_group_size(
+        readings,
+        hot_keys(readings, DAY_KEY, hot_rows),
+        lambda rows: gathered_median(rows, DAY_KEY, "weight"),
+        lambda rows: spread_median(rows, DAY_KEY, "weight"),
+    )
 
     def medians_within(first: int, last: int) -> Column:
         return F.collect_list("median").over(calendar_window(first, last))

@@ -7,12 +7,12 @@ with it a busy subject would make a slower subject's rows late.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
 from scaletrend.functions.dates import midnight
-from scaletrend.operators.skew import lookup_join
+from scaletrend.operators.skew import lookup_join, salted_join
 from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, SUMMARY
 
 # Where the feeds start for a subject that has no marker yet.
@@ -51,47 +51,45 @@ def sync_windows(
 def with_window_start(items: DataFrame, windows: DataFrame) -> DataFrame:
     """Add ``window_start`` to one feed's rows from that feed's windows; null for an unknown subject."""
     starts = windows.select("subject_id", F.col("start_date").alias("window_start"))
-    return lookup_join(items, starts, ["subject_id"], "left", salt_by=["fetch_seq", "date"])
+    return salted_join(items, starts, ["subject_id"], "left")
 
 
-def screen_items(items: DataFrame, windows: DataFrame, clock: Clock) -> DataFrame:
-    """Add ``reason`` to feed items that a sync must reject, leaving it null on those it accepts.
+def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fetch: bool = False) -> DataFrame:
+    """Add ``reason`` to the feed items that a sync must reject, leaving it null on those it accepts.
 
-    Items carry a ``date``, the instant ``measured_at``, and the ``defect`` that decoding found, if any.
+    Items carry a ``date``, the instant ``measured_at``, and the ``defect`` that decoding found, if any. With
+    ``fetch_by_fetch``, an item is also late if an earlier fetch among ``items`` moves the marker past its day.
     """
+    defect, in_future = F.col("defect"), F.col("measured_at") > clock.now
+    late = F.col("date") < F.col("window_start")
+    placed = with_window_start(items, windows)
+    if fetch_by_fetch:
+        placed = lookup_join(placed, _passed_days(items.where(defect.isNull() & ~in_future)), DAY_KEY, "left")
+        late |= F.col("fetch_seq") > F.col("passed_in")
     reason = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(F.col("window_start").isNull(), "unknown_subject")
-        .when(F.col("date") < F.col("window_start"), "late")
-        .when(F.col("measured_at") > clock.now, "future")
+        F.when(defect.isNotNull(), defect)
+        .when(F.isnull("window_start"), "unknown_subject")
+        .when(late, "late")
+        .when(in_future, "future")
     )
-    return with_window_start(items, windows).withColumn("reason", reason).drop("defect")
+    return placed.withColumn("reason", reason).drop("defect", "passed_in")
 
 
-def reject_overtaken(screened: DataFrame) -> DataFrame:
-    """Reject the items that would be late had the marker moved after every single fetch.
+def _passed_days(items: DataFrame) -> DataFrame:
+    """The days that are fetched again after the marker has passed them, and the fetch that it passes them in.
 
-    The marker passes a day with the first fetch that has a weight for any later day. That needs only one
-    row per subject and day, however many fetches there are, and makes the outcome independent of batching.
+    That is the first fetch with a weight for any later day. Finding it takes one row per subject and day, however
+    many fetches there are, and makes the outcome independent of how fetches fall into batches.
     """
-    accepted = F.col("reason").isNull()
-    later_days = Window.partitionBy("subject_id").orderBy(F.desc("date"))
-    first_weighed = F.min(F.when(F.col("weight").isNotNull(), F.col("fetch_seq"))).alias("first_weighed")
-    passed_in = F.min("first_weighed").over(later_days.rowsBetween(Window.unboundedPreceding, -1))
-    passed_days = (
-        screened.where(accepted)
-        .groupBy(DAY_KEY)
-        .agg(first_weighed, F.max("fetch_seq").alias("last_fetch"))
-        .withColumn("passed_in", passed_in)
+    later_days = Window.partitionBy("subject_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    first_weighed = F.min(F.when(F.isnotnull("weight"), F.col("fetch_seq")))
+    return (
+        items.groupBy(DAY_KEY)
+        .agg(first_weighed.alias("first_weighed"), F.max("fetch_seq").alias("last_fetch"))
+        .withColumn("passed_in", F.min("first_weighed").over(later_days))
         .where(F.col("last_fetch") > F.col("passed_in"))
         .select(*DAY_KEY, "passed_in")
     )
-    late = F.when(F.col("fetch_seq") > F.col("passed_in"), "late")
-    return (
-        lookup_join(screened, passed_days, DAY_KEY, "left")
-        .withColumn("reason", F.coalesce("reason", late))
-        .drop("passed_in")
-    )
 
 
 def advance_markers(accepted: DataFrame, source: str) -> DataFrame:
@@ -100,7 +98,7 @@ def advance_markers(accepted: DataFrame, source: str) -> DataFrame:
     If the group feed answered but gave no weight, its marker is pinned to the window start, so that a first
     run's lookback stops sliding with the clock.
     """
-    last_date: Column = F.max(F.when(F.col("weight").isNotNull(), F.col("date")))
+    last_date = F.max(F.when(F.col("weight").isNotNull(), F.col("date")))
     if source != SUMMARY:
         last_date = F.coalesce(last_date, F.max("window_start"))
     return (

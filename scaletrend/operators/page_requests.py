@@ -84,7 +84,7 @@ def latest_weight_at_request(requests: DataFrame, log: DataFrame, slot_seconds:
     slot_totals = readings.groupBy("subject_id", "slot", "date").agg(*totals)
     slot_starts = _latest_day_so_far(slot_totals, asked_slots, ["subject_id"], [F.col("slot"), F.desc("is_probe")])
 
-    in_asked_slots = lookup_join(readings, asked_slots, ["subject_id", "slot"], "left_semi")
+    in_asked_slots = lookup_join(readings, asked_slots, ["subject_id", "slot"], "semi")
     moments = in_asked_slots.groupBy("subject_id", "slot", "at", "date").agg(*totals)
     known = moments.unionByName(slot_starts, allowMissingColumns=True)
     answers = _latest_day_so_far(known, asked, ["subject_id", "slot"], [F.asc_nulls_first("at"), F.col("is_probe")])

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scaletrend.functions.dates import month_text
 from scaletrend.functions.goal_line import goal_weight
 from scaletrend.functions.numbers import TOLERANCE
 from scaletrend.operators.daily import dated, finite_readings
-from scaletrend.operators.skew import exact_median
+from scaletrend.operators.skew import spread_median
 
 ALL = "all"
 
@@ -19,7 +18,7 @@ _QUANTILE_ACCURACY = 1_000
 def cohort_rollup(profiles: DataFrame) -> DataFrame:
     """Weight loss by starting month and role, with a subtotal per month and a grand total."""
     key = ["cohort", "member_role"]
-    cohort, everyone = month_text(F.col("start_date")), F.lit(ALL)
+    cohort, everyone = F.date_format("start_date", "yyyy-MM"), F.lit(ALL)
     role = F.when(F.col("is_anchor"), "anchor").otherwise("follower")
     latest = F.col("latest_weight")
     # Medians do not add up, so each subject is counted at each of the three levels.
@@ -40,7 +39,7 @@ def cohort_rollup(profiles: DataFrame) -> DataFrame:
             F.count_if("reached").alias("reached_goal"),
         )
     )
-    return totals.join(exact_median(members, key, F.col("loss")), key, "left").select(
+    return totals.join(spread_median(members, key, "loss"), key, "left").select(
         *key, "members", "measured", "mean_loss", F.col("median").alias("median_loss"), "reached_goal"
     )
 

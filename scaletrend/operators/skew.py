@@ -4,45 +4,76 @@ A kiosk scale or an open competition can hold a third of a table, so neither a s
 subject, nor a competition is a safe partition for raw rows.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.functions.numbers import sorted_median
 
-HOT_ROWS = 2_000
+Plan = Callable[[DataFrame], DataFrame]
+
+# A group with more rows than this is hot.
+HOT_ROWS = 50_000
+
 _MAX_HOT_KEYS = 100_000
-_SALTS = 16
+_MAX_SALTS = 100_000
 _SEQUENCE_BAND_BITS = 16
 _BANDS_PER_E_FOLD = 1_024
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", salt_by: list[str] | None = None
+class HotKeys(NamedTuple):
+    """The ``key`` columns, and a broadcast frame of their hot values with the ``_parts`` that each needs."""
+
+    key: list[str]
+    values: DataFrame
+
+
+def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> HotKeys | None:
+    """The keys with more than ``hot_rows`` rows, or None if there are none. This counts the rows at once.
+
+    Only the largest 100,000 are named, which bounds what is collected and broadcast. Any other key holds less than
+    a 100,000th of the rows, and the ordinary plan gives it the same result.
+    """
+    parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).alias("_parts")
+    sizes = rows.groupBy(keys).count().where(F.col("count") > hot_rows)
+    largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts).toArrow()
+    return HotKeys(keys, F.broadcast(rows.sparkSession.createDataFrame(largest))) if largest.num_rows else None
+
+
+def by_group_size(rows: DataFrame, hot: HotKeys | None, ordinary: Plan, spread: Plan) -> DataFrame:
+    """Apply ``spread`` to the rows of the ``hot`` keys, and the cheaper ``ordinary`` to the rest."""
+    if hot is None:
+        return ordinary(rows)
+    return ordinary(rows.join(hot.values, hot.key, "anti")).unionByName(spread(rows.join(hot.values, hot.key, "semi")))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
+    """Join ``rows`` to a ``lookup`` with one row per key, dealing each hot key's rows out over several tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not so
-    when one was just grouped or joined by the same keys. Joining on a derived lane as well gives each side a
-    shuffle of its own. With ``salt_by``, each key is also spread over several lanes from the start; as that
-    copies the lookup, it suits lookups that are much smaller than ``rows``.
+    Only the hot keys' lookup rows are copied. ``rows`` is counted first, so it should be cheap to read.
     """
-    lane = F.hash(*keys).cast("long")
-    if salt_by:
-        rows = rows.withColumn("_lane", lane + F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
-        lookup = lookup.withColumn("_lane", F.explode(F.sequence(lane, lane + (_SALTS - 1))))
-    else:
-        rows, lookup = rows.withColumn("_lane", lane), lookup.withColumn("_lane", lane)
-    return rows.join(lookup, ["_lane", *keys], how).drop("_lane")
+    hot = hot_keys(rows, keys, hot_rows)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+    parts = F.coalesce("_parts", F.lit(1))
+    # A salt from the row's content, unlike a random one, is the same when a lost task is run again.
+    dealt = rows.join(hot.values, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = lookup.join(hot.values, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The keys with more than ``hot_rows`` rows, to route their rows to a slower but spread-out plan.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, such that adaptive execution can split hot keys.
 
-    Only the largest 100,000 are named, which bounds the broadcast. Any other key holds less than a
-    100,000th of the rows, and the ordinary plan gives it the same result.
+    It splits a join only if both sides come straight from a shuffle and no later step relies on that shuffle, which
+    is not so next to a grouping by the same keys. Joining on a hash of the keys as well sets the join apart.
     """
-    sizes = rows.groupBy(keys).count().where(F.col("count") > hot_rows)
-    return F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS).select(keys))
+    lane = F.hash(*keys)
+    return rows.withColumn("_lane", lane).join(lookup.withColumn("_lane", lane), ["_lane", *keys], how).drop("_lane")
 
 
 def running_total(rows: DataFrame, keys: list[str], order: str, band: Column, amount: Column) -> DataFrame:
@@ -75,40 +106,31 @@ def number_rows(rows: DataFrame, keys: list[str], sequence: str) -> DataFrame:
     return running_total(rows, keys, sequence, band, F.lit(1)).withColumnRenamed("running", "nth").drop("total")
 
 
-def rank_descending(rows: DataFrame, keys: list[str], score: Column, hot: DataFrame) -> DataFrame:
+def rank_descending(rows: DataFrame, keys: list[str], score: Column, hot: HotKeys | None) -> DataFrame:
     """Add ``place``: one more than the rows of the group with a greater score.
 
     ``hot`` comes from :func:`hot_keys` and may name only some of the ``keys`` columns.
     """
-    scored = rows.withColumn("_value", score)
-    ordinary = scored.join(hot, hot.columns, "left_anti").withColumn(
-        "place", F.rank().over(Window.partitionBy(keys).orderBy(F.desc("_value")))
-    )
-    crowded = scored.join(hot, hot.columns, "left_semi")
-    places = _value_counts(crowded, keys).select(
-        *keys, "_value", (F.col("total") - F.col("running") + 1).cast("int").alias("place")
-    )
-    return ordinary.unionByName(lookup_join(crowded, places, [*keys, "_value"])).drop("_value")
 
+    def in_one_task(scored: DataFrame) -> DataFrame:
+        return scored.withColumn("place", F.rank().over(Window.partitionBy(keys).orderBy(F.desc("_value"))))
 
-def exact_median(rows: DataFrame, keys: list[str], value: Column, hot: DataFrame | None = None) -> DataFrame:
-    """One row per group with the ``median`` of its non-null values; an even count averages the middle two.
+    def spread(scored: DataFrame) -> DataFrame:
+        place = (F.col("total") - F.col("running") + 1).cast("int").alias("place")
+        return lookup_join(scored, _value_counts(scored, keys).select(*keys, "_value", place), [*keys, "_value"])
 
-    Pass ``hot`` from :func:`hot_keys` if most groups are small: those then need only one shuffle.
-    """
-    values = rows.select(*keys, value.alias("_value")).where(F.col("_value").isNotNull())
-    if hot is None:
-        return _spread_median(values, keys)
-    ordinary = (
-        values.join(hot, hot.columns, "left_anti")
-        .groupBy(keys)
-        .agg(F.sort_array(F.collect_list("_value")).alias("_values"))
-        .select(*keys, sorted_median(F.col("_values")).alias("median"))
-    )
-    return ordinary.unionByName(_spread_median(values.join(hot, hot.columns, "left_semi"), keys))
+    return by_group_size(rows.withColumn("_value", score), hot, in_one_task, spread).drop("_value")
+
+
+def gathered_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each group's ``median`` in one shuffle, for groups that are known to be small."""
+    gathered = rows.groupBy(keys).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    return gathered.select(*keys, sorted_median(F.col("_values")).alias("median"))
 
 
-def _spread_median(values: DataFrame, keys: list[str]) -> DataFrame:
+def spread_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact ``median`` of each group that has values, however many; an even count averages the middle two."""
+    values = rows.select(*keys, F.col(value).alias("_value")).where(F.isnotnull("_value"))
     doubled = 2 * F.col("running")
     lower = F.min(F.when(doubled >= F.col("total"), F.col("_value")))
     upper = F.min(F.when(doubled > F.col("total"), F.col("_value")))

@@ -13,7 +13,9 @@ FROM stored_days d LEFT JOIN measurements m ON m.subject_id = d.subject_id AND m
 WHERE next_id_taken OR foreign_ids > 0"""
 
 MARKER_DRIFT = f"""
-WITH stored AS (SELECT subject_id, source, max(date) AS stored_date FROM measurements WHERE date IS NOT NULL GROUP BY ALL)
+WITH stored AS (
+    SELECT subject_id, source, max(date) AS stored_date FROM measurements WHERE date IS NOT NULL GROUP BY ALL
+)
 SELECT subject_id, source, last_date AS marker_date, stored_date,
        CASE WHEN last_date IS NULL THEN 'no_marker' WHEN stored_date IS NULL THEN 'no_rows'
             WHEN last_date < stored_date THEN 'behind' WHEN last_date > stored_date THEN 'ahead'

@@ -18,7 +18,8 @@ FROM starts LEFT JOIN spans USING (subject_id) LEFT JOIN point_counts USING (sub
 COMPETITION_LEADERBOARD = f"""
 WITH {STARTS},
 scores AS (
-    SELECT subject_id, competition_id, 100 * (start_weight - latest_weight) / (start_weight - goal_weight) AS pct_of_goal
+    SELECT subject_id, competition_id,
+           100 * (start_weight - latest_weight) / (start_weight - goal_weight) AS pct_of_goal
     FROM starts WHERE latest_weight IS NOT NULL AND end_date > start_date AND start_weight <> goal_weight
 )
 SELECT *, rank() OVER (PARTITION BY competition_id ORDER BY round(pct_of_goal, 6) DESC)::INT AS place,

@@ -17,8 +17,8 @@ def sync_windows(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLO
 
 def summary_fetch_plan(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """The days of each sync window that the summary feed has not answered yet."""
-    feed = read_table(spark, data_dir, "summary_feed")
-    return feed_audits.summary_fetch_plan(feed, inputs.subjects(spark, data_dir), inputs.markers(spark, data_dir), clock)
+    feed, subjects = read_table(spark, data_dir, "summary_feed"), inputs.subjects(spark, data_dir)
+    return feed_audits.summary_fetch_plan(feed, subjects, inputs.markers(spark, data_dir), clock)
 
 
 def decode_summary_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def group_readings_local_day(spark: SparkSession, data_dir: str, zone: str = "Am
 
 def group_fetch_counts(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """What the group feed delivered for each subject, and whose sync has nothing to do."""
-    feed = read_table(spark, data_dir, "group_feed")
-    return feed_audits.group_fetch_counts(feed, inputs.subjects(spark, data_dir), inputs.markers(spark, data_dir), clock)
+    feed, subjects = read_table(spark, data_dir, "group_feed"), inputs.subjects(spark, data_dir)
+    return feed_audits.group_fetch_counts(feed, subjects, inputs.markers(spark, data_dir), clock)
 
 
 def group_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

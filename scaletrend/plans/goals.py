@@ -31,6 +31,11 @@ def goal_gap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_gaps(inputs.subjects(spark, data_dir), inputs.daily(spark, data_dir))
 
 
+def weekly_checkins(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Each subject's goal and interpolated weight after every full week of its period so far."""
+    return goals.weekly_checkins(inputs.subjects(spark, data_dir), inputs.daily(spark, data_dir), clock.today)
+
+
 def on_track_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's unbroken runs of weigh-in days at or below the goal line."""
     return goals.on_track_streaks(inputs.subjects(spark, data_dir), inputs.daily(spark, data_dir))

@@ -45,6 +45,10 @@ def _view_window(preset: str, today: str) -> str:
              ELSE end_date END AS window_end"""
 
 
+VIEW_WINDOWS = f"""
+SELECT subject_id, preset, {_view_window("preset", TODAY)}
+FROM (SELECT *, unnest(['last_14_days', 'last_30_days', 'goal_period']) AS preset FROM subjects)"""
+
 # Continues from ``views``: rows of ``starts`` with a window each.
 _EXTREMA = f"""
 extrema AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.sources.scratch import scratch_path
 from scaletrend.sources.snapshot import read_table, table_path
 from scaletrend.sources.store import Store
@@ -30,10 +31,9 @@ class Rehearsal:
 
     def seed_store(self) -> Store:
         """Start the store from the snapshot's log and markers, which it reads in place."""
-        store = Store(self.spark, self.store_path)
-        store.measurements.adopt(table_path(self.data_dir, "measurements"))
-        store.markers.adopt(table_path(self.data_dir, "sync_markers"))
-        return store
+        log_path, markers_path = (table_path(self.data_dir, name) for name in ("measurements", "sync_markers"))
+        adopt_store(self.spark, log_path, self.store_path, markers_path)
+        return Store(self.spark, self.store_path)
 
     def land(self, table: str) -> str:
         """Write a table's rows as the files that its producer would land, and return their folder."""

@@ -1,12 +1,13 @@
 """What the streams would leave behind after a snapshot's rows arrive, with a stop and a restart half-way."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
-from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
 from scaletrend.operators.log import with_stored_version
 from scaletrend.plans.rehearsal import Rehearsal
 from scaletrend.schemas import DOC_KEY
@@ -20,7 +21,7 @@ def stream_summary_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPS
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
     seeded = log.version
-    _stream_feed(run, "summary_feed", SummarySync, clock)
+    _stream_feed(run, "summary_feed", ingest.stream_summary_feed, clock)
     return log.written_after(seeded).select(*DOC_KEY, "date", "weight", "body_fat")
 
 
@@ -29,7 +30,7 @@ def stream_group_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHO
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
     before = log.read()
-    _stream_feed(run, "group_feed", GroupSync, clock)
+    _stream_feed(run, "group_feed", ingest.stream_group_feed, clock)
     written = with_stored_version(log.read().where(F.col("fetch_seq").isNotNull()), before)
     return written.select(*DOC_KEY, "date", "weight", "body_fat", "fetch_seq", "replaced")
 
@@ -80,6 +81,5 @@ def stream_refresh_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveTables(spark, run.output_path).signals.read()
 
 
-def _stream_feed(run: Rehearsal, table: str, feed: type[FeedSync], clock: Clock) -> None:
-    paths = {"subjects_path": run.subjects_path, "store_path": run.store_path}
-    run.stream(table, partial(ingest.stream_feed, feed=feed, clock=lambda: clock, **paths))
+def _stream_feed(run: Rehearsal, table: str, start: Callable[..., StreamingQuery], clock: Clock) -> None:
+    run.stream(table, partial(start, subjects_path=run.subjects_path, store_path=run.store_path, clock=lambda: clock))

@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend import schemas
-from scaletrend.functions.dates import month_text
+from scaletrend.functions.dates import month_number
+from scaletrend.functions.doc_ids import id_date
 from scaletrend.sources.table import Table
 
-# Log partition of the rows that are undated, or dated in another month than their id names. Keeping them
+# The "month" of log rows that are undated, or dated otherwise than their id says. Keeping them
 # apart lets a lookup by date and a lookup by id both skip all other months.
-_STRAY = "stray"
+_STRAY = 0
 
 
 class Store:
     """The store under the folder ``root``. Tables that were never written read as empty."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        month = month_text(F.col("date"))
-        log_month = F.when(F.col("doc_id").startswith(month), month).otherwise(_STRAY)
+        month = month_number(F.col("date"))
+        log_month = F.when(id_date(F.col("doc_id")) == F.col("date"), month).otherwise(_STRAY)
         self.spark = spark
         self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month)
         self.markers = Table(spark, f"{root}/sync_markers", schemas.SYNC_MARKERS, schemas.FEED_KEY)
@@ -31,11 +32,11 @@ class Store:
         log = self.measurements.read()
         return log if subject_ids is None else log.where(F.col("subject_id").isin(*subject_ids))
 
-    def scan_months(self, months: Collection[str], version: int | None = None) -> DataFrame:
+    def scan_months(self, months: Collection[int], version: int | None = None) -> DataFrame:
         """At least the log rows that are dated in one of ``months``, or whose id names one."""
         return self.measurements.read([*months, _STRAY], version)
 
 
-def months_of(rows: DataFrame, day: Column) -> list[str]:
+def months_of(rows: DataFrame, day: Column) -> list[int]:
     """The distinct months of a date expression: a list as short as the calendar, for pruning partitions."""
-    return rows.agg(F.collect_set(month_text(day))).first()[0]
+    return rows.agg(F.collect_set(month_number(day))).first()[0]

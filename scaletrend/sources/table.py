@@ -1,14 +1,15 @@
 """A keyed Parquet table whose writes are all-or-nothing.
 
-Parquet has no upsert, and overwriting in place loses rows if the job stops half-way. So each write goes to
-a new folder ``version=N`` and counts only once its empty marker file exists in ``_commits``. A write costs
-as much as the rows it carries, whatever the table's size; readers drop replaced rows with one anti join
-until :meth:`Table.compact` folds the versions together. Stored files are never changed or deleted.
+Parquet has no upsert, and overwriting in place loses rows if the job stops half-way. So each write goes to a new
+folder ``version=N`` and counts only once its empty marker file exists in ``_commits``. A write costs as much as
+the rows it carries, whatever the table's size; readers drop replaced rows with one join until
+:meth:`Table.compact` folds the versions together. Stored files are never changed or deleted.
 
 A table expects one writer at a time.
 """
 
 from collections.abc import Collection
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +37,11 @@ class Commit(NamedTuple):
 class Table:
     """The table at ``path``, which is empty until its first write.
 
-    ``month`` is an expression that partitions the files, if any. Every write returns its rows as read back,
-    with any extra columns they carried. A write whose ``tag`` is committed already is not repeated, which
-    makes a replayed micro-batch or a restarted run harmless.
+    ``month`` is an integer expression by which readers can skip data, if any. Whole tables get a folder per
+    month; smaller writes only store it as a column, which keeps their files few.
+
+    Every write returns its rows as read back, with any extra columns they carried. A write whose ``tag`` is
+    committed already is not repeated, which makes a replayed micro-batch or a restarted run harmless.
     """
 
     def __init__(
@@ -56,31 +59,32 @@ class Table:
         """The number of the last finished write, or 0."""
         return max((commit.version for commit in self.commits()), default=0)
 
-    def read(self, months: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows now or as of ``version``, from all partitions or only those of ``months``."""
+    def read(self, months: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows now or as of ``version``, of all months or only of ``months``."""
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
         oldest = max((commit.version for commit in commits if commit.starts_over), default=0)
         live = [commit for commit in commits if commit.version >= oldest]
         rows = self._scan(live)
+        if upserts := [commit for commit in live[1:] if commit.kind == _UPSERT]:
+            newest = self._scan(upserts).groupBy(self.key).agg(F.max("version").alias("newest"))
+            replaceable = F.col("version") < upserts[-1].version
+            current = F.col("version") >= F.coalesce("newest", F.lit(0))
+            kept = rows.where(replaceable).join(newest, self.key, "left").where(current).drop("newest")
+            rows = kept.unionByName(rows.where(~replaceable))
         if months is not None:
             rows = rows.where(F.col("month").isin(*months))
-        if upserts := [commit for commit in live[1:] if commit.kind == _UPSERT]:
-            newest = self._scan(upserts).groupBy(self.key).agg(F.max("version").alias("replaced_in"))
-            rows = rows.join(newest, self.key, "left").where(
-                F.col("replaced_in").isNull() | (F.col("version") >= F.col("replaced_in"))
-            )
         return rows.where(~F.col("deleted").eqNullSafe(True)).select(self.schema.names)
 
     def written_after(self, version: int) -> DataFrame:
         """Every row that the writes after ``version`` carried."""
-        return self._scan([c for c in self.commits() if c.version > version]).select(self.schema.names)
+        return self._scan([commit for commit in self.commits() if commit.version > version]).select(self.schema.names)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows whose keys are new."""
         return self._write(rows, _APPEND, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace all stored rows that share a key with ``rows``. A true ``deleted`` column only removes."""
+        """Replace all stored rows that share a key with ``rows``. A row with a true ``deleted`` only removes."""
         return self._write(rows, _UPSERT, tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -89,45 +93,49 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Replace the table by existing Parquet data, without copying it. That data must stay as it is."""
-        version = self._unused_version()
-        source = Folder(self.spark, parquet_path).uri
+        version, source = self._unused_version(), Folder(self.spark, parquet_path).uri
         Folder(self.spark, self._folder(version)).create_file(_ADOPTED_PATH, source)
         self._commit(Commit(version, _ADOPT, ""))
 
     def compact(self) -> list[str]:
         """Rewrite the table as one version, and return the folders that a retention job may now delete."""
         commits = self.commits()
+        if not commits:
+            return []
         obsolete = [self._folder(version) for version in sorted(self._started_versions())]
-        self._write_version(self.read(), _REPLACE, commits[-1].tag if commits else "")
+        self._write_version(self.read(), _REPLACE, commits[-1].tag)
         return obsolete
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         done = [commit.version for commit in self.commits() if commit.tag == tag] if tag else []
         version = done[0] if done else self._write_version(rows, kind, tag)
-        return self.spark.read.schema(rows.schema).parquet(self._folder(version)).select(rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(self._folder(version)).drop("month")
 
     def _write_version(self, rows: DataFrame, kind: str, tag: str) -> int:
         version = self._unused_version()
         if self.month is None:
             writer = rows.write
-        else:
+        elif kind == _REPLACE:
             writer = rows.withColumn("month", self.month).hint("rebalance", "month").write.partitionBy("month")
+        else:
+            writer = rows.withColumn("month", self.month).write
         writer.parquet(self._folder(version))
         self._commit(Commit(version, kind, tag))
         return version
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        """The rows of some commits, with the ``version`` and ``month`` of each, removals included."""
-        stored = extended(self.schema, deleted=T.BooleanType(), version=T.IntegerType(), month=T.StringType())
-        folders = [self._folder(commit.version) for commit in commits if commit.kind != _ADOPT]
-        if folders:
-            rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = self.spark.range(0).limit(0).to(stored)
-        for commit in commits:
-            if commit.kind == _ADOPT:
-                rows = rows.unionByName(self._adopted(commit), allowMissingColumns=True)
-        return rows
+        """The rows of some commits, removals included, with the ``version`` and ``month`` of each."""
+        stored = extended(self.schema, deleted=T.BooleanType(), version=T.IntegerType(), month=T.IntegerType())
+
+        def load(*written: Commit) -> DataFrame:
+            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            return reader.parquet(*(self._folder(commit.version) for commit in written))
+
+        parts = [self._adopted(commit).to(stored) for commit in commits if commit.kind == _ADOPT]
+        parts += [load(commit) for commit in commits if commit.kind == _REPLACE]
+        if changes := [commit for commit in commits if not commit.starts_over]:
+            parts.append(load(*changes))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.range(0).limit(0).to(stored)
 
     def _adopted(self, commit: Commit) -> DataFrame:
         source = Folder(self.spark, self._folder(commit.version)).read_file(_ADOPTED_PATH)

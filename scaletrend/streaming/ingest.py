@@ -1,6 +1,9 @@
 """Continuous ingestion: the batch jobs, run on each micro-batch of newly landed files.
 
-Their state is the store itself. They write to the same log, so only one of them may run on a store at a time.
+A subject's fetches must land whole, and its fetches and entries in rising order; copies may follow at any time. How
+the files then fall into batches does not matter. The clock and the subjects are read anew for each batch.
+
+The streams' state is the store itself. They write to the same log, so only one may run on a store at a time.
 """
 
 from collections.abc import Callable
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
-from scaletrend.jobs.feeds import FeedSync
+from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
 from scaletrend.jobs.manual import store_entries
 from scaletrend.sources.landing import MANUAL_FILES
 from scaletrend.sources.snapshot import read_subjects
@@ -17,27 +20,28 @@ from scaletrend.sources.store import Store
 from scaletrend.streaming.runner import StreamOptions, start_stream
 
 
-def stream_feed(
+def stream_summary_feed(
     spark: SparkSession,
     feed_path: str,
-    feed: type[FeedSync],
     subjects_path: str,
     store_path: str,
     options: StreamOptions,
     clock: Callable[[], Clock] = Clock.current,
 ) -> StreamingQuery:
-    """Sync a feed as it lands, with each subject's marker moving after every fetch.
-
-    A subject's fetches must land whole and in rising order; copies may follow at any time. How the files
-    fall into batches does not matter. The clock and the subjects are read anew for each batch.
-    """
-    store = Store(spark, store_path)
+    """Append new daily averages as they land, moving each subject's marker after every fetch."""
+    return _stream_feed(SummarySync, Store(spark, store_path), feed_path, subjects_path, options, clock)
 
-    def write_batch(items: DataFrame, tag: str) -> None:
-        feed(store, read_subjects(spark, subjects_path), clock(), tag).run(items, fetch_by_fetch=True)
 
-    records = feed.files.stream(spark, feed_path, files_per_batch=options.files_per_batch)
-    return start_stream(feed.decode(records, clock().zone), write_batch, options)
+def stream_group_feed(
+    spark: SparkSession,
+    feed_path: str,
+    subjects_path: str,
+    store_path: str,
+    options: StreamOptions,
+    clock: Callable[[], Clock] = Clock.current,
+) -> StreamingQuery:
+    """Upsert one reading per day as responses land, moving each subject's marker after every response."""
+    return _stream_feed(GroupSync, Store(spark, store_path), feed_path, subjects_path, options, clock)
 
 
 def stream_manual_entries(
@@ -52,3 +56,18 @@ def stream_manual_entries(
     store = Store(spark, store_path)
     records = MANUAL_FILES.stream(spark, entries_path, file_format, options.files_per_batch)
     return start_stream(records, lambda batch, tag: store_entries(store, batch, clock(), tag), options)
+
+
+def _stream_feed(
+    feed: type[FeedSync],
+    store: Store,
+    feed_path: str,
+    subjects_path: str,
+    options: StreamOptions,
+    clock: Callable[[], Clock],
+) -> StreamingQuery:
+    def write_batch(items: DataFrame, tag: str) -> None:
+        feed(store, read_subjects(store.spark, subjects_path), clock(), tag).run(items, fetch_by_fetch=True)
+
+    records = feed.files.stream(store.spark, feed_path, files_per_batch=options.files_per_batch)
+    return start_stream(feed.decode(records, clock().zone), write_batch, options)

@@ -5,12 +5,14 @@ watermark; Spark's state holds the running aggregates and hands on only those th
 are then upserted. Each table therefore ends up equal to a batch run over all the input.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend import schemas
-from scaletrend.functions.dates import local_date, month_text
+from scaletrend.functions.dates import local_date, month_number
 from scaletrend.functions.goal_line import pct_of_goal
 from scaletrend.operators.activity import SIGNAL_KEY, refresh_signals, subject_writes, weighin_sessions, weighin_slots
 from scaletrend.operators.daily import daily_means
@@ -41,14 +43,14 @@ class LiveTables:
             f"{root}/subject_writes",
             schemas.SUBJECT_WRITES,
             ["subject_id", "window_start"],
-            month_text(local_date(F.col("window_start"))),
+            month_number(local_date(F.col("window_start"))),
         )
 
 
 def stream_daily_means(spark: SparkSession, log_path: str, live_path: str, options: StreamOptions) -> StreamingQuery:
     """Keep ``daily`` current. A back-dated reading updates its old day."""
     days = daily_means(stream_measurements(spark, log_path, options.files_per_batch))
-    return start_stream(days, LiveTables(spark, live_path).daily.upsert, options)
+    return _keep_current(days, LiveTables(spark, live_path).daily, options)
 
 
 def stream_progress(
@@ -61,22 +63,21 @@ def stream_progress(
     """
     tables, subjects = LiveTables(spark, live_path), read_subjects(spark, subjects_path)
 
-    def write_batch(changed_days: DataFrame, tag: str) -> None:
-        tables.progress_days.upsert(changed_days, tag)
-        changed = subjects.join(changed_days.select("subject_id").distinct(), "subject_id", "left_semi")
+    def update_progress(changed_days: DataFrame) -> None:
+        changed = subjects.join(changed_days.select("subject_id").distinct(), "subject_id", "semi")
         rows = subject_profiles(changed, tables.progress_days.read()).withColumns(
             {"pct_of_goal": pct_of_goal(F.col("latest_weight")), "deleted": F.isnull("latest_weight")}
         )
-        tables.progress.upsert(rows.select(*schemas.LIVE_PROGRESS.names, "deleted"), tag)
+        tables.progress.upsert(rows.select(*schemas.LIVE_PROGRESS.names, "deleted"))
 
     days = daily_means(stream_measurements(spark, log_path, options.files_per_batch))
-    return start_stream(days.select(*schemas.DAY_KEY, "weight"), write_batch, options)
+    return _keep_current(days.select(*schemas.DAY_KEY, "weight"), tables.progress_days, options, update_progress)
 
 
 def stream_feed_health(spark: SparkSession, feed_path: str, live_path: str, options: StreamOptions) -> StreamingQuery:
     """Keep ``feed_health`` current, counting a payload once even if its copies land in different batches."""
     health = feed_health(_readable(spark, SUMMARY_FILES, feed_path, options))
-    return start_stream(health, LiveTables(spark, live_path).feed_health.upsert, options)
+    return _keep_current(health, LiveTables(spark, live_path).feed_health, options)
 
 
 def stream_weighin_sessions(
@@ -85,13 +86,12 @@ def stream_weighin_sessions(
     """Keep ``sessions`` current. A late weigh-in may join two sessions, so a subject's are replaced together."""
     tables = LiveTables(spark, live_path)
 
-    def write_batch(changed_slots: DataFrame, tag: str) -> None:
-        tables.session_slots.upsert(changed_slots, tag)
+    def update_sessions(changed_slots: DataFrame) -> None:
         changed = changed_slots.select("subject_id").distinct()
-        slots = tables.session_slots.read().join(changed, "subject_id", "left_semi")
-        tables.sessions.upsert(weighin_sessions(slots), tag)
+        tables.sessions.upsert(weighin_sessions(tables.session_slots.read().join(changed, "subject_id", "semi")))
 
-    return start_stream(weighin_slots(_readable(spark, GROUP_FILES, feed_path, options)), write_batch, options)
+    slots = weighin_slots(_readable(spark, GROUP_FILES, feed_path, options))
+    return _keep_current(slots, tables.session_slots, options, update_sessions)
 
 
 def stream_refresh_signals(
@@ -100,14 +100,26 @@ def stream_refresh_signals(
     """Keep ``signals`` current: one per competition and half hour in which its members wrote."""
     tables, subjects = LiveTables(spark, live_path), read_subjects(spark, subjects_path)
 
-    def write_batch(changed_writes: DataFrame, tag: str) -> None:
-        tables.subject_writes.upsert(changed_writes, tag)
+    def update_signals(changed_writes: DataFrame) -> None:
         writes = tables.subject_writes.read(months_of(changed_writes, local_date(F.col("window_start"))))
         changed = refresh_signals(changed_writes, subjects).select(SIGNAL_KEY)
-        tables.signals.upsert(refresh_signals(writes, subjects).join(changed, SIGNAL_KEY, "left_semi"), tag)
+        tables.signals.upsert(refresh_signals(writes, subjects).join(changed, SIGNAL_KEY, "semi"))
 
     writes = subject_writes(stream_measurements(spark, log_path, options.files_per_batch))
-    return start_stream(writes, write_batch, options)
+    return _keep_current(writes, tables.subject_writes, options, update_signals)
+
+
+def _keep_current(
+    aggregates: DataFrame, table: Table, options: StreamOptions, then: Callable[[DataFrame], None] | None = None
+) -> StreamingQuery:
+    """Upsert each batch's changed aggregates and hand them to ``then``. A replay upserts the same values again."""
+
+    def write_batch(batch: DataFrame, _tag: str) -> None:
+        changed = table.upsert(batch)
+        if then is not None:
+            then(changed)
+
+    return start_stream(aggregates, write_batch, options)
 
 
 def _readable(spark: SparkSession, files: LandedFiles, path: str, options: StreamOptions) -> DataFrame:

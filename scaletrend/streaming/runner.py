@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scaletrend.sources.scratch import staging
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -22,20 +20,19 @@ class StreamOptions:
     files_per_batch: int | None = None
 
 
-def start_stream(rows: DataFrame, write_batch: Callable[[DataFrame, str], object], options: StreamOptions) -> StreamingQuery:
+def start_stream(
+    rows: DataFrame, write_batch: Callable[[DataFrame, str], object], options: StreamOptions
+) -> StreamingQuery:
     """Call ``write_batch(batch, tag)`` with each micro-batch's new or changed rows.
 
-    Spark replays a batch that was cut short. The replay has the same tag, so tables skip what they have.
-
-    The batch is staged first. That evaluates it exactly once, as streaming state requires even when every
-    write is skipped, and hands it over in the caller's session, where adaptive execution can split skew.
+    Spark replays a batch that was cut short, and the replay has the same tag. ``write_batch`` should begin by
+    writing the batch somewhere and go on from what it reads back: that evaluates the batch exactly once, as
+    streaming state requires, and leaves the stream's own session, in which adaptive execution is off.
     """
-    spark = rows.sparkSession
+    context = rows.sparkSession.sparkContext
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with staging(spark) as stage:
-            write_batch(stage(batch), f"{query_id}-{batch_id}")
+        write_batch(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
