@@ -1,6 +1,8 @@
-"""Comparing a Spark result with the same result from DuckDB."""
+"""Comparing results between Spark and DuckDB, and looking at plans."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,11 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple) and len(got) == len(wanted):
         return all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
     return False
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().rpartition("== Initial Plan ==")[0] or printed.getvalue()
