@@ -49,6 +49,7 @@ COMMANDS = (
     live_tables.stream_refresh_signals,
     maintenance.adopt_store,
     maintenance.compact_store,
+    live_tables.compact_live_tables,
     query,
 )
 

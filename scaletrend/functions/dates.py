@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# The first and last second of the years 1 to 9999.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# Timestamps overflow a little beyond this many seconds from the epoch.
+_MAX_EPOCH = 9 * 10**12
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ISO_TIME = _ISO_DATE + r"T\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
 
 
 def from_epoch(seconds: Column) -> Column:
-    """The instant of an epoch second, or null if it lies outside the calendar."""
-    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
+    """The instant of an epoch second, or null if no timestamp can hold it."""
+    return F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH, _MAX_EPOCH), seconds))
 
 
 def time_slot(instant: Column, seconds: int) -> Column:

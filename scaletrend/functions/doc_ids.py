@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scaletrend.functions.dates import parse_iso_date
+
 
 def day_id(day: Column) -> Column:
     return day.cast("string")
@@ -14,7 +16,7 @@ def numbered_id(day: Column, number: Column) -> Column:
 
 def id_date(doc_id: Column) -> Column:
     """The day that an id begins with, or null. A corrected row may be dated differently."""
-    return F.substring(doc_id, 1, 10).try_cast("date")
+    return parse_iso_date(F.substring(doc_id, 1, 10))
 
 
 def is_id_of(doc_id: Column, day: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.functions.doc_ids import id_date
 from scaletrend.operators.daily import daily_means, day_changes
+from scaletrend.operators.skew import lookup_join
 from scaletrend.schemas import CACHED_DAILY, DAY_KEY, DOC_KEY
 from scaletrend.sources.scratch import staging
 from scaletrend.sources.store import Store, months_of
@@ -15,7 +16,8 @@ from scaletrend.sources.table import Table
 
 MAX_AGE = timedelta(seconds=1800)
 
-_LOG_VERSION_TAG = "log-"
+# Each write of the store's daily means is tagged with this and the version of the log that it reflects.
+LOG_VERSION_TAG = "log-"
 
 
 def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
@@ -27,11 +29,11 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
     """
     store = Store(spark, store_path)
     log, refreshes = store.measurements, store.daily.commits()
-    seen = int(refreshes[-1].tag.removeprefix(_LOG_VERSION_TAG)) if refreshes else 0
+    seen = int(refreshes[-1].tag.removeprefix(LOG_VERSION_TAG)) if refreshes else 0
     unseen = [commit for commit in log.commits() if commit.version > seen]
     if not unseen:
         return _as_inserts(store.daily.read().limit(0))
-    tag = f"{_LOG_VERSION_TAG}{unseen[-1].version}"
+    tag = f"{LOG_VERSION_TAG}{unseen[-1].version}"
     if not refreshes or any(commit.starts_over for commit in unseen):
         return _as_inserts(store.daily.replace(daily_means(log.read()), tag))
 
@@ -45,6 +47,12 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
         return store.daily.upsert(changes.withColumn("deleted", F.col("action") == "delete"), tag).drop("deleted")
 
 
+def refresh_daily_if_kept(store: Store) -> None:
+    """Refresh the daily means of a store in which they were ever built."""
+    if store.daily.commits():
+        refresh_daily(store.spark, store.root)
+
+
 def _as_inserts(days: DataFrame) -> DataFrame:
     return days.withColumns({"old_weight": F.lit(None).cast("double"), "action": F.lit("insert")})
 
@@ -67,14 +75,15 @@ def materialize_daily(
     Rows are stale from the age of ``max_age`` on. Only readings written by the clock's time are seen.
     Returns the whole cache.
     """
-    cache = cached_daily_table(spark, cache_path)
-    fresh = cache.read().where(F.col("refreshed_at") > clock.now - max_age).select("subject_id").distinct()
-    if forced is not None:
-        fresh = fresh.join(forced.select("subject_id").distinct(), "subject_id", "anti")
-    written_at = F.col("ingested_at")
+    cache, written_at = cached_daily_table(spark, cache_path), F.col("ingested_at")
     visible = Store(spark, store_path).scan_measurements().where(written_at.isNull() | (written_at <= clock.now))
-    # Catalyst could move an anti join below the daily means, and so shuffle a hot subject's raw rows to one task.
-    rebuilt = daily_means(visible).join(fresh.withColumn("fresh", F.lit(True)), "subject_id", "left")
-    rebuilt = rebuilt.where(F.isnull("fresh"))
-    cache.upsert(rebuilt.withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names))
+    verdicts = cache.read().select("subject_id", (F.col("refreshed_at") > clock.now - max_age).alias("keep"))
+    if forced is not None:
+        verdicts = verdicts.unionByName(forced.select("subject_id", F.lit(False).alias("keep")))
+    with staging(spark) as stage:
+        cached = stage(verdicts.groupBy("subject_id").agg(F.bool_and("keep").alias("keep")))
+        due = lookup_join(visible, cached.where("keep"), ["subject_id"], "anti")
+        rebuilt = daily_means(due).withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
+        expired = cached.where(~F.col("keep")).select("subject_id", F.lit(True).alias("deleted"))
+        cache.upsert(rebuilt.unionByName(expired, allowMissingColumns=True))
     return cache.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from scaletrend.jobs.daily import LOG_VERSION_TAG, refresh_daily_if_kept
 from scaletrend.sources.store import Store
 
 
@@ -16,7 +17,9 @@ def adopt_store(spark: SparkSession, log_path: str, store_path: str, markers_pat
 
 
 def compact_store(spark: SparkSession, store_path: str) -> list[str]:
-    """Fold each table of a store into one version, and return the folders that it no longer reads."""
+    """Fold each table of a store into one version, and return the paths that it no longer reads."""
     store = Store(spark, store_path)
-    tables = (store.measurements, store.markers, store.quarantine, store.daily)
-    return [folder for table in tables for folder in table.compact()]
+    refresh_daily_if_kept(store)
+    obsolete = [path for table in (store.measurements, store.markers, store.quarantine) for path in table.compact()]
+    # The compacted log holds the same rows, so the daily means are up to date with it too.
+    return obsolete + store.daily.compact(f"{LOG_VERSION_TAG}{store.measurements.version}")

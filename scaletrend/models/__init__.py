@@ -1 +1 @@
-"""Fitted models. Unlike operators, these may run Spark jobs and use scratch space when they are called."""
+"""Fitted models. Most train when they are called, on examples that they write to scratch space."""

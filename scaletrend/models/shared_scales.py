@@ -62,7 +62,7 @@ def _split_in_one_row(histogram: DataFrame, max_passes: int) -> DataFrame:
             ).otherwise(F.array(sums[0], sums[1] + mass, sums[2], sums[3] + rows))
 
         def centres(sums: Column) -> Column:
-            return _split(sums[0] / sums[2], sums[1] / sums[3], sums[2], sums[3])
+            return _split(F.try_divide(sums[0], sums[2]), F.try_divide(sums[1], sums[3]), sums[2], sums[3])
 
         return F.aggregate("bars", F.lit([0.0] * 4), add, centres)
 

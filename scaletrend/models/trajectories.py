@@ -37,8 +37,9 @@ def cluster_trajectories(shapes: DataFrame, clusters: int = 4, restarts: int = 2
     examples = materialize(shapes).withColumn("features", array_to_vector(F.col("changes")))
     if examples.isEmpty():
         return examples.select("subject_id", "changes", F.lit(0).alias("cluster_id"))
+    # The default solver fails if there are fewer distinct shapes than clusters.
     models = [
-        KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(examples)
+        KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id").fit(examples)
         for seed in range(restarts)
     ]
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame transformations. They name no path and never read the wall clock."""
+"""DataFrame-to-DataFrame transformations. They take no paths and never read the wall clock.
+
+Most are lazy. Those that must know their hot keys count them when they are called; see :mod:`.skew`.
+"""

@@ -10,7 +10,7 @@ from scaletrend.functions.goal_line import in_period, pct_of_goal
 from scaletrend.functions.numbers import TOLERANCE
 from scaletrend.operators.daily import in_date_order
 from scaletrend.operators.goals import subject_days, subject_profiles
-from scaletrend.operators.skew import HOT_ROWS, hot_keys, lookup_join, rank_descending
+from scaletrend.operators.skew import HOT_ROWS, hot_keys, lookup_join, rank_descending, salted_join
 from scaletrend.operators.trends import MIN_POINTS
 from scaletrend.schemas import DAY_KEY
 
@@ -48,9 +48,10 @@ def leaderboard(subjects: DataFrame, daily: DataFrame, hot_rows: int = HOT_ROWS)
         .select("subject_id", *key, pct_of_goal(F.col("latest_weight")).alias("pct_of_goal"))
         .where(share.isNotNull())
     )
-    ranked = rank_descending(scores, key, F.round(share, _SCORE_DECIMALS), hot_keys(subjects, key, hot_rows))
+    hot = hot_keys(subjects, key, hot_rows)
+    ranked = rank_descending(scores, key, F.round(share, _SCORE_DECIMALS), hot)
     fields = scores.groupBy(key).agg(F.count("*").alias("ranked_members"), F.max(share).alias("best"))
-    return lookup_join(ranked, fields, key).select(
+    return salted_join(ranked, fields, key, hot, ["subject_id"]).select(
         "subject_id", *key, share, "place", "ranked_members", (F.col("best") - share).alias("behind_leader")
     )
 

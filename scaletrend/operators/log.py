@@ -62,6 +62,7 @@ def hot_days(rows: DataFrame, stored_days: DataFrame, hot_rows: int = HOT_ROWS)
 
 
 def _pair_in_one_row(events: DataFrame) -> DataFrame:
+    """Gather each day's new rows and taken ids into arrays, and zip the rows with the free ids."""
     days = events.groupBy(DAY_KEY).agg(
         F.sort_array(F.collect_list("row")).alias("rows"),
         F.collect_list("doc_id").alias("taken"),
@@ -70,14 +71,12 @@ def _pair_in_one_row(events: DataFrame) -> DataFrame:
     count = F.col("stored_rows")
     numbers = F.sequence(count + 1, count + F.size("taken") + F.size("rows"))
     free = F.array_except(F.transform(numbers, lambda number: numbered_id(F.col("date"), number)), "taken")
-    return (
-        days.withColumn("free", free)
-        .select(*DAY_KEY, "free", F.posexplode("rows").alias("position", "row"))
-        .select(*DAY_KEY, F.get("free", F.col("position")).alias("doc_id"), "row")
-    )
+    pairs = F.arrays_zip(F.slice(free, 1, F.size("rows")), "rows")
+    return days.select(*DAY_KEY, F.inline(pairs).alias("doc_id", "row"))
 
 
 def _pair_by_join(events: DataFrame) -> DataFrame:
+    """Number a hot day's new rows and its free ids across many tasks, and join the two by number."""
     rows = events.where(F.isnotnull("row")).select(*DAY_KEY, "row")
     free = _candidate_ids(events).join(events.select(DOC_KEY).dropna(), DOC_KEY, "anti")
     pairs = number_rows(rows, DAY_KEY, "row.arrival").join(number_rows(free, DAY_KEY, "number"), [*DAY_KEY, "nth"])

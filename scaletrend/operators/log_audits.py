@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scaletrend.functions.doc_ids import is_id_of, numbered_id
 from scaletrend.functions.numbers import TOLERANCE, sorted_median
 from scaletrend.operators.daily import calendar_window, dated, finite_readings
-from scaletrend.operators.skew import HOT_ROWS, by_group_size, gathered_median, hot_keys, lookup_join, spread_median
+from scaletrend.operators.skew import HOT_ROWS, by_group_size, gathered_median, hot_keys, salted_join, spread_median
 from scaletrend.schemas import DAY_KEY, DOC_KEY, FEED_KEY, FEEDS, SUMMARY
 
 
@@ -106,9 +106,10 @@ def outlier_readings(
 ) -> DataFrame:
     """The readings that are more than ``max_share`` off the median of the day medians around their date."""
     readings = finite_readings(log).select(*DOC_KEY, "date", "weight")
+    hot = hot_keys(readings, DAY_KEY, hot_rows)
     medians = by_group_size(
         readings,
-        hot_keys(readings, DAY_KEY, hot_rows),
+        hot,
         lambda rows: gathered_median(rows, DAY_KEY, "weight"),
         lambda rows: spread_median(rows, DAY_KEY, "weight"),
     )
@@ -128,7 +129,7 @@ def outlier_readings(
     )
     expected = F.col("expected")
     return (
-        lookup_join(readings, expectations, DAY_KEY)
+        salted_join(readings, expectations, DAY_KEY, hot, ["doc_id"])
         .where(F.abs(F.col("weight") - expected) > max_share * F.abs(expected) + TOLERANCE)
         .select(*DOC_KEY, "date", "weight", "expected", "nearby_days")
     )

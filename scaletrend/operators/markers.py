@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
 from scaletrend.functions.dates import midnight
-from scaletrend.operators.skew import lookup_join, salted_join
+from scaletrend.operators.skew import hot_keys, lookup_join, salted_join
 from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, SUMMARY
 
 # Where the feeds start for a subject that has no marker yet.
@@ -49,9 +49,10 @@ def sync_windows(
 
 
 def with_window_start(items: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``window_start`` to one feed's rows from that feed's windows; null for an unknown subject."""
-    starts = windows.select("subject_id", F.col("start_date").alias("window_start"))
-    return salted_join(items, starts, ["subject_id"], "left")
+    """Add ``window_start`` to a feed's items, null for an unknown subject. Items are counted, so read twice."""
+    key = ["subject_id"]
+    starts = windows.select(*key, F.col("start_date").alias("window_start"))
+    return salted_join(items, starts, key, hot_keys(items, key), ["fetch_seq", "date"], "left")
 
 
 def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fetch: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.functions.numbers import sorted_median
+from scaletrend.sources.scratch import materialize
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -50,24 +51,23 @@ def by_group_size(rows: DataFrame, hot: HotKeys | None, ordinary: Plan, spread:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", hot_rows: int = HOT_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot: HotKeys | None, salt_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, dealing each hot key's rows out over several tasks.
+    """Join ``rows`` to a ``lookup`` with one row per key, dealing the rows of ``hot`` keys out over several tasks.
 
-    Only the hot keys' lookup rows are copied. ``rows`` is counted first, so it should be cheap to read.
+    Only the hot keys' lookup rows are copied. ``salt_by`` names ids that tell a key's rows apart; unlike a random
+    number or a computed mean, they give the same salt when a lost task is run again.
     """
-    hot = hot_keys(rows, keys, hot_rows)
     if hot is None:
         return rows.join(lookup, keys, how)
     parts = F.coalesce("_parts", F.lit(1))
-    # A salt from the row's content, unlike a random one, is the same when a lost task is run again.
-    dealt = rows.join(hot.values, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
-    copied = lookup.join(hot.values, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = rows.join(hot.values, hot.key, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), parts))
+    copied = lookup.join(hot.values, hot.key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, such that adaptive execution can split hot keys.
+    """The same where counting the keys first would cost a pass of its own: adaptive execution splits the hot ones.
 
     It splits a join only if both sides come straight from a shuffle and no later step relies on that shuffle, which
     is not so next to a grouping by the same keys. Joining on a hash of the keys as well sets the join apart.
@@ -116,6 +116,8 @@ def rank_descending(rows: DataFrame, keys: list[str], score: Column, hot: HotKey
         return scored.withColumn("place", F.rank().over(Window.partitionBy(keys).orderBy(F.desc("_value"))))
 
     def spread(scored: DataFrame) -> DataFrame:
+        # Scores become join keys here, and a mean that is computed twice may differ in its last digit.
+        scored = materialize(scored)
         place = (F.col("total") - F.col("running") + 1).cast("int").alias("place")
         return lookup_join(scored, _value_counts(scored, keys).select(*keys, "_value", place), [*keys, "_value"])
 

@@ -1,6 +1,7 @@
 """What the batch jobs would write, given a snapshot's stored log and its pending input."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.functions.numbers import finite
 from scaletrend.jobs import daily, feeds, imports, manual, scheduled
+from scaletrend.jobs.concurrency import concurrently
 from scaletrend.plans import inputs
 from scaletrend.plans.rehearsal import Rehearsal
 from scaletrend.schemas import DAY_KEY, DOC_KEY
@@ -54,8 +56,8 @@ def sync_all_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT
     """Run both feed syncs and the manual import, refresh the changed days, and return the whole log."""
     run = Rehearsal(spark, data_dir)
     run.seed_store()
-    daily.refresh_daily(spark, run.store_path)
-    landed = [run.land(table) for table in ("summary_feed", "group_feed", "manual_entries")]
+    landings = (partial(run.land, table) for table in ("summary_feed", "group_feed", "manual_entries"))
+    *landed, _ = concurrently(spark, *landings, partial(daily.refresh_daily, spark, run.store_path))
     log = scheduled.sync_all_sources(spark, *landed, run.subjects_path, run.store_path, clock)
     return _finite_values(log).select(*_READING, "source", "entry_seq")
 

@@ -20,7 +20,7 @@ from scaletrend.schemas import extended
 from scaletrend.sources.files import Folder
 
 _ADOPT, _REPLACE, _APPEND, _UPSERT = "adopt", "replace", "append", "upsert"
-_ADOPTED_PATH = "_adopted_path"
+_COMMITS, _ADOPTED_PATH = "_commits", "_adopted_path"
 
 
 class Commit(NamedTuple):
@@ -28,6 +28,10 @@ class Commit(NamedTuple):
     kind: str
     tag: str
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.version}.{self.kind}.{self.tag}".rstrip(".")
+
     @property
     def starts_over(self) -> bool:
         """Whether everything written earlier is obsolete."""
@@ -40,8 +44,8 @@ class Table:
     ``month`` is an integer expression by which readers can skip data, if any. Whole tables get a folder per
     month; smaller writes only store it as a column, which keeps their files few.
 
-    Every write returns its rows as read back, with any extra columns they carried. A write whose ``tag`` is
-    committed already is not repeated, which makes a replayed micro-batch or a restarted run harmless.
+    Every write returns its rows as read back, with any extra columns they carried. Its ``tag`` is committed with it,
+    so that a restarted job can ask whether the write took place.
     """
 
     def __init__(
@@ -59,6 +63,9 @@ class Table:
         """The number of the last finished write, or 0."""
         return max((commit.version for commit in self.commits()), default=0)
 
+    def has(self, tag: str) -> bool:
+        return any(commit.tag == tag for commit in self.commits())
+
     def read(self, months: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The rows now or as of ``version``, of all months or only of ``months``."""
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
@@ -97,21 +104,18 @@ class Table:
         Folder(self.spark, self._folder(version)).create_file(_ADOPTED_PATH, source)
         self._commit(Commit(version, _ADOPT, ""))
 
-    def compact(self) -> list[str]:
-        """Rewrite the table as one version, and return the folders that a retention job may now delete."""
-        commits = self.commits()
+    def compact(self, tag: str | None = None) -> list[str]:
+        """Rewrite the table as one version, and return the paths that a retention job may now delete.
+
+        The new version keeps the last write's tag unless it is given another.
+        """
+        commits, folders = self.commits(), [self._folder(version) for version in sorted(self._started_versions())]
         if not commits:
             return []
-        obsolete = [self._folder(version) for version in sorted(self._started_versions())]
-        self._write_version(self.read(), _REPLACE, commits[-1].tag)
-        return obsolete
+        self.replace(self.read(), commits[-1].tag if tag is None else tag)
+        return [f"{self.path}/{_COMMITS}/{commit.file_name}" for commit in commits] + folders
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        done = [commit.version for commit in self.commits() if commit.tag == tag] if tag else []
-        version = done[0] if done else self._write_version(rows, kind, tag)
-        return self.spark.read.schema(rows.schema).parquet(self._folder(version)).drop("month")
-
-    def _write_version(self, rows: DataFrame, kind: str, tag: str) -> int:
         version = self._unused_version()
         if self.month is None:
             writer = rows.write
@@ -121,7 +125,7 @@ class Table:
             writer = rows.withColumn("month", self.month).write
         writer.parquet(self._folder(version))
         self._commit(Commit(version, kind, tag))
-        return version
+        return self.spark.read.schema(rows.schema).parquet(self._folder(version)).drop("month")
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """The rows of some commits, removals included, with the ``version`` and ``month`` of each."""
@@ -143,10 +147,10 @@ class Table:
         return rows if self.month is None else rows.withColumn("month", self.month)
 
     def _commit(self, commit: Commit) -> None:
-        self._commit_folder().create_file(f"{commit.version}.{commit.kind}.{commit.tag}".rstrip("."))
+        self._commit_folder().create_file(commit.file_name)
 
     def _commit_folder(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_commits")
+        return Folder(self.spark, f"{self.path}/{_COMMITS}")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

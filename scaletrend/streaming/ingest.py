@@ -1,7 +1,8 @@
 """Continuous ingestion: the batch jobs, run on each micro-batch of newly landed files.
 
 A subject's fetches must land whole, and its fetches and entries in rising order; copies may follow at any time. How
-the files then fall into batches does not matter. The clock and the subjects are read anew for each batch.
+the files then fall into batches does not matter. The clock and the subjects are read anew for each batch, and
+if the store keeps daily means, each batch ends by refreshing them.
 
 The streams' state is the store itself. They write to the same log, so only one may run on a store at a time.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
+from scaletrend.jobs.daily import refresh_daily_if_kept
 from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
 from scaletrend.jobs.manual import store_entries
 from scaletrend.sources.landing import MANUAL_FILES
@@ -54,8 +56,13 @@ def stream_manual_entries(
 ) -> StreamingQuery:
     """Append hand-typed entries as they land, each once however often it is delivered."""
     store = Store(spark, store_path)
-    records = MANUAL_FILES.stream(spark, entries_path, file_format, options.files_per_batch)
-    return start_stream(records, lambda batch, tag: store_entries(store, batch, clock(), tag), options)
+
+    def write_batch(records: DataFrame, _tag: str) -> None:
+        store_entries(store, records, clock())
+        refresh_daily_if_kept(store)
+
+    entries = MANUAL_FILES.stream(spark, entries_path, file_format, options.files_per_batch)
+    return start_stream(entries, write_batch, options)
 
 
 def _stream_feed(
@@ -67,7 +74,9 @@ def _stream_feed(
     clock: Callable[[], Clock],
 ) -> StreamingQuery:
     def write_batch(items: DataFrame, tag: str) -> None:
-        feed(store, read_subjects(store.spark, subjects_path), clock(), tag).run(items, fetch_by_fetch=True)
+        if not store.markers.has(tag):
+            feed(store, read_subjects(store.spark, subjects_path), clock()).run(items, tag, fetch_by_fetch=True)
+        refresh_daily_if_kept(store)
 
     records = feed.files.stream(store.spark, feed_path, files_per_batch=options.files_per_batch)
     return start_stream(feed.decode(records, clock().zone), write_batch, options)

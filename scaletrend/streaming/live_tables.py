@@ -47,6 +47,11 @@ class LiveTables:
         )
 
 
+def compact_live_tables(spark: SparkSession, live_path: str) -> list[str]:
+    """While the streams are stopped, fold each table into one version; return the paths that are no longer read."""
+    return [path for table in vars(LiveTables(spark, live_path)).values() for path in table.compact()]
+
+
 def stream_daily_means(spark: SparkSession, log_path: str, live_path: str, options: StreamOptions) -> StreamingQuery:
     """Keep ``daily`` current. A back-dated reading updates its old day."""
     days = daily_means(stream_measurements(spark, log_path, options.files_per_batch))

@@ -68,6 +68,11 @@ def test_no_line_has_a_smaller_huber_loss(points):
     assert fit_huber_line(*points, 1.0)[2] <= least_huber_loss(*points) * (1 + 1e-8) + 1e-8
 
 
+def test_up_to_thirteen_points_are_left_exactly_as_they_are():
+    x, y = np.cumsum(np.arange(1.0, 14)), np.resize([80.1, 0.0, 79.7], 13)
+    assert smooth(x, y, 30, 0).tolist() == y.tolist()
+
+
 def test_a_series_of_several_blocks_reproduces_a_straight_line():
     x = np.arange(0.0, 4000, 3)
     np.testing.assert_allclose(smooth(x, 90 - x / 500, 30, 3), 90 - x / 500)

@@ -28,12 +28,12 @@ def test_a_refresh_touches_only_changed_days_and_equals_a_rebuild(spark, site):
     assert refresh_daily(spark, site.store_path).isEmpty()
 
 
-def test_a_refresh_sees_what_was_written_before_a_compaction(spark, site):
+def test_compaction_leaves_the_daily_means_up_to_date(spark, site):
     site.store_readings(reading("a", 0, 80.0))
     refresh_daily(spark, site.store_path)
     site.store_readings(reading("a", 1, 81.0))
     compact_store(spark, site.store_path)
-    refresh_daily(spark, site.store_path)
+    assert refresh_daily(spark, site.store_path).isEmpty()
     assert tuples(site.store.daily.read(), "weight") == [(80.0,), (81.0,)]
 
 
@@ -66,3 +66,9 @@ def test_publishing_again_replaces_every_table(spark, site):
     page = PageTables(spark, site.path("page"))
     tables = (page.daily, page.series, page.ranges, page.progress, page.report)
     assert [table.read().count() for table in tables] == [3, 3 + 155 + 2 + 2, 2, 2, 1]
+
+
+def test_nothing_is_published_from_a_store_that_does_not_exist(spark, site):
+    site.enrol(subject("a"))
+    with pytest.raises(FileNotFoundError, match="no measurement log"):
+        publish_progress_page(spark, site.subjects_path, site.path("mistyped"), site.path("page"), CLOCK.today)

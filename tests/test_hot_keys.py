@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scaletrend import schemas
 from scaletrend.models.shared_scales import split_accounts
-from scaletrend.operators import competitions, log, log_audits, skew
-from scaletrend.plans import audits_sql, competitions_sql, inputs
+from scaletrend.operators import charts, competitions, log, log_audits, skew
+from scaletrend.plans import audits_sql, competitions_sql, inputs, page_sql
 from scaletrend.sources.snapshot import SNAPSHOT_CLOCK
 from tests.builders import day, entry, frame, reading, tuples
 from tests.compare import assert_same_rows, executed_plan, run_sql
@@ -26,7 +26,7 @@ def lopsided(spark):
 def test_a_salted_join_deals_a_hot_key_out_evenly(spark, lopsided, spark_settings):
     lookup = spark.range(900).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
     with spark_settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
-        joined = skew.salted_join(lopsided, lookup, ["key"], "left", hot_rows=100)
+        joined = skew.salted_join(lopsided, lookup, ["key"], skew.hot_keys(lopsided, ["key"], 100), ["id"], "left")
         assert_same_rows(joined, lopsided.join(lookup, "key", "left"))
         assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 8_000
 
@@ -76,6 +76,12 @@ def test_places_in_hot_competitions(spark, data_dir):
     assert_same_rows(standings, run_sql(competitions_sql.DAILY_STANDINGS, data_dir))
 
 
+def test_ranges_in_hot_competitions(spark, awkward_dir):
+    subjects, daily = inputs.subjects(spark, awkward_dir), inputs.daily(spark, awkward_dir)
+    ranges = charts.aligned_ranges(subjects, daily, SNAPSHOT_CLOCK.today, hot_rows=3)
+    assert_same_rows(ranges, run_sql(page_sql.ALIGNED_RANGES, awkward_dir))
+
+
 def test_medians_of_hot_days(spark, data_dir):
     outliers = log_audits.outlier_readings(inputs.log(spark, data_dir), hot_rows=1)
     assert_same_rows(outliers, run_sql(audits_sql.OUTLIER_READINGS, data_dir))

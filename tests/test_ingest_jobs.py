@@ -187,3 +187,14 @@ def test_a_restarted_scheduled_run_ends_like_an_uninterrupted_one(spark, site, t
     ]
     assert site.markers() == [("a", "group", day(0)), ("a", "summary", day(0))]
     assert tuples(site.store.daily.read(), "weight", "readings") == [(83.0, 3)]
+
+
+def test_files_that_land_before_a_restart_are_not_lost(spark, site):
+    site.enrol(subject("a"))
+    landed = site.land("summary", summary_row("a", 1, 0, weight=80000)), site.land("group"), site.land("entries")
+    with stop_before_commit("sync_markers"), pytest.raises(Stopped):
+        sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
+    site.land("summary", summary_row("a", 2, 1, weight=81000), summary_row("a", 2, 2, weight=82000))
+    sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
+    assert site.markers() == [("a", "summary", day(2))]
+    assert site.log("weight") == [(80.0,), (81.0,), (82.0,)]

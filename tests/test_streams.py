@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scaletrend.jobs.daily import refresh_daily
 from scaletrend.streaming import ingest, live_tables
 from scaletrend.streaming.live_tables import LiveTables
 from tests.builders import (
@@ -61,6 +62,19 @@ def test_a_redelivered_response_does_not_undo_a_newer_one(spark, site):
     assert site.reasons() == ["undated"]
 
 
+def test_a_batch_replayed_after_its_markers_moved_is_not_late_and_still_refreshes_the_means(spark, site):
+    site.enrol(subject("a"))
+    site.store_readings(reading("a", 0, 80.0))
+    refresh_daily(spark, site.store_path)
+    feed = site.land("feed", response("a", 1, group(at(0, 8), (1, 82, 0)), group(at(1, 8), (1, 83, 0))))
+    arguments = feed, site.subjects_path, site.store_path, site.stream_options(), lambda: CLOCK
+
+    stop_and_resume(lambda: ingest.stream_group_feed(spark, *arguments), "daily")
+
+    assert tuples(site.store.daily.read(), "date", "weight") == [(day(0), 81.0), (day(1), 83.0)]
+    assert site.reasons() == []
+
+
 def test_an_entry_is_stored_once_despite_copies_and_a_replay(spark, site):
     site.land("entries", entry("a", 1, 0, 80.0), entry("a", 2, 0, 8.0))
     entries = site.land("entries", entry("a", 1, 0, 80.0), entry("a", 3, 0, 80.0))
@@ -131,4 +145,5 @@ def test_a_signal_counts_each_write_and_subject_once(spark, site):
 
     stop_and_resume(lambda: live_tables.stream_refresh_signals(spark, *arguments), "signals", 2)
 
+    assert live_tables.compact_live_tables(spark, site.path("live"))
     assert tuples(LiveTables(spark, site.path("live")).signals.read()) == [("c", at(3, 8), 3, 2, day(0), day(2))]
