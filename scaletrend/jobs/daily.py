@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.functions.doc_ids import id_date
 from scaletrend.operators.daily import daily_means, day_changes
-from scaletrend.operators.skew import lookup_join
+from scaletrend.operators.skew import hot_keys, salted_join
 from scaletrend.schemas import CACHED_DAILY, DAY_KEY, DOC_KEY
 from scaletrend.sources.scratch import staging
 from scaletrend.sources.store import Store, months_of
@@ -82,7 +82,7 @@ def materialize_daily(
         verdicts = verdicts.unionByName(forced.select("subject_id", F.lit(False).alias("keep")))
     with staging(spark) as stage:
         cached = stage(verdicts.groupBy("subject_id").agg(F.bool_and("keep").alias("keep")))
-        due = lookup_join(visible, cached.where("keep"), ["subject_id"], "anti")
+        due = salted_join(visible, cached.where("keep"), cache.key, hot_keys(visible, cache.key), ["doc_id"], "anti")
         rebuilt = daily_means(due).withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
         expired = cached.where(~F.col("keep")).select("subject_id", F.lit(True).alias("deleted"))
         cache.upsert(rebuilt.unionByName(expired, allowMissingColumns=True))

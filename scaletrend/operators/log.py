@@ -97,8 +97,9 @@ def _candidate_ids(events: DataFrame) -> DataFrame:
         "first", F.explode(F.sequence(count + 1, "last", F.lit(_NUMBERS_PER_BLOCK)))
     )
     block_end = F.least(F.col("first") + (_NUMBERS_PER_BLOCK - 1), F.col("last"))
+    # Blocks are tiny until they are exploded, so without a fixed number they would be coalesced into one task.
     return (
-        blocks.repartition(*DAY_KEY, "first")
+        blocks.repartition(events.sparkSession.sparkContext.defaultParallelism, *DAY_KEY, "first")
         .select(*DAY_KEY, F.explode(F.sequence("first", block_end)).alias("number"))
         .withColumn("doc_id", numbered_id(F.col("date"), F.col("number")))
     )

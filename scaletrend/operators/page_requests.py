@@ -9,13 +9,14 @@ from scaletrend.operators.charts import (
     DEFAULT_PRESET,
     GOAL_PERIOD,
     trend_and_target,
-    view_window,
-    window_extrema,
+    weight_series,
+    with_view_window,
+    with_window_extrema,
 )
 from scaletrend.operators.daily import finite_readings
 from scaletrend.operators.goals import period_days, subject_profiles
 from scaletrend.operators.skew import lookup_join
-from scaletrend.operators.trends import LINEAR, LOWESS, trend_series, trendlines
+from scaletrend.operators.trends import LINEAR, LOWESS, trend_series, trendline
 
 _VIEW_KEY = ["subject_id", "preset", "today"]
 
@@ -30,9 +31,14 @@ def chosen_options(requests: DataFrame) -> DataFrame:
 
 def requested_trends(requests: DataFrame, subjects: DataFrame, daily: DataFrame) -> DataFrame:
     """Each subject's trend and target lines under the options it chose last; by default smooth and shown."""
-    series = trend_series(period_days(subjects, daily)).join(chosen_options(requests), "subject_id", "left")
-    lines = trendlines(series, F.when(F.col("trend_type") == LINEAR, LINEAR).otherwise(LOWESS))
-    return trend_and_target(lines, F.coalesce("show_trends", F.lit(True)))
+    options = subjects.join(chosen_options(requests), "subject_id", "left").fillna({"show_trends": True})
+    wants_linear = F.col("trend_type").eqNullSafe(LINEAR)
+
+    def lines(members: DataFrame, method: str) -> DataFrame:
+        series = trend_series(period_days(members, daily), F.bool_and("show_trends").alias("shown"))
+        return trend_and_target(trendline(series, method), F.col("shown"))
+
+    return lines(options.where(wants_linear), LINEAR).unionByName(lines(options.where(~wants_linear), LOWESS))
 
 
 def request_window_extrema(requests: DataFrame, subjects: DataFrame, daily: DataFrame) -> DataFrame:
@@ -47,17 +53,10 @@ def request_window_extrema(requests: DataFrame, subjects: DataFrame, daily: Data
         F.when(chosen.isin(*DAYS_AROUND_TODAY), chosen).otherwise(GOAL_PERIOD).alias("preset"),
         local_date(F.col("requested_at")).alias("today"),
     )
-    series = F.collect_list(F.when(F.col("weight").isNotNull(), F.struct("date", "weight"))).alias("series")
-    first, last = F.col("window_start"), F.col("window_end")
-    shown = F.filter("series", lambda point: point["date"].between(first, last))["weight"]
-    low, high = window_extrema(first, last, F.array_min("shown"), F.array_max("shown"))
-    window_start, window_end = view_window(F.col("preset"), F.col("today"))
-    answers = (
-        subject_profiles(subjects, daily, series)
-        .join(views.select(_VIEW_KEY).distinct(), "subject_id")
-        .withColumns({"window_start": window_start, "window_end": window_end})
-        .withColumn("shown", F.coalesce(shown, F.array()))
-        .select(*_VIEW_KEY, first, last, F.size("shown").cast("long").alias("days"), low.alias("lo"), high.alias("hi"))
+    profiles = subject_profiles(subjects, daily, weight_series())
+    distinct_views = profiles.join(views.select(_VIEW_KEY).distinct(), "subject_id")
+    answers = with_window_extrema(with_view_window(distinct_views, F.col("today"))).select(
+        *_VIEW_KEY, "window_start", "window_end", "days", "lo", "hi"
     )
     return lookup_join(views.distinct(), answers, _VIEW_KEY).drop(*_VIEW_KEY)
 

@@ -18,7 +18,7 @@ def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's straight trend from its first point to the period's end, beside the target weight."""
-    lines = trends.trendlines(trends.trend_series(inputs.points(spark, data_dir)), trends.LINEAR)
+    lines = trends.trendline(trends.trend_series(inputs.points(spark, data_dir)), trends.LINEAR)
     return lines.select("subject_id", "point_idx", "date", "value", "target")
 
 
@@ -34,7 +34,7 @@ def lowess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowess_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's smoothed weights in the goal period, extended along their last slope to its end."""
-    lines = trends.trendlines(trends.trend_series(inputs.points(spark, data_dir)), trends.LOWESS)
+    lines = trends.trendline(trends.trend_series(inputs.points(spark, data_dir)), trends.LOWESS)
     return lines.select("subject_id", "point_idx", "segment", "date", "value")
 
 

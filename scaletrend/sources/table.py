@@ -55,7 +55,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        names = (name.split(".", 2) for name in self._commit_folder().names())
+        names = (name.split(".", 2) for name in self._commit_folder().names() if name[0].isdigit())
         return sorted(Commit(int(version), kind, "".join(tag)) for version, kind, *tag in names)
 
     @property
