@@ -22,7 +22,8 @@ def person_numbers(days: Column, weights: Column) -> Column:
 
 @dataclass
 class _Person:
-    number: int
+    """What is known of one person: the logarithm of their weight, as of a day, and its variance."""
+
     level: float
     last_day: float
     variance: float = _SCATTER**2
@@ -48,11 +49,12 @@ def _track(days: np.ndarray, weights: np.ndarray) -> np.ndarray:
     people: list[_Person] = []
     numbers = []
     for day, level in zip(days.tolist(), np.log(weights).tolist(), strict=True):
-        cost, number = min(((person.cost(day, level), person.number) for person in people), default=(math.inf, 0))
-        if cost < math.inf:
-            people[number].absorb(day, level)
+        costs = [person.cost(day, level) for person in people]
+        least = min(costs, default=math.inf)
+        if least < math.inf:
+            numbers.append(costs.index(least))
+            people[numbers[-1]].absorb(day, level)
         else:
-            number = len(people)
-            people.append(_Person(number, level, day))
-        numbers.append(number)
+            numbers.append(len(people))
+            people.append(_Person(level, day))
     return np.array(numbers, dtype=float)

@@ -98,9 +98,9 @@ def _split_pass_by_pass(histogram: DataFrame, max_passes: int) -> DataFrame:
 def track_people(log: DataFrame, min_days: int = 3) -> DataFrame:
     """Assign every dated, positive reading to one of an unknown number of people who share its account.
 
-    ``person_id`` numbers an account's people from 0 by first appearance, and one who is seen on fewer than
-    ``min_days`` days ``is_guest``. Weight is the only evidence, so people within about 4% of each other
-    cannot be told apart; on a kiosk the "people" are in effect weight classes.
+    ``person_id`` numbers an account's people from 0 by first appearance. One who is seen on fewer than ``min_days``
+    days ``is_guest``, and ``people`` counts the account's others. Weight is the only evidence, so people within about
+    4% of each other cannot be told apart; on a kiosk they are in effect weight classes.
 
     The tracker sees one entry per day and half percent of weight, however many readings those stand for.
     """
@@ -114,6 +114,7 @@ def track_people(log: DataFrame, min_days: int = 3) -> DataFrame:
     days = F.transform(cells["date"], lambda day: F.unix_date(day))
     weights = F.transform(cells["cell"], lambda cell: F.exp((cell + 0.5) / _CELLS_PER_E_FOLD))
     person = Window.partitionBy("subject_id", "person_id")
+    regulars = F.collect_set(F.when(~F.col("is_guest"), F.col("person_id")))
     assigned = (
         readings.select(cell_key)
         .distinct()
@@ -124,5 +125,7 @@ def track_people(log: DataFrame, min_days: int = 3) -> DataFrame:
         .select("subject_id", "cells.*", "person_id")
         .withColumn("nth_day", F.dense_rank().over(person.orderBy("date")))
         .select(*cell_key, "person_id", (F.max("nth_day").over(person) < min_days).alias("is_guest"))
+        .withColumn("people", F.size(regulars.over(Window.partitionBy("subject_id"))))
     )
-    return lookup_join(readings, assigned, cell_key).select(*DOC_KEY, "date", "weight", "person_id", "is_guest")
+    tracked = lookup_join(readings, assigned, cell_key)
+    return tracked.select(*DOC_KEY, "date", "weight", "person_id", "is_guest", "people")
