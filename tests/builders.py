@@ -142,13 +142,15 @@ class Site:
 
     @contextmanager
     def _new_file(self, folder: str) -> Iterator[Path]:
+        """A file that stays hidden from running streams until it is complete."""
         number = next(self._file_numbers)
-        file = self.root / folder / f"part-{number}"
+        file = self.root / folder / f".part-{number}"
         file.parent.mkdir(parents=True, exist_ok=True)
         yield file
         # Streams take files in order of their modification time, which must therefore differ.
         modified = file.stat().st_mtime + number
         os.utime(file, (modified, modified))
+        file.rename(file.with_name(f"part-{number}"))
 
 
 class Stopped(Exception):

@@ -1,13 +1,20 @@
 """Streams that are stopped in the middle of a batch, and fed copies and late rows."""
 
 import math
+from itertools import pairwise
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scaletrend.jobs.daily import refresh_daily
+from scaletrend.jobs.maintenance import adopt_store
+from scaletrend.plans import streams_sql
+from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, table_path
 from scaletrend.streaming import ingest, live_tables
 from scaletrend.streaming.live_tables import LiveTables
+from scaletrend.streaming.runner import StreamOptions
 from tests.builders import (
     CLOCK,
     at,
@@ -21,6 +28,15 @@ from tests.builders import (
     summary_row,
     tuples,
 )
+from tests.compare import assert_same_rows, run_sql
+
+
+def snapshot_clock():
+    return SNAPSHOT_CLOCK
+
+
+def some_of(rng, rows):
+    return rng.sample(rows, len(rows) // 3)
 
 
 def stop_and_resume(start, table, occurrence=1):
@@ -49,6 +65,31 @@ def test_the_summary_marker_moves_after_every_fetch_whatever_the_batching(spark,
     assert site.reasons() == ["late"]
 
 
+@pytest.mark.parametrize(
+    ("table", "sequence", "stream", "statement"),
+    [
+        ("summary_feed", "fetch_seq", ingest.stream_summary_feed, streams_sql.STREAM_SUMMARY_SYNC),
+        ("group_feed", "fetch_seq", ingest.stream_group_feed, streams_sql.STREAM_GROUP_SYNC),
+        ("manual_entries", "entry_seq", ingest.stream_manual_entries, streams_sql.STREAM_MANUAL_ENTRIES),
+    ],
+    ids=["summary", "group", "manual"],
+)
+def test_many_batches_with_redelivered_rows_give_the_same_log(site, awkward_dir, table, sequence, stream, statement):
+    rows, rng = pq.read_table(table_path(awkward_dir, table)).to_pylist(), Random(0)
+    for first, last in pairwise([-math.inf, 3, 8, math.inf, math.inf]):
+        earlier = [row for row in rows if row[sequence] < first]
+        landed = site.land("feed", *(row for row in rows if first <= row[sequence] < last), *some_of(rng, earlier))
+    log_path, markers_path = table_path(awkward_dir, "measurements"), table_path(awkward_dir, "sync_markers")
+    adopt_store(site.spark, log_path, site.store_path, markers_path)
+    subjects = [] if table == "manual_entries" else [table_path(awkward_dir, "subjects")]
+
+    stream(site.spark, landed, *subjects, site.store_path, site.stream_options(1), snapshot_clock).awaitTermination()
+
+    columns = ["subject_id", "doc_id", "date", "weight", "body_fat"]
+    written = site.store.measurements.read().exceptAll(site.store.measurements.read(version=1))
+    assert_same_rows(written.select(columns), run_sql(statement, awkward_dir).select(columns))
+
+
 def test_a_redelivered_response_does_not_undo_a_newer_one(spark, site):
     site.enrol(subject("a"))
     older = response("a", 1, group(at(0, 8), (1, 80, 0)))
@@ -98,6 +139,18 @@ def test_daily_means_are_not_means_of_batch_means(spark, site):
     assert tuples(daily.written_after(1), "date") == [(day(0),)]
 
 
+def test_with_an_interval_a_stream_keeps_picking_up_files(spark, site):
+    log, options = site.land_readings(reading("a", 0, 80.0)), StreamOptions(site.path("checkpoint"), "1 second")
+    running = live_tables.stream_daily_means(spark, log, site.path("live"), options)
+    try:
+        running.processAllAvailable()
+        site.land_readings(reading("a", 0, 82.0, 2))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(LiveTables(spark, site.path("live")).daily.read(), "weight") == [(81.0,)]
+
+
 def test_a_late_reading_revises_the_start_or_removes_a_subject(spark, site):
     site.enrol(subject("a"), subject("spoilt"))
     site.land_readings(reading("a", 5, 80.0), reading("spoilt", 5, 80.0))
