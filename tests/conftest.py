@@ -18,7 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that anything that leans on the session's zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        # The tests run thousands of tiny stages, so compiling costs them more than running does.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
