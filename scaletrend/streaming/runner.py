@@ -1,6 +1,7 @@
 """Starting a stream whose micro-batches are written to tables exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,16 +30,19 @@ def start_stream(
     writing the batch somewhere and go on from what it reads back: that evaluates the batch exactly once, as
     streaming state requires, and leaves the stream's own session, in which adaptive execution is off.
     """
-    context = rows.sparkSession.sparkContext
+    # The id stays the same for as long as the checkpoint does, but is known only once the stream has started.
+    query_id: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        write_batch(batch, f"{query_id.result()}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
+    query = (
         rows.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", options.checkpoint_path)
         .trigger(**trigger)
         .start()
     )
+    query_id.set_result(query.id)
+    return query

@@ -103,6 +103,17 @@ def test_a_redelivered_response_does_not_undo_a_newer_one(spark, site):
     assert site.reasons() == ["undated"]
 
 
+def test_two_streams_on_one_store_do_not_take_each_others_batches_for_replays(spark, site):
+    site.enrol(subject("a"))
+    for stream, feed in (
+        (ingest.stream_summary_feed, site.land("summary", summary_row("a", 1, 0, weight=80000))),
+        (ingest.stream_group_feed, site.land("group", response("a", 1, group(at(0, 8), (1, 81, 0))))),
+    ):
+        options = StreamOptions(f"{feed}-checkpoint")
+        stream(spark, feed, site.subjects_path, site.store_path, options, lambda: CLOCK).awaitTermination()
+    assert site.log("weight") == [(80.0,), (81.0,)]
+
+
 def test_a_batch_replayed_after_its_markers_moved_is_not_late_and_still_refreshes_the_means(spark, site):
     site.enrol(subject("a"))
     site.store_readings(reading("a", 0, 80.0))
