@@ -20,7 +20,6 @@ HOT_ROWS = 50_000
 
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 100_000
-_SEQUENCE_BAND_BITS = 16
 _BANDS_PER_E_FOLD = 1_024
 
 
@@ -101,9 +100,14 @@ def running_total(rows: DataFrame, keys: list[str], order: str, band: Column, am
 
 
 def number_rows(rows: DataFrame, keys: list[str], sequence: str) -> DataFrame:
-    """Add ``nth``, which counts a group's rows from 1 in the order of a unique integer column."""
-    band = F.shiftright(sequence, _SEQUENCE_BAND_BITS)
-    return running_total(rows, keys, sequence, band, F.lit(1)).withColumnRenamed("running", "nth").drop("total")
+    """Add ``nth``, which counts a group's rows from 1 in the order of a column that is unique in it.
+
+    Bands are cut at the rows' own quantiles, so they are even however the values are spaced, and no more than there are
+    shuffle partitions. They are stored with the rows, so a task that is run again sees the same ones.
+    """
+    banded = materialize(rows.repartitionByRange(*keys, sequence).withColumn("_band", F.spark_partition_id()))
+    numbered = running_total(banded, keys, sequence, F.col("_band"), F.lit(1))
+    return numbered.withColumnRenamed("running", "nth").drop("total")
 
 
 def rank_descending(rows: DataFrame, keys: list[str], score: Column, hot: HotKeys | None) -> DataFrame:
