@@ -1,7 +1,6 @@
 """Telling apart the people in one series of weights, with a one-dimensional Kalman filter for each."""
 
-import math
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column
@@ -15,46 +14,43 @@ _MAX_UNCERTAINTY = 0.025
 _GATE_SIGMAS = 4.0
 
 
-def person_numbers(days: Column, weights: Column) -> Column:
-    """For positive weights in date order, the person of each, numbered from 0 by first appearance."""
-    return per_series(_track, days, weights).cast("array<int>")
-
-
-@dataclass
-class _Person:
-    """What is known of one person: the logarithm of their weight, as of a day, and its variance."""
-
-    level: float
-    last_day: float
-    variance: float = _SCATTER**2
-
-    def variance_on(self, day: float) -> float:
-        away = day - self.last_day
-        return min(self.variance + _WANDER**2 * away + (_DRIFT * away) ** 2, _MAX_UNCERTAINTY**2)
-
-    def cost(self, day: float, level: float) -> float:
-        """Twice the negative log-likelihood of a reading, or infinity if it is too far off to be theirs."""
-        spread = self.variance_on(day) + _SCATTER**2
-        surprise = (level - self.level) ** 2 / spread
-        return surprise + math.log(spread) if surprise <= _GATE_SIGMAS**2 else math.inf
-
-    def absorb(self, day: float, level: float) -> None:
-        variance = self.variance_on(day)
-        gain = variance / (variance + _SCATTER**2)
-        self.level += gain * (level - self.level)
-        self.variance, self.last_day = (1 - gain) * variance, day
-
-
-def _track(days: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    people: list[_Person] = []
-    numbers = []
-    for day, level in zip(days.tolist(), np.log(weights).tolist(), strict=True):
-        costs = [person.cost(day, level) for person in people]
-        least = min(costs, default=math.inf)
-        if least < math.inf:
-            numbers.append(costs.index(least))
-            people[numbers[-1]].absorb(day, level)
-        else:
-            numbers.append(len(people))
-            people.append(_Person(level, day))
-    return np.array(numbers, dtype=float)
+def person_numbers(days: Column, weights: Column, counts: Column) -> Column:
+    """The person, from 0 by first appearance, of each mean of ``counts`` readings, given by date and weight."""
+    return per_series(_track, days, weights, counts).cast("array<int>")
+
+
+def _track(days: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Score a whole day against all people at once, and then update each by the mean of their readings."""
+    seen, numbers = np.log(weights), np.empty(len(days))
+    # What is known of each person: the logarithm of their weight, as of a day, and its variance.
+    level, last_day, variance = np.empty((3, 0))
+    for first, end in pairwise([0, *(np.flatnonzero(np.diff(days)) + 1).tolist(), len(days)]):
+        day, levels, sizes = days[first], seen[first:end], counts[first:end]
+        away = day - last_day
+        expected = np.minimum(variance + _WANDER**2 * away + (_DRIFT * away) ** 2, _MAX_UNCERTAINTY**2)
+        numbers[first:end] = people = _assign(levels, level, expected + _SCATTER**2)
+        if (newcomers := people.max() + 1 - len(level)) > 0:
+            unknown = np.repeat([[0], [day], [np.inf], [np.inf]], newcomers, axis=1)
+            level, last_day, variance, expected = np.hstack([[level, last_day, variance, expected], unknown])
+
+        readings = np.bincount(people, sizes)
+        present = readings.nonzero()
+        variance[present] = 1 / (1 / expected[present] + readings[present] / _SCATTER**2)
+        deviations = np.bincount(people, sizes * (levels - level[people]))
+        level[present] += variance[present] * deviations[present] / _SCATTER**2
+        last_day[present] = day
+    return numbers
+
+
+def _assign(levels: np.ndarray, known: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The likeliest person for each of a day's ascending ``levels``. Those too far from everybody make new people."""
+    surprise = (levels[:, None] - known) ** 2 / spread
+    plausible = surprise <= _GATE_SIGMAS**2
+    cost = np.where(plausible, surprise + np.log(spread), np.inf)
+    people = cost.argmin(axis=1) if len(known) else np.zeros(len(levels), int)
+    strangers, number = np.flatnonzero(~plausible.any(axis=1)), len(known)
+    while len(strangers):
+        alike = (levels[strangers] - levels[strangers[0]]) ** 2 <= 2 * (_GATE_SIGMAS * _SCATTER) ** 2
+        people[strangers[alike]] = number
+        strangers, number = strangers[~alike], number + 1
+    return people

@@ -102,7 +102,8 @@ def track_people(log: DataFrame, min_days: int = 3) -> DataFrame:
     days ``is_guest``, and ``people`` counts the account's others. Weight is the only evidence, so people within about
     4% of each other cannot be told apart; on a kiosk they are in effect weight classes.
 
-    The tracker sees one entry per day and half percent of weight, however many readings those stand for.
+    Readings of a day within the same half percent reach the tracker as their number and their geometric mean, which
+    is all that its filters need of them. So every reading bears on the result, and an account's entries are bounded.
     """
     cell_key = [*DAY_KEY, "cell"]
     readings = (
@@ -112,15 +113,16 @@ def track_people(log: DataFrame, min_days: int = 3) -> DataFrame:
     )
     cells = F.col("cells")
     days = F.transform(cells["date"], lambda day: F.unix_date(day))
-    weights = F.transform(cells["cell"], lambda cell: F.exp((cell + 0.5) / _CELLS_PER_E_FOLD))
+    # Sums of decimals do not depend on the order of the rows.
+    mean = F.exp(F.avg(F.log("weight").cast("decimal(14, 9)")))
     person = Window.partitionBy("subject_id", "person_id")
     regulars = F.collect_set(F.when(~F.col("is_guest"), F.col("person_id")))
     assigned = (
-        readings.select(cell_key)
-        .distinct()
+        readings.groupBy(cell_key)
+        .agg(mean.alias("mean"), F.count("*").alias("readings"))
         .groupBy("subject_id")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "cell"))).alias("cells"))
-        .withColumn("person_id", person_numbers(days, weights))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "cell", "mean", "readings"))).alias("cells"))
+        .withColumn("person_id", person_numbers(days, cells["mean"], cells["readings"]))
         .select("subject_id", F.inline(F.arrays_zip("cells", "person_id")))
         .select("subject_id", "cells.*", "person_id")
         .withColumn("nth_day", F.dense_rank().over(person.orderBy("date")))

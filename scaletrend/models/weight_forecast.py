@@ -25,15 +25,13 @@ _MAX_ERROR = 100.0
 _UNTRAINED_BOUNDS = (-2.0, 2.0)
 
 
-def forecast_weights(
-    daily: DataFrame, cutoff: date, horizon_days: int = 14, coverage: float = 0.8, replays: int = 8
-) -> DataFrame:
+def forecast_weights(daily: DataFrame, cutoff: date, horizon_days: int = 14, coverage: float = 0.8) -> DataFrame:
     """Forecast the days after ``cutoff`` for every subject with enough recent weights.
 
     Later weights are shown as ``actual`` but never used. ``coverage`` is the share of actual weights that
-    the bounds should hold, and ``replays`` the number of earlier forecast dates to learn from.
+    the bounds should hold. The model learns from the whole history of all subjects.
     """
-    cases = materialize(_cases(daily, cutoff, horizon_days, replays))
+    cases = materialize(_cases(daily, cutoff, horizon_days))
     past = cases.where(F.col("replay") > 0).select("*", F.explode("actuals").alias("ahead", "actual"))
     predicted = _fit_drift(past)
     below, above = _error_quantiles(past, (F.col("actual") - predicted) / F.col("scatter"), coverage)
@@ -52,21 +50,22 @@ def forecast_weights(
     )
 
 
-def _cases(daily: DataFrame, cutoff: date, horizon_days: int, replays: int) -> DataFrame:
+def _cases(daily: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """One row per subject and forecast date, with its features and what followed.
 
-    Replay n forecasts from n horizons before the cutoff, so only replay 0 reaches beyond it.
+    Replay n forecasts from n horizons before the cutoff, so only replay 0 reaches beyond it. A day's date tells the
+    few replays that it belongs to, however far back it lies.
     """
     key = ["subject_id", "replay"]
     ahead, weight, usual = F.col("ahead"), F.col("weight"), F.col("usual")
     known = F.when(ahead <= 0, weight)
-    first_day = F.date_sub(F.lit(cutoff), replays * horizon_days + HISTORY_DAYS)
+    age = F.datediff(F.lit(cutoff), "date")
+    first_replay = F.greatest(F.ceil((age + 1 - HISTORY_DAYS) / horizon_days), F.lit(0)).cast("int")
     days = (
         drop_missing_weight(daily)
-        .where(F.col("date").between(first_day, F.date_add(F.lit(cutoff), horizon_days)))
-        .withColumn("replay", F.explode(F.sequence(F.lit(0), F.lit(replays))))
-        .withColumn("ahead", F.datediff("date", F.lit(cutoff)) + F.col("replay") * horizon_days)
-        .where(ahead.between(1 - HISTORY_DAYS, horizon_days))
+        .where(F.col("date") <= F.date_add(F.lit(cutoff), horizon_days))
+        .withColumn("replay", F.explode(F.sequence(first_replay, F.floor(age / horizon_days).cast("int") + 1)))
+        .withColumn("ahead", F.col("replay") * horizon_days - age)
         .withColumn("usual", F.median(known).over(Window.partitionBy(key)))
     )
     deviation = F.abs(known - usual)
