@@ -11,23 +11,26 @@ _STRICT = {
 
 
 def parse_object(text: Column, schema: str) -> Column:
-    """The fields of ``schema``, or null unless the text is, as a whole, one JSON object that fits them.
+    """The fields of a struct ``schema``, or null unless the text is, as a whole, one JSON object that fits them.
 
-    ``from_json`` stops reading after the first value. Parsing the text inside an envelope makes it read on
-    to the end, so that trailing text or a second value is noticed too. Fields declared ``string`` or
-    ``variant`` fit any value, and of a field named twice the last counts.
+    ``from_json`` stops reading after the first value. So the text is parsed inside an array, between two seals that
+    hold its digest. A text cannot forge them, and any that is not a single value parts them or breaks the array.
+    Fields declared ``string`` or ``variant`` fit any value, and of a field named twice the last counts.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"enclosed":['), text, F.lit('],"sealed":true}')),
-        f"enclosed array<{schema}>, sealed boolean, damage string",
-        _STRICT,
-    )
+    sealed = f"enclosed array<{schema.removesuffix('>')}, _seal: string>>, damage string"
 
-    def content(parsed: Column) -> Column:
-        intact = parsed["sealed"] & parsed["damage"].isNull() & (F.size(parsed["enclosed"]) == 1)
-        return F.when(intact, parsed["enclosed"][0])
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"enclosed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    return F.transform(F.array(envelope), content)[0]
+        def content(parsed: Column) -> Column:
+            first, enclosed, last = (F.get(parsed["enclosed"], position) for position in range(3))
+            intact = parsed["damage"].isNull() & (first["_seal"] == digest) & (last["_seal"] == digest)
+            return F.when(intact, enclosed.dropFields("_seal"))
+
+        return F.transform(F.array(F.from_json(envelope, sealed, _STRICT)), content)[0]
+
+    return F.transform(F.array(F.md5(text)), parse)[0]
 
 
 def unquoted_number(value: Column) -> Column:

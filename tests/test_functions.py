@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scaletrend import Clock, schemas
 from scaletrend.functions import dates, doc_ids, numbers
+from scaletrend.operators.documents import decode_documents
 from scaletrend.operators.summary_feed import payload_outcomes
 from tests.builders import frame, summary_row, tuples
 
@@ -99,6 +100,15 @@ def test_payloads_decode_as_a_strict_parser_reads_them(spark):
         '{"totalAverage":{"weight":80000,"bodyFat":{"a":1,"a":2}}}',
     ]
     payloads = [*sound, None, "{},{}", "{}{}", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1}// note']
+    payloads += [
+        '{"totalAverage":{"weight":80000}}],"x":[1',
+        '{"totalAverage":{"weight":80000}}],"sealed":true} junk',
+        '{}],"enclosed":[{},{"totalAverage":{"weight":80000}}',
+        '{"totalAverage":{"weight":80000}},{"_seal":null}]}',
+        '{"totalAverage":{"weight":80000},"_seal":[1],"damage":2}',
+        '{"totalAverage":{"weight":80000},"totalAverage":"{x"}',
+        '{"totalAverage":{"weight":80000},"totalAverage":"\\u007B\\"weight\\":80000}"}',
+    ]
     rng = Random(0)
     for _ in range(4000):
         text = rng.choice(sound)
@@ -108,3 +118,9 @@ def test_payloads_decode_as_a_strict_parser_reads_them(spark):
     decoded = tuples(payload_outcomes(feed), "fetch_seq", "outcome", "weight", "body_fat")
     assert [(payloads[n], *got) for n, *got in decoded if tuple(got) != decode_in_python(payloads[n])] == []
     assert len(decoded) == len(payloads)
+
+
+def test_a_body_that_closes_its_own_brackets_is_malformed(spark):
+    # A made-up, deliberately corrupted body.
+    damaged = {"subject_id": "a", "doc_id": "x", "body": '{"date":"2025-01-01","weight":80}],"x":[1'}
+    assert tuples(decode_documents(frame(spark, schemas.RAW_DOCUMENTS, [damaged])), "reason") == [("malformed",)]
