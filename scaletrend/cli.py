@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
-from scaletrend.jobs import daily, feeds, imports, maintenance, manual, publish, scheduled
+from scaletrend.jobs import daily, erasure, exports, feeds, imports, maintenance, manual, publish, reconcile, scheduled
 from scaletrend.operators.charts import PRESETS
 from scaletrend.operators.trends import METHODS
 from scaletrend.plans.catalog import QUERIES
@@ -31,14 +31,19 @@ def query(spark: SparkSession, name: str, data_dir: str, clock: Clock, output_pa
 
 COMMANDS = (
     scheduled.sync_all_sources,
+    scheduled.sync_and_refresh_page,
+    reconcile.reconcile_sync_run,
     feeds.sync_summary_feed,
     feeds.sync_group_feed,
     feeds.backfill_summary_feed,
     manual.ingest_manual_entries,
     imports.import_documents,
+    exports.export_documents,
+    exports.current_export,
     daily.refresh_daily,
     daily.materialize_daily,
     publish.publish_progress_page,
+    publish.refresh_page,
     ingest.stream_summary_feed,
     ingest.stream_group_feed,
     ingest.stream_manual_entries,
@@ -49,6 +54,8 @@ COMMANDS = (
     live_tables.stream_refresh_signals,
     maintenance.adopt_store,
     maintenance.compact_store,
+    erasure.erase_subjects,
+    erasure.erased_files,
     live_tables.compact_live_tables,
     query,
 )
@@ -62,6 +69,8 @@ _OPTIONS = {
     "group_path": {"help": "folder of the group feed's landed JSON files"},
     "entries_path": {"help": "folder of hand-typed entries"},
     "documents_path": {"help": "folder of exported JSON documents"},
+    "export_path": {"help": "folder of the exports of the log"},
+    "closed_path": {"help": "Parquet table with the subject_id of each closed account"},
     "log_path": {"help": "Parquet files of measurements"},
     "markers_path": {"help": "Parquet table of sync markers"},
     "cache_path": {"help": "folder of the cached daily means"},
@@ -127,10 +136,12 @@ def _arguments(spark: SparkSession, args: argparse.Namespace) -> dict[str, objec
     return arguments
 
 
-def _report(result: DataFrame | StreamingQuery | list[str] | None) -> None:
+def _report(result: DataFrame | StreamingQuery | list[str] | str | None) -> None:
+    """Wait for a stream, or print paths. A job's DataFrame is left unread, as it may be a whole table."""
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, DataFrame):
-        print(f"{result.count()} rows")
-    elif result:
-        print(*result, sep="\n")
+    elif isinstance(result, str):
+        print(result)
+    elif isinstance(result, list):
+        for path in result:
+            print(path)

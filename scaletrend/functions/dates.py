@@ -51,3 +51,9 @@ def parse_iso_date(text: Column) -> Column:
 def parse_iso_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits, read as UTC, else null."""
     return F.when(text.rlike(rf"\A{_ISO_TIME}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def iso_time(instant: Column) -> Column:
+    """An instant as ``yyyy-MM-ddTHH:mm:ss`` in UTC, with six fraction digits unless they are all zero."""
+    as_json = F.to_json(F.array(instant), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.when(instant.isNotNull(), F.regexp_extract(as_json, r'"(.*?)(\.0{6})?"', 1))

@@ -6,50 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
-from scaletrend.functions.doc_ids import id_date
 from scaletrend.operators.daily import daily_means, day_changes
 from scaletrend.operators.skew import hot_keys, salted_join
-from scaletrend.schemas import CACHED_DAILY, DAY_KEY, DOC_KEY
-from scaletrend.sources.scratch import staging
-from scaletrend.sources.store import Store, months_of
+from scaletrend.schemas import CACHED_DAILY, DAY_KEY
+from scaletrend.sources.scratch import observed, staging
+from scaletrend.sources.store import LOG_VERSION, Store, months, read_log
 from scaletrend.sources.table import Table
 
 MAX_AGE = timedelta(seconds=1800)
 
-# Each write of the store's daily means is tagged with this and the version of the log that it reflects.
-LOG_VERSION_TAG = "log-"
-
 
 def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
     """Bring the store's daily means up to date with its log, touching only the days that changed.
 
     Each refresh records the log version that it reflects, so the next finds the changes by itself, whichever
-    jobs made them and wherever those stopped. The first refresh, and the first after the log was replaced or
-    compacted, builds the whole table. Returns the days written, with their ``action`` and ``old_weight``.
+    jobs made them and wherever those stopped. The first refresh, and the first after the log was replaced, builds
+    the whole table. Returns the days written, with their ``action`` and ``old_weight``.
     """
     store = Store(spark, store_path)
-    log, refreshes = store.measurements, store.daily.commits()
-    seen = int(refreshes[-1].tag.removeprefix(LOG_VERSION_TAG)) if refreshes else 0
-    unseen = [commit for commit in log.commits() if commit.version > seen]
-    if not unseen:
+    log, seen = store.measurements, int(store.daily.position(LOG_VERSION) or 0)
+    tag = f"{LOG_VERSION}:{log.version}"
+    if seen == log.version:
         return _as_inserts(store.daily.read().limit(0))
-    tag = f"{LOG_VERSION_TAG}{unseen[-1].version}"
-    if not refreshes or any(commit.starts_over for commit in unseen):
+    if not seen or seen < log.first_version:
         return _as_inserts(store.daily.replace(daily_means(log.read()), tag))
 
-    written = log.written_after(seen)
-    same_ids = store.scan_months(months_of(written, id_date(F.col("doc_id"))), version=seen)
-    displaced = same_ids.join(written, DOC_KEY, "semi")
     with staging(spark) as stage:
-        changed = stage(written.unionByName(displaced).select(DAY_KEY).dropna().distinct())
-        months = months_of(changed, F.col("date"))
-        changes = day_changes(store.daily.read(months), store.scan_months(months), changed)
+        written_days = log.written_after(seen).select(DAY_KEY).dropna().distinct()
+        changed, their_months = observed(stage, written_days, months(F.col("date")))
+        changes = day_changes(store.daily.read(their_months), store.scan_months(their_months), changed)
         return store.daily.upsert(changes.withColumn("deleted", F.col("action") == "delete"), tag).drop("deleted")
 
 
 def refresh_daily_if_kept(store: Store) -> None:
     """Refresh the daily means of a store in which they were ever built."""
-    if store.daily.commits():
+    if store.daily.version:
         refresh_daily(store.spark, store.root)
 
 
@@ -72,18 +63,26 @@ def materialize_daily(
 ) -> DataFrame:
     """Rebuild the cached daily means of subjects that have none, have stale ones or are ``forced``.
 
-    Rows are stale from the age of ``max_age`` on. Only readings written by the clock's time are seen.
-    Returns the whole cache.
+    Rows are stale from the age of ``max_age`` on. Only readings written by the clock's time are seen. ``store_path``
+    may also name a plain ``.parquet`` table of measurements. Returns the whole cache.
     """
     cache, written_at = cached_daily_table(spark, cache_path), F.col("ingested_at")
-    visible = Store(spark, store_path).scan_measurements().where(written_at.isNull() | (written_at <= clock.now))
+    visible = read_log(spark, store_path).where(written_at.isNull() | (written_at <= clock.now))
     verdicts = cache.read().select("subject_id", (F.col("refreshed_at") > clock.now - max_age).alias("keep"))
     if forced is not None:
         verdicts = verdicts.unionByName(forced.select("subject_id", F.lit(False).alias("keep")))
+
+    def rebuilt(log: DataFrame) -> DataFrame:
+        return daily_means(log).withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
+
     with staging(spark) as stage:
-        cached = stage(verdicts.groupBy("subject_id").agg(F.bool_and("keep").alias("keep")))
-        due = salted_join(visible, cached.where("keep"), cache.key, hot_keys(visible, cache.key), ["doc_id"], "anti")
-        rebuilt = daily_means(due).withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
-        expired = cached.where(~F.col("keep")).select("subject_id", F.lit(True).alias("deleted"))
-        cache.upsert(rebuilt.unionByName(expired, allowMissingColumns=True))
+        by_subject = verdicts.groupBy("subject_id").agg(F.bool_and("keep").alias("keep"))
+        cached, fresh_subjects = observed(stage, by_subject, F.count_if("keep"))
+        if fresh_subjects:
+            hot = hot_keys(visible, cache.key)
+            due = salted_join(visible, cached.where("keep"), cache.key, hot, ["doc_id"], "anti")
+            expired = cached.where(~F.col("keep")).select("subject_id", F.lit(True).alias("deleted"))
+            cache.upsert(rebuilt(due).unionByName(expired, allowMissingColumns=True))
+        else:
+            cache.replace(rebuilt(visible))
     return cache.read()

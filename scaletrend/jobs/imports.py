@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scaletrend.functions.doc_ids import id_date
 from scaletrend.jobs.concurrency import concurrently
+from scaletrend.jobs.daily import refresh_daily_if_kept
 from scaletrend.operators.documents import decode_documents
 from scaletrend.operators.log import with_stored_version
 from scaletrend.operators.quarantine import quarantine_records, reject_unreadable
 from scaletrend.schemas import DOC_KEY
 from scaletrend.sources.landing import DOCUMENT_FILES
-from scaletrend.sources.scratch import staging
-from scaletrend.sources.store import Store
+from scaletrend.sources.scratch import observed, staging
+from scaletrend.sources.store import Store, months
 
-SOURCE = "documents"
+SOURCE = "document"
 
 
 def import_documents(spark: SparkSession, documents_path: str, store_path: str) -> DataFrame:
@@ -22,15 +24,21 @@ def import_documents(spark: SparkSession, documents_path: str, store_path: str)
     a missing store this is a first load. Returns the rows written, and whether each ``replaced`` one.
     """
     store = Store(spark, store_path)
-    decoded = reject_unreadable(decode_documents(DOCUMENT_FILES.read(spark, documents_path)))
-    unusable = F.col("reason").isNotNull()
-    with staging(spark) as stage:
-        documents = stage(decoded.withColumn("body", F.when(unusable, F.col("body"))))
-        usable = documents.where(~unusable).drop("body", "text", "reason").dropDuplicates(DOC_KEY)
-        rows = with_stored_version(usable, store.measurements.read()).drop("stored_fetch_seq")
+    written = store_documents(store, documents_path)
+    refresh_daily_if_kept(store)
+    return written
+
+
+def store_documents(store: Store, documents_path: str) -> DataFrame:
+    """The import without the refresh of the daily means that follows it."""
+    decoded = reject_unreadable(decode_documents(DOCUMENT_FILES.read(store.spark, documents_path)))
+    with staging(store.spark) as stage:
+        documents, id_months = observed(stage, decoded, months(id_date(F.col("doc_id"))))
+        usable = documents.where(F.isnull("reason")).drop("body", "reason").dropDuplicates(DOC_KEY)
+        rows = with_stored_version(usable, store.scan_months(id_months)).drop("stored_fetch_seq")
         written, _ = concurrently(
-            spark,
-            lambda: store.measurements.upsert(rows),
-            lambda: store.quarantine.upsert(quarantine_records(documents, SOURCE, ["doc_id", "body", "text"])),
+            store.spark,
+            lambda: store.replace_readings(rows),
+            lambda: store.quarantine.upsert(quarantine_records(documents, SOURCE, ["doc_id"])),
         )
     return written

@@ -1,25 +1,38 @@
-"""Setting a store up and keeping it fast to read."""
+"""Setting a store up and keeping it small."""
 
 from pyspark.sql import SparkSession
 
-from scaletrend.jobs.daily import LOG_VERSION_TAG, refresh_daily_if_kept
-from scaletrend.sources.store import Store
+from scaletrend import schemas
+from scaletrend.jobs.concurrency import concurrently
+from scaletrend.jobs.daily import refresh_daily_if_kept
+from scaletrend.sources.store import LOG_VERSION, Store, submissions_in
 
 
 def adopt_store(spark: SparkSession, log_path: str, store_path: str, markers_path: str | None = None) -> None:
-    """Start a store from an existing Parquet log, and markers if any. They are read in place until compaction."""
+    """Start a store from an existing Parquet log, and markers if any. The log is copied once, laid out by month.
+
+    An adoption may be repeated for as long as nothing else has been written to the log.
+    """
     store = Store(spark, store_path)
-    if store.measurements.commits():
+    version = store.measurements.version
+    if version and not store.measurements.has(f"adoption:{version}"):
         raise FileExistsError(f"{store_path} has a measurement log already")
+    log = spark.read.schema(schemas.LOG).parquet(log_path)
+    copies = [
+        lambda: store.measurements.replace(log, f"adoption:{version + 1}"),
+        lambda: store.submissions.replace(submissions_in(log), f"{LOG_VERSION}:{version + 1}"),
+    ]
     if markers_path is not None:
-        store.markers.adopt(markers_path)
-    store.measurements.adopt(log_path)
+        copies.append(lambda: store.markers.replace(spark.read.schema(schemas.SYNC_MARKERS).parquet(markers_path)))
+    concurrently(spark, *copies)
 
 
 def compact_store(spark: SparkSession, store_path: str) -> list[str]:
-    """Fold each table of a store into one version, and return the paths that it no longer reads."""
+    """Fold each table of a store into one segment, and return the paths that it no longer reads.
+
+    Refresh any page before those are deleted: it finds its changed competitions in them.
+    """
     store = Store(spark, store_path)
     refresh_daily_if_kept(store)
-    obsolete = [path for table in (store.measurements, store.markers, store.quarantine) for path in table.compact()]
-    # The compacted log holds the same rows, so the daily means are up to date with it too.
-    return obsolete + store.daily.compact(f"{LOG_VERSION_TAG}{store.measurements.version}")
+    store.index_submissions()
+    return [path for table in store.tables().values() for path in table.compact()]

@@ -10,7 +10,7 @@ from scaletrend.functions.goal_line import in_period, pct_of_goal
 from scaletrend.functions.numbers import TOLERANCE
 from scaletrend.operators.daily import in_date_order
 from scaletrend.operators.goals import subject_days, subject_profiles
-from scaletrend.operators.skew import HOT_ROWS, hot_keys, lookup_join, rank_descending, salted_join
+from scaletrend.operators.skew import hot_keys, lookup_join, rank_descending, salted_join
 from scaletrend.operators.trends import MIN_POINTS
 from scaletrend.schemas import DAY_KEY
 
@@ -40,7 +40,7 @@ def competition_overview(subjects: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(subjects: DataFrame, daily: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def leaderboard(subjects: DataFrame, daily: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Rank each competition's members by the share of their goal that their latest weight achieves."""
     key, share = ["competition_id"], F.col("pct_of_goal")
     scores = (
@@ -56,7 +56,7 @@ def leaderboard(subjects: DataFrame, daily: DataFrame, hot_rows: int = HOT_ROWS)
     )
 
 
-def daily_standings(subjects: DataFrame, daily: DataFrame, today: date, hot_rows: int = HOT_ROWS) -> DataFrame:
+def daily_standings(subjects: DataFrame, daily: DataFrame, today: date, hot_rows: int | None = None) -> DataFrame:
     """The places on every elapsed day of the period, with each weight standing until the next one."""
     stands_until = F.least(F.date_sub(F.lead("date").over(in_date_order()), 1), F.col("end_date"), F.lit(today))
     scores = (

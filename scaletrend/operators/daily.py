@@ -104,7 +104,7 @@ def interpolate_curve(daily: DataFrame, probes: DataFrame) -> DataFrame:
     """Give each probe the ``weight`` on its subject's curve at its ``date``, and whether that was ``observed``.
 
     The curve is straight between daily weights and level beyond the first and last. Probes of a subject without
-    weights are dropped. Merging the probes into the series takes one shuffle, and no range join.
+    weights get null. Merging the probes into the series takes one shuffle, and no range join.
     """
     points = drop_missing_weight(daily).select(*DAY_KEY, F.struct("date", "weight").alias("point"))
     subject, is_probe = Window.partitionBy("subject_id"), F.isnull("point")
@@ -119,8 +119,8 @@ def interpolate_curve(daily: DataFrame, probes: DataFrame) -> DataFrame:
     return (
         probes.unionByName(points, allowMissingColumns=True)
         .withColumns({"before": nearest_point(F.asc("date")), "after": nearest_point(F.desc("date"))})
-        .where(is_probe & before.isNotNull())
-        .select(*probes.columns, weight.alias("weight"), (before["date"] == F.col("date")).alias("observed"))
+        .where(is_probe)
+        .select(*probes.columns, weight.alias("weight"), before["date"].eqNullSafe(F.col("date")).alias("observed"))
     )
 
 

@@ -1,9 +1,10 @@
 """Documents exported from the schemaless store, where each of the three writers left its own shape."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scaletrend.functions.dates import parse_iso_date, parse_iso_time
+from scaletrend.functions.dates import iso_time, parse_iso_date, parse_iso_time
+from scaletrend.functions.numbers import finite
 from scaletrend.functions.strict_json import once_per_row, parse_object, unquoted_number
 from scaletrend.schemas import DOC_KEY, GROUP, MANUAL, SUMMARY
 
@@ -36,6 +37,29 @@ def decode_documents(documents: DataFrame) -> DataFrame:
     return _parse_bodies(documents).withColumns(columns).drop("_body")
 
 
+def encode_documents(log: DataFrame) -> DataFrame:
+    """``(subject_id, doc_id, shape, body)``: each row as its source's writer would have left it.
+
+    A row of any other source takes the group feed's shape. Numbers read back exactly, and are null unless finite.
+    """
+
+    def body(**more: Column) -> Column:
+        fields = {"date": F.col("date").cast("string"), "weight": finite(F.col("weight"))}
+        fields |= {"bodyFat": finite(F.col("body_fat")), **more}
+        document = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.to_json(document, {"ignoreNullFields": "false"})
+
+    source, written = F.col("source"), iso_time(F.col("ingested_at"))
+    return log.select(
+        *DOC_KEY,
+        F.when(source.isin(SUMMARY, MANUAL), source).otherwise(GROUP).alias("shape"),
+        F.when(source == SUMMARY, body(scraped_at=written, source=source))
+        .when(source == MANUAL, body(entryTime=written))
+        .otherwise(body())
+        .alias("body"),
+    )
+
+
 def document_shapes(documents: DataFrame) -> DataFrame:
     """Count the documents, subjects and numeric weights of each set of top-level field names."""
     body = F.col("_body")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.operators.group_feed import decode_groups, last_group_per_day
 from scaletrend.operators.markers import sync_windows, with_window_start
+from scaletrend.operators.skew import lookup_join
 from scaletrend.operators.summary_feed import PAYLOAD_KEY, fetch_attempts
 from scaletrend.schemas import DAY_KEY, GROUP, SUMMARY
+from scaletrend.sources.scratch import materialize
 
 _GROUP_KEY = ["subject_id", "fetch_seq", "group_pos"]
 
@@ -103,13 +105,14 @@ def lost_summary_days(
     day = F.col("date")
     moves_marker = F.col("has_weight") & day.between(F.col("start_date"), clock.today)
     next_marker = F.coalesce(F.max(F.when(moves_marker, day)).over(Window.partitionBy("subject_id")), "marker_date")
-    passed = (
+    passed = materialize(
         fetch_attempts(feed)
         .join(sync_windows(subjects, markers, clock, [SUMMARY]), "subject_id")
         .withColumn("next_marker", next_marker)
         .where(F.col("all_failed") & (day < F.col("next_marker")))
     )
-    stored = log.groupBy(DAY_KEY).agg(
+    on_those_days = lookup_join(log, passed.select(DAY_KEY), DAY_KEY, "semi")
+    stored = on_those_days.groupBy(DAY_KEY).agg(
         F.count("*").alias("other_rows"), F.count_if(F.col("source") == SUMMARY).alias("summary_rows")
     )
     return (

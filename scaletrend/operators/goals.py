@@ -114,10 +114,11 @@ def goal_gaps(subjects: DataFrame, daily: DataFrame) -> DataFrame:
 def weekly_checkins(subjects: DataFrame, daily: DataFrame, today: date) -> DataFrame:
     """Each subject's weight and goal after every full week of its period so far, whether it weighed in or not.
 
-    Reading the chart's line at fixed points makes subjects comparable who weigh in on different days.
+    Reading the chart's line at fixed points makes subjects comparable who weigh in on different days. Weeks count
+    from 1, and a subject without any weight has its check-ins with a null one.
     """
     elapsed = F.datediff(F.least("end_date", F.lit(today)), "start_date")
-    weeks = F.when(elapsed >= 0, F.sequence(F.lit(0), F.floor(elapsed / 7).cast("int")))
+    weeks = F.when(elapsed >= 7, F.sequence(F.lit(1), F.floor(elapsed / 7).cast("int")))
     day = F.date_add("start_date", 7 * F.col("week_no"))
     checkins = (
         subject_profiles(subjects, daily)

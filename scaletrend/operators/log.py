@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.functions.doc_ids import id_date, numbered_id
 from scaletrend.functions.numbers import finite
-from scaletrend.operators.skew import HOT_ROWS, HotKeys, by_group_size, hot_keys, lookup_join, number_rows
+from scaletrend.operators.skew import HotKeys, by_group_size, hot_keys, lookup_join, number_rows
 from scaletrend.schemas import DAY_KEY, DOC_KEY
 
 _READING_KEY = [*DAY_KEY, "weight"]
@@ -56,7 +56,7 @@ def assign_doc_ids(rows: DataFrame, stored_days: DataFrame, sequence: str, hot:
     return pairs.select(*DAY_KEY, "doc_id", "row.*").drop("arrival")
 
 
-def hot_days(rows: DataFrame, stored_days: DataFrame, hot_rows: int = HOT_ROWS) -> HotKeys | None:
+def hot_days(rows: DataFrame, stored_days: DataFrame, hot_rows: int | None = None) -> HotKeys | None:
     """The days whose incoming and stored rows together are too many to gather in one place."""
     return hot_keys(rows.select(DAY_KEY).unionByName(stored_days.select(DAY_KEY)), DAY_KEY, hot_rows)
 
@@ -93,8 +93,10 @@ def _candidate_ids(events: DataFrame) -> DataFrame:
     )
     count = F.col("stored_rows")
     most_skipped = F.least(F.greatest("top_suffix", count) - count, F.col("stored_ids"))
-    blocks = days.withColumn("last", count + most_skipped + F.col("new_rows")).withColumn(
-        "first", F.explode(F.sequence(count + 1, "last", F.lit(_NUMBERS_PER_BLOCK)))
+    blocks = (
+        days.where(F.col("new_rows") > 0)
+        .withColumn("last", count + most_skipped + F.col("new_rows"))
+        .withColumn("first", F.explode(F.sequence(count + 1, "last", F.lit(_NUMBERS_PER_BLOCK))))
     )
     block_end = F.least(F.col("first") + (_NUMBERS_PER_BLOCK - 1), F.col("last"))
     # Blocks are tiny until they are exploded, so without a fixed number they would be coalesced into one task.
@@ -111,8 +113,13 @@ def stamp_provenance(rows: DataFrame, source: str, written_at: datetime | None)
 
 
 def with_stored_version(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Add whether the log has each row's id (``replaced``), and the fetch that wrote it, if known."""
-    stored = log.select(*DOC_KEY, F.lit(True).alias("replaced"), F.col("fetch_seq").alias("stored_fetch_seq"))
+    """Add whether the log has each row's id (``replaced``), that row's date, and the fetch that wrote it, if known."""
+    stored = log.select(
+        *DOC_KEY,
+        F.lit(True).alias("replaced"),
+        F.col("date").alias("stored_date"),
+        F.col("fetch_seq").alias("stored_fetch_seq"),
+    )
     # The semi join lets a small batch filter the log in place; a large one needs the same shuffle anyway.
     return rows.join(stored.join(rows, DOC_KEY, "semi"), DOC_KEY, "left").fillna({"replaced": False})
 

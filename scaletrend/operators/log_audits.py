@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scaletrend.functions.doc_ids import is_id_of, numbered_id
 from scaletrend.functions.numbers import TOLERANCE, sorted_median
 from scaletrend.operators.daily import calendar_window, dated, finite_readings
-from scaletrend.operators.skew import HOT_ROWS, by_group_size, gathered_median, hot_keys, salted_join, spread_median
+from scaletrend.operators.skew import by_group_size, gathered_median, hot_keys, salted_join, spread_median
 from scaletrend.schemas import DAY_KEY, DOC_KEY, FEED_KEY, FEEDS, SUMMARY
 
 
@@ -102,7 +102,7 @@ def summary_revisions(log: DataFrame) -> DataFrame:
 
 
 def outlier_readings(
-    log: DataFrame, reach_days: int = 7, min_days: int = 3, max_share: float = 0.1, hot_rows: int = HOT_ROWS
+    log: DataFrame, reach_days: int = 7, min_days: int = 3, max_share: float = 0.1, hot_rows: int | None = None
 ) -> DataFrame:
     """The readings that are more than ``max_share`` off the median of the day medians around their date."""
     readings = finite_readings(log).select(*DOC_KEY, "date", "weight")

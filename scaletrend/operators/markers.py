@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.functions.dates import midnight
 from scaletrend.operators.skew import hot_keys, lookup_join, salted_join
-from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, SUMMARY
+from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, FETCHES, SUMMARY
 
 # Where the feeds start for a subject that has no marker yet.
 SUMMARY_FIRST_DAY = date(2025, 1, 1)
 GROUP_LOOKBACK = timedelta(days=300)
 
+# What screening makes of a feed item.
+REJECTED, WEIGHED, NO_WEIGHT = "rejected", "weighed", "no_weight"
+
 
 def sync_windows(
     subjects: DataFrame,
@@ -56,10 +59,11 @@ def with_window_start(items: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fetch: bool = False) -> DataFrame:
-    """Add ``reason`` to the feed items that a sync must reject, leaving it null on those it accepts.
+    """Add each feed item's ``outcome``, and the ``reason`` of those that a sync must reject.
 
-    Items carry a ``date``, the instant ``measured_at``, and the ``defect`` that decoding found, if any. With
-    ``fetch_by_fetch``, an item is also late if an earlier fetch among ``items`` moves the marker past its day.
+    Items carry a ``date``, the instant ``measured_at``, the ``defect`` that decoding found, if any, and a raw ``body``
+    that only the rejected ones keep. With ``fetch_by_fetch``, an item is also late if an earlier fetch among ``items``
+    moves the marker past its day.
     """
     defect, in_future = F.col("defect"), F.col("measured_at") > clock.now
     late = F.col("date") < F.col("window_start")
@@ -68,12 +72,29 @@ def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fe
         placed = lookup_join(placed, _passed_days(items.where(defect.isNull() & ~in_future)), DAY_KEY, "left")
         late |= F.col("fetch_seq") > F.col("passed_in")
     reason = (
-        F.when(defect.isNotNull(), defect)
+        F.when(defect == "unreadable", defect)
         .when(F.isnull("window_start"), "unknown_subject")
         .when(late, "late")
         .when(in_future, "future")
+        .otherwise(defect)
     )
-    return placed.withColumn("reason", reason).drop("defect", "passed_in")
+    rejected = F.isnotnull("reason")
+    outcome = F.when(rejected, REJECTED).when(F.isnull("weight"), NO_WEIGHT).otherwise(WEIGHED)
+    judged = placed.withColumn("reason", reason).drop("defect", "passed_in")
+    return judged.withColumns({"body": F.when(rejected, F.col("body")), "outcome": outcome})
+
+
+def first_rejections(rejected: DataFrame, known_fetches: DataFrame, source: str) -> DataFrame:
+    """Leave out the late items of fetches that were synced before, and so were stored or quarantined then."""
+    known = known_fetches.where(F.col("source") == source).drop("source").withColumn("reason", F.lit("late"))
+    return lookup_join(rejected, known, known.columns, "anti")
+
+
+def new_fetches(screened: DataFrame, known_fetches: DataFrame, source: str) -> DataFrame:
+    """The fetches of listed subjects that ``screened`` items come from, unless they are known already."""
+    judged = screened.where(F.isnotnull("window_start") & ~F.col("reason").eqNullSafe("unreadable"))
+    fetches = judged.select("subject_id", F.lit(source).alias("source"), "fetch_seq").distinct()
+    return fetches.join(known_fetches, FETCHES.names, "anti")
 
 
 def _passed_days(items: DataFrame) -> DataFrame:
@@ -93,17 +114,19 @@ def _passed_days(items: DataFrame) -> DataFrame:
     )
 
 
-def advance_markers(accepted: DataFrame, source: str) -> DataFrame:
+def advance_markers(screened: DataFrame, source: str) -> DataFrame:
     """The markers that a sync must write: the latest accepted day with a weight, duplicates included.
 
     If the group feed answered but gave no weight, its marker is pinned to the window start, so that a first
     run's lookback stops sliding with the clock.
     """
     last_date = F.max(F.when(F.col("weight").isNotNull(), F.col("date")))
+    outcomes = [WEIGHED]
     if source != SUMMARY:
-        last_date = F.coalesce(last_date, F.max("window_start"))
+        last_date, outcomes = F.coalesce(last_date, F.max("window_start")), [WEIGHED, NO_WEIGHT]
     return (
-        accepted.groupBy("subject_id")
+        screened.where(F.col("outcome").isin(outcomes))
+        .groupBy("subject_id")
         .agg(F.lit(source).alias("source"), last_date.alias("last_date"))
         .where(F.col("last_date").isNotNull())
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scaletrend.functions.dates import local_date, midnight, time_slot
+from scaletrend.functions.dates import local_date, midnight
 from scaletrend.operators.charts import (
     DAYS_AROUND_TODAY,
     DEFAULT_PRESET,
@@ -15,11 +15,14 @@ from scaletrend.operators.charts import (
 )
 from scaletrend.operators.daily import finite_readings
 from scaletrend.operators.goals import period_days, subject_profiles
-from scaletrend.operators.skew import lookup_join
+from scaletrend.operators.skew import hot_keys, lookup_join, salted_join
 from scaletrend.operators.trends import LINEAR, LOWESS, trend_series, trendline
 
 _VIEW_KEY = ["subject_id", "preset", "today"]
 
+# In microseconds: an hour holds 36,000 tenths of a second, and a tenth holds 100,000 instants.
+_HOUR, _TENTH = 3_600_000_000, 100_000
+
 
 def chosen_options(requests: DataFrame) -> DataFrame:
     """The trend options of each subject's latest request; null means "not chosen"."""
@@ -61,33 +64,40 @@ def request_window_extrema(requests: DataFrame, subjects: DataFrame, daily: Data
     return lookup_join(views.distinct(), answers, _VIEW_KEY).drop(*_VIEW_KEY)
 
 
-def latest_weight_at_request(requests: DataFrame, log: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+def latest_weight_at_request(requests: DataFrame, log: DataFrame) -> DataFrame:
     """For each request, the mean of the latest day's readings among those that were written by then.
 
-    A row without a write time is known from the start of its date. This is an as-of join in which a hot
-    subject must not meet in one task, so time is cut into slots. One scan over a subject's slot totals gives
-    the state at the start of each slot that has a request; a second scan, within the slot, does the rest.
+    A row without a write time is known from the start of its date. This is an as-of join in which a hot subject must
+    not meet in one task, so it narrows down in three scans over totals. The first gives the state at the start of each
+    hour that has a request, the second at each such tenth of a second, and the third at each such instant. No scan
+    sees more than a fixed number of slots, and requests of one instant share their answer.
     """
-    slot = time_slot(F.col("at"), slot_seconds).alias("slot")
-    asked = (
-        requests.select("request_id", "subject_id", F.col("requested_at").alias("at")).distinct().select("*", slot)
-    )
-    asked_slots = asked.select("subject_id", "slot").distinct()
-    readings = (
-        finite_readings(log)
-        .withColumn("at", F.coalesce("ingested_at", midnight(F.col("date"))))
-        .select("subject_id", "at", slot, "date", "weight")
+    slots = {"hour": F.floor(F.col("at") / _HOUR), "tenth": F.floor(F.col("at") / _TENTH)}
+    asked = requests.select("request_id", "subject_id", F.unix_micros("requested_at").alias("at")).distinct()
+    instants = asked.drop("request_id").withColumns(slots)
+    known_from = F.unix_micros(F.coalesce("ingested_at", midnight(F.col("date")))).alias("at")
+    readings = finite_readings(log).select(
+        "subject_id", known_from, "date", F.col("weight").alias("total"), F.lit(1).alias("readings")
     )
-    totals = F.sum("weight").alias("total"), F.count("*").alias("readings")
-
-    slot_totals = readings.groupBy("subject_id", "slot", "date").agg(*totals)
-    slot_starts = _latest_day_so_far(slot_totals, asked_slots, ["subject_id"], [F.col("slot"), F.desc("is_probe")])
-
-    in_asked_slots = lookup_join(readings, asked_slots, ["subject_id", "slot"], "semi")
-    moments = in_asked_slots.groupBy("subject_id", "slot", "at", "date").agg(*totals)
-    known = moments.unionByName(slot_starts, allowMissingColumns=True)
-    answers = _latest_day_so_far(known, asked, ["subject_id", "slot"], [F.asc_nulls_first("at"), F.col("is_probe")])
-    return answers.select(
+    readings = readings.withColumns(slots)
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "date").agg(*(F.sum(name).alias(name) for name in ("total", "readings")))
+
+    def state_at(slot: str, keys: list[str], rows: DataFrame, start: DataFrame | None, inclusive: bool) -> DataFrame:
+        known = totals(rows, *keys, slot)
+        if start is not None:
+            known = known.unionByName(start, allowMissingColumns=True)
+        order = [F.asc_nulls_first(slot), F.asc("is_probe") if inclusive else F.desc("is_probe")]
+        return _latest_day_so_far(known, instants.select(*keys, slot).distinct(), keys, order)
+
+    by_hour, by_tenth = ["subject_id", "hour"], ["subject_id", "hour", "tenth"]
+    nearby = totals(lookup_join(readings, instants.select(by_hour).distinct(), by_hour, "semi"), *by_tenth, "at")
+    hours = state_at("hour", ["subject_id"], readings, None, inclusive=False)
+    tenths = state_at("tenth", by_hour, nearby, hours, inclusive=False)
+    answers = state_at("at", by_tenth, nearby, tenths, inclusive=True)
+    instant = ["subject_id", "at"]
+    return salted_join(asked, answers, instant, hot_keys(asked, instant), ["request_id"]).select(
         "request_id",
         "subject_id",
         F.col("date").alias("latest_date"),

@@ -7,20 +7,29 @@ from pyspark.sql import functions as F
 
 
 def reject_unreadable(records: DataFrame) -> DataFrame:
-    """Make "unreadable" the ``reason`` of landed records that broke their schema, and keep their ``text``."""
-    reason = F.when(F.col("unreadable").isNotNull(), "unreadable").otherwise(F.col("reason"))
-    return records.withColumn("reason", reason).withColumnRenamed("unreadable", "text")
+    """Make "unreadable" the ``reason`` of landed records that broke their schema, with the line as their ``body``.
+
+    Only rejected records keep a body.
+    """
+    unreadable = F.col("unreadable")
+    reason = F.when(unreadable.isNotNull(), "unreadable").otherwise(F.col("reason"))
+    body = F.coalesce(unreadable, "body") if "body" in records.columns else unreadable
+    return records.withColumns({"reason": reason, "body": F.when(reason.isNotNull(), body)}).drop("unreadable")
 
 
-def quarantine_records(rows: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
-    """The rows that have a ``reason``, each with its ``fields`` as a JSON ``record``.
+def quarantine_records(rows: DataFrame, source: str, item_key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """The rows that have a ``reason``, each with its ``date``, raw ``body``, and ``values`` as a JSON ``record``.
 
-    ``record_id`` depends on content alone, so a redelivered or reprocessed row is not listed twice.
+    ``item_id`` joins the columns of ``item_key`` by slashes. ``record_id`` depends on what was delivered alone, so a
+    redelivered or reprocessed row is not listed twice.
     """
-    record = F.to_json(F.struct("subject_id", *fields), {"timeZone": "UTC"})
-    return (
-        rows.where(F.col("reason").isNotNull())
-        .select(F.lit(source).alias("source"), "subject_id", "reason", record.alias("record"))
-        .distinct()
-        .withColumn("record_id", F.sha2(F.concat("source", "record"), 256))
+    rejected = rows.where(F.isnotnull("reason")).select(
+        F.lit(source).alias("source"),
+        "subject_id",
+        F.concat_ws("/", *item_key).alias("item_id"),
+        "date",
+        "reason",
+        "body",
+        F.to_json(F.struct("subject_id", *item_key, *values), {"timeZone": "UTC"}).alias("record"),
     )
+    return rejected.distinct().withColumn("record_id", F.sha2(F.concat_ws(" ", "source", "record", "body"), 256))

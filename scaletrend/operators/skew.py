@@ -15,8 +15,9 @@ from scaletrend.sources.scratch import materialize
 
 Plan = Callable[[DataFrame], DataFrame]
 
-# A group with more rows than this is hot.
+# A group with more rows than this is hot, unless a session has another number under this setting.
 HOT_ROWS = 50_000
+HOT_ROWS_SETTING = "spark.scaletrend.hotRows"
 
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 100_000
@@ -30,12 +31,13 @@ class HotKeys(NamedTuple):
     values: DataFrame
 
 
-def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> HotKeys | None:
+def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> HotKeys | None:
     """The keys with more than ``hot_rows`` rows, or None if there are none. This counts the rows at once.
 
     Only the largest 100,000 are named, which bounds what is collected and broadcast. Any other key holds less than
     a 100,000th of the rows, and the ordinary plan gives it the same result.
     """
+    hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).alias("_parts")
     sizes = rows.groupBy(keys).count().where(F.col("count") > hot_rows)
     largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts).toArrow()

@@ -37,15 +37,14 @@ WITH {STARTS},
 checkins AS (
     SELECT subject_id, elapsed // 7 AS week_no, start_date + elapsed AS date,
            {goal_on("start_date + elapsed")} AS goal_weight
-    FROM (SELECT *, unnest(generate_series(0, least(end_date, {TODAY}) - start_date, 7))::INT AS elapsed FROM starts) s
+    FROM (SELECT *, unnest(generate_series(7, least(end_date, {TODAY}) - start_date, 7))::INT AS elapsed FROM starts) s
 )
 SELECT c.*, coalesce(a.weight + (b.weight - a.weight) * (c.date - a.date) / nullif(b.date - a.date, 0),
                      a.weight, b.weight) AS weight,
        a.date IS NOT DISTINCT FROM c.date AS observed
 FROM checkins c
 ASOF LEFT JOIN weights a ON a.subject_id = c.subject_id AND a.date <= c.date
-ASOF LEFT JOIN weights b ON b.subject_id = c.subject_id AND b.date >= c.date
-WHERE coalesce(a.weight, b.weight) IS NOT NULL"""
+ASOF LEFT JOIN weights b ON b.subject_id = c.subject_id AND b.date >= c.date"""
 
 ON_TRACK_STREAKS = f"""
 WITH {STARTS},

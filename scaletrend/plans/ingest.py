@@ -1,21 +1,22 @@
 """What the batch jobs would write, given a snapshot's stored log and its pending input."""
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
 from scaletrend.functions.numbers import finite
-from scaletrend.jobs import daily, feeds, imports, manual, scheduled
+from scaletrend.jobs import daily, erasure, exports, feeds, imports, manual, reconcile, scheduled
 from scaletrend.jobs.concurrency import concurrently
+from scaletrend.operators.documents import decode_documents
 from scaletrend.plans import inputs
-from scaletrend.plans.rehearsal import Rehearsal
+from scaletrend.plans.rehearsal import SYNCED_TABLES, Rehearsal
 from scaletrend.schemas import DAY_KEY, DOC_KEY
 from scaletrend.sources.scratch import staging
-from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, read_table
-from scaletrend.sources.store import Store
+from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, TABLES, read_table
+from scaletrend.sources.store import ARCHIVED_INPUTS, Store
 
 _READING = [*DOC_KEY, "date", "weight", "body_fat"]
 
@@ -23,41 +24,40 @@ _READING = [*DOC_KEY, "date", "weight", "body_fat"]
 def sync_summary_feed(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Resume the summary feed from each subject's marker; return the daily averages that it appends."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
-    appended = feeds.sync_summary_feed(spark, run.land("summary_feed"), run.subjects_path, run.store_path, clock)
+    [landed] = run.seed_and_land("summary_feed")
+    appended = feeds.sync_summary_feed(spark, landed, run.subjects_path, run.store_path, clock)
     return appended.select(*_READING, "source", "ingested_at")
 
 
 def sync_group_feed(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Resume the group feed from each subject's marker; return the one reading per day that it upserts."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
-    written = feeds.sync_group_feed(spark, run.land("group_feed"), run.subjects_path, run.store_path, clock)
+    [landed] = run.seed_and_land("group_feed")
+    written = feeds.sync_group_feed(spark, landed, run.subjects_path, run.store_path, clock)
     return written.select(*_READING, "source", "replaced")
 
 
 def backfill_summary_feed(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Recover the summary readings that lie behind their marker; return the rows appended."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
-    appended = feeds.backfill_summary_feed(spark, run.land("summary_feed"), run.subjects_path, run.store_path, clock)
+    [landed] = run.seed_and_land("summary_feed")
+    appended = feeds.backfill_summary_feed(spark, landed, run.subjects_path, run.store_path, clock)
     return appended.select(*_READING, "days_behind")
 
 
 def ingest_manual_entries(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Validate, round and store the hand-typed entries; return the rows appended."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
-    appended = manual.ingest_manual_entries(spark, run.land("manual_entries"), run.store_path, clock)
+    [landed] = run.seed_and_land("manual_entries")
+    appended = manual.ingest_manual_entries(spark, landed, run.store_path, clock)
     return appended.select("subject_id", "entry_seq", "doc_id", "date", "weight", "body_fat", "source", "ingested_at")
 
 
 def sync_all_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
     """Run both feed syncs and the manual import, refresh the changed days, and return the whole log."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
-    landings = (partial(run.land, table) for table in ("summary_feed", "group_feed", "manual_entries"))
-    *landed, _ = concurrently(spark, *landings, partial(daily.refresh_daily, spark, run.store_path))
+    landed = run.seed_and_land(*SYNCED_TABLES)
+    daily.refresh_daily(spark, run.store_path)
     log = scheduled.sync_all_sources(spark, *landed, run.subjects_path, run.store_path, clock)
     return _finite_values(log).select(*_READING, "source", "entry_seq")
 
@@ -89,9 +89,8 @@ def load_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exported documents into the log; return the whole log and what happened to each row."""
     run = Rehearsal(spark, data_dir)
-    store = run.seed_store()
-    written = imports.import_documents(spark, run.land("raw_documents"), run.store_path)
-    log = store.scan_measurements().join(written.select(*DOC_KEY, "replaced"), DOC_KEY, "left")
+    written = imports.import_documents(spark, *run.seed_and_land("raw_documents"), run.store_path)
+    log = Store(spark, run.store_path).scan_measurements().join(written.select(*DOC_KEY, "replaced"), DOC_KEY, "left")
     action = F.when(F.col("replaced"), "replaced").when(~F.col("replaced"), "inserted").otherwise("kept")
     return _finite_values(log).select(*_READING, action.alias("action"))
 
@@ -99,9 +98,9 @@ def merge_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily table, import the documents, and return the days that the next refresh rewrites."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
+    [landed] = run.seed_and_land("raw_documents")
     daily.refresh_daily(spark, run.store_path)
-    imports.import_documents(spark, run.land("raw_documents"), run.store_path)
+    imports.store_documents(Store(spark, run.store_path), landed)
     changes = daily.refresh_daily(spark, run.store_path)
     return changes.select(*DAY_KEY, "action", "readings", "old_weight", "weight", "body_fat")
 
@@ -111,14 +110,53 @@ def materialize_daily(
 ) -> DataFrame:
     """The daily cache after runs some minutes before the clock, each honouring the refreshes forced since."""
     run = Rehearsal(spark, data_dir)
-    run.seed_store()
     forcing = read_table(spark, data_dir, "view_requests").where("force_refresh")
     times = [clock.now - timedelta(minutes=minutes) for minutes in minutes_ago]
     for previous, now in zip([times[0], *times], times, strict=False):
         forced = forcing.where((F.col("requested_at") > previous) & (F.col("requested_at") <= now))
-        daily.materialize_daily(spark, run.store_path, run.output_path, Clock(now, clock.zone), forced=forced)
+        daily.materialize_daily(spark, run.log_path, run.output_path, Clock(now, clock.zone), forced=forced)
     return daily.cached_daily_table(spark, run.output_path).read()
 
 
+def quarantined_input(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Run both feed syncs and both imports, and return everything that they reject, with its source and reason."""
+    run = Rehearsal(spark, data_dir)
+    summaries, groups, entries, documents = run.seed_and_land(*SYNCED_TABLES, "raw_documents")
+    feeds.sync_summary_feed(spark, summaries, run.subjects_path, run.store_path, clock)
+    feeds.sync_group_feed(spark, groups, run.subjects_path, run.store_path, clock)
+    manual.ingest_manual_entries(spark, entries, run.store_path, clock)
+    imports.import_documents(spark, documents, run.store_path)
+    quarantine = Store(spark, run.store_path).quarantine.read()
+    return quarantine.select("source", "subject_id", "item_id", "date", "reason", "body")
+
+
+def reconcile_sync_run(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """Sync all sources, and count for each subject and source what became of the items that were delivered."""
+    run = Rehearsal(spark, data_dir)
+    landed = run.seed_and_land(*SYNCED_TABLES)
+    return reconcile.reconcile_sync_run(spark, *landed, run.subjects_path, run.store_path, clock)
+
+
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the log as documents, and return each with the values that an import would read from it."""
+    run = Rehearsal(spark, data_dir)
+    run.seed_store()
+    exported = decode_documents(exports.export_documents(spark, run.store_path, run.output_path))
+    return exported.select(*DOC_KEY, "shape", "body", "date", "weight", "body_fat", "ingested_at")
+
+
+def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that are not among the subjects from a store with copies of all tables; count what went."""
+    run = Rehearsal(spark, data_dir)
+    store = Store(spark, run.store_path)
+    accounts = reduce(DataFrame.union, (read_table(spark, data_dir, name).select("subject_id") for name in TABLES))
+    closed = accounts.distinct().join(inputs.subjects(spark, data_dir), "subject_id", "anti")
+    copies = (partial(store.archive(name).replace, read_table(spark, data_dir, name)) for name in ARCHIVED_INPUTS)
+    concurrently(spark, run.seed_store, partial(closed.write.parquet, run.output_path), *copies)
+    daily.refresh_daily(spark, run.store_path)
+    report = erasure.erase_subjects(spark, run.store_path, run.output_path)
+    return report.where(F.col("table_name").isin("daily_means", *TABLES))
+
+
 def _finite_values(log: DataFrame) -> DataFrame:
     return log.withColumns({name: finite(F.col(name)) for name in ("weight", "body_fat")})

@@ -83,14 +83,22 @@ WITH {manual_appended("measurements")}
 SELECT subject_id, entry_seq, doc_id, date, weight, body_fat, 'manual' AS source, {NOW} AS ingested_at
 FROM manual_appended"""
 
-SYNC_ALL_SOURCES = f"""
-WITH {WINDOWS}, {PAYLOADS}, accepted_summaries AS ({SUMMARIES_IN_WINDOW}), {SUMMARY_APPENDED},
+ALL_SOURCES = f"""
+{WINDOWS}, {PAYLOADS}, accepted_summaries AS ({SUMMARIES_IN_WINDOW}), {SUMMARY_APPENDED},
 {GROUPS}, accepted_groups AS ({GROUPS_IN_WINDOW}), {GROUP_WRITTEN},
 after_feeds AS (
     SELECT * EXCLUDE (ingested_at) FROM measurements ANTI JOIN group_written USING (subject_id, doc_id)
     UNION ALL SELECT subject_id, doc_id, date, weight, body_fat, 'summary', NULL FROM summary_appended
     UNION ALL SELECT subject_id, doc_id, date, weight, body_fat, 'group', NULL FROM group_written
-), {manual_appended("after_feeds")}
+), {manual_appended("after_feeds")},
+written AS (
+    SELECT subject_id, 'summary' AS source, false AS replaced FROM summary_appended
+    UNION ALL SELECT subject_id, 'group', replaced FROM group_written
+    UNION ALL SELECT subject_id, 'manual', false FROM manual_appended
+)"""
+
+SYNC_ALL_SOURCES = f"""
+WITH {ALL_SOURCES}
 SELECT * REPLACE ({finite("weight")} AS weight, {finite("body_fat")} AS body_fat) FROM after_feeds
 UNION ALL SELECT subject_id, doc_id, date, weight, body_fat, 'manual', entry_seq FROM manual_appended"""
 
@@ -157,3 +165,66 @@ rebuilds AS (
 )
 SELECT subject_id, date, {finite_mean("weight")} AS weight, {finite_mean("body_fat")} AS body_fat, refreshed_at
 FROM dated JOIN rebuilds USING (subject_id) WHERE seen_from <= refreshed_at GROUP BY subject_id, date, refreshed_at"""
+
+# Continues from the windows, the payloads and the groups.
+_ITEMS = f"""
+items AS (
+    SELECT 'summary' AS source, subject_id, fetch_seq || '/' || date AS item_id, date, payload AS body,
+           CASE WHEN start_date IS NULL THEN 'unknown_subject' WHEN date < start_date THEN 'late'
+                WHEN date > {TODAY} THEN 'future' WHEN malformed THEN 'malformed' END AS reason, weight
+    FROM payloads JOIN (SELECT DISTINCT * FROM summary_feed) USING (subject_id, fetch_seq, date)
+    LEFT JOIN summary_windows USING (subject_id)
+    UNION ALL
+    SELECT 'group', subject_id, fetch_seq || '/' || group_pos, g.date, NULL,
+           CASE WHEN start_date IS NULL THEN 'unknown_subject' WHEN g.date IS NULL THEN 'undated'
+                WHEN g.date < start_date THEN 'late' WHEN g.measured_at > {NOW} THEN 'future' END, weight
+    FROM listed_groups g LEFT JOIN weighins USING (subject_id, fetch_seq, group_pos)
+    LEFT JOIN group_windows USING (subject_id)
+    UNION ALL
+    SELECT 'manual', subject_id, entry_seq::VARCHAR, coalesce(date, {TODAY}), NULL,
+           CASE WHEN weight IS NULL OR isnan(weight) THEN 'weight_missing' WHEN weight < 30 THEN 'weight_too_low'
+                WHEN weight > 200 THEN 'weight_too_high'
+                WHEN isnan(body_fat) OR body_fat NOT BETWEEN 0 AND 100 THEN 'body_fat_out_of_range' END, weight
+    FROM (SELECT DISTINCT * FROM manual_entries)
+)"""
+
+QUARANTINED_INPUT = f"""
+WITH {WINDOWS}, {PAYLOADS}, {GROUPS}, {DOCUMENTS}, {_ITEMS}
+SELECT source, subject_id, item_id, date, reason, body FROM items WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'document', subject_id, doc_id, NULL, if(doc IS NULL, 'malformed', 'bad_date'), body
+FROM bodies JOIN (SELECT DISTINCT * FROM raw_documents) USING (subject_id, doc_id)
+ANTI JOIN usable USING (subject_id, doc_id)"""
+
+RECONCILE_SYNC_RUN = f"""
+WITH {ALL_SOURCES}, {_ITEMS},
+given AS (
+    SELECT subject_id, source, count(*) AS delivered, count(reason) AS rejected,
+           count(*) FILTER (reason IS NULL AND weight IS NULL) AS no_weight
+    FROM items GROUP BY ALL
+),
+stored AS (
+    SELECT subject_id, source, count(*) FILTER (NOT replaced) AS added, count(*) FILTER (replaced) AS swapped
+    FROM written GROUP BY ALL
+)
+SELECT given.*, coalesce(added, 0) AS inserted, coalesce(swapped, 0) AS replaced,
+       delivered - rejected - no_weight - inserted - replaced AS skipped
+FROM given LEFT JOIN stored USING (subject_id, source)"""
+
+# The wording of a body is free, so this states only what must be read back from it.
+EXPORTED_VALUES = f"""
+SELECT subject_id, doc_id, if(source IN ('summary', 'manual'), source, 'group') AS shape, date,
+       {finite("weight")} AS weight, {finite("body_fat")} AS body_fat,
+       CASE WHEN shape <> 'group' THEN ingested_at END AS ingested_at
+FROM measurements WHERE date IS NOT NULL"""
+
+_COPIED = "measurements sync_markers summary_feed group_feed manual_entries raw_documents view_requests".split()
+
+ERASE_SUBJECTS = f"""
+WITH {DAILY},
+stored AS (
+    SELECT 'daily_means' AS table_name, subject_id FROM daily
+    {" ".join(f"UNION ALL SELECT '{name}', subject_id FROM {name}" for name in _COPIED)}
+)
+SELECT table_name, subject_id, erased, count(*) AS rows_before, count(*) FILTER (NOT erased) AS rows_after
+FROM (SELECT *, subject_id NOT IN (SELECT subject_id FROM subjects) AS erased FROM stored) GROUP BY ALL"""

@@ -1,6 +1,7 @@
 """DuckDB statements of what the progress page shows."""
 
 from scaletrend.plans.goals_sql import GOAL_CURVES, SUBJECT_PROGRESS
+from scaletrend.plans.ingest_sql import ALL_SOURCES
 from scaletrend.plans.inputs_sql import FINITE_READINGS, STARTS, TODAY, goal_on
 from scaletrend.plans.series_sql import DAILY_MEANS
 from scaletrend.plans.trends_sql import LINEAR_FORECAST, LOWESS_FORECAST
@@ -46,8 +47,12 @@ def _view_window(preset: str, today: str) -> str:
 
 
 VIEW_WINDOWS = f"""
-SELECT subject_id, preset, {_view_window("preset", TODAY)}
-FROM (SELECT *, unnest(['last_14_days', 'last_30_days', 'goal_period']) AS preset FROM subjects)"""
+SELECT subject_id, preset, CASE WHEN w.window_start <= w.window_end THEN w.window_start END AS window_start,
+       CASE WHEN w.window_start <= w.window_end THEN w.window_end END AS window_end
+FROM (
+    SELECT subject_id, preset, {_view_window("preset", TODAY)}
+    FROM (SELECT *, unnest(['last_14_days', 'last_30_days', 'goal_period']) AS preset FROM subjects)
+) w"""
 
 # Continues from ``views``: rows of ``starts`` with a window each.
 _EXTREMA = f"""
@@ -89,6 +94,29 @@ SELECT subject_id, status, pct_of_goal, range_min, range_max, counted.* EXCLUDE
 FROM ({SUBJECT_PROGRESS}) JOIN ({ALIGNED_RANGES}) USING (subject_id) JOIN counted USING (subject_id)
 WHERE preset = 'last_30_days'"""
 
+# The inner statement sees the final log under the name of the stored one.
+SYNC_AND_REFRESH_PAGE = f"""
+WITH {ALL_SOURCES},
+final_log AS MATERIALIZED (
+    SELECT subject_id, date, weight, body_fat, NULL::TIMESTAMPTZ AS ingested_at FROM after_feeds
+    UNION ALL SELECT subject_id, date, weight, body_fat, NULL FROM manual_appended
+),
+competitions AS (
+    SELECT competition_id, count(DISTINCT source)::INT AS refreshes, min(subject_id) FILTER (is_anchor) AS anchor_id
+    FROM subjects LEFT JOIN written USING (subject_id) GROUP BY competition_id
+),
+page AS (
+    WITH measurements AS (FROM final_log)
+    SELECT ranges.*, latest_weight, published.* EXCLUDE (subject_id, range_min, range_max)
+    FROM ({ALIGNED_RANGES}) ranges JOIN ({PUBLISH_PROGRESS_PAGE}) published USING (subject_id)
+    JOIN ({SUBJECT_PROGRESS}) USING (subject_id)
+)
+SELECT p.subject_id, p.preset, refreshes, window_start, window_end, range_min, range_max, status, latest_weight,
+       pct_of_goal, actual_points, trend_points, forecast_weight
+FROM page p JOIN subjects USING (subject_id) JOIN competitions USING (competition_id)
+LEFT JOIN ({VIEW_WINDOWS}) w
+    ON w.preset = p.preset AND w.subject_id = if(p.preset = 'goal_period', anchor_id, p.subject_id)"""
+
 REQUEST_WINDOW_EXTREMA = f"""
 WITH {STARTS},
 views AS (

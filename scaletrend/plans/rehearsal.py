@@ -1,17 +1,21 @@
 """Running the real jobs on a snapshot's rows, unchanged, without touching the snapshot."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.sources.scratch import scratch_path
 from scaletrend.sources.snapshot import read_table, table_path
 from scaletrend.sources.store import Store
 from scaletrend.streaming.runner import StreamOptions
 
+SYNCED_TABLES = ("summary_feed", "group_feed", "manual_entries")
+
 _ARRIVAL_ORDER = {
     "summary_feed": "fetch_seq",
     "group_feed": "fetch_seq",
@@ -26,15 +30,18 @@ class Rehearsal:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark, self.data_dir = spark, data_dir
         self.root = scratch_path(spark, "rehearsal")
-        self.subjects_path = table_path(data_dir, "subjects")
+        self.subjects_path, self.log_path = table_path(data_dir, "subjects"), table_path(data_dir, "measurements")
         self.store_path, self.output_path = f"{self.root}/store", f"{self.root}/output"
 
     def seed_store(self) -> Store:
-        """Start the store from the snapshot's log and markers, which it reads in place."""
-        log_path, markers_path = (table_path(self.data_dir, name) for name in ("measurements", "sync_markers"))
-        adopt_store(self.spark, log_path, self.store_path, markers_path)
+        """Start the store from the snapshot's log and markers."""
+        adopt_store(self.spark, self.log_path, self.store_path, table_path(self.data_dir, "sync_markers"))
         return Store(self.spark, self.store_path)
 
+    def seed_and_land(self, *tables: str) -> list[str]:
+        """Seed the store while some tables land, and return their folders."""
+        return concurrently(self.spark, self.seed_store, *(partial(self.land, table) for table in tables))[1:]
+
     def land(self, table: str) -> str:
         """Write a table's rows as the files that its producer would land, and return their folder."""
         return self._land(table, read_table(self.spark, self.data_dir, table))

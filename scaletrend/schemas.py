@@ -67,7 +67,22 @@ VIEW_REQUESTS = _struct(
 # Stored tables
 
 LOG = extended(MEASUREMENTS, fetch_seq=_LONG)
-QUARANTINE = _struct(record_id=_TEXT, source=_TEXT, subject_id=_TEXT, reason=_TEXT, record=_TEXT)
+QUARANTINE = _struct(
+    record_id=_TEXT, source=_TEXT, subject_id=_TEXT, item_id=_TEXT, date=_DATE, reason=_TEXT, body=_TEXT, record=_TEXT
+)
+FETCHES = _struct(subject_id=_TEXT, source=_TEXT, fetch_seq=_LONG)
+SUBMISSIONS = _struct(subject_id=_TEXT, entry_seq=_LONG)
+RUN_REPORTS = _struct(
+    run=_INT,
+    subject_id=_TEXT,
+    source=_TEXT,
+    delivered=_LONG,
+    rejected=_LONG,
+    no_weight=_LONG,
+    inserted=_LONG,
+    replaced=_LONG,
+    skipped=_LONG,
+)
 _DAY_MEANS = _struct(subject_id=_TEXT, date=_DATE, weight=_DOUBLE, body_fat=_DOUBLE)
 DAILY = extended(_DAY_MEANS, readings=_LONG, last_ingested_at=_TIME)
 CACHED_DAILY = extended(_DAY_MEANS, refreshed_at=_TIME)
@@ -78,7 +93,10 @@ DAILY_SERIES = _struct(
     subject_id=_TEXT, date=_DATE, point_idx=_INT, weight=_DOUBLE, body_fat=_DOUBLE, readings=_LONG
 )
 CHART_SERIES = _struct(subject_id=_TEXT, series=_TEXT, point_idx=_INT, date=_DATE, value=_DOUBLE)
-VALUE_RANGES = _struct(subject_id=_TEXT, preset=_TEXT, range_min=_DOUBLE, range_max=_DOUBLE)
+VIEW_AXES = _struct(
+    subject_id=_TEXT, preset=_TEXT, window_start=_DATE, window_end=_DATE, range_min=_DOUBLE, range_max=_DOUBLE
+)
+REFRESHES = _struct(subject_id=_TEXT, refreshes=_INT)
 PROGRESS = _struct(
     subject_id=_TEXT,
     status=_TEXT,

@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import json
+import re
 from contextlib import closing
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +27,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
-    def create_file(self, name: str, text: str = "") -> None:
-        """Create a small file, and fail if it exists."""
-        with closing(self._fs.create(self._as_path(self._path, name), False)) as stream:
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._as_path(self._path, name))
+
+    def create_file(self, name: str, text: str) -> None:
+        """Create a small file that no reader sees half-written, and fail if it exists."""
+        draft = self._as_path(self._path, f".{name}.{uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
+        if self.has(name) or not self._fs.rename(draft, self._as_path(self._path, name)):
+            raise FileExistsError(f"{self.uri}/{name}")
 
     def read_file(self, name: str) -> str:
         with closing(self._fs.open(self._as_path(self._path, name))) as stream:
@@ -44,3 +54,39 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class Journal:
+    """A folder of small JSON records that are numbered from 1 without gaps and never change."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._known, self._last_read = 0, (0, {})
+
+    def last_number(self) -> int:
+        """The number of the last record, or 0. It is found by bisection, so the folder is never listed."""
+        known, step = self._known, 1
+        while step:
+            known, step = (known + step, 2 * step) if self._folder.has(f"{known + step}.json") else (known, step // 2)
+        self._known = known
+        return known
+
+    def read(self, number: int) -> dict:
+        read_number, record = self._last_read
+        if read_number != number:
+            record = json.loads(self._folder.read_file(f"{number}.json"))
+        if number > read_number:
+            self._last_read = number, record
+        return record
+
+    def write(self, number: int, record: dict) -> None:
+        self._folder.create_file(f"{number}.json", json.dumps(record))
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self._spark, self._path)
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

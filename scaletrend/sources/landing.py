@@ -24,7 +24,7 @@ class LandedFiles:
     schema: T.StructType
     required: tuple[str, ...]
 
-    def read(self, spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str], file_format: str = "json") -> DataFrame:
         return self._load(spark.read, path, file_format)
 
     def stream(
@@ -33,9 +33,8 @@ class LandedFiles:
         """The files as a stream, oldest first."""
         return self._load(_stream_reader(spark, files_per_batch), path, file_format)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
-        if file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"unknown file format {file_format!r}; choose from {sorted(_FORMAT_OPTIONS)}")
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str], file_format: str) -> DataFrame:
+        require_format(file_format)
         schema = schemas.extended(self.schema, unreadable=T.StringType())
         records = reader.load(path, file_format, schema, **_COMMON_OPTIONS, **_FORMAT_OPTIONS[file_format])
         incomplete = F.array_contains(F.array(*(F.isnull(name) for name in self.required)), True)
@@ -49,6 +48,11 @@ MANUAL_FILES = LandedFiles(schemas.MANUAL_ENTRIES, ("subject_id", "entry_seq"))
 DOCUMENT_FILES = LandedFiles(schemas.RAW_DOCUMENTS, ("subject_id", "doc_id"))
 
 
+def require_format(file_format: str) -> None:
+    if file_format not in _FORMAT_OPTIONS:
+        raise ValueError(f"unknown file format {file_format!r}; choose from {sorted(_FORMAT_OPTIONS)}")
+
+
 def stream_measurements(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder to which Parquet files of new measurements are added, as a stream."""
     return _stream_reader(spark, files_per_batch).schema(schemas.MEASUREMENTS).parquet(path)

@@ -3,13 +3,15 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scaletrend.sources.files import OwnFolder
 
-Stage = Callable[[DataFrame], DataFrame]
+# Takes a DataFrame and, as ``by``, a column whose values get a folder each.
+Stage = Callable[..., DataFrame]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -27,13 +29,20 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a job a function like :func:`materialize`, whose files are removed when the block ends."""
     folder = OwnFolder(spark, scratch_path(spark, "staging"))
     try:
-        yield lambda rows: _write_and_read(spark, rows, f"{folder.uri}/{uuid4().hex}")
+        yield lambda rows, by=None: _write_and_read(spark, rows, f"{folder.uri}/{uuid4().hex}", by)
     finally:
         folder.remove()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def observed(stage: Stage, rows: DataFrame, *aggregates: Column) -> tuple:
+    """The staged ``rows``, followed by some small ``aggregates`` of them that are taken while they are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(column.alias(f"_{n}") for n, column in enumerate(aggregates))))
+    return staged, *observation.get.values()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -44,5 +53,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scaletrend-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="scaletrend-")

@@ -8,24 +8,55 @@ from pyspark.sql import functions as F
 from scaletrend import schemas
 from scaletrend.functions.dates import month_number
 from scaletrend.functions.doc_ids import id_date
+from scaletrend.sources.snapshot import TABLES
 from scaletrend.sources.table import Table
 
+# Tables that are derived from the log are tagged, under this writer, with the version of it that they reflect.
+LOG_VERSION = "log"
+
+# The kinds of input of which a store can keep a copy.
+ARCHIVED_INPUTS = ("summary_feed", "group_feed", "manual_entries", "raw_documents", "view_requests")
+
+# Tables that are looked up by subject are partitioned by a hash of it. Stored tables depend on this number.
+SUBJECT_BUCKETS = 16
+
 # The "month" of log rows that are undated, or dated otherwise than their id says. Keeping them
 # apart lets a lookup by date and a lookup by id both skip all other months.
-_STRAY = 0
+STRAY = 0
 
 
 class Store:
     """The store under the folder ``root``. Tables that were never written read as empty."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        month = month_number(F.col("date"))
-        log_month = F.when(id_date(F.col("doc_id")) == F.col("date"), month).otherwise(_STRAY)
+        month, bucket = month_number(F.col("date")), subject_bucket()
+        log_month = F.when(id_date(F.col("doc_id")) == F.col("date"), month).otherwise(STRAY)
         self.spark, self.root = spark, root
         self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month)
         self.markers = Table(spark, f"{root}/sync_markers", schemas.SYNC_MARKERS, schemas.FEED_KEY)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE, ["record_id"])
         self.daily = Table(spark, f"{root}/daily", schemas.DAILY, schemas.DAY_KEY, month)
+        # What has been delivered before, so that a second delivery is known for one.
+        self.fetches = Table(spark, f"{root}/fetches", schemas.FETCHES, schemas.FETCHES.names, bucket)
+        self.submissions = Table(spark, f"{root}/submissions", schemas.SUBMISSIONS, schemas.SUBMISSIONS.names, bucket)
+        self.run_reports = Table(spark, f"{root}/run_reports", schemas.RUN_REPORTS, ["run"])
+
+    def archive(self, name: str) -> Table:
+        """The store's copy of one of the :data:`ARCHIVED_INPUTS`."""
+        return Table(self.spark, f"{self.root}/{name}", TABLES[name], ["subject_id"])
+
+    def tables(self) -> dict[str, Table]:
+        """Every table of the store by name, the log first."""
+        return {
+            "measurements": self.measurements,
+            "sync_markers": self.markers,
+            "quarantine": self.quarantine,
+            "daily_means": self.daily,
+            "fetches": self.fetches,
+            "submissions": self.submissions,
+            "run_reports": self.run_reports,
+            **{name: self.archive(name) for name in ARCHIVED_INPUTS},
+        }
 
     def scan_measurements(self, subject_ids: Collection[str] | None = None) -> DataFrame:
         """The log of all subjects, or of the named ones."""
@@ -34,9 +65,50 @@ class Store:
 
     def scan_months(self, months: Collection[int], version: int | None = None) -> DataFrame:
         """At least the log rows that are dated in one of ``months``, or whose id names one."""
-        return self.measurements.read([*months, _STRAY], version)
+        return self.measurements.read([*months, STRAY], version)
+
+    def replace_readings(self, rows: DataFrame) -> DataFrame:
+        """Upsert log rows that tell whether they have ``replaced`` one, and its ``stored_date``; return them.
+
+        Where the date changes, a removal with the old date is written too. It tells lookups in the old month, and the
+        refresh of the old day's mean, that the row has left.
+        """
+        moved = F.col("replaced") & ~F.col("stored_date").eqNullSafe(F.col("date"))
+        doubled = rows.withColumn("deleted", F.explode(F.when(moved, F.lit([False, True])).otherwise(F.lit([False]))))
+        dated = doubled.withColumn("date", F.when(F.col("deleted"), F.col("stored_date")).otherwise(F.col("date")))
+        return self.measurements.upsert(dated.drop("stored_date")).where(~F.col("deleted")).drop("deleted")
+
+    def index_submissions(self) -> None:
+        """Add to ``submissions`` the entries written to the log since the last call. Corrections remove none."""
+        seen, latest = int(self.submissions.position(LOG_VERSION) or 0), self.measurements.version
+        if latest > seen:
+            self.submissions.append(submissions_in(self.measurements.written_after(seen)), f"{LOG_VERSION}:{latest}")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log of the store at ``path``, or of a plain table if the path ends in ``.parquet``."""
+    if is_plain_table(path):
+        return spark.read.schema(schemas.LOG).parquet(path)
+    return Store(spark, path).scan_measurements()
+
+
+def is_plain_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def submissions_in(log: DataFrame) -> DataFrame:
+    return log.select(schemas.SUBMISSIONS.names).where(F.isnotnull("entry_seq"))
+
+
+def subject_bucket() -> Column:
+    return F.pmod(F.xxhash64("subject_id"), F.lit(SUBJECT_BUCKETS)).cast("int")
+
+
+def buckets() -> Column:
+    """Aggregate: the partitions that hold the rows' subjects."""
+    return F.collect_set(subject_bucket())
 
 
-def months_of(rows: DataFrame, day: Column) -> list[int]:
-    """The distinct months of a date expression: a list as short as the calendar, for pruning partitions."""
-    return rows.agg(F.collect_set(month_number(day))).first()[0]
+def months(day: Column) -> Column:
+    """Aggregate: the distinct months of a date expression, a list as short as the calendar."""
+    return F.collect_set(month_number(day))

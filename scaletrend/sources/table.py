@@ -1,164 +1,198 @@
 """A keyed Parquet table whose writes are all-or-nothing.
 
-Parquet has no upsert, and overwriting in place loses rows if the job stops half-way. So each write goes to a new
-folder ``version=N`` and counts only once its empty marker file exists in ``_commits``. A write costs as much as
-the rows it carries, whatever the table's size; readers drop replaced rows with one join until
-:meth:`Table.compact` folds the versions together. Stored files are never changed or deleted.
+Parquet has no upsert, and overwriting in place loses rows if the job stops half-way. So each write goes to a folder
+of its own, a *segment*, and counts only once a small commit file lists it. Readers drop replaced rows with one join.
+Writers fold segments together as they go, so the cost of a read does not grow with the number of writes. Stored files
+are never changed or deleted.
 
 A table expects one writer at a time.
 """
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scaletrend.schemas import extended
-from scaletrend.sources.files import Folder
+from scaletrend.sources.files import Folder, Journal
 
-_ADOPT, _REPLACE, _APPEND, _UPSERT = "adopt", "replace", "append", "upsert"
-_COMMITS, _ADOPTED_PATH = "_commits", "_adopted_path"
+# A read covers at most this many segments, whose upserts hold at most this many times the rows of the oldest.
+MAX_SEGMENTS = 12
+MAX_UPSERT_RATIO = 2
 
+# Folding leaves a segment alone while it is this many times larger than all later ones together.
+_TIER_RATIO = 4
 
-class Commit(NamedTuple):
-    version: int
-    kind: str
-    tag: str
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.version}.{self.kind}.{self.tag}".rstrip(".")
+class Segment(NamedTuple):
+    """A folder of ``rows`` that may ``replace`` those of earlier segments. Names sort by age."""
 
-    @property
-    def starts_over(self) -> bool:
-        """Whether everything written earlier is obsolete."""
-        return self.kind in (_ADOPT, _REPLACE)
+    name: str
+    rows: int
+    replaces: bool
+
+
+class Commit(NamedTuple):
+    """The ``segments`` of a version, those just ``written``, each writer's last position, and where history begins."""
+
+    version: int
+    segments: list[Segment]
+    written: list[Segment]
+    positions: dict[str, str]
+    first_version: int
 
 
 class Table:
     """The table at ``path``, which is empty until its first write.
 
-    ``month`` is an integer expression by which readers can skip data, if any. Whole tables get a folder per
-    month; smaller writes only store it as a column, which keeps their files few.
+    ``partition`` is an integer expression by which readers can skip folders, if any. An upsert that moves a row to
+    another partition must leave a removal in the old one, for those who read only that.
 
-    Every write returns its rows as read back, with any extra columns they carried. Its ``tag`` is committed with it,
-    so that a restarted job can ask whether the write took place.
+    Every write returns its rows as read back, with any extra columns they carried. Its ``tag``, of the form
+    ``writer:position``, is committed with it and kept until that writer's next, so that a restarted job can ask how
+    far it came.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], month: Column | None = None
+        self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], partition: Column | None = None
     ) -> None:
-        self.spark, self.path, self.schema, self.key, self.month = spark, path, schema, key, month
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        names = (name.split(".", 2) for name in self._commit_folder().names() if name[0].isdigit())
-        return sorted(Commit(int(version), kind, "".join(tag)) for version, kind, *tag in names)
+        self.spark, self.path, self.schema, self.key, self.partition = spark, path, schema, key, partition
+        self._journal = Journal(spark, f"{path}/_commits")
 
     @property
     def version(self) -> int:
         """The number of the last finished write, or 0."""
-        return max((commit.version for commit in self.commits()), default=0)
+        return self._journal.last_number()
+
+    @property
+    def first_version(self) -> int:
+        """The version at which the table was last replaced as a whole. Nothing earlier can be read."""
+        return self._commit_at().first_version
+
+    def position(self, writer: str) -> str | None:
+        """The position in the last tag of ``writer``, if any."""
+        return self._commit_at().positions.get(writer)
 
     def has(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self.commits())
-
-    def read(self, months: Collection[int] | None = None, version: int | None = None) -> DataFrame:
-        """The rows now or as of ``version``, of all months or only of ``months``."""
-        commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        oldest = max((commit.version for commit in commits if commit.starts_over), default=0)
-        live = [commit for commit in commits if commit.version >= oldest]
-        rows = self._scan(live)
-        if upserts := [commit for commit in live[1:] if commit.kind == _UPSERT]:
-            newest = self._scan(upserts).groupBy(self.key).agg(F.max("version").alias("newest"))
-            replaceable = F.col("version") < upserts[-1].version
-            current = F.col("version") >= F.coalesce("newest", F.lit(0))
-            kept = rows.where(replaceable).join(newest, self.key, "left").where(current).drop("newest")
-            rows = kept.unionByName(rows.where(~replaceable))
-        if months is not None:
-            rows = rows.where(F.col("month").isin(*months))
-        return rows.where(~F.col("deleted").eqNullSafe(True)).select(self.schema.names)
+        writer, _, position = tag.partition(":")
+        return self.position(writer) == position
+
+    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows now or as of ``version``, of all partitions or only of some."""
+        rows = self._newest(self._commit_at(version).segments, partitions)
+        return rows.where(~_is_removal()).select(self.schema.names)
 
     def written_after(self, version: int) -> DataFrame:
-        """Every row that the writes after ``version`` carried."""
-        return self._scan([commit for commit in self.commits() if commit.version > version]).select(self.schema.names)
+        """Every row and removal that the writes after ``version`` carried, as far as history reaches."""
+        versions = range(max(version + 1, self.first_version), self.version + 1)
+        written = [segment for number in versions for segment in self._commit_at(number).written]
+        return self._scan(written).select(self.schema.names)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows whose keys are new."""
-        return self._write(rows, _APPEND, tag)
+        return self._write(rows, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace all stored rows that share a key with ``rows``. A row with a true ``deleted`` only removes."""
-        return self._write(rows, _UPSERT, tag)
+        return self._write(rows, tag, replaces=True)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace the whole table."""
-        return self._write(rows, _REPLACE, tag)
-
-    def adopt(self, parquet_path: str) -> None:
-        """Replace the table by existing Parquet data, without copying it. That data must stay as it is."""
-        version, source = self._unused_version(), Folder(self.spark, parquet_path).uri
-        Folder(self.spark, self._folder(version)).create_file(_ADOPTED_PATH, source)
-        self._commit(Commit(version, _ADOPT, ""))
-
-    def compact(self, tag: str | None = None) -> list[str]:
-        """Rewrite the table as one version, and return the paths that a retention job may now delete.
-
-        The new version keeps the last write's tag unless it is given another.
-        """
-        commits, folders = self.commits(), [self._folder(version) for version in sorted(self._started_versions())]
-        if not commits:
-            return []
-        self.replace(self.read(), commits[-1].tag if tag is None else tag)
-        return [f"{self.path}/{_COMMITS}/{commit.file_name}" for commit in commits] + folders
-
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        version = self._unused_version()
-        if self.month is None:
-            writer = rows.write
-        elif kind == _REPLACE:
-            writer = rows.withColumn("month", self.month).hint("rebalance", "month").write.partitionBy("month")
-        else:
-            writer = rows.withColumn("month", self.month).write
-        writer.parquet(self._folder(version))
-        self._commit(Commit(version, kind, tag))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(version)).drop("month")
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        """The rows of some commits, removals included, with the ``version`` and ``month`` of each."""
-        stored = extended(self.schema, deleted=T.BooleanType(), version=T.IntegerType(), month=T.IntegerType())
-
-        def load(*written: Commit) -> DataFrame:
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
-            return reader.parquet(*(self._folder(commit.version) for commit in written))
-
-        parts = [self._adopted(commit).to(stored) for commit in commits if commit.kind == _ADOPT]
-        parts += [load(commit) for commit in commits if commit.kind == _REPLACE]
-        if changes := [commit for commit in commits if not commit.starts_over]:
-            parts.append(load(*changes))
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.range(0).limit(0).to(stored)
-
-    def _adopted(self, commit: Commit) -> DataFrame:
-        source = Folder(self.spark, self._folder(commit.version)).read_file(_ADOPTED_PATH)
-        rows = self.spark.read.schema(self.schema).parquet(source).withColumn("version", F.lit(commit.version))
-        return rows if self.month is None else rows.withColumn("month", self.month)
+        """Replace the whole table, and end its history."""
+        return self._write(rows, tag, starts_over=True)
+
+    def compact(self) -> list[str]:
+        """Fold the table into one segment, and return its :meth:`obsolete_paths`."""
+        last = self._commit_at()
+        if len(last.segments) > 1:
+            version = last.version + 1
+            self._commit(last._replace(version=version, segments=self._fold(last.segments, 0, version), written=[]))
+        return self.obsolete_paths()
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders that hold only earlier versions and interrupted writes, which a retention job may delete."""
+        folders = {f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if "segment=" in name}
+        return sorted(folders - {self._folder(segment.name) for segment in self._commit_at().segments})
+
+    def _write(self, rows: DataFrame, tag: str, replaces: bool = False, starts_over: bool = False) -> DataFrame:
+        last = self._commit_at()
+        version = last.version + 1
+        segment = self._write_segment(rows, version, replaces)
+        written = [segment] if segment.rows else []
+        if written or tag or starts_over or not last.version:
+            segments = written if starts_over else [*last.segments, *written]
+            if (start := _fold_start(segments)) is not None:
+                segments = self._fold(segments, start, version)
+            writer, _, position = tag.partition(":")
+            positions = last.positions | ({writer: position} if tag else {})
+            self._commit(Commit(version, segments, written, positions, version if starts_over else last.first_version))
+        return self.spark.read.schema(rows.schema).parquet(self._folder(segment.name)).select(rows.columns)
+
+    def _write_segment(self, rows: DataFrame, version: int, replaces: bool) -> Segment:
+        name, counted, layout = f"v{version:010d}-{uuid4().hex}", Observation(), None
+        if self.partition is not None:
+            rows, layout = rows.withColumn("part", self.partition).hint("rebalance", "part"), "part"
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._folder(name), partitionBy=layout)
+        return Segment(name, counted.get["rows"], replaces)
+
+    def _fold(self, segments: list[Segment], start: int, version: int) -> list[Segment]:
+        """Rewrite the segments from ``start`` on as one. Removals stay if there are older rows for them to hide."""
+        kept, folded = segments[:start], segments[start:]
+        rows = self._newest(folded).where(~_is_removal())
+        if replaces := bool(kept) and any(segment.replaces for segment in folded):
+            rows = rows.unionByName(self._scan(folded).where(_is_removal()).dropDuplicates([*self.key, "part"]))
+        segment = self._write_segment(rows.drop("segment", "part"), version, replaces)
+        return [*kept, segment] if segment.rows else kept
+
+    def _newest(self, segments: list[Segment], partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows and removals of some segments that no later one of them replaces."""
+        upserts = [segment for segment in segments[1:] if segment.replaces]
+        if not upserts:
+            return self._scan(segments, partitions)
+        last_upsert = segments.index(upserts[-1])
+        newest = self._scan(upserts, partitions).groupBy(self.key).agg(F.max("segment").alias("newest"))
+        older = self._scan(segments[:last_upsert], partitions).join(newest, self.key, "left")
+        current = older.where(F.col("segment") >= F.coalesce("newest", "segment")).drop("newest")
+        return current.unionByName(self._scan(segments[last_upsert:], partitions))
+
+    def _scan(self, segments: Sequence[Segment], partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows and removals of some segments, each with the version of its ``segment`` and its ``part``."""
+        stored = extended(self.schema, deleted=T.BooleanType(), segment=T.StringType(), part=T.IntegerType())
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        folders = [self._folder(segment.name) for segment in segments]
+        rows = reader.parquet(*folders) if folders else self.spark.range(0).limit(0).to(stored)
+        if partitions is not None:
+            rows = rows.where(F.col("part").isin(*partitions))
+        return rows.withColumn("segment", F.substring("segment", 2, 10).cast("long"))
+
+    def _commit_at(self, version: int | None = None) -> Commit:
+        if version is not None and version < self.first_version:
+            raise LookupError(f"{self.path} was replaced after version {version}")
+        if not (number := self.version if version is None else version):
+            return Commit(0, [], [], {}, 0)
+        commit = Commit(**self._journal.read(number))
+        segments, written = ([Segment(*fields) for fields in listed] for listed in (commit.segments, commit.written))
+        return commit._replace(segments=segments, written=written)
 
     def _commit(self, commit: Commit) -> None:
-        self._commit_folder().create_file(commit.file_name)
+        self._journal.write(commit.version, commit._asdict())
+
+    def _folder(self, segment_name: str) -> str:
+        return f"{self.path}/segment={segment_name}"
 
-    def _commit_folder(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/{_COMMITS}")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+def _is_removal() -> Column:
+    return F.col("deleted").eqNullSafe(True)
 
-    def _started_versions(self) -> list[int]:
-        """The versions that have a folder, those of interrupted writes included."""
-        names = Folder(self.spark, self.path).names()
-        return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
 
-    def _unused_version(self) -> int:
-        return max(self._started_versions(), default=0) + 1
+def _fold_start(segments: list[Segment]) -> int | None:
+    """From which segment on a table must be folded to stay within its limits, if at all."""
+    sizes = [segment.rows for segment in segments]
+    if sum(segment.rows for segment in segments[1:] if segment.replaces) > MAX_UPSERT_RATIO * sum(sizes[:1]):
+        return 0
+    if len(segments) <= MAX_SEGMENTS:
+        return None
+    small_enough = (start for start in range(len(sizes) - 2) if sizes[start] <= _TIER_RATIO * sum(sizes[start + 1 :]))
+    return next(small_enough, len(sizes) - 2)

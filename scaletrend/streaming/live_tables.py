@@ -20,7 +20,7 @@ from scaletrend.operators.goals import subject_profiles
 from scaletrend.operators.summary_feed import feed_health
 from scaletrend.sources.landing import GROUP_FILES, SUMMARY_FILES, LandedFiles, stream_measurements
 from scaletrend.sources.snapshot import read_subjects
-from scaletrend.sources.store import months_of
+from scaletrend.sources.store import buckets, months, subject_bucket
 from scaletrend.sources.table import Table
 from scaletrend.streaming.runner import StreamOptions, start_stream
 
@@ -35,9 +35,10 @@ class LiveTables:
         self.sessions = Table(spark, f"{root}/sessions", schemas.WEIGHIN_SESSIONS, ["subject_id"])
         self.signals = Table(spark, f"{root}/signals", schemas.REFRESH_SIGNALS, SIGNAL_KEY)
 
-        # The first steps of the results that take two aggregations.
-        self.progress_days = Table(spark, f"{root}/progress_days", schemas.DAILY, schemas.DAY_KEY)
-        self.session_slots = Table(spark, f"{root}/session_slots", schemas.WEIGHIN_SLOTS, ["subject_id", "slot"])
+        # The first steps of the results that take two aggregations, laid out by what a batch looks up in them.
+        bucket, slot_key = subject_bucket(), ["subject_id", "slot"]
+        self.progress_days = Table(spark, f"{root}/progress_days", schemas.DAILY, schemas.DAY_KEY, bucket)
+        self.session_slots = Table(spark, f"{root}/session_slots", schemas.WEIGHIN_SLOTS, slot_key, bucket)
         self.subject_writes = Table(
             spark,
             f"{root}/subject_writes",
@@ -48,7 +49,7 @@ class LiveTables:
 
 
 def compact_live_tables(spark: SparkSession, live_path: str) -> list[str]:
-    """While the streams are stopped, fold each table into one version; return the paths that are no longer read."""
+    """While the streams are stopped, fold each table into one segment; return the paths that are no longer read."""
     return [path for table in vars(LiveTables(spark, live_path)).values() for path in table.compact()]
 
 
@@ -70,7 +71,8 @@ def stream_progress(
 
     def update_progress(changed_days: DataFrame) -> None:
         changed = subjects.join(changed_days.select("subject_id").distinct(), "subject_id", "semi")
-        rows = subject_profiles(changed, tables.progress_days.read()).withColumns(
+        their_days = tables.progress_days.read(changed_days.agg(buckets()).first()[0])
+        rows = subject_profiles(changed, their_days).withColumns(
             {"pct_of_goal": pct_of_goal(F.col("latest_weight")), "deleted": F.isnull("latest_weight")}
         )
         tables.progress.upsert(rows.select(*schemas.LIVE_PROGRESS.names, "deleted"))
@@ -93,7 +95,8 @@ def stream_weighin_sessions(
 
     def update_sessions(changed_slots: DataFrame) -> None:
         changed = changed_slots.select("subject_id").distinct()
-        tables.sessions.upsert(weighin_sessions(tables.session_slots.read().join(changed, "subject_id", "semi")))
+        their_slots = tables.session_slots.read(changed_slots.agg(buckets()).first()[0])
+        tables.sessions.upsert(weighin_sessions(their_slots.join(changed, "subject_id", "semi")))
 
     slots = weighin_slots(_readable(spark, GROUP_FILES, feed_path, options))
     return _keep_current(slots, tables.session_slots, options, update_sessions)
@@ -106,7 +109,8 @@ def stream_refresh_signals(
     tables, subjects = LiveTables(spark, live_path), read_subjects(spark, subjects_path)
 
     def update_signals(changed_writes: DataFrame) -> None:
-        writes = tables.subject_writes.read(months_of(changed_writes, local_date(F.col("window_start"))))
+        their_months = changed_writes.agg(months(local_date(F.col("window_start")))).first()[0]
+        writes = tables.subject_writes.read(their_months)
         changed = refresh_signals(changed_writes, subjects).select(SIGNAL_KEY)
         tables.signals.upsert(refresh_signals(writes, subjects).join(changed, SIGNAL_KEY, "semi"))
 
@@ -128,6 +132,10 @@ def _keep_current(
 
 
 def _readable(spark: SparkSession, files: LandedFiles, path: str, options: StreamOptions) -> DataFrame:
-    """The landed records that fit their schema; the syncs quarantine the others."""
+    """The landed records that fit their schema.
+
+    The others are counted as ``unreadable`` under ``landed`` in each batch's observed metrics; a sync quarantines them.
+    """
     records = files.stream(spark, path, files_per_batch=options.files_per_batch)
-    return records.where(F.isnull("unreadable")).drop("unreadable")
+    counted = records.observe("landed", F.count("*").alias("lines"), F.count("unreadable").alias("unreadable"))
+    return counted.where(F.isnull("unreadable")).drop("unreadable")

@@ -34,7 +34,7 @@ def start_stream(
     query_id: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{query_id.result()}-{batch_id}")
+        write_batch(batch, f"{query_id.result()}:{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     query = (

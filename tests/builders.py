@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from scaletrend import Clock, Store, schemas
 from scaletrend.operators.daily import daily_means
+from scaletrend.operators.log import with_stored_version
 from scaletrend.sources.snapshot import TABLES, table_path
 from scaletrend.sources.table import Table
 from scaletrend.streaming.runner import StreamOptions
@@ -67,6 +69,11 @@ def entry(subject_id: str, entry_seq: int, offset: int | None, weight: float, bo
     return {"subject_id": subject_id, "entry_seq": entry_seq, **typed}
 
 
+def document(subject_id: str, doc_id: str, offset: int, weight: float) -> dict:
+    body = json.dumps({"date": f"{day(offset)}", "weight": weight})
+    return {"subject_id": subject_id, "doc_id": doc_id, "body": body}
+
+
 def arrow_table(schema: StructType, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -86,6 +93,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files behind a read hold, replaced ones included."""
+    return sum(pq.read_metadata(urlparse(file).path).num_rows for file in rows.inputFiles())
+
+
 def write_snapshot(folder: Path, **tables: Sequence[dict]) -> str:
     """Write a snapshot in which the tables that are not given are empty."""
     for name, schema in TABLES.items():
@@ -112,6 +124,10 @@ class Site:
     def store_readings(self, *readings: dict) -> None:
         self.store.measurements.append(frame(self.spark, schemas.LOG, readings))
 
+    def correct_readings(self, *readings: dict) -> None:
+        rows = frame(self.spark, schemas.LOG, readings)
+        self.store.replace_readings(with_stored_version(rows, self.store.scan_measurements()))
+
     def set_marker(self, subject_id: str, source: str, last_date: date | None) -> None:
         marker = {"subject_id": subject_id, "source": source, "last_date": last_date}
         self.store.markers.upsert(frame(self.spark, schemas.SYNC_MARKERS, [marker]))

@@ -3,6 +3,8 @@ import inspect
 import pytest
 
 from scaletrend import cli
+from scaletrend.jobs.daily import cached_daily_table
+from scaletrend.jobs.publish import PageTables
 from tests.builders import CLOCK, entry, subject, tuples
 
 
@@ -17,7 +19,7 @@ def test_every_required_parameter_has_an_option(function, capsys):
             assert "--" + flags.get(name, name.removesuffix("_path").replace("_", "-")) in usage
 
 
-def test_from_landed_entries_to_a_published_page(site, capsys):
+def test_from_landed_entries_to_a_published_page(spark, site):
     site.enrol(subject("a"))
     store, now = ["--store", site.store_path], ["--now", CLOCK.now.isoformat()]
     entries = site.land("entries", entry("a", 1, None, 80.0))
@@ -28,7 +30,8 @@ def test_from_landed_entries_to_a_published_page(site, capsys):
     cli.main(["publish-progress-page", "--subjects", site.subjects_path, *store, *page])
 
     assert site.log("date", "ingested_at") == [(CLOCK.today, CLOCK.now)]
-    assert capsys.readouterr().out == "1 rows\n1 rows\n"
+    assert tuples(cached_daily_table(spark, site.path("cache")).read(), "weight") == [(80.0,)]
+    assert tuples(PageTables(spark, site.path("page")).progress.read(), "latest_weight") == [(80.0,)]
 
 
 def test_a_query_takes_the_clock_from_the_command_line(spark, awkward_dir, site):

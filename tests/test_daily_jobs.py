@@ -2,19 +2,20 @@ from datetime import timedelta
 
 import pytest
 
-from scaletrend import Clock, schemas
+from scaletrend import Clock
 from scaletrend.jobs.daily import materialize_daily, refresh_daily
 from scaletrend.jobs.maintenance import compact_store
 from scaletrend.jobs.publish import PageTables, publish_progress_page
 from scaletrend.operators.daily import daily_means
-from tests.builders import CLOCK, Stopped, at, day, frame, reading, series, stop_before_commit, subject, tuples
+from scaletrend.sources import table
+from tests.builders import CLOCK, Stopped, at, day, reading, rows_scanned, series, stop_before_commit, subject, tuples
 from tests.compare import assert_same_rows
 
 
 def test_a_refresh_touches_only_changed_days_and_equals_a_rebuild(spark, site):
     site.store_readings(*series("a", [0, 1, 2], [80, 81, 82]))
     refresh_daily(spark, site.store_path)
-    site.store.measurements.upsert(frame(spark, schemas.LOG, [reading("a", 0, 70.0, date=day(60))]))
+    site.correct_readings(reading("a", 0, 70.0, date=day(60)))
     site.store_readings(reading("a", 1, 83.0, 2))
     with stop_before_commit("daily"), pytest.raises(Stopped):
         refresh_daily(spark, site.store_path)
@@ -28,6 +29,14 @@ def test_a_refresh_touches_only_changed_days_and_equals_a_rebuild(spark, site):
     assert refresh_daily(spark, site.store_path).isEmpty()
 
 
+def test_a_refresh_stays_incremental_when_the_log_was_folded_in_between(spark, site, monkeypatch):
+    monkeypatch.setattr(table, "MAX_SEGMENTS", 1)
+    site.store_readings(reading("a", 0, 80.0))
+    refresh_daily(spark, site.store_path)
+    site.store_readings(reading("a", 1, 81.0))
+    assert tuples(refresh_daily(spark, site.store_path), "date", "weight") == [(day(1), 81.0)]
+
+
 def test_compaction_leaves_the_daily_means_up_to_date(spark, site):
     site.store_readings(reading("a", 0, 80.0))
     refresh_daily(spark, site.store_path)
@@ -51,6 +60,15 @@ def test_cached_rows_are_reused_until_stale_or_forced(spark, site):
     assert cache_at(30) == [("a", 81.0, 30), ("b", 81.0, 29), ("c", 82.0, 29)]
 
 
+def test_ten_cache_runs_leave_no_pile_of_superseded_copies(spark, site):
+    site.store_readings(*series("forced", range(30), [80] * 30), reading("resting", 0, 80.0))
+    forced = spark.createDataFrame([("forced",)], "subject_id string")
+    for run in range(10):
+        cache = materialize_daily(spark, site.store_path, site.path("cache"), Clock(at(0, 12, 5 * run)), forced=forced)
+        assert rows_scanned(cache) <= 3 * 31
+    assert cache.count() == 31
+
+
 def test_publishing_again_replaces_every_table(spark, site):
     site.enrol(subject("a", is_anchor=True), subject("no data"))
     site.store_readings(*series("a", [0, 1, 2], [80, 79, 78]))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scaletrend import schemas
 from scaletrend.models.shared_scales import split_accounts
-from scaletrend.operators import charts, competitions, log, log_audits, skew
-from scaletrend.plans import audits_sql, competitions_sql, inputs, page_sql
+from scaletrend.operators import charts, competitions, log, log_audits, page_requests, skew
+from scaletrend.plans import audits_sql, competitions_sql, ingest, ingest_sql, inputs, page_sql
 from scaletrend.sources.snapshot import SNAPSHOT_CLOCK
 from tests.builders import day, entry, frame, reading, tuples
 from tests.compare import assert_same_rows, executed_plan, run_sql
@@ -47,7 +47,6 @@ def test_a_lookup_join_is_split_even_between_groupings_by_its_key(lopsided, spar
 @pytest.mark.parametrize("hot_rows", [1, 40, 1_000])
 def test_ids_count_on_from_the_stored_rows_and_skip_taken_ones(spark, monkeypatch, hot_rows):
     monkeypatch.setattr(log, "_NUMBERS_PER_BLOCK", 7)
-    monkeypatch.setattr(skew, "_SEQUENCE_BAND_BITS", 3)
     rng = Random(0)
     stored = [
         reading("a", offset, 80.0, number, date=rng.choice([day(offset)] * 4 + [day(0), None]))
@@ -68,6 +67,50 @@ def test_ids_count_on_from_the_stored_rows_and_skip_taken_ones(spark, monkeypatc
     assert tuples(numbered, "entry_seq", "doc_id") == sorted(expected)
 
 
+def test_sparse_sequence_numbers_are_numbered_in_few_even_bands(spark, monkeypatch, spark_settings):
+    running_total, band_sizes = skew.running_total, []
+
+    def recording(rows, *arguments):
+        band_sizes.extend(size for _, size in tuples(rows.groupBy("_band").count()))
+        return running_total(rows, *arguments)
+
+    monkeypatch.setattr(skew, "running_total", recording)
+    rows = spark.range(1, 40_001).select("id", F.lit("hot").alias("key"), F.expr("id * id * 100000").alias("seq"))
+    with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert skew.number_rows(rows, ["key"], "seq").where("nth = id").count() == 40_000
+    assert len(band_sizes) == 8 and max(band_sizes) < 8_000
+
+
+def test_a_burst_of_requests_within_an_hour_is_answered_in_bounded_scans(spark, monkeypatch):
+    scan, largest_groups = page_requests._latest_day_so_far, []
+
+    def recording(totals, probes, keys, order):
+        largest_groups.append(probes.groupBy(keys).count().agg(F.max("count")).first()[0])
+        return scan(totals, probes, keys, order)
+
+    monkeypatch.setattr(page_requests, "_latest_day_so_far", recording)
+    # A third of the requests come at the same instant, and the others one per millisecond.
+    requests = spark.range(180_000).selectExpr(
+        "id AS request_id", "'kiosk' AS subject_id", "timestamp_millis(greatest(id - 60000, 0)) AS requested_at"
+    )
+    readings = spark.range(2).selectExpr(
+        "'kiosk' AS subject_id",
+        "DATE '1970-01-01' AS date",
+        "80d + id AS weight",
+        "timestamp_millis(id * 50) AS ingested_at",
+    )
+    answers = page_requests.latest_weight_at_request(requests, readings)
+    assert tuples(answers.groupBy("latest_weight").count()) == [(80.0, 60_050), (80.5, 119_950)]
+    assert max(largest_groups) <= 1_200
+
+
+@pytest.mark.parametrize("name", ["sync_all_sources", "backfill_summary_feed", "materialize_daily", "erase_subjects"])
+def test_jobs_write_the_same_rows_when_most_keys_are_hot(spark, awkward_dir, spark_settings, name):
+    with spark_settings({skew.HOT_ROWS_SETTING: "2"}):
+        result = getattr(ingest, name)(spark, awkward_dir)
+        assert_same_rows(result, run_sql(getattr(ingest_sql, name.upper()), awkward_dir))
+
+
 def test_places_in_hot_competitions(spark, data_dir):
     subjects, daily = inputs.subjects(spark, data_dir), inputs.daily(spark, data_dir)
     leaderboard = competitions.leaderboard(subjects, daily, hot_rows=3)

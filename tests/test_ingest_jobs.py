@@ -1,21 +1,25 @@
 """The batch jobs on landed files. The damaged lines, payloads and bodies here are made up for the tests."""
 
-import json
+import re
 from datetime import date
 
 import pytest
 from pytest import approx
 
 from scaletrend import Clock
+from scaletrend.jobs.daily import refresh_daily
 from scaletrend.jobs.feeds import backfill_summary_feed, sync_group_feed, sync_summary_feed
 from scaletrend.jobs.imports import import_documents
+from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.jobs.manual import ingest_manual_entries
 from scaletrend.jobs.scheduled import sync_all_sources
+from scaletrend.sources.table import Table
 from tests.builders import (
     CLOCK,
     Stopped,
     at,
     day,
+    document,
     entry,
     group,
     reading,
@@ -25,6 +29,7 @@ from tests.builders import (
     summary_row,
     tuples,
 )
+from tests.compare import executed_plan
 
 
 def test_summary_sync_appends_new_weights_once_and_quarantines_the_rest(spark, site):
@@ -56,10 +61,14 @@ def test_summary_sync_appends_new_weights_once_and_quarantines_the_rest(spark, s
     assert site.markers() == [("a", "summary", day(1))]
     assert site.reasons() == ["future", "late", "malformed", "unknown_subject"] + ["unreadable"] * 3
 
-    log = site.log()
+    log, quarantine = site.log(), tuples(site.store.quarantine.read())
     assert sync_summary_feed(spark, feed, site.subjects_path, site.store_path, CLOCK).isEmpty()
     assert site.log() == log
-    assert site.reasons().count("malformed") == 1
+    assert tuples(site.store.quarantine.read()) == quarantine
+    malformed = site.store.quarantine.read().where("reason = 'malformed'")
+    assert tuples(malformed, "source", "subject_id", "item_id", "date", "body") == [
+        ("summary", "a", "3/2025-07-29", day(5), "{x")
+    ]
 
 
 def test_a_missing_store_is_a_first_run(spark, site):
@@ -109,7 +118,7 @@ def test_group_sync_replaces_whole_rows_in_delivery_order(spark, site):
             ("2025-07-25", approx(99.9), None),
         ]
         assert site.markers() == [("b", "group", day(1)), ("no weights", "group", date(2024, 10, 3))]
-    assert {"future", "undated", "unreadable"} <= set(site.reasons())
+        assert site.reasons() == ["future", "undated", "unreadable"]
 
 
 def test_group_sync_cuts_days_in_the_clock_zone(spark, site):
@@ -163,8 +172,40 @@ def test_an_import_moves_a_row_to_another_month_and_survives_a_stop(spark, site)
             ("2025-07-24_1", date(2025, 9, 1), 79.0, None),
             ("2025-07-25_1", day(1), 81.0, None),
         ]
-    [(reason, record)] = tuples(site.store.quarantine.read(), "reason", "record")
-    assert (reason, json.loads(record)["body"]) == ("bad_date", '{"date": "2025-09-31", "weight": 1}')
+    rejected = tuples(site.store.quarantine.read(), "reason", "body")
+    assert rejected == [("bad_date", '{"date": "2025-09-31", "weight": 1}')]
+
+
+def test_a_corrected_entry_is_not_appended_again(spark, site):
+    entries = site.land("entries", entry("a", 1, None, 88.0))
+    ingest_manual_entries(spark, entries, site.store_path, CLOCK)
+    import_documents(spark, site.land("documents", document("a", "2025-07-30_1", 6, 80.0)), site.store_path)
+    ingest_manual_entries(spark, entries, site.store_path, Clock(at(100)))
+    assert site.log("doc_id", "weight") == [("2025-07-30_1", 80.0)]
+
+
+def test_a_days_input_reads_only_its_month_of_the_log_and_refreshes_that_day(spark, site, monkeypatch):
+    site.enrol(subject("a"))
+    adopt_store(spark, site.land_readings(*(reading("a", offset, 80.0) for offset in (-90, 0, 90))), site.store_path)
+    refresh_daily(spark, site.store_path)
+    read, log_reads = Table.read, []
+
+    def recording(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        if table.path == site.store.measurements.path:
+            log_reads.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    paths = site.subjects_path, site.store_path
+    sync_summary_feed(spark, site.land("summary", summary_row("a", 1, 0, weight=81000)), *paths, CLOCK)
+    sync_group_feed(spark, site.land("group", response("a", 1, group(at(0, 8), (1, 82, 0)))), *paths, CLOCK)
+    ingest_manual_entries(spark, site.land("entries", entry("a", 1, 0, 83.0)), site.store_path, CLOCK)
+    import_documents(spark, site.land("documents", document("a", "2025-07-24_1", 0, 90.0)), site.store_path)
+
+    scans = [line for plan in log_reads for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) >= 8 and all(re.search(r"PartitionFilters: \[part#\d+ IN \(202507,0\)", scan) for scan in scans)
+    assert tuples(site.store.daily.read(), "date", "weight") == [(day(-90), 80.0), (day(0), 84.0), (day(90), 80.0)]
 
 
 @pytest.mark.parametrize(("table", "occurrence"), [("sync_markers", 1), ("sync_markers", 2), ("daily", 1)])
@@ -179,6 +220,8 @@ def test_a_restarted_scheduled_run_ends_like_an_uninterrupted_one(spark, site, t
     )
     with stop_before_commit(table, occurrence), pytest.raises(Stopped):
         sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
+    refresh_daily(spark, site.store_path)
+    sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
     log = sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
     assert tuples(log, "doc_id", "weight", "source") == [
         ("2025-07-24", 82.0, "group"),
@@ -198,3 +241,22 @@ def test_files_that_land_before_a_restart_are_not_lost(spark, site):
     sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
     assert site.markers() == [("a", "summary", day(2))]
     assert site.log("weight") == [(80.0,), (81.0,), (82.0,)]
+
+
+def test_a_stopped_run_is_finished_before_the_next_delivery_is_read(spark, site):
+    def delivery(number):
+        return (
+            site.land(f"summary {number}", summary_row("a", number, number, weight=80000)),
+            site.land(f"group {number}", response("a", number, group(at(number, 8), (1, 82, 0)))),
+            site.land(f"entries {number}", entry("a", number, None, 86.0)),
+        )
+
+    site.enrol(subject("a"))
+    with stop_before_commit("sync_markers", 2), pytest.raises(Stopped):
+        sync_all_sources(spark, *delivery(1), site.subjects_path, site.store_path, Clock(at(1, 12)))
+    sync_all_sources(spark, *delivery(2), site.subjects_path, site.store_path, Clock(at(2, 12)))
+    assert site.log("doc_id", "weight") == [
+        (f"{day(number)}{suffix}", weight) for number in (1, 2) for suffix, weight in (("", 82), ("_1", 80), ("_3", 86))
+    ]
+    assert site.markers() == [("a", "group", day(2)), ("a", "summary", day(2))]
+    assert site.reasons() == []

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scaletrend import Store
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.plans import streams_sql
 from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, table_path
+from scaletrend.sources.table import Table
 from scaletrend.streaming import ingest, live_tables
 from scaletrend.streaming.live_tables import LiveTables
 from scaletrend.streaming.runner import StreamOptions
@@ -74,7 +76,7 @@ def test_the_summary_marker_moves_after_every_fetch_whatever_the_batching(spark,
     ],
     ids=["summary", "group", "manual"],
 )
-def test_many_batches_with_redelivered_rows_give_the_same_log(site, awkward_dir, table, sequence, stream, statement):
+def test_redelivered_rows_change_neither_log_nor_quarantine(site, awkward_dir, table, sequence, stream, statement):
     rows, rng = pq.read_table(table_path(awkward_dir, table)).to_pylist(), Random(0)
     for first, last in pairwise([-math.inf, 3, 8, math.inf, math.inf]):
         earlier = [row for row in rows if row[sequence] < first]
@@ -89,6 +91,11 @@ def test_many_batches_with_redelivered_rows_give_the_same_log(site, awkward_dir,
     written = site.store.measurements.read().exceptAll(site.store.measurements.read(version=1))
     assert_same_rows(written.select(columns), run_sql(statement, awkward_dir).select(columns))
 
+    at_once, options = Store(site.spark, site.path("at once")), StreamOptions(site.path("other checkpoint"))
+    adopt_store(site.spark, log_path, at_once.root, markers_path)
+    stream(site.spark, landed, *subjects, at_once.root, options, snapshot_clock).awaitTermination()
+    assert_same_rows(site.store.quarantine.read(), at_once.quarantine.read())
+
 
 def test_a_redelivered_response_does_not_undo_a_newer_one(spark, site):
     site.enrol(subject("a"))
@@ -185,6 +192,24 @@ def test_a_payload_counts_once_across_batches(spark, site):
     assert tuples(LiveTables(spark, site.path("live")).feed_health.read()) == [(day(0), 2, 1, 0, 1, 0.5)]
 
 
+def test_unreadable_lines_are_counted_in_a_streams_progress(spark, site):
+    feed = site.land("feed", summary_row("a", 1, 0, weight=80000), "a made-up line that is not JSON")
+    running = live_tables.stream_feed_health(spark, feed, site.path("live"), site.stream_options())
+    running.awaitTermination()
+    assert tuple(running.recentProgress[0].observedMetrics["landed"]) == (2, 1)
+
+
+def test_a_batch_looks_up_only_the_bucket_of_its_subject(spark, site, monkeypatch):
+    read, lookups = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, buckets: lookups.append(buckets) or read(table, buckets))
+    site.enrol(subject("a"))
+    log, live = site.land_readings(reading("a", 0, 80.0)), site.path("live")
+    feed = site.land("feed", response("a", 1, group(at(0, 8), (1, 80, 0))))
+    live_tables.stream_progress(spark, log, site.subjects_path, live, site.stream_options()).awaitTermination()
+    live_tables.stream_weighin_sessions(spark, feed, live, StreamOptions(site.path("other"))).awaitTermination()
+    assert [len(buckets) for buckets in lookups] == [1, 1]
+
+
 def test_a_late_weighin_joins_two_sessions(spark, site):
     def step(minute, second, kilograms):
         return group(at(0, 8, minute, second), (1, kilograms, 0))
