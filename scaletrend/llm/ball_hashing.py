@@ -5,7 +5,8 @@ fingerprint emits all its variants (2,081 for a radius of 4), and equal variants
 
 Variants cross the shuffle in packed form. Those of one fingerprint that agree in their leading bits, their *cell*, go
 to the same task, so they travel as one row and are spelled out on arrival. A cell that would receive too many variants
-is cut by further bits first, down to single variants if need be. Every task is therefore bounded and no variant is lost.
+is cut by further bits first, down to single variants if need be. Every task is therefore bounded and no variant is
+lost.
 """
 
 from functools import reduce

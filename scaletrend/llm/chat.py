@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.llm.texts import whole_text
-from scaletrend.operators.skew import HOT_ROWS, by_group_size, hot_keys, lookup_join, number_rows
+from scaletrend.operators.skew import by_group_size, hot_keys, lookup_join, number_rows
 
 # The ChatML markers around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -17,16 +17,16 @@ _KEY = ["conversation"]
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", turns_per_part: int = TURNS_PER_PART, hot_rows: int = HOT_ROWS
+    turns: DataFrame, speaker: str = "role", turns_per_part: int = TURNS_PER_PART, hot_rows: int | None = None
 ) -> DataFrame:
     """Render each dialogue of ``(conv_id, turn, speaker, text)`` in ChatML, once for each of its participants.
 
     The participant whose ``perspective`` it is speaks as ``assistant``, and every other as ``user name=...``. The
     speaker ``system`` stays the system and has no perspective, so a dialogue without any other gives no row.
 
-    Returns ``(conv_id, perspective, part, n_turns, text, loss_spans, n_loss_chars)``. ``loss_spans`` are the
-    ``(start, end)`` ranges of ``text``, in characters from 0 and without ``end``, that a model should learn: what the
-    assistant says and the marker that closes it. All else is masked. A dialogue goes on in a further ``part`` after every
+    Returns ``(conv_id, perspective, part, n_turns, text, loss_spans, n_loss_chars)``. ``loss_spans`` are the ``(start,
+    end)`` ranges of ``text``, in characters from 0 and without ``end``, that a model should learn: what the assistant
+    says and the marker that closes it. All else is masked. A dialogue goes on in a further ``part`` after every
     ``turns_per_part`` turns, so that no row grows without bound; its parts, from 0 on, make up the whole of it.
     Dialogues of more than ``hot_rows`` turns are numbered and rendered by many tasks.
 
@@ -64,15 +64,14 @@ def _parts(numbered: DataFrame, turns_per_part: int) -> DataFrame:
 def _render(views: DataFrame) -> DataFrame:
     rendered = views.withColumn("turns", F.transform("turns", _rendered_turn))
     masked = rendered.withColumn("loss_spans", _loss_spans(F.col("turns")))
-    loss_chars = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n"))), "")
+    loss_chars = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return masked.select(
         "conversation.conv_id",
         "perspective",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n"))), "").alias(
-            "text"
-        ),
+        text.alias("text"),
         "loss_spans",
         loss_chars.alias("n_loss_chars"),
     )

@@ -153,7 +153,7 @@ def _verdicts(source: ParquetRows) -> DataFrame:
 
 
 def _session_with_disk_state(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` whose streams keep their state in RocksDB. The caller's own settings stay as they are."""
+    """A session like ``spark`` whose streams keep their state in RocksDB. The caller's settings stay as they are."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if session.conf.isModifiable(name):

@@ -54,7 +54,8 @@ def fit_languages(
     if sizes:
         pieces = pieces.beside(*[pieces] * (len(sizes) - 1))
         with staging(labelled.sparkSession) as stage:
-            counts = stage(count_words(_sample(labelled, dict(sizes), docs_per_language), lower_unicode, F.col("label")))
+            sample = _sample(labelled, dict(sizes), docs_per_language)
+            counts = stage(count_words(sample, lower_unicode, F.col("label")))
             for _ in range(em_steps):
                 pieces = reestimate(pieces, counts, _PSEUDO_COUNT)
     return LanguageModel([language for language, _ in sizes], pieces)

@@ -143,7 +143,7 @@ def _names() -> Iterator[tuple[str, list[str]]]:
         yield license_id, []
     for prefix, name, versions in _GNU_FAMILIES + _OTHER_FAMILIES:
         for version in versions:
-            spellings = product([prefix, name], ["version", "v", ""], dict.fromkeys([version, version.removesuffix(".0")]))
+            spellings = product([prefix, name], ["version", "v", ""], {version, version.removesuffix(".0")})
             yield f"{prefix}-{version}", [" ".join(words) for words in spellings]
     for prefix, _, versions in _GNU_FAMILIES:
         yield from ((f"{prefix}-{version}-{reach}", []) for version, reach in product(versions, ["only", "or-later"]))

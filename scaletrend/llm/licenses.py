@@ -84,8 +84,8 @@ def catalog_of(licenses: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(doc_id, canonical_sha256, license_id, notices, license_ids)``: what the ``catalog`` knows of each text.
 
-    ``license_id`` is the licence that the entire text is, if any. Its paragraphs and lines are looked up in the same way,
-    and those that match are its ``notices``: ``(first_line, last_line, license_id)``, with lines counted from 1.
+    ``license_id`` is the licence that the entire text is, if any. Its paragraphs and lines are looked up in the same
+    way, and those that match are its ``notices``: ``(first_line, last_line, license_id)``, with lines counted from 1.
     ``license_ids`` lists all of them once, in order. Only digests leave the scan, and only matches are shuffled.
 
     A text that is null or has no words matches nothing. If licences share a digest, the first id in the alphabet

@@ -81,7 +81,8 @@ def score_documents(docs: DataFrame, pieces: PieceModel, counts: WordCounts) ->
     scanned = per_document(docs, whole_text(), scan, _SCANNED)
     rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     found = lookup_join(rows.select("row", F.explode("rare").alias("word")), counts.rare, ["word"])
-    rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_sum"))
+    rare_sum = F.sum(F.log10(F.col("n") + SMOOTHING))
+    rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum.alias("rare_sum"))
 
     n_tokens, n_known = F.col("n_tokens"), F.col("n_common") + F.zeroifnull("n_rare")
     numerators = F.col("common_sum") + F.zeroifnull("rare_sum") + (n_tokens - n_known) * log10(SMOOTHING)

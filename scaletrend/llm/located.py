@@ -1,6 +1,5 @@
 """Rows addressed by file and position, which tells them apart even where ids are null or repeated."""
 
-import re
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scaletrend.llm.joins import broadcast_if_small
+from scaletrend.sources.files import literal_path
 from scaletrend.sources.scratch import materialize, scratch_path
 
 LOCATOR = "struct<file: string, row: long>"
@@ -58,14 +58,14 @@ class ParquetRows:
     def fetch(self, requests: DataFrame, content: Column) -> DataFrame:
         """Add the ``content`` at each ``locator`` of the stored ``requests``, reading only the files that they name."""
         files = requests.agg(F.collect_set("locator.file")).first()[0]
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
-        scan = self.spark.read.schema(self.schema).parquet(*paths)
+        scan = self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(file)) for file in files))
         return scan.select(locator(scan), content).join(broadcast_if_small(requests), "locator")
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """All rows, unchanged, but those at an ``unwanted`` ``locator``."""
         scan, locators = self.read(), broadcast_if_small(materialize(unwanted.select("locator")))
-        return scan.select(locator(scan), F.struct("*").alias("kept")).join(locators, "locator", "anti").select("kept.*")
+        located = scan.select(locator(scan), F.struct("*").alias("row"))
+        return located.join(locators, "locator", "anti").select("row.*")
 
 
 def _possible_roots(files: list[str]) -> list[str]:

@@ -22,8 +22,8 @@ _MIN_LANE_SIZE = 128
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each text's token ids and ``end_id``, cut after every ``capacity``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is one piece of just ``end_id``. Every row
-    is cut on its own, also if its id is null or repeated. Other columns are ignored.
+    ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is one piece of just ``end_id``. Every
+    row is cut on its own, also if its id is null or repeated. Other columns are ignored.
     """
     tokenizer, end = FileTokenizer(tokenizer_path), pack_ids([end_id])
 
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             yield doc_id, piece, piece * capacity, len(part) // ID_BYTES, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+        fields = dict(doc_id=pa.int64(), piece=pa.int32(), start=pa.int64(), length=pa.int64(), ids=pa.binary())
         for ids, texts in (batch.columns for batch in batches):
             for block in text_blocks(texts):
                 documents = zip(ids[block].to_pylist(), texts[block].to_pylist(), strict=True)
@@ -55,10 +55,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Ties in length are settled by ``doc_id`` and ``piece``, and
     repeated rows each get a place. Other columns are carried along, and an empty table gives an empty result.
     """
-    spark, carried = pieces.sparkSession, F.struct("*").alias("carried")
+    spark, unplaced = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     # Stored row numbers stay the same if a task is run again, and tell apart rows that are otherwise equal.
-    numbered = pieces.drop("sequence_id", "offset").select("length", carried, F.monotonically_increasing_id().alias("row"))
-    rows = materialize(numbered)
+    row_number = F.monotonically_increasing_id().alias("row")
+    rows = materialize(unplaced.select("length", F.struct("*").alias("carried"), row_number))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:

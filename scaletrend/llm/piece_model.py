@@ -34,9 +34,9 @@ class PieceModel:
 def read_piece_model(path: str) -> PieceModel:
     """The pieces of a SentencePiece file, weighted by the scores that the file gives them.
 
-    A unigram file's scores are log probabilities. A BPE file's are whole numbers that only rank its pieces by frequency,
-    so they become probabilities by Zipf's law. Single bytes without a score, and the end of a text, weigh as much as
-    the rarest piece. Pieces that no word can hold are left out, and the weights are scaled to sum to one.
+    A unigram file's scores are log probabilities. A BPE file's are whole numbers that only rank its pieces by
+    frequency, so they become probabilities by Zipf's law. Single bytes without a score, and the end of a text, weigh as
+    much as the rarest piece. Pieces that no word can hold are left out, and the weights are scaled to sum to one.
     """
     source = SentencePieceProcessor(model_file=path)
     unscored = (source.is_control, source.is_unknown, source.is_unused, source.is_byte)

@@ -8,7 +8,18 @@ to audit a run or to compare two.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scaletrend.llm import bpe, chat, exact_dedup, language_id, licenses, line_dedup, lm_scoring, packing, simhash, top_k
+from scaletrend.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    language_id,
+    licenses,
+    line_dedup,
+    lm_scoring,
+    packing,
+    simhash,
+    top_k,
+)
 from scaletrend.llm.piece_model import read_piece_model
 from scaletrend.llm.token_ids import ID_BYTES, tokenizer_file
 from scaletrend.sources.snapshot import table_path
@@ -75,7 +86,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by subword lattice and by word counts. A tenth is ``held_out`` of the counts."""
+    """Each document's log10 probability by subword lattice and by word counts. A tenth is ``held_out``."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, folds=10)
     counts = lm_scoring.count_corpus(docs.where(~held_out))
     scored = lm_scoring.score_documents(docs, read_piece_model(tokenizer_file(PIECE_VOCABULARY)), counts)

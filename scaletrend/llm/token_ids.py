@@ -73,7 +73,8 @@ class FileTokenizer:
 
     @cached_property
     def _words(self) -> Memo:
-        split, tokenize, spelling = regex.compile(_WORD_PATTERN).findall, self._tokenizer.model.tokenize, byte_characters()
+        split, tokenize = regex.compile(_WORD_PATTERN).findall, self._tokenizer.model.tokenize
+        spelling = byte_characters()
 
         def encode_word(raw: bytes) -> bytes:
             word = raw.decode()

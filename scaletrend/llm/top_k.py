@@ -2,8 +2,8 @@
 
 The top level of the data's tree is spread over the cluster: every vector belongs to the *cell* of its nearest centre,
 and every cell has a covering radius. A query first searches its most promising cell. The kth score from there rules out
-whole cells, and prunes from the start in the others. Within a cell, blocks of queries meet blocks of data in a dual-tree
-search. Blocks are cut by a hash of the ids, so even a third of the table on one point is spread evenly.
+whole cells, and prunes from the start in the others. Within a cell, blocks of queries meet blocks of data in a
+dual-tree search. Blocks are cut by a hash of the ids, so even a third of the table on one point is spread evenly.
 """
 
 from collections.abc import Iterator

@@ -55,7 +55,7 @@ def test_any_ids_are_decoded_as_by_the_library(ids):
 
 def test_the_query_agrees_with_the_library(spark, sample_dir, sample_documents):
     encoded = [(doc["doc_id"], library_ids(doc["text"]), doc["text"].encode()) for doc in sample_documents]
-    expected = [(doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()) for doc_id, ids, text in encoded]
+    expected = [(n, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()) for n, ids, text in encoded]
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == sorted(expected)
 
 

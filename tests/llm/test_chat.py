@@ -16,7 +16,8 @@ def learned(row) -> list[str]:
 
 
 def test_the_query_agrees_with_sql_in_one_shuffle_of_the_jvm(spark, sample_dir):
-    result, order = queries.chat_perspectives(spark, sample_dir), [("conv_id", "ascending"), ("perspective", "ascending")]
+    result = queries.chat_perspectives(spark, sample_dir)
+    order = [("conv_id", "ascending"), ("perspective", "ascending")]
     expected = run_sql(queries_sql.CHAT_PERSPECTIVES, sample_dir)
     assert result.toArrow().sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
     plan = executed_plan(result)

@@ -29,7 +29,8 @@ def test_held_out_documents_are_identified(spark, sample_dir, sample_documents):
 def test_held_out_labels_teach_nothing(spark):
     docs = documents(spark, [prose(seed, 20) for seed in range(20)])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    assert queries.language_model(docs.withColumn("lang", F.when(held_out, "hidden").otherwise("aa"))).languages == ["aa"]
+    labelled = docs.withColumn("lang", F.when(held_out, "hidden").otherwise("aa"))
+    assert queries.language_model(labelled).languages == ["aa"]
 
 
 def test_odd_rows_each_get_a_verdict_from_their_whole_text(spark, model):
@@ -51,7 +52,8 @@ def test_the_filter_keeps_wanted_languages_with_all_their_columns(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same", "same"], lang=["zz", "yy"])
-    assert rows_of(identify_languages(docs, fit_languages(docs, VOCABULARY, em_steps=1))) == [(0, "yy", 0.5), (1, "yy", 0.5)]
+    twins = fit_languages(docs, VOCABULARY, em_steps=1)
+    assert rows_of(identify_languages(docs, twins)) == [(0, "yy", 0.5), (1, "yy", 0.5)]
 
 
 def test_no_language_learns_from_more_than_its_bound(spark):

@@ -11,7 +11,8 @@ def test_the_query_agrees_with_sql_and_stays_in_the_jvm(spark, sample_dir):
 
 
 def test_common_lines_go_everywhere_and_the_rest_keep_their_place(spark):
-    texts = [" Menu\t\nfirst\n\nMENU", "menu\r\n  \nÉté\npair", "second\nmenu\n\nété\npair", "menu", "été\nown\nown\nown"]
+    texts = [" Menu\t\nfirst\n\nMENU", "menu\r\n  \nÉté\npair", "second\nmenu\n\nété\npair"]
+    texts += ["menu", "été\nown\nown\nown"]
     assert rows_of(drop_common_lines(documents(spark, texts), min_documents=3)) == [
         (0, 4, 2, "first\n"),
         (1, 4, 1, "  \nÉté\npair"),

@@ -27,7 +27,7 @@ def fills_one_by_one(lengths: list[int], capacity: int) -> list[int]:
 
 
 def gapless_fills(places) -> list[int]:
-    """How full the sequences are, given ``(sequence_id, offset, length)`` of pieces that must neither gap nor overlap."""
+    """How full the sequences are, given ``(sequence_id, offset, length)`` of pieces that must abut."""
     fills = defaultdict(int)
     for sequence, offset, length in sorted(places):
         assert offset == fills[sequence]

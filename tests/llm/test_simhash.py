@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -52,7 +53,8 @@ def test_the_query_agrees_with_comparing_all_pairs(spark, sample_dir, sample_doc
     docs = sorted(sample_documents, key=lambda doc: doc["doc_id"])
     fingerprints = [plain_simhash(doc["text"]) for doc in docs]
     groups = all_pairs_groups(fingerprints, 4)
-    expected = [(doc["doc_id"], f"{fp:016x}", docs[least]["doc_id"]) for doc, fp, least in zip(docs, fingerprints, groups)]
+    ids = [doc["doc_id"] for doc in docs]
+    expected = [(doc_id, f"{value:016x}", ids[least]) for doc_id, value, least in zip(ids, fingerprints, groups)]
     assert rows_of(queries.near_duplicate_groups(spark, sample_dir)) == expected
 
 
@@ -67,9 +69,9 @@ def test_no_link_is_lost_or_made_up_however_cells_are_cut(spark, radius, variant
 def test_a_dense_cluster_is_cut_into_bounded_cells_that_hold_every_variant(spark, large_scale_joins):
     cluster = spark.range(512).select(F.col("id").alias("fingerprint"))
     packed = ball_hashing._packed_variants(cluster, reach=2, variants_per_cell=50_000)
-    loads = {}
+    loads = Counter()
     for free_bits, cell, flipped, rows in packed.groupBy("free_bits", "cell", F.bit_count("flips")).count().collect():
-        loads[free_bits, cell] = loads.get((free_bits, cell), 0) + rows * ball_hashing._ball_size(free_bits, 2 - flipped)
+        loads[free_bits, cell] += rows * ball_hashing._ball_size(free_bits, 2 - flipped)
     assert max(loads.values()) <= 50_000
     assert sum(loads.values()) == 512 * 2_081
 

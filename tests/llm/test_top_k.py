@@ -34,12 +34,19 @@ def clustered(count: int, width: int = 16) -> np.ndarray:
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 150), st.integers(1, 6), st.sampled_from([1, 3, 1000, 10**9]), st.integers(1, 9))
+@given(
+    seed=st.integers(0, 10**6),
+    count=st.integers(1, 150),
+    width=st.integers(1, 6),
+    spread=st.sampled_from([1, 3, 1000, 10**9]),
+    k=st.integers(1, 9),
+)
 def test_the_trees_find_what_brute_force_does(seed, count, width, spread, k):
     vectors = np.random.default_rng(seed).integers(-spread, spread + 1, (count, width))
     query_ids = np.arange(0, count, 3)
     found = search(query_ids, vectors, k).run(leaf_size=[2, 8, 64][seed % 3])
-    assert sorted(zip(*found)) == sorted((query, row, score) for query, _, row, score in brute_force(query_ids, vectors, k))
+    expected = [(query, row, score) for query, _, row, score in brute_force(query_ids, vectors, k)]
+    assert sorted(zip(*found)) == sorted(expected)
 
 
 def test_most_pairs_are_pruned_where_the_data_has_clusters():
@@ -63,14 +70,17 @@ def test_many_cells_and_blocks_with_a_third_of_the_rows_on_one_point(spark):
 
 def test_unusable_embeddings_are_left_out_and_the_rest_rounded_down(spark):
     values = [[0.5, -0.0001], None, [1.0, None], [float("nan"), 0.0], [float("-inf"), 0.0], [], [3e38, 0.0]]
-    rows = spark.createDataFrame([(*row, 0) for row in enumerate(values)], "vec_id long, embedding array<float>, vector int")
+    columns = "vec_id long, embedding array<float>, vector int"
+    rows = spark.createDataFrame([(*row, 0) for row in enumerate(values)], columns)
     assert rows_of(quantise(rows)) == [(0, [512, -1]), (5, []), (6, [HIGHEST, 0])]
 
 
 def test_odd_rows_and_fewer_candidates_than_k(spark):
     rows = [(0, [2, 1]), (1, [1]), (1, [1]), (1, [5, 5]), (None, [9, 9]), (2, None), (3, []), (4, [-1, None, 7])]
-    data = spark.createDataFrame([(*row, 0, 0) for row in [*rows, (5, [HIGHEST, 0])]], f"{VECTORS}, cell int, score int")
-    assert rows_of(top_k(data.where("vec_id = 0"), data)) == [(0, 1, 5, HIGHEST), (0, 2, 1, 2), (0, 3, 3, 0), (0, 4, 4, -2)]
+    rows.append((5, [HIGHEST, 0]))
+    data = spark.createDataFrame([(*row, 0, 0) for row in rows], f"{VECTORS}, cell int, score int")
+    found = rows_of(top_k(data.where("vec_id = 0"), data))
+    assert found == [(0, 1, 5, HIGHEST), (0, 2, 1, 2), (0, 3, 3, 0), (0, 4, 4, -2)]
 
 
 @pytest.mark.parametrize("empty_side", [0, 1])
