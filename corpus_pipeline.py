@@ -14,7 +14,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts that are null or have no letter, and those for which no language is more likely than not.
 
     The languages are learned from the labels in ``docs``; a row without a label is judged like any other. If there is
-    no label to learn from, no text can be identified and all go.
+    no label to learn from, every text with a letter stays.
     """
     return language_id.keep_identified(docs, queries.language_model(docs), min_score=0.5)
 

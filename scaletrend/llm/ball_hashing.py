@@ -27,6 +27,7 @@ VARIANTS_PER_BUCKET = 500_000
 
 _BITS = 64
 _BITS_PER_CUT = 12
+_FINGERPRINTS_PER_TASK = 250_000
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, variants_per_bucket: int = VARIANTS_PER_BUCKET) -> DataFrame:
@@ -35,8 +36,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, variants_per_bucket: int
     A bucket holds ``variants_per_bucket`` variants on average, in cells of no more than that.
     """
     reach = ceil(radius / 2)
-    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(ceil(distinct.count() * _ball_size(_BITS, reach) / variants_per_bucket), 4 * partitions)
+    count, partitions = distinct.count(), int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(ceil(count * _ball_size(_BITS, reach) / variants_per_bucket), 4 * partitions)
     balls = Memo(lambda shape: np.array(_ball(*shape), np.int64))
 
     def link_bucket(packed: pa.Table) -> pa.Table:
@@ -45,7 +46,9 @@ def link_fingerprints(distinct: DataFrame, radius: int, variants_per_bucket: int
         nodes, parents = as_stars(pairs[_distance(pairs[:, 0], pairs[:, 1]) <= radius])
         return pa.table({"node": nodes, "parent": parents})
 
-    packed = _packed_variants(distinct, reach, variants_per_bucket)
+    # Fingerprints are tiny until they emit, so tasks are sized by their number and not by their files.
+    tasks = max(ceil(count / _FINGERPRINTS_PER_TASK), distinct.sparkSession.sparkContext.defaultParallelism)
+    packed = _packed_variants(distinct.repartition(tasks, "fingerprint"), reach, variants_per_bucket)
     bucket = F.pmod(F.xxhash64("free_bits", "cell"), F.lit(buckets)).alias("bucket")
     bucketed = packed.select(bucket, "fingerprint", "flips", "free_bits")
     return bucketed.groupBy("bucket").applyInArrow(link_bucket, "node long, parent long")

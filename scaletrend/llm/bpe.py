@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from scaletrend.llm.texts import Memo, per_document, whole_text
+from scaletrend.llm.texts import Memo, TaskCached, per_document, stretches, whole_text
 from scaletrend.llm.token_ids import byte_characters, pack_ids
 
 # Tokens are numbered by age: the 256 bytes, and then the result of each merge in turn.
@@ -27,11 +27,12 @@ _NONE = -1
 # A word with the white space before it. No token reaches from one such chunk into the next. Python alone takes
 # U+001C to U+001F for white space.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]*")
+_CHUNK_START = re.compile(r"(?<=\S)[ \n]")
 
 _IDS_AT_ONCE = 1 << 18
 
 
-class MergeTable:
+class MergeTable(TaskCached):
     """Encodes single words by a list of ``merges``. Words and ``tokens`` are spelled with one character per byte."""
 
     def __init__(self, merges: list[tuple[str, str]]) -> None:
@@ -101,7 +102,7 @@ class MergeTable:
         return automaton
 
 
-class BytePairCodec:
+class BytePairCodec(TaskCached):
     """The byte-level BPE that a ``tokenizers`` JSON file defines. The file is read here, and travels with the object.
 
     Strings of added tokens, such as ``<|endoftext|>``, become those tokens wherever a text holds them.
@@ -129,7 +130,7 @@ class BytePairCodec:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         parts = self._added_pattern.split(text)
         ids = [b""] * len(parts)
-        ids[::2] = [b"".join(map(self._chunks.__getitem__, _CHUNK.findall(plain))) for plain in parts[::2]]
+        ids[::2] = [b"".join(map(self._encode_stretch, stretches(plain, _CHUNK_START))) for plain in parts[::2]]
         ids[1::2] = [pack_ids([self._added[token]]) for token in parts[1::2]]
         return b"".join(ids)
 
@@ -144,6 +145,9 @@ class BytePairCodec:
             parts.append(self._bytes[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())].tobytes())
         return b"".join(parts).decode(errors="replace")
 
+    def _encode_stretch(self, stretch: str) -> bytes:
+        return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(stretch)))
+
     @cached_property
     def _added_pattern(self) -> re.Pattern:
         longest_first = sorted(self._added, key=len, reverse=True)

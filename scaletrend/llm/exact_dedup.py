@@ -98,7 +98,8 @@ class CopyIndex:
                 return
             arrivals = batch.where(F.isnull("group_size")).select(self._arrivals.schema.names)
             entries = batch.where(F.isnotnull("group_size"))
-            hits = attach(arrivals, entries.select("digest", "group_size", "witness"), ["digest"], ["locator"])
+            witnesses = entries.select("digest", "group_size", "witness")
+            hits = attach(arrivals, witnesses, ["digest"], ["locator"], store=stage)
             collisions = self._false_hits(hits.where(F.col("locator") != F.col("witness")), stage)
             if not collisions.isEmpty():
                 self._collisions.upsert(collisions, tag)

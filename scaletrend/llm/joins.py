@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scaletrend.operators.skew import hot_keys, salted_join
-from scaletrend.sources.scratch import materialize
+from scaletrend.sources.scratch import Stage, materialize
 
 # Frames of ids, digests and locators are broadcast up to this many rows, which are counted first.
 BROADCAST_ROWS = 200_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], salt_by: list[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    salt_by: list[str],
+    how: str = "inner",
+    store: Stage = materialize,
+) -> DataFrame:
     """Join stored ``rows`` to a ``lookup`` of one narrow row per key: by broadcast, or else with hot keys salted."""
-    lookup = materialize(lookup)
+    lookup = store(lookup)
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), salt_by, how)

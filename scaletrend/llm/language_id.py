@@ -30,7 +30,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> dict[str, pa.Array]:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        lettered = _has_letter(texts).to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
             likelihoods = self.pieces.score(Words(lower_unicode(texts.filter(lettered))))
             names[lettered] = np.array(self.languages, object)[likelihoods.argmax(axis=1)]
@@ -75,16 +75,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that are found to be in one of ``languages`` (default: any learned) with ``min_score``."""
+    """The rows, unchanged, that are found to be in one of ``languages`` (default: any learned) with ``min_score``.
+
+    If no language was learned and none is asked for, only the texts without a letter go.
+    """
     wanted = pa.array(list(model.languages if languages is None else languages), pa.string())
 
     def judge(texts: pa.Array) -> dict[str, pa.Array]:
+        if not model.languages and languages is None:
+            return {"kept": _has_letter(texts)}
         found = model.predict(texts)
         return {"kept": pc.and_(pc.is_in(found["lang_pred"], wanted), pc.greater_equal(found["score"], min_score))}
 
     return docs.where(per_text(whole_text(), judge, "kept boolean")["kept"])
 
 
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
 def _prediction(model: LanguageModel) -> Column:
     return per_text(whole_text(), model.predict, "lang_pred string, score double")
 

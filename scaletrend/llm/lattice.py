@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scaletrend.llm.texts import blocks
+from scaletrend.llm.texts import TaskCached, blocks
 from scaletrend.llm.words import END
 
 # The end of a text is spelled as a word that no text can hold, and has a piece of its own.
@@ -21,7 +21,7 @@ END_PIECE = b" \n"
 WINDOW = 1 << 18
 
 
-class Vocabulary:
+class Vocabulary(TaskCached):
     """A trie of distinct ``pieces``, among them every single byte that a word can hold."""
 
     def __init__(self, pieces: list[bytes]) -> None:

@@ -1,6 +1,7 @@
 """Grouping near copies by their SimHash fingerprints (Charikar, 2002)."""
 
-from itertools import islice, repeat
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,13 @@ from scaletrend.llm.ball_hashing import VARIANTS_PER_BUCKET, link_fingerprints
 from scaletrend.llm.components import component_roots
 from scaletrend.llm.joins import attach
 from scaletrend.llm.located import ParquetRows, locator, precedence
-from scaletrend.llm.texts import per_text, whole_text
+from scaletrend.llm.texts import per_text, stretches, whole_text
 from scaletrend.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 60_000
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -85,11 +85,21 @@ def with_least_of_group(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
     ones, total = np.zeros(64, np.int64), 0
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        ones += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        total += len(some)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+        total += len(hashes)
     return int(np.packbits(2 * ones > total).view("<i8")[0])
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, stretch by stretch. The words that begin no whole shingle carry over to the next."""
+    words, found = [], False
+    for stretch in stretches(text):
+        words += stretch.lower().split()
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(length))))
+            words, found = words[len(words) - length + 1 :], True
+    if words and not found:
+        yield [b" ".join(words)]

@@ -1,6 +1,8 @@
 """Handing texts to Python in blocks of bounded size, and doing a word's work only once."""
 
+import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 Kernel = Callable[[pa.Array], dict[str, pa.Array]]
 
 BLOCK_BYTES = 8 << 20
+STRETCH = 100_000
+
+WHITE_SPACE = re.compile(rb"\s")
 
 
 def whole_text() -> Column:
@@ -30,6 +35,15 @@ def text_blocks(texts: pa.Array) -> Iterator[slice]:
     return blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
 
 
+def stretches[Text: (str, bytes)](text: Text, boundary: re.Pattern = WHITE_SPACE) -> Iterator[Text]:
+    """Cut a text before the first ``boundary`` after every :data:`STRETCH`, so that its words are never all listed."""
+    start = 0
+    while cut := boundary.search(text, start + STRETCH):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def per_text(text: Column, kernel: Kernel, fields: str) -> Column:
     """A struct of the ``fields`` that ``kernel`` makes of each text, which must not be null."""
 
@@ -53,6 +67,14 @@ def per_document(docs: DataFrame, content: Column, kernel: Kernel, fields: str)
     return rows.mapInArrow(apply_kernel, f"doc_id long, {fields}")
 
 
+class TaskCached:
+    """An object whose cached properties are built in each task that needs them, and never travel with it."""
+
+    def __getstate__(self) -> dict:
+        cached = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
 class Memo(dict):
     """``memo[key]`` is ``compute(key)``. Short keys are remembered, and all are forgotten when there are too many."""
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import regex
 from tokenizers import Tokenizer
 
-from scaletrend.llm.texts import Memo
+from scaletrend.llm.texts import Memo, TaskCached, stretches
 
 ID_BYTES = 4
 
@@ -25,7 +25,7 @@ _WORD_PREPARATION = [
 ]
 
 # Below this character nothing combines, and all versions of Unicode agree on classes and cases.
-_END_OF_LATIN = "ɐ"
+_END_OF_LATIN = "\u0250"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +43,7 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)}
 
 
-class FileTokenizer:
+class FileTokenizer(TaskCached):
     """Gives the ids that the ``tokenizers`` library does for a file, without added tokens, truncation or padding.
 
     The file is read where this object is made, and travels with it. A word tokenizer's ids are worked out once per
@@ -59,7 +59,9 @@ class FileTokenizer:
         self._by_word = preparation == _WORD_PREPARATION and only_tags
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split())) if self._by_word else self._encode(text.decode())
+        if not self._by_word:
+            return self._encode(text.decode())
+        return b"".join(b"".join(map(self._words.__getitem__, stretch.split())) for stretch in stretches(text))
 
     def _encode(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)

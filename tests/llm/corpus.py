@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "one",
     "Two  words\n",
     "\n\nA line\r\nand ÀNOTHER İstanbul ΣΊΣΥΦΟΣ ǅ ß\n",
-    "no break em　wide\u0085next\x1cseparator \x1d  end",
-    "é ́combining 漢字かな 😀👩‍👩‍👧 \x00 � ▁ \U00011de0՘a",
+    "no\u00a0break\u2003em\u3000wide\u0085next\x1cseparator \x1d \u2028end",
+    "e\u0301 \u0301combining 漢字かな 😀👩\u200d👩\u200d👧 \x00 \ufffd ▁ \U00011de0\u0558a",
     "it's we'LL 12345 3.14 a_b--c ...",
     "before  <|endoftext|> <|ENDOFTEXT|><|startoftext|>after",
 ]

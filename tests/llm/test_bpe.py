@@ -41,7 +41,7 @@ def test_backtracking_equals_merging_in_turn_for_random_merges(seed):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.lists(st.sampled_from([*"as'1.é \n\t\x1c\x85  ", "<|endoftext|>"])).map("".join))
+@given(st.text() | st.lists(st.sampled_from([*"as'1.é \n\t\x1c\x85\u00a0\u2028", "<|endoftext|>"])).map("".join))
 def test_any_text_is_encoded_as_by_the_library_and_comes_back(text):
     assert CODEC.encode(text) == library_ids(text)
     assert CODEC.decode(CODEC.encode(text)) == text

@@ -34,7 +34,7 @@ def test_the_query_agrees_with_sql(spark, sample_dir):
 
 def test_nulls_white_space_repeated_rows_and_long_texts(spark):
     long_text = prose(1, 300_000)
-    texts = [None, "", " ", "\t\n", "a  b", "a\r\nb", "a b ", "A b", "a b", "x", "x", "x", "y", long_text, long_text]
+    texts = [None, "", " ", "\t\n", "a  b", "a\r\nb", "a b ", "A b", "a\u00a0b", "x", "x", "x", "y", long_text, long_text]
     ids = [1, 0, 2, 3, 5, 4, 6, 7, 8, 9, 9, None, None, 10, 11]
     assert rows_of(find_copies(documents(spark, texts, ids)), *VERDICT) == [
         (0, 0, 2, True),

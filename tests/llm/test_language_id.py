@@ -66,4 +66,5 @@ def test_without_labels_nothing_is_identified_and_an_empty_table_stays_empty(spa
     empty = documents(spark, [], lang=[])
     untaught = fit_languages(empty, VOCABULARY)
     assert rows_of(identify_languages(documents(spark, ["words"]), untaught)) == [(0, "und", 0)]
+    assert rows_of(keep_identified(documents(spark, ["words", "123"]), untaught), "text") == [("words",)]
     assert identify_languages(empty, untaught).collect() == []

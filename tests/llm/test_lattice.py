@@ -55,7 +55,7 @@ def test_a_very_long_word_neither_underflows_nor_depends_on_the_window():
     assert np.isfinite(whole).all() and in_stretches == pytest.approx(whole)
 
 
-@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c "), min_size=1))
+@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\u00a0"), min_size=1))
 def test_a_text_is_its_words_and_one_end(texts):
     words = Words(pa.array(texts))
     expected = [[*(word.decode() for word in text.encode().split()), END] for text in texts]

@@ -58,7 +58,7 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.text(st.characters(max_codepoint=0x320)) | st.text("aS'st<|>.1 \n İ"))
+@given(st.text() | st.text(st.characters(max_codepoint=0x320)) | st.text("aS'st<|>.1 \n\u00a0İ"))
 def test_tokenizing_by_word_gives_the_librarys_ids(text):
     assert OURS.encode(text.encode()) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
 
