@@ -1,6 +1,7 @@
 """Joining what was found out about a key back to its rows, however many they are."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.operators.skew import hot_keys, salted_join
@@ -28,3 +29,8 @@ def attach(
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Mark stored rows for broadcast if they are few enough; otherwise their join is a shuffle."""
     return F.broadcast(narrow_rows) if narrow_rows.count() <= BROADCAST_ROWS else narrow_rows
+
+
+def broadcast_list(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    """A list whose length the caller has bounded, as a frame to broadcast. Reading it starts no Python worker."""
+    return F.broadcast(spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(columns)))))

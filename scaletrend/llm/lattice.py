@@ -4,6 +4,7 @@ A word is spelled as a space and its UTF-8 bytes. No piece holds a space but at
 text passes every word boundary, and the sum for a text is the product of the sums for its words.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import count
 
@@ -129,7 +130,9 @@ def expected_uses(vocabulary: Vocabulary, words: pa.Array, counts: np.ndarray, l
     return sum(lattice.expected_uses(log_probs, part_counts[block]) for block, lattice in lattices)
 
 
-def _lattices(vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, window: int):
+def _lattices(
+    vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, window: int
+) -> Iterator[tuple[slice, _Lattice]]:
     starts = np.append(0, np.cumsum(sizes))
     for block in blocks(sizes, window):
         yield block, _Lattice(vocabulary, data[starts[block.start] : starts[block.stop]], sizes[block])

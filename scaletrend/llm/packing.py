@@ -4,10 +4,11 @@ from collections.abc import Iterator
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.llm.best_fit import Run, plan_runs
+from scaletrend.llm.joins import broadcast_list
 from scaletrend.llm.texts import text_blocks, whole_text
 from scaletrend.llm.token_ids import ID_BYTES, FileTokenizer, pack_ids
 from scaletrend.sources.scratch import materialize
@@ -65,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     laned = _with_lanes(rows, histogram)
-    slots = _runs_by_lane(laned, _small_frame(spark, Run._fields, plan_runs(histogram, capacity)))
+    runs = broadcast_list(spark, plan_runs(histogram, capacity), **dict.fromkeys(Run._fields, pa.int64()))
+    slots = _runs_by_lane(laned, runs)
     in_lane = Window.partitionBy("length", "lane").orderBy("carried.doc_id", "carried.piece", "row")
     ranked = laned.withColumn("nth", F.row_number().over(in_lane) - 1).join(F.broadcast(slots), ["length", "lane"])
     rank = F.col("lane_start") + F.col("nth")
@@ -95,7 +97,7 @@ def _with_lanes(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     lane_size = max(_MIN_LANE_SIZE, ceil(sum(histogram.values()) / _MAX_LANES))
     lanes = [(length, ceil(count / lane_size)) for length, count in histogram.items()]
     spread = F.xxhash64(F.coalesce("carried.doc_id", "row"), "carried.piece")
-    joined = rows.join(_small_frame(rows.sparkSession, ("length", "lanes"), lanes), "length")
+    joined = rows.join(broadcast_list(rows.sparkSession, lanes, length=pa.int64(), lanes=pa.int64()), "length")
     return joined.withColumn("lane", F.pmod(spread, "lanes")).drop("lanes")
 
 
@@ -105,8 +107,3 @@ def _runs_by_lane(laned: DataFrame, runs: DataFrame) -> DataFrame:
     lanes = laned.groupBy("length", "lane").count().withColumn("lane_start", lane_end - F.col("count"))
     overlap = (F.col("first_rank") < F.col("lane_start") + F.col("count")) & (F.col("lane_start") < F.col("end_rank"))
     return lanes.join(runs, "length").where(overlap).drop("count")
-
-
-def _small_frame(spark: SparkSession, names: tuple[str, ...], rows: list[tuple]) -> DataFrame:
-    table = pa.Table.from_struct_array(pa.array(rows, pa.struct(dict.fromkeys(names, pa.int64()))))
-    return F.broadcast(spark.createDataFrame(table))

@@ -13,10 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scaletrend.llm.cover_tree import LOWEST, DualTreeSearch, greedy_net, highest_possible
+from scaletrend.llm.joins import broadcast_list
 from scaletrend.sources.scratch import materialize
 
 BLOCK_ROWS = 16_384
@@ -129,11 +130,11 @@ def _search(visits: DataFrame, index: _Index, k: int, block_rows: int) -> DataFr
 
     visited = visits.groupBy("cell").count().collect()
     grid = [(cell, ceil(count / block_rows), max(1, ceil(index.sizes[cell] / block_rows))) for cell, count in visited]
+    blocks = broadcast_list(visits.sparkSession, grid, cell=pa.int64(), query_blocks=pa.int64(), data_blocks=pa.int64())
 
-    def in_blocks(rows: DataFrame, own: str, other: str):
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row lies in one block of its ``own`` table, and is copied for every block of the ``other``."""
-        blocks = rows.sparkSession.createDataFrame(grid, "cell long, query_blocks long, data_blocks long")
-        dealt = rows.join(F.broadcast(blocks), "cell").withColumn(f"{own}_block", _block(f"{own}_blocks"))
+        dealt = rows.join(blocks, "cell").withColumn(f"{own}_block", _block(f"{own}_blocks"))
         copied = dealt.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         return copied.groupBy("cell", "query_block", "data_block")
 
