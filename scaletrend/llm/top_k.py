@@ -130,10 +130,12 @@ def _search(visits: DataFrame, index: _Index, k: int, block_rows: int) -> DataFr
 
     visited = visits.groupBy("cell").count().collect()
     grid = [(cell, ceil(count / block_rows), max(1, ceil(index.sizes[cell] / block_rows))) for cell, count in visited]
-    blocks = broadcast_list(visits.sparkSession, grid, cell=pa.int64(), query_blocks=pa.int64(), data_blocks=pa.int64())
+    columns = dict.fromkeys(["cell", "query_blocks", "data_blocks"], pa.int64())
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row lies in one block of its ``own`` table, and is copied for every block of the ``other``."""
+        # The two sides of a cogroup must not share a frame.
+        blocks = broadcast_list(rows.sparkSession, grid, **columns)
         dealt = rows.join(blocks, "cell").withColumn(f"{own}_block", _block(f"{own}_blocks"))
         copied = dealt.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         return copied.groupBy("cell", "query_block", "data_block")
