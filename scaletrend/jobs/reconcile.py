@@ -53,7 +53,8 @@ def reconcile_sync_run(
     """Sync all sources, check that every item is where it belongs, and add the run to the store's ``run_reports``.
 
     The report has a row per subject and source. Each item that was ``delivered`` counts once, in the first that applies
-    of ``rejected``, ``no_weight``, ``inserted``, ``replaced`` and ``skipped``. Returns the latest run's rows.
+    of ``rejected``, ``no_weight``, ``inserted``, ``replaced`` and ``skipped``. Returns the latest run's rows. A run
+    that fails the check stays open, and is checked again by the next call.
     """
     store, folders = Store(spark, store_path), {SUMMARY: summary_path, GROUP: group_path, MANUAL: entries_path}
     subjects = read_subjects(spark, subjects_path)

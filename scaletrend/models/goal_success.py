@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +34,9 @@ def predict_goal_success(subjects: DataFrame, daily: DataFrame, cutoff: date, to
     outcomes, successes = train.agg(F.count("*"), F.count_if("reached")).first()
     if 0 < successes < outcomes:
         model = LogisticRegression(regParam=0.01, maxIter=50).fit(train)
-        scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        # The fitted model holds on to its session, which cannot travel to tasks once it has observed any metrics.
+        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients, strict=True))
+        scored = cases.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     else:
         # With one kind of outcome there is nothing to tell apart; the smoothed success rate is all there is.
         scored = cases.withColumn("probability", F.lit((successes + 1) / (outcomes + 2)))

@@ -14,6 +14,7 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
