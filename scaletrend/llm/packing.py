@@ -28,21 +28,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """
     tokenizer, end = FileTokenizer(tokenizer_path), pack_ids([end_id])
 
-    def pieces_of(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = tokenizer.encode(text) + end
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         for piece, first_byte in enumerate(range(0, len(ids), capacity * ID_BYTES)):
             part = ids[first_byte : first_byte + capacity * ID_BYTES]
             yield doc_id, piece, piece * capacity, len(part) // ID_BYTES, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = dict(doc_id=pa.int64(), piece=pa.int32(), start=pa.int64(), length=pa.int64(), ids=pa.binary())
-        for ids, texts in (batch.columns for batch in batches):
+        for doc_ids, texts in (batch.columns for batch in batches):
             for block in text_blocks(texts):
-                documents = zip(ids[block].to_pylist(), texts[block].to_pylist(), strict=True)
-                pieces = [piece for document in documents for piece in pieces_of(*document)]
+                documents = zip(doc_ids[block].to_pylist(), tokenizer.encode(texts[block]).to_pylist(), strict=True)
+                pieces = [piece for doc_id, ids in documents for piece in pieces_of(doc_id, ids + end)]
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(fields)))
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

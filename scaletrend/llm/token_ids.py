@@ -1,16 +1,21 @@
 """Token ids as Spark holds them: one binary value of little-endian unsigned 32-bit integers."""
 
+import codecs
 import json
 import os
+import re
 import struct
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
+from string import punctuation
 
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scaletrend.llm.texts import Memo, TaskCached, stretches
+from scaletrend.llm.texts import Memo, TaskCached
+from scaletrend.llm.words import Words
 
 ID_BYTES = 4
 
@@ -24,8 +29,8 @@ _WORD_PREPARATION = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Below this character nothing combines, and all versions of Unicode agree on classes and cases.
-_END_OF_LATIN = "\u0250"
+# A word of these letters and then ASCII punctuation needs no preparation but lower-casing, and a cut between the two.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,13 +60,18 @@ class FileTokenizer(TaskCached):
         parts = json.loads(self._definition)
         preparation = (parts["normalizer"] or {}).get("normalizers", [])
         preparation += (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
-        only_tags = all(regex.fullmatch(r"<\S+>", token["content"]) for token in parts["added_tokens"])
+        only_tags = all(re.fullmatch(r"<\S+>", token["content"]) for token in parts["added_tokens"])
         self._by_word = preparation == _WORD_PREPARATION and only_tags
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._encode(text.decode())
-        return b"".join(b"".join(map(self._words.__getitem__, stretch.split())) for stretch in stretches(text))
+            return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
+        words = Words(texts)
+        endings = pc.utf8_ltrim(words.distinct, _LETTERS)
+        plain = pc.equal(pc.ascii_ltrim(endings, punctuation), "")
+        stems = _look_up(self._stems, pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words.distinct, punctuation)), ""))
+        rests = _look_up(self._other_words, pc.if_else(plain, endings, words.distinct))
+        return words.joined(pc.binary_join_element_wise(stems, rests, b""))
 
     def _encode(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -74,17 +84,22 @@ class FileTokenizer(TaskCached):
         return tokenizer
 
     @cached_property
-    def _words(self) -> Memo:
-        split, tokenize = regex.compile(_WORD_PATTERN).findall, self._tokenizer.model.tokenize
-        spelling = byte_characters()
-
-        def encode_word(raw: bytes) -> bytes:
-            word = raw.decode()
-            if "<" in word or not (raw.isascii() or max(word) < _END_OF_LATIN):
-                return self._encode(word)
-            # Tracking offsets through the preparation takes most of the library's time, so plain words skip it.
-            parts = [word.lower()] if raw.isalpha() else split(word.lower())
-            spelled = [part.encode().decode("latin-1").translate(spelling) for part in parts]
-            return pack_ids([token.id for part in spelled for token in tokenize(part)])
-
-        return Memo(encode_word)
+    def _stems(self) -> Memo:
+        """Tracking offsets through the preparation takes most of the library's time, so plain words skip it."""
+        tokenize, spelling = self._tokenizer.model.tokenize, "".join(byte_characters().values())
+
+        def encode_stem(stem: str) -> bytes:
+            spelled = stem if stem.isascii() else codecs.charmap_decode(stem.encode(), "strict", spelling)[0]
+            return pack_ids([token.id for token in tokenize(spelled)])
+
+        return Memo(encode_stem, max_entries=500_000)
+
+    @cached_property
+    def _other_words(self) -> Memo:
+        return Memo(self._encode, max_entries=200_000)
+
+
+def _look_up(memo: Memo, words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(memo.__getitem__, distinct)), pa.binary()).take(coded.indices)

@@ -41,6 +41,10 @@ class Words:
         """Each text's sum over its words, given one value per distinct word."""
         return np.add.reduceat(values[self._codes], self._offsets[:-1])
 
+    def joined(self, values: pa.Array) -> pa.Array:
+        """Each text's bytes, given the bytes that stand for each distinct word."""
+        return pc.binary_join(pa.ListArray.from_arrays(self._offsets, values.take(self._codes)), b"")
+
     def only(self, wanted: np.ndarray) -> pa.Array:
         """Each text's list of the words that are ``wanted``, given one flag per distinct word."""
         ends = np.cumsum(self.totals(wanted.astype(np.int64)))

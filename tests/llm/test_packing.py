@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,10 @@ WORD_FILE = tokenizer_file(queries.WORD_TOKENIZER)
 LIBRARY, OURS = Tokenizer.from_file(WORD_FILE), FileTokenizer(WORD_FILE)
 
 
+def ids_of(text: str, tokenizer: FileTokenizer = OURS) -> bytes:
+    return tokenizer.encode(pa.array([text]))[0].as_py()
+
+
 def fills_one_by_one(lengths: list[int], capacity: int) -> list[int]:
     fills = []
     for length in sorted(lengths, reverse=True):
@@ -60,17 +65,17 @@ def test_the_plan_does_not_grow_with_the_number_of_pieces():
 @settings(max_examples=500, deadline=None)
 @given(st.text() | st.text(st.characters(max_codepoint=0x320)) | st.text("aS'st<|>.1 \n\u00a0İ"))
 def test_tokenizing_by_word_gives_the_librarys_ids(text):
-    assert OURS.encode(text.encode()) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
+    assert ids_of(text) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
 
 
 def test_every_latin_character_is_prepared_as_the_library_does():
     text = " ".join(f"{chr(code)} a{chr(code)}b .{chr(code)}1" for code in range(0x260))
-    assert OURS.encode(text.encode()) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
+    assert ids_of(text) == pack_ids(LIBRARY.encode(text, add_special_tokens=False).ids)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file(queries.BYTE_TOKENIZER), "Two  spaces\n"
-    assert FileTokenizer(path).encode(text.encode()) == pack_ids(Tokenizer.from_file(path).encode(text).ids)
+    assert ids_of(text, FileTokenizer(path)) == pack_ids(Tokenizer.from_file(path).encode(text).ids)
 
 
 def test_the_query_cuts_like_the_library_and_packs_like_one_by_one(spark, sample_dir, sample_documents):

@@ -5,17 +5,16 @@ import pytest
 from scaletrend.llm import queries, simhash, texts
 from scaletrend.llm.bpe import BytePairCodec, encode_documents
 from scaletrend.llm.texts import Memo, whole_text
-from scaletrend.llm.token_ids import FileTokenizer, tokenizer_file
+from scaletrend.llm.token_ids import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 
 CODEC = BytePairCodec(tokenizer_file(queries.BYTE_TOKENIZER))
-WORDS = FileTokenizer(tokenizer_file(queries.WORD_TOKENIZER))
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:], prose(1, 200), "a" + " " * 50 + "b   c"], ids=len)
 def test_stretches_change_no_result(monkeypatch, text):
     def results():
-        return CODEC.encode(text), WORDS.encode(text.encode()), simhash._fingerprint(text.encode(), 4)
+        return CODEC.encode(text), simhash._fingerprint(text.encode(), 4)
 
     whole = results()
     monkeypatch.setattr(texts, "STRETCH", 3)
