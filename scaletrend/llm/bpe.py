@@ -5,9 +5,10 @@ encoder therefore takes the longest token that is compatible with the one before
 valid sequence ends at any position, so a dead end is never entered again and the time is linear in the text.
 """
 
+import codecs
 import json
 import re
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
+from tokenizers import Regex, pre_tokenizers
 
 from scaletrend.llm.texts import Memo, TaskCached, per_document, stretches, whole_text
 from scaletrend.llm.token_ids import byte_characters, pack_ids
@@ -24,10 +25,13 @@ from scaletrend.llm.token_ids import byte_characters, pack_ids
 _BYTES = 256
 _NONE = -1
 
-# A word with the white space before it. No token reaches from one such chunk into the next. Python alone takes
-# U+001C to U+001F for white space.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]*")
-_CHUNK_START = re.compile(r"(?<=\S)[ \n]")
+# How the format splits a text into words before any merge, given the letters, numbers and spaces.
+_WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_WORD_START = re.compile(r"(?<=\S)[ \n]")
+
+# Classes within the first plane of Unicode match much faster. No letter or number lies beyond the fourth.
+_PLANE = 0x10000
+_BEYOND_FIRST_PLANE = re.compile(f"[^\0-{chr(_PLANE - 1)}]")
 
 _IDS_AT_ONCE = 1 << 18
 
@@ -115,6 +119,7 @@ class BytePairCodec(TaskCached):
         self._merges = MergeTable([tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges])
         self._ids = [pack_ids([vocabulary[token]]) for token in self._merges.tokens]
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._usual_words, self._any_words = _word_pattern(planes=1), _word_pattern(planes=4)
 
         as_bytes = {ord(character): byte for byte, character in byte_characters().items()}
         spellings = {number: token.encode() for token, number in self._added.items()}
@@ -130,7 +135,7 @@ class BytePairCodec(TaskCached):
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         parts = self._added_pattern.split(text)
         ids = [b""] * len(parts)
-        ids[::2] = [b"".join(map(self._encode_stretch, stretches(plain, _CHUNK_START))) for plain in parts[::2]]
+        ids[::2] = [b"".join(map(self._encode_stretch, stretches(plain, _WORD_START))) for plain in parts[::2]]
         ids[1::2] = [pack_ids([self._added[token]]) for token in parts[1::2]]
         return b"".join(ids)
 
@@ -146,7 +151,8 @@ class BytePairCodec(TaskCached):
         return b"".join(parts).decode(errors="replace")
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        return b"".join(map(self._chunks.__getitem__, _CHUNK.findall(stretch)))
+        pattern = self._any_words if _BEYOND_FIRST_PLANE.search(stretch) else self._usual_words
+        return b"".join(map(self._words.__getitem__, re.findall(pattern, stretch)))
 
     @cached_property
     def _added_pattern(self) -> re.Pattern:
@@ -154,17 +160,13 @@ class BytePairCodec(TaskCached):
         return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
-    def _chunks(self) -> Memo:
-        # What a letter or a digit is depends on the version of Unicode, so the format's own library parts them.
-        split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        encode, ids, space = self._merges.encode, self._ids, byte_characters()[ord(" ")]
+    def _words(self) -> Memo:
+        encode, id_of, spelling = self._merges.encode, self._ids.__getitem__, "".join(byte_characters().values())
 
-        def encode_chunk(chunk: str) -> bytes:
-            is_one_word = chunk.isascii() and chunk.removeprefix(" ").isalpha()
-            words = [chunk.replace(" ", space)] if is_one_word else [word for word, _ in split(chunk)]
-            return b"".join([ids[token] for word in words for token in encode(word)])
+        def encode_word(word: str) -> bytes:
+            return b"".join(map(id_of, encode(codecs.charmap_decode(word.encode(), "strict", spelling)[0])))
 
-        return Memo(encode_chunk)
+        return Memo(encode_word)
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
@@ -190,6 +192,18 @@ def _decoded(ids: pa.Array, codec: BytePairCodec) -> dict[str, pa.Array]:
     return {"text": pa.array(map(codec.decode, ids.to_pylist()), pa.string())}
 
 
+@cache
+def _word_pattern(planes: int) -> str:
+    """The split pattern with its classes spelled out as ``tokenizers`` knows them, in its version of Unicode."""
+    characters = "".join(chr(code) for code in range(planes * _PLANE) if not 0xD800 <= code <= 0xDFFF)
+
+    def members(character_class: str) -> str:
+        runs = pre_tokenizers.Split(Regex(f"{character_class}+"), "removed", invert=True).pre_tokenize_str(characters)
+        return "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+
+    return _WORDS.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s"))
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [

@@ -47,6 +47,12 @@ def test_any_text_is_encoded_as_by_the_library_and_comes_back(text):
     assert CODEC.decode(CODEC.encode(text)) == text
 
 
+def test_characters_from_all_over_unicode_are_split_as_by_the_library():
+    for first, end in ((0, 0xD800), (0xE000, 0x40000)):
+        text = " ".join(f"a{chr(code)}'s" for code in range(first, end, 37))
+        assert CODEC.encode(text) == library_ids(text)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(90, 260) | st.integers(0, 50_300)))
 def test_any_ids_are_decoded_as_by_the_library(ids):
