@@ -6,9 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scaletrend.llm.joins import broadcast_list
 from scaletrend.llm.piece_model import PieceModel, read_piece_model, reestimate
 from scaletrend.llm.texts import per_text, whole_text
 from scaletrend.llm.words import Words, count_words, lower_unicode
@@ -18,7 +19,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _PSEUDO_COUNT = 0.05
-_DRAWS = 1 << 52
+_DRAW_BITS = 52
+_TIERS_PER_BIT = 16
 
 
 @dataclass(frozen=True)
@@ -43,22 +45,18 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn each ``lang``'s probabilities for the pieces of a SentencePiece file, by expectation maximisation.
 
-    A language learns from the whole texts of at most ``docs_per_language`` documents, drawn by a hash of their ids.
+    A language learns from the whole texts of at most ``docs_per_language`` documents, drawn by a hash of each.
     Rows without a ``lang`` or a ``text`` teach nothing, and there may be at most :data:`MAX_LANGUAGES` languages.
     """
-    labelled = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages, sample = _sample(labelled, docs_per_language)
     pieces = read_piece_model(vocabulary_path)
-    if sizes:
-        pieces = pieces.beside(*[pieces] * (len(sizes) - 1))
+    if languages:
+        pieces = pieces.beside(*[pieces] * (len(languages) - 1))
         with staging(labelled.sparkSession) as stage:
-            sample = _sample(labelled, dict(sizes), docs_per_language)
             counts = stage(count_words(sample, lower_unicode, F.col("label")))
             for _ in range(em_steps):
                 pieces = reestimate(pieces, counts, _PSEUDO_COUNT)
-    return LanguageModel([language for language, _ in sizes], pieces)
+    return LanguageModel(languages, pieces)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,12 +96,24 @@ def _prediction(model: LanguageModel) -> Column:
     return per_text(whole_text(), model.predict, "lang_pred string, score double")
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """The ``limit`` documents of each language with the lowest draws, with the language's number as ``label``."""
-    # Draws that are almost surely too high are dropped at the scan, so that few texts are shuffled.
-    shares = [(language, label, (1.2 * limit + 20) / size) for label, (language, size) in enumerate(sizes.items())]
-    languages = labelled.sparkSession.createDataFrame(shares, "lang string, label int, share double")
-    draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(_DRAWS)) / _DRAWS
-    drawn = labelled.join(F.broadcast(languages), "lang").withColumn("draw", draw).where(F.col("draw") < F.col("share"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
-    return drawn.withColumn("place", place).where(F.col("place") <= limit)
+def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
+    """The languages in order, and at most ``limit`` texts of each with the language's number as ``label``.
+
+    Documents fall into tiers by the logarithm of a hash. A language gives its rarest tiers for as long as they fit, so
+    the sample follows from counts alone and no text is shuffled or sorted for it.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _DRAW_BITS) + 1
+    tiered = labelled.select("text", "lang", F.floor(F.log2(draw) * _TIERS_PER_BIT).alias("tier")).dropna()
+    tiers = F.sort_array(F.collect_list(F.struct("tier", "count")))
+    found = sorted(tiered.groupBy("lang", "tier").count().groupBy("lang").agg(tiers).take(MAX_LANGUAGES + 1))
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    chosen = []
+    for label, (language, sizes) in enumerate(found):
+        room = limit
+        for tier, size in sizes:
+            if size <= room:
+                chosen.append((language, tier, label))
+                room -= size
+    wanted = broadcast_list(labelled.sparkSession, chosen, lang=pa.string(), tier=pa.int64(), label=pa.int32())
+    return [language for language, _ in found], tiered.join(wanted, ["lang", "tier"])

@@ -58,7 +58,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_no_language_learns_from_more_than_its_bound(spark):
     docs = documents(spark, [str(n) for n in range(403)], [None] * 200 + [7] * 203, lang=["aa"] * 400 + ["bb"] * 3)
-    sample = language_id._sample(docs.select("doc_id", "text", "lang"), {"aa": 400, "bb": 3}, limit=10)
+    languages, sample = language_id._sample(docs, limit=10)
+    assert languages == ["aa", "bb"]
     assert rows_of(sample.groupBy("lang").count()) == [("aa", 10), ("bb", 3)]
 
 
