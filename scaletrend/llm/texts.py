@@ -32,7 +32,9 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    return blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+    yield from blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+    # Workers are reused, and Arrow would otherwise hold on to its peak through all later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def stretches[Text: (str, bytes)](text: Text, boundary: re.Pattern = WHITE_SPACE) -> Iterator[Text]:
