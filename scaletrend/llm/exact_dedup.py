@@ -63,14 +63,15 @@ class CopyIndex:
         scan = self._source.stream(_session_with_disk_state(self._source.spark), files_per_batch)
         digest = self._digest(normalised_text()).alias("digest")
         # Both branches below read this one shuffle, so each text is read and hashed once.
-        arrivals = scan.select(digest, F.col("doc_id").cast("long"), locator(scan)).repartition("locator")
+        arrivals = scan.select(digest, "doc_id", locator(scan)).repartition("locator")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         entries = timed.groupBy("digest").agg(
             F.count("*").alias("group_size"),
             F.min(precedence()).alias("keeper"),
             F.min(F.struct("batch_time", "locator"))["locator"].alias("witness"),
         )
-        rows = arrivals.unionByName(entries.where(F.col("group_size") > 1), allowMissingColumns=True)
+        documents = arrivals.select("digest", F.struct("doc_id", "locator").alias("document"))
+        rows = documents.unionByName(entries.where(F.col("group_size") > 1), allowMissingColumns=True)
         return start_stream(rows, self._record, StreamOptions(self._checkpoint, interval, files_per_batch))
 
     def verdicts(self) -> DataFrame:
@@ -96,14 +97,14 @@ class CopyIndex:
             # Arrivals are committed last, and the two upserts before them may safely be repeated.
             if self._arrivals.has(tag):
                 return
-            arrivals = batch.where(F.isnull("group_size")).select(self._arrivals.schema.names)
+            arrivals = batch.where(F.isnull("group_size")).select("digest", "document.*").to(self._arrivals.schema)
             entries = batch.where(F.isnotnull("group_size"))
             witnesses = entries.select("digest", "group_size", "witness")
             hits = attach(arrivals, witnesses, ["digest"], ["locator"], store=stage)
             collisions = self._false_hits(hits.where(F.col("locator") != F.col("witness")), stage)
             if not collisions.isEmpty():
                 self._collisions.upsert(collisions, tag)
-            self._entries.upsert(entries.select(self._entries.schema.names), tag)
+            self._entries.upsert(entries.to(self._entries.schema), tag)
             self._arrivals.append(arrivals, tag)
 
     def _false_hits(self, hits: DataFrame, stage: Stage) -> DataFrame:

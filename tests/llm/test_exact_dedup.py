@@ -34,7 +34,8 @@ def test_the_query_agrees_with_sql(spark, sample_dir):
 
 def test_nulls_white_space_repeated_rows_and_long_texts(spark):
     long_text = prose(1, 300_000)
-    texts = [None, "", " ", "\t\n", "a  b", "a\r\nb", "a b ", "A b", "a\u00a0b", "x", "x", "x", "y", long_text, long_text]
+    texts = [None, "", " ", "\t\n", "a  b", "a\r\nb", "a b ", "A b", "a\u00a0b", "x", "x", "x", "y"]
+    texts += [long_text, long_text]
     ids = [1, 0, 2, 3, 5, 4, 6, 7, 8, 9, 9, None, None, 10, 11]
     assert rows_of(find_copies(documents(spark, texts, ids)), *VERDICT) == [
         (0, 0, 2, True),
@@ -60,7 +61,7 @@ def test_a_hot_group_leaves_one_row_with_all_its_columns(spark, large_scale_join
     assert_same_rows(drop_copies(docs), docs.where("doc_id % 3 != 2 OR doc_id = 2"))
 
 
-def test_state_outlives_restarts_and_a_replayed_batch_counts_once(landing, tmp_path, monkeypatch):
+def test_state_outlives_restarts_and_a_replayed_batch_counts_once(landing, tmp_path, monkeypatch, capsys):
     source, land = landing
     index = CopyIndex(source, str(tmp_path / "index"))
     land({5: "a", 6: "b", 7: "a"})
@@ -73,6 +74,8 @@ def test_state_outlives_restarts_and_a_replayed_batch_counts_once(landing, tmp_p
     resumed = index.start()
     resumed.awaitTermination()
 
+    resumed.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
     assert any("rocksdb" in metric for metric in resumed.lastProgress.stateOperators[0].customMetrics)
     assert rows_of(index.verdicts(), *VERDICT) == [
         (1, 1, 3, True),
