@@ -66,13 +66,13 @@ def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fe
     moves the marker past its day.
     """
     defect, in_future = F.col("defect"), F.col("measured_at") > clock.now
-    late = F.col("date") < F.col("window_start")
+    late, unreadable = F.col("date") < F.col("window_start"), defect.eqNullSafe("unreadable")
     placed = with_window_start(items, windows)
     if fetch_by_fetch:
-        placed = lookup_join(placed, _passed_days(items.where(defect.isNull() & ~in_future)), DAY_KEY, "left")
+        placed = lookup_join(placed, _passed_days(items.where(~unreadable & ~in_future)), DAY_KEY, "left")
         late |= F.col("fetch_seq") > F.col("passed_in")
     reason = (
-        F.when(defect == "unreadable", defect)
+        F.when(unreadable, defect)
         .when(F.isnull("window_start"), "unknown_subject")
         .when(late, "late")
         .when(in_future, "future")
