@@ -82,7 +82,10 @@ class Store:
         """Add to ``submissions`` the entries written to the log since the last call. Corrections remove none."""
         seen, latest = int(self.submissions.position(LOG_VERSION) or 0), self.measurements.version
         if latest > seen:
-            self.submissions.append(submissions_in(self.measurements.written_after(seen)), f"{LOG_VERSION}:{latest}")
+            written = submissions_in(self.measurements.written_after(seen))
+            if seen < self.measurements.first_version:
+                written = written.join(self.submissions.read(), self.submissions.key, "anti")
+            self.submissions.append(written, f"{LOG_VERSION}:{latest}")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
