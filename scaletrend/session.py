@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # No session adds classes of its own, and a class loader for each slows down compiling and loading generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job's stages outnumber the default cache, and each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
