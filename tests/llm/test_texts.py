@@ -1,11 +1,18 @@
-"""Results must not depend on how batches are cut into blocks, or texts into stretches."""
+"""Results must not depend on how texts are cut for Python, nor on the package being installed there."""
+
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from scaletrend.llm import queries, simhash, texts
 from scaletrend.llm.bpe import BytePairCodec, encode_documents
+from scaletrend.llm.cover_tree import DualTreeSearch
+from scaletrend.llm.language_id import LanguageModel
+from scaletrend.llm.licenses import canonical_digest
 from scaletrend.llm.texts import Memo, whole_text
-from scaletrend.llm.token_ids import tokenizer_file
+from scaletrend.llm.token_ids import FileTokenizer, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 
 CODEC = BytePairCodec(tokenizer_file(queries.BYTE_TOKENIZER))
@@ -41,3 +48,9 @@ def test_a_memo_stays_within_its_bound():
     memo = Memo(str.upper, max_entries=3, max_key_length=2)
     assert [memo[key] for key in [*"abcde", "long"]] == [*"ABCDE", "LONG"]
     assert set(memo) == {"d", "e"}
+
+
+def test_the_routines_load_where_the_package_is_not_installed():
+    routines = CODEC, FileTokenizer, LanguageModel, DualTreeSearch, canonical_digest, simhash._fingerprint
+    load = "import pickle, sys; sys.modules['scaletrend'] = None; pickle.load(sys.stdin.buffer)[0].encode('text')"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(routines), check=True)
