@@ -31,8 +31,8 @@ class HotKeys(NamedTuple):
     values: DataFrame
 
 
-def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> HotKeys | None:
-    """The keys with more than ``hot_rows`` rows, or None if there are none. This counts the rows at once.
+def hot_key_parts(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> DataFrame:
+    """The keys with more than ``hot_rows`` rows, and the ``_parts`` that each needs.
 
     Only the largest 100,000 are named, which bounds what is collected and broadcast. Any other key holds less than
     a 100,000th of the rows, and the ordinary plan gives it the same result.
@@ -40,7 +40,12 @@ def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> H
     hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).alias("_parts")
     sizes = rows.groupBy(keys).count().where(F.col("count") > hot_rows)
-    largest = sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts).toArrow()
+    return sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts)
+
+
+def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> HotKeys | None:
+    """The :func:`hot_key_parts`, or None if there are none. This counts the rows at once."""
+    largest = hot_key_parts(rows, keys, hot_rows).toArrow()
     return HotKeys(keys, F.broadcast(rows.sparkSession.createDataFrame(largest))) if largest.num_rows else None
 
 
