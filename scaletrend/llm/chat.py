@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scaletrend.llm.joins import stored_hot_keys
 from scaletrend.llm.texts import whole_text
-from scaletrend.operators.skew import by_group_size, hot_keys, lookup_join, number_rows
+from scaletrend.operators.skew import by_group_size, lookup_join, number_rows
 
 # The ChatML markers around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -51,7 +52,7 @@ def rotate_perspectives(
         speakers = rows.select(*_KEY, F.col("speaker").alias("perspective")).distinct()
         return lookup_join(_parts(number_rows(rows.distinct(), _KEY, "order"), turns_per_part), speakers, _KEY)
 
-    views = by_group_size(rows, hot_keys(rows, _KEY, hot_rows), in_one_task, spread)
+    views = by_group_size(rows, stored_hot_keys(rows, _KEY, hot_rows), in_one_task, spread)
     return _render(views.where(F.col("perspective") != SYSTEM))
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scaletrend.operators.skew import hot_keys, salted_join
+from scaletrend.operators.skew import HotKeys, hot_key_parts, salted_join
 from scaletrend.sources.scratch import Stage, materialize
 
 # Frames of ids, digests and locators are broadcast up to this many rows, which are counted first.
@@ -23,7 +23,15 @@ def attach(
     lookup = store(lookup)
     if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, hot_keys(rows, keys), salt_by, how)
+    return salted_join(rows, lookup, keys, stored_hot_keys(rows, keys, store=store), salt_by, how)
+
+
+def stored_hot_keys(
+    rows: DataFrame, keys: list[str], hot_rows: int | None = None, store: Stage = materialize
+) -> HotKeys | None:
+    """The bounded list of hot keys, if there are any. It is stored, not collected, and so never leaves the JVM."""
+    largest = store(hot_key_parts(rows, keys, hot_rows))
+    return None if largest.isEmpty() else HotKeys(keys, F.broadcast(largest))
 
 
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:

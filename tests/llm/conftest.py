@@ -1,9 +1,8 @@
-from functools import partial
-
 import pyarrow.parquet as pq
 import pytest
 
 from scaletrend.llm import joins
+from scaletrend.operators.skew import HOT_ROWS_SETTING
 from scaletrend.sources.snapshot import table_path
 
 
@@ -16,6 +15,5 @@ def sample_documents(sample_dir: str) -> list[dict]:
 def large_scale_joins(monkeypatch: pytest.MonkeyPatch, spark_settings):
     """Make small inputs take the plans for large ones: nothing counts as small, and a few rows make a key hot."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "hot_keys", partial(joins.hot_keys, hot_rows=3))
-    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "3"}):
         yield
