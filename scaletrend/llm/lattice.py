@@ -21,6 +21,9 @@ END_PIECE = b" \n"
 # Bounds a lattice: its bytes times the number of weightings that are scored at once.
 WINDOW = 1 << 18
 
+# A lattice takes a step per byte of its longest word, so words are summed in runs of about this many bytes.
+_RUN_BYTES = 64
+
 
 class Vocabulary(TaskCached):
     """A trie of distinct ``pieces``, among them every single byte that a word can hold."""
@@ -32,6 +35,13 @@ class Vocabulary(TaskCached):
         self._arcs = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
         self._piece_at = np.full(len(nodes), -1, np.int32)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._never_adjacent = np.ones((256, 256), bool)
+        for first, second in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self._never_adjacent[first, second] = False
+
+    def seams(self, data: np.ndarray) -> np.ndarray:
+        """Places that every path passes: both ends, and wherever no piece has the two bytes side by side."""
+        return np.flatnonzero(np.r_[True, self._never_adjacent[data[:-1], data[1:]], True])
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
         """The first byte, last byte and piece of every match that is no longer than the ``room`` at its start."""
@@ -109,7 +119,7 @@ class _Lattice:
 def log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probs: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The natural log of each word's probability, summed over its segmentations, for each column of ``log_probs``."""
     window = max(window // log_probs.shape[1], 2 * vocabulary.longest)
-    data, sizes = _spelled(words)
+    data, sizes, owners = _runs(vocabulary, words)
     ends, short = np.cumsum(sizes), sizes <= window
     result = np.empty((len(sizes), log_probs.shape[1]))
     rows = np.flatnonzero(short)
@@ -117,19 +127,38 @@ def log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probs: np.ndarr
         result[rows[block]] = lattice.forward(log_probs)[lattice.word_ends]
     for row in np.flatnonzero(~short):
         result[row] = _long_word(vocabulary, data[ends[row] - sizes[row] : ends[row]], log_probs, window)
-    return result
+    return np.add.reduceat(result, np.flatnonzero(np.diff(owners, prepend=-1)))
 
 
 def expected_uses(vocabulary: Vocabulary, words: pa.Array, counts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
-    """How often each piece is expected in words with these ``counts``. Words are cut after every :data:`WINDOW`."""
-    data, sizes = _spelled(words)
-    parts = -(-sizes // WINDOW)
-    part_sizes, part_counts = np.full(parts.sum(), WINDOW), np.repeat(counts, parts)
-    part_sizes[np.cumsum(parts) - 1] = sizes - (parts - 1) * WINDOW
-    lattices = _lattices(vocabulary, data, part_sizes, WINDOW)
+    """How often each piece is expected in words with these ``counts``. Runs are cut after every :data:`WINDOW`."""
+    data, sizes, owners = _runs(vocabulary, words)
+    part_sizes, parts = _cut_every(WINDOW, sizes)
+    part_counts, lattices = np.repeat(counts[owners], parts), _lattices(vocabulary, data, part_sizes, WINDOW)
     return sum(lattice.expected_uses(log_probs, part_counts[block]) for block, lattice in lattices)
 
 
+def _runs(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words in a row, and the size and word of each run that they are cut into at seams.
+
+    The sum for a word is the product of the sums for its runs. Scripts without spaces and encoded data, which are one
+    long word, thus cost no more than prose.
+    """
+    data, sizes = _spelled(words)
+    seams = vocabulary.seams(data)
+    ends = seams[np.searchsorted(seams, np.cumsum(_cut_every(_RUN_BYTES, sizes)[0]))]
+    ends = ends[np.diff(ends, prepend=0) > 0]
+    return data, np.diff(ends, prepend=0), np.searchsorted(np.cumsum(sizes), ends)
+
+
+def _cut_every(limit: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of all parts, and each item's number of parts."""
+    parts = -(-sizes // limit)
+    part_sizes = np.full(parts.sum(), limit)
+    part_sizes[np.cumsum(parts) - 1] = sizes - (parts - 1) * limit
+    return part_sizes, parts
+
+
 def _lattices(
     vocabulary: Vocabulary, data: np.ndarray, sizes: np.ndarray, window: int
 ) -> Iterator[tuple[slice, _Lattice]]:

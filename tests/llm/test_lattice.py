@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scaletrend.llm import queries
+from scaletrend.llm import lattice, queries
 from scaletrend.llm.lattice import END_PIECE, Vocabulary, expected_uses, log_likelihoods
 from scaletrend.llm.piece_model import read_piece_model
 from scaletrend.llm.token_ids import tokenizer_file
@@ -55,6 +55,30 @@ def test_a_very_long_word_neither_underflows_nor_depends_on_the_window():
     assert np.isfinite(whole).all() and in_stretches == pytest.approx(whole)
 
 
+@pytest.mark.parametrize("window", [300, 100_000])
+def test_cutting_long_words_at_seams_changes_no_sum(monkeypatch, window):
+    letters = np.random.default_rng(2).choice(list("abé"), 3_000, p=[0.48, 0.48, 0.04])
+    words = pa.array(["ab", "".join(letters), END, "é" * 200, "ab" * 200, "a" * 63, "a" * 63 + "é"])
+    counts = np.arange(1, len(words) + 1)
+
+    def sums() -> tuple[np.ndarray, np.ndarray]:
+        uses = expected_uses(VOCABULARY, words, counts, LOG_PROBS[:, 0])
+        return log_likelihoods(VOCABULARY, words, LOG_PROBS, window), uses
+
+    in_runs = sums()
+    monkeypatch.setattr(lattice, "_RUN_BYTES", 100_000)
+    for cut, whole in zip(in_runs, sums(), strict=True):
+        assert cut == pytest.approx(whole, rel=1e-9)
+
+
+def test_a_script_without_spaces_takes_few_steps(monkeypatch):
+    steps, level = [], lattice._Lattice._level
+    monkeypatch.setattr(lattice._Lattice, "_level", lambda self, depth: steps.append(depth) or level(self, depth))
+    model = read_piece_model(tokenizer_file(queries.PIECE_VOCABULARY))
+    text = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9000, 100_000)))
+    assert np.isfinite(model.score(Words(pa.array([text])))).all() and len(steps) < 1_000
+
+
 @given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\u00a0"), min_size=1))
 def test_a_text_is_its_words_and_one_end(texts):
     words = Words(pa.array(texts))
