@@ -16,7 +16,6 @@ from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
 from scaletrend.jobs.manual import check_entries
 from scaletrend.jobs.scheduled import Run, run_sources
 from scaletrend.operators.log import new_readings, scan_days
-from scaletrend.operators.markers import WEIGHED
 from scaletrend.schemas import GROUP, MANUAL, RUN_REPORTS, SUMMARY
 from scaletrend.sources.landing import MANUAL_FILES
 from scaletrend.sources.scratch import Stage, staging
@@ -88,8 +87,9 @@ def _of_feed(feed: type[FeedSync], subjects: DataFrame, store: Store, run: Run,
     sync = feed(store, subjects, run.clock)
     markers = store.markers.read(version=run.versions["sync_markers"])
     screened = sync.screen(sync.read_items(run.files[feed.source]), markers, stage)
-    records = sync.rejections(screened, store.fetches.read(screened.buckets, run.versions["fetches"]))
-    readings, log = screened.having(WEIGHED), store.scan_months(screened.months, run.versions["measurements"])
+    known = store.fetches.read(screened.buckets, run.versions["fetches"])
+    readings, records = sync.readings(screened, known), sync.rejections(screened, known)
+    log = store.scan_months(screened.months, run.versions["measurements"])
     if feed is GroupSync:
         rows = GroupSync.winners(readings, log)
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.functions.dates import midnight
 from scaletrend.operators.skew import hot_keys, lookup_join, salted_join
-from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, FETCHES, SUMMARY
+from scaletrend.schemas import DAY_KEY, FEED_KEY, FEEDS, SUMMARY
 
 # Where the feeds start for a subject that has no marker yet.
 SUMMARY_FIRST_DAY = date(2025, 1, 1)
@@ -22,6 +22,8 @@ GROUP_LOOKBACK = timedelta(days=300)
 # What screening makes of a feed item.
 REJECTED, WEIGHED, NO_WEIGHT = "rejected", "weighed", "no_weight"
 
+_FETCH_KEY = ["subject_id", "fetch_seq"]
+
 
 def sync_windows(
     subjects: DataFrame,
@@ -86,15 +88,27 @@ def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fe
 
 def first_rejections(rejected: DataFrame, known_fetches: DataFrame, source: str) -> DataFrame:
     """Leave out the late items of fetches that were synced before, and so were stored or quarantined then."""
-    known = known_fetches.where(F.col("source") == source).drop("source").withColumn("reason", F.lit("late"))
+    known = known_fetches.where(F.col("source") == source).select(_FETCH_KEY).withColumn("reason", F.lit("late"))
     return lookup_join(rejected, known, known.columns, "anti")
 
 
+def first_readings(readings: DataFrame, known_fetches: DataFrame, source: str) -> DataFrame:
+    """Leave out the readings that were synced before, as their rows may have been corrected since.
+
+    Only a fetch's last day can come up again: the marker has made its earlier ones late.
+    """
+    known = known_fetches.where(F.col("source") == source).select(*_FETCH_KEY, F.col("last_date").alias("date"))
+    return lookup_join(readings, known, known.columns, "anti")
+
+
 def new_fetches(screened: DataFrame, known_fetches: DataFrame, source: str) -> DataFrame:
-    """The fetches of listed subjects that ``screened`` items come from, unless they are known already."""
+    """The fetches of listed subjects, each with the ``last_date`` accepted with a weight, unless that is known."""
     judged = screened.where(F.isnotnull("window_start") & ~F.col("reason").eqNullSafe("unreadable"))
-    fetches = judged.select("subject_id", F.lit(source).alias("source"), "fetch_seq").distinct()
-    return fetches.join(known_fetches, FETCHES.names, "anti")
+    last_date = F.max(F.when(F.col("outcome") == WEIGHED, F.col("date")))
+    fetches = judged.groupBy(_FETCH_KEY).agg(F.lit(source).alias("source"), last_date.alias("last_date"))
+    same_fetch = [fetches[name] == known_fetches[name] for name in (*_FETCH_KEY, "source")]
+    no_further = fetches["last_date"].isNull() | (fetches["last_date"] <= known_fetches["last_date"])
+    return fetches.join(known_fetches, [*same_fetch, no_further], "anti")
 
 
 def _passed_days(items: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ LOG = extended(MEASUREMENTS, fetch_seq=_LONG)
 QUARANTINE = _struct(
     record_id=_TEXT, source=_TEXT, subject_id=_TEXT, item_id=_TEXT, date=_DATE, reason=_TEXT, body=_TEXT, record=_TEXT
 )
-FETCHES = _struct(subject_id=_TEXT, source=_TEXT, fetch_seq=_LONG)
+FETCHES = _struct(subject_id=_TEXT, source=_TEXT, fetch_seq=_LONG, last_date=_DATE)
 SUBMISSIONS = _struct(subject_id=_TEXT, entry_seq=_LONG)
 RUN_REPORTS = _struct(
     run=_INT,

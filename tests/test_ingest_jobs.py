@@ -121,6 +121,39 @@ def test_group_sync_replaces_whole_rows_in_delivery_order(spark, site):
         assert site.reasons() == ["future", "undated", "unreadable"]
 
 
+def test_a_redelivered_fetch_does_not_bring_back_a_corrected_average(spark, site):
+    def sync(folder, *rows):
+        sync_summary_feed(spark, site.land(folder, *rows), site.subjects_path, site.store_path, CLOCK)
+
+    site.enrol(subject("a"))
+    fetches = [summary_row("a", 1, 0, weight=88000), summary_row("a", 2, 0, weight=88000)]
+    sync("first", *fetches)
+    import_documents(spark, site.land("documents", document("a", "2025-07-24_1", 0, 80.0)), site.store_path)
+    sync("again", *fetches, summary_row("a", 2, 1, weight=79000), summary_row("a", 3, 0, weight=81000))
+    assert site.log("doc_id", "weight") == [("2025-07-24_1", 80.0), ("2025-07-24_2", 81.0), ("2025-07-25_1", 79.0)]
+
+
+def test_a_redelivered_response_does_not_undo_a_correction(spark, site):
+    site.enrol(subject("b"))
+    feed = site.land("group", response("b", 1, group(at(0, 7), (1, 88, 0))))
+    sync_group_feed(spark, feed, site.subjects_path, site.store_path, CLOCK)
+    import_documents(spark, site.land("documents", document("b", "2025-07-24", 0, 80.0)), site.store_path)
+    sync_group_feed(spark, feed, site.subjects_path, site.store_path, CLOCK)
+    assert site.log("doc_id", "weight") == [("2025-07-24", 80.0)]
+    assert site.store.fetches.read().count() == 1
+
+
+@pytest.mark.parametrize("table", ["measurements", "fetches"])
+def test_a_fetch_counts_as_synced_only_once_its_readings_are_stored(spark, site, table):
+    site.enrol(subject("a"))
+    site.set_marker("a", "summary", day(0))
+    feed = site.land("summary", summary_row("a", 1, 0, weight=80000))
+    with stop_before_commit(table), pytest.raises(Stopped):
+        sync_summary_feed(spark, feed, site.subjects_path, site.store_path, CLOCK)
+    sync_summary_feed(spark, feed, site.subjects_path, site.store_path, CLOCK)
+    assert site.log("doc_id", "weight") == [("2025-07-24_1", 80.0)]
+
+
 def test_group_sync_cuts_days_in_the_clock_zone(spark, site):
     site.enrol(subject("b"))
     site.set_marker("b", "group", day(1))
