@@ -72,7 +72,7 @@ def _pair_in_one_row(events: DataFrame) -> DataFrame:
     numbers = F.sequence(count + 1, count + F.size("taken") + F.size("rows"))
     free = F.array_except(F.transform(numbers, lambda number: numbered_id(F.col("date"), number)), "taken")
     pairs = F.arrays_zip(F.slice(free, 1, F.size("rows")), "rows")
-    return days.select(*DAY_KEY, F.inline(pairs).alias("doc_id", "row"))
+    return days.where(F.size("rows") > 0).select(*DAY_KEY, F.inline(pairs).alias("doc_id", "row"))
 
 
 def _pair_by_join(events: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings take few bytes for the work that they cause, so even a small batch is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.openCostInBytes": "512k",
     # No reading is ever too late, so streaming state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
