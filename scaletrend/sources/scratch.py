@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scaletrend.sources.files import OwnFolder
 
-# Takes a DataFrame and, as ``by``, a column whose values get a folder each.
+# Takes a DataFrame, as ``by`` a column whose values get a folder each, and options for the Parquet writer.
 Stage = Callable[..., DataFrame]
 
 
@@ -19,9 +19,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/scaletrend-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **layout: str) -> DataFrame:
     """Compute ``rows`` once and return them as read back. The files stay, as lazy results rest on them."""
-    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "result"))
+    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "result"), **layout)
 
 
 @contextmanager
@@ -29,7 +29,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a job a function like :func:`materialize`, whose files are removed when the block ends."""
     folder = OwnFolder(spark, scratch_path(spark, "staging"))
     try:
-        yield lambda rows, by=None: _write_and_read(spark, rows, f"{folder.uri}/{uuid4().hex}", by)
+        yield lambda rows, **layout: _write_and_read(spark, rows, f"{folder.uri}/{uuid4().hex}", **layout)
     finally:
         folder.remove()
 
@@ -41,8 +41,8 @@ def observed(stage: Stage, rows: DataFrame, *aggregates: Column) -> tuple:
     return staged, *observation.get.values()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=by)
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, by: str | None = None, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
