@@ -114,12 +114,12 @@ class BytePairCodec(TaskCached):
 
     def __init__(self, path: str) -> None:
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_plain_byte_level(definition)
+        require_plain_byte_level(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         self._merges = MergeTable([tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges])
         self._ids = [pack_ids([vocabulary[token]]) for token in self._merges.tokens]
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._usual_words, self._any_words = _word_pattern(planes=1), _word_pattern(planes=4)
+        self._usual_words, self._any_words = word_pattern(planes=1), word_pattern(planes=4)
 
         as_bytes = {ord(character): byte for byte, character in byte_characters().items()}
         spellings = {number: token.encode() for token, number in self._added.items()}
@@ -192,7 +192,7 @@ def _decoded(ids: pa.Array, codec: BytePairCodec) -> dict[str, pa.Array]:
     return {"text": pa.array(map(codec.decode, ids.to_pylist()), pa.string())}
 
 
-def _word_pattern(planes: int) -> str:
+def word_pattern(planes: int) -> str:
     """The split pattern with its classes spelled out as ``tokenizers`` knows them, in its version of Unicode."""
     characters = "".join(chr(code) for code in range(planes * _PLANE) if not 0xD800 <= code <= 0xDFFF)
 
@@ -203,7 +203,7 @@ def _word_pattern(planes: int) -> str:
     return _WORDS.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s"))
 
 
-def _require_plain_byte_level(definition: dict) -> None:
+def require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [
         definition["normalizer"],
