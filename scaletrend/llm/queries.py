@@ -5,10 +5,13 @@ turn, role, text). Where an operator returns whole texts or token ids, its query
 to audit a run or to compare two.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.llm import (
+    alignment,
     bpe,
     chat,
     exact_dedup,
@@ -17,10 +20,13 @@ from scaletrend.llm import (
     line_dedup,
     lm_scoring,
     packing,
+    secret_scan,
     simhash,
     top_k,
+    whitening,
 )
 from scaletrend.llm.piece_model import read_piece_model
+from scaletrend.llm.token_groups import Aligner, ByteLevelTokenizer, PieceTokenizer
 from scaletrend.llm.token_ids import ID_BYTES, tokenizer_file
 from scaletrend.sources.snapshot import table_path
 
@@ -99,6 +105,48 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    a, b = ByteLevelTokenizer(tokenizer_file(BYTE_TOKENIZER)), PieceTokenizer(tokenizer_file(PIECE_VOCABULARY))
+    aligned = alignment.align_documents(read_corpus_table(spark, data_dir), Aligner(a, b), partial(F.sha2, numBits=256))
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.col("groups")).otherwise("")).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector, in steps of 1/64 around a million, on the 32 strongest components of them all, whitened."""
+    offset, n_components = 1_000_000, 32
+    vectors = whitening.on_grid(whitening.usable_vectors(read_corpus_table(spark, data_dir, "embeddings")), 64, offset)
+    fit = whitening.fit_whitening(vectors, fill=offset)
+    rows = whitening.whiten(vectors.withColumn("deviation", fit.centre.scaled_deviation()), fit, n_components)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(fit.centre.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained[:n_components]), "position").alias("explained"),
+        F.lit(whitening.identity_error(vectors, fit, n_components)).alias("identity_error"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each base kind each document holds, the digest of their spans, and the spans of all kinds."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def language_model(docs: DataFrame) -> language_id.LanguageModel:
     """The languages learned from the labelled documents that are not held out."""
     return language_id.fit_languages(docs.where(~_held_out_of_languages()), tokenizer_file(PIECE_VOCABULARY))
