@@ -44,6 +44,8 @@ COMMANDS = (
     daily.materialize_daily,
     publish.publish_progress_page,
     publish.refresh_page,
+    publish.republish_changed_settings,
+    ingest.stream_all_sources,
     ingest.stream_summary_feed,
     ingest.stream_group_feed,
     ingest.stream_manual_entries,

@@ -10,6 +10,6 @@ from pyspark.sql import SparkSession
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of all actions, in order. If any fails, the first error is raised once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -6,22 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
-from scaletrend.operators.daily import daily_means, day_changes
-from scaletrend.operators.skew import hot_keys, salted_join
-from scaletrend.schemas import CACHED_DAILY, DAY_KEY
+from scaletrend.operators.daily import daily_means
+from scaletrend.operators.day_sums import apply_deltas, day_deltas, day_sums
+from scaletrend.schemas import CACHE_ROSTER, CACHED_DAILY, DAY_KEY
+from scaletrend.sources.layout import day_numbers, few_subjects
 from scaletrend.sources.scratch import observed, staging
-from scaletrend.sources.store import LOG_VERSION, Store, months, read_log
+from scaletrend.sources.store import LOG_VERSION, Store, log_month
 from scaletrend.sources.table import Table
 
 MAX_AGE = timedelta(seconds=1800)
 
+_KEY = ["subject_id"]
+
+# The cache's roster is tagged, under this writer, with the version of the log whose subjects it lists.
+_LISTED = "listed"
+
 
 def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
     """Bring the store's daily means up to date with its log, touching only the days that changed.
 
     Each refresh records the log version that it reflects, so the next finds the changes by itself, whichever
-    jobs made them and wherever those stopped. The first refresh, and the first after the log was replaced, builds
-    the whole table. Returns the days written, with their ``action`` and ``old_weight``.
+    jobs made them and wherever those stopped. It adds the new readings to their days' stored sums and takes
+    the replaced ones back, without reading the others. The first refresh, and the first after the log was replaced,
+    builds the whole table. Returns the days written, with their ``action`` and ``old_weight``.
     """
     store = Store(spark, store_path)
     log, seen = store.measurements, int(store.daily.position(LOG_VERSION) or 0)
@@ -29,13 +36,18 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
     if seen == log.version:
         return _as_inserts(store.daily.read().limit(0))
     if not seen or seen < log.first_version:
-        return _as_inserts(store.daily.replace(daily_means(log.read()), tag))
+        return _as_inserts(store.daily.replace(day_sums(log.read()), tag))
 
     with staging(spark) as stage:
-        written_days = log.written_after(seen).select(DAY_KEY).dropna().distinct()
-        changed, their_months = observed(stage, written_days, months(F.col("date")))
-        changes = day_changes(store.daily.read(their_months), store.scan_months(their_months), changed)
-        return store.daily.upsert(changes.withColumn("deleted", F.col("action") == "delete"), tag).drop("deleted")
+        deltas, days = observed(stage, day_deltas(log.changes_after(seen)), day_numbers(F.col("date")))
+        merged = apply_deltas(store.scan_daily(days), deltas)
+        changes, unsettled_days = observed(stage, merged, day_numbers(F.when(F.col("recount"), F.col("date"))))
+        if unsettled_days:
+            unsettled = changes.where("recount").select(*DAY_KEY, "old_weight", "action", "recount")
+            recounted = day_sums(store.scan_dates(unsettled_days, subject_ids=few_subjects(unsettled)))
+            changes = changes.where(~F.col("recount")).unionByName(recounted.join(unsettled, DAY_KEY))
+        rows = changes.drop("recount").withColumn("deleted", F.col("action") == "delete")
+        return store.daily.upsert(rows, tag).drop("deleted")
 
 
 def refresh_daily_if_kept(store: Store) -> None:
@@ -50,7 +62,12 @@ def _as_inserts(days: DataFrame) -> DataFrame:
 
 def cached_daily_table(spark: SparkSession, path: str) -> Table:
     """The table that :func:`materialize_daily` keeps. A write replaces all rows of the subjects in it."""
-    return Table(spark, path, CACHED_DAILY, ["subject_id"])
+    return Table(spark, path, CACHED_DAILY, _KEY)
+
+
+def cache_roster(spark: SparkSession, path: str) -> Table:
+    """Beside that cache: each subject of the log, the months that hold its readings, and when it was last rebuilt."""
+    return Table(spark, f"{path}/roster", CACHE_ROSTER, _KEY)
 
 
 def materialize_daily(
@@ -63,26 +80,47 @@ def materialize_daily(
 ) -> DataFrame:
     """Rebuild the cached daily means of subjects that have none, have stale ones or are ``forced``.
 
-    Rows are stale from the age of ``max_age`` on. Only readings written by the clock's time are seen. ``store_path``
-    may also name a plain ``.parquet`` table of measurements. Returns the whole cache.
+    Rows are stale from the age of ``max_age`` on. Only readings written by the clock's time are seen. A roster that
+    follows the log's writes tells who is due, so of the log only the months of those subjects are opened, and only
+    their pages if they are few. A run that stops is made up for by the next. Returns the whole cache.
     """
-    cache, written_at = cached_daily_table(spark, cache_path), F.col("ingested_at")
-    visible = read_log(spark, store_path).where(written_at.isNull() | (written_at <= clock.now))
-    verdicts = cache.read().select("subject_id", (F.col("refreshed_at") > clock.now - max_age).alias("keep"))
-    if forced is not None:
-        verdicts = verdicts.unionByName(forced.select("subject_id", F.lit(False).alias("keep")))
-
-    def rebuilt(log: DataFrame) -> DataFrame:
-        return daily_means(log).withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
-
+    store = Store(spark, store_path)
+    if not store.measurements.version:
+        raise FileNotFoundError(f"{store_path} has no measurement log; rebuilding would blank the cache")
+    cache, roster = cached_daily_table(spark, cache_path), cache_roster(spark, cache_path)
+    written_at, tag = F.col("ingested_at"), f"{_LISTED}:{store.measurements.version}"
+    fresh = (F.col("refreshed_at") > clock.now - max_age) & ~F.col("forced")
+    # Spark prunes partitions at run time only by a side that is filtered with a comparison, which a flag is not.
+    state = F.when(fresh, "fresh").otherwise("due")
     with staging(spark) as stage:
-        by_subject = verdicts.groupBy("subject_id").agg(F.bool_and("keep").alias("keep"))
-        cached, fresh_subjects = observed(stage, by_subject, F.count_if("keep"))
+        judged = _roster_now(store.measurements, roster, forced).withColumn("state", state)
+        listed, fresh_subjects = observed(stage, judged, F.count_if(fresh))
+        due = listed.where(F.col("state") == "due")
+        log = store.scan_measurements(few_subjects(due), due.select(F.explode("months")))
+        days = daily_means(log.where(written_at.isNull() | (written_at <= clock.now))).join(due, _KEY, "semi")
+        rebuilt = days.withColumn("refreshed_at", F.lit(clock.now)).select(CACHED_DAILY.names)
         if fresh_subjects:
-            hot = hot_keys(visible, cache.key)
-            due = salted_join(visible, cached.where("keep"), cache.key, hot, ["doc_id"], "anti")
-            expired = cached.where(~F.col("keep")).select("subject_id", F.lit(True).alias("deleted"))
-            cache.upsert(rebuilt(due).unionByName(expired, allowMissingColumns=True))
+            expired = due.select(*_KEY, F.lit(True).alias("deleted"))
+            written = cache.upsert(rebuilt.unionByName(expired, allowMissingColumns=True))
         else:
-            cache.replace(rebuilt(visible))
+            written = cache.replace(rebuilt)
+        # A subject of which nothing can be seen yet has no rows, and stays due.
+        times = written.groupBy(_KEY).agg(F.max("refreshed_at").alias("refreshed_at"))
+        renewed = due.drop("refreshed_at").join(times, _KEY, "left")
+        roster.upsert(renewed.unionByName(listed.where(fresh & F.col("written"))).select(CACHE_ROSTER.names), tag)
     return cache.read()
+
+
+def _roster_now(log: Table, roster: Table, forced: DataFrame | None) -> DataFrame:
+    """The roster with the log's later writes, and whether each subject has ``written`` since or is ``forced``."""
+    seen = int(roster.position(_LISTED) or 0)
+    unlisted = log.written_after(seen) if seen and seen >= log.first_version else log.read()
+    news = unlisted.groupBy(_KEY).agg(F.collect_set(log_month()).alias("months"), F.lit(True).alias("written"))
+    rows = roster.read().unionByName(news, allowMissingColumns=True).withColumn("forced", F.lit(False))
+    if forced is not None:
+        rows = rows.unionByName(forced.select(*_KEY, F.lit(True).alias("forced")), allowMissingColumns=True)
+    listed = rows.groupBy(_KEY).agg(
+        F.array_distinct(F.flatten(F.collect_list("months"))).alias("months"),
+        *(F.max(name).alias(name) for name in ("refreshed_at", "written", "forced")),
+    )
+    return listed.where(F.size("months") > 0)

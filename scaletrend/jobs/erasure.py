@@ -5,36 +5,40 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scaletrend.jobs.closed_accounts import close_accounts
 from scaletrend.jobs.concurrency import concurrently
-from scaletrend.jobs.daily import cached_daily_table, refresh_daily_if_kept
+from scaletrend.jobs.daily import cache_roster, cached_daily_table, refresh_daily_if_kept
 from scaletrend.jobs.publish import PageTables
-from scaletrend.operators.skew import hot_keys, salted_join
-from scaletrend.sources.scratch import materialize
+from scaletrend.operators.skew import hot_among, salted_join
+from scaletrend.sources.scratch import materialize, observed
 from scaletrend.sources.store import LOG_VERSION, Store
 from scaletrend.sources.table import Table
 
 _KEY = ["subject_id"]
+_REPORT = "table_name string, subject_id string, erased boolean, rows_before long, rows_after long"
 
 
 def erase_subjects(
     spark: SparkSession, store_path: str, closed_path: str, page_path: str | None = None, cache_path: str | None = None
 ) -> DataFrame:
-    """Rewrite every table of a store, page and cache without the accounts in a Parquet table of ``subject_id``.
+    """Erase the accounts in a Parquet table of ``subject_id`` from a store, page and cache, and keep them out for good.
 
-    Each table is replaced in one commit that also ends its history, so none of its versions shows an erased row. The
-    job deletes no file: the old ones stay on storage until the paths that :func:`erased_files` lists are deleted.
+    The store first notes a digest of each id, by which every ingest blocks its input. Each table that holds one of
+    them is then replaced in one commit, and the history of every table ends, so that no version shows an erased row.
+    The job deletes no file: the old ones stay on storage until the paths that :func:`erased_files` lists are deleted.
 
     Returns ``(table_name, subject_id, erased, rows_before, rows_after)`` for every account that had rows in a table.
     """
-    store, tables = Store(spark, store_path), _tables(spark, store_path, page_path, cache_path)
-    closed = spark.read.schema("subject_id string").parquet(closed_path).distinct()
+    store, closed = Store(spark, store_path), spark.read.schema("subject_id string").parquet(closed_path).distinct()
+    close_accounts(store, closed)
     # What is derived from the log catches up while it still can, and is then up to date with the rewritten log too.
     refresh_daily_if_kept(store)
     store.index_submissions()
-    reports = [erase_from(tables.pop("measurements"), "measurements", closed)]
+    tables = {name: table for name, table in _tables(spark, store_path, page_path, cache_path).items() if table.version}
+    reports = [erase_from(tables.pop("measurements"), "measurements", closed)] if "measurements" in tables else []
     tag = f"{LOG_VERSION}:{store.measurements.version}"
     reports += concurrently(spark, *(partial(erase_from, table, name, closed, tag) for name, table in tables.items()))
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, reports or [spark.createDataFrame([], _REPORT)])
 
 
 def erased_files(
@@ -46,20 +50,21 @@ def erased_files(
 
 
 def erase_from(table: Table, name: str, closed: DataFrame, tag: str = "") -> DataFrame:
-    """Erase the ``closed`` accounts from one table, if it exists, and report on it under ``name``."""
+    """Erase the ``closed`` accounts from one table, which is rewritten only if it holds any, and report as ``name``."""
     before = table.read()
-    if table.version:
-        kept = salted_join(before, closed, _KEY, hot_keys(before, _KEY), before.columns, "anti")
-        table.replace(kept.select(before.columns), tag)
-    rows = before.select(*_KEY, F.lit(False).alias("after")).union(table.read().select(*_KEY, F.lit(True)))
-    counts = rows.groupBy(_KEY).agg(
-        F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after")
-    )
-    report = counts.join(closed.withColumn("closed", F.lit(True)), _KEY, "left").select(
-        F.lit(name).alias("table_name"), *_KEY, F.isnotnull("closed").alias("erased"), "rows_before", "rows_after"
-    )
+    flagged = before.groupBy(_KEY).count().join(closed.withColumn("erased", F.lit(True)), _KEY, "left")
     # The report must not rest on the files that are about to be deleted.
-    return materialize(report) if table.version else report
+    sizes, found = observed(materialize, flagged.fillna({"erased": False}), F.count_if("erased"))
+    if found or not table.on_file().select(_KEY).distinct().join(closed, _KEY, "semi").isEmpty():
+        kept = salted_join(before, closed, _KEY, hot_among(sizes, _KEY), before.columns, "anti")
+        after = table.replace(kept.select(before.columns), tag)
+    else:
+        table.end_history(tag)
+        after = before
+    remaining = after.groupBy(_KEY).count().toDF("id", "after")
+    counted = sizes.join(remaining, F.col("subject_id").eqNullSafe(F.col("id")), "left")
+    counts = F.col("count").alias("rows_before"), F.zeroifnull("after").alias("rows_after")
+    return counted.select(F.lit(name).alias("table_name"), *_KEY, "erased", *counts)
 
 
 def _tables(spark: SparkSession, store_path: str, page_path: str | None, cache_path: str | None) -> dict[str, Table]:
@@ -68,4 +73,5 @@ def _tables(spark: SparkSession, store_path: str, page_path: str | None, cache_p
         tables |= {f"page_{name}": table for name, table in vars(PageTables(spark, page_path)).items()}
     if cache_path is not None:
         tables["cached_daily"] = cached_daily_table(spark, cache_path)
-    return tables
+        tables["cache_roster"] = cache_roster(spark, cache_path)
+    return {name: table for name, table in tables.items() if "subject_id" in table.schema.names}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.functions.doc_ids import id_date
+from scaletrend.jobs.closed_accounts import admit
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.daily import refresh_daily_if_kept
 from scaletrend.operators.documents import decode_documents
@@ -11,8 +12,9 @@ from scaletrend.operators.log import with_stored_version
 from scaletrend.operators.quarantine import quarantine_records, reject_unreadable
 from scaletrend.schemas import DOC_KEY
 from scaletrend.sources.landing import DOCUMENT_FILES
+from scaletrend.sources.layout import day_numbers
 from scaletrend.sources.scratch import observed, staging
-from scaletrend.sources.store import Store, months
+from scaletrend.sources.store import Store
 
 SOURCE = "document"
 
@@ -31,11 +33,12 @@ def import_documents(spark: SparkSession, documents_path: str, store_path: str)
 
 def store_documents(store: Store, documents_path: str) -> DataFrame:
     """The import without the refresh of the daily means that follows it."""
-    decoded = reject_unreadable(decode_documents(DOCUMENT_FILES.read(store.spark, documents_path)))
+    records = admit(store, DOCUMENT_FILES.read(store.spark, documents_path), DOCUMENT_FILES, SOURCE)
+    decoded = reject_unreadable(decode_documents(records))
     with staging(store.spark) as stage:
-        documents, id_months = observed(stage, decoded, months(id_date(F.col("doc_id"))))
+        documents, id_days = observed(stage, decoded, day_numbers(id_date(F.col("doc_id"))))
         usable = documents.where(F.isnull("reason")).drop("body", "reason").dropDuplicates(DOC_KEY)
-        rows = with_stored_version(usable, store.scan_months(id_months)).drop("stored_fetch_seq")
+        rows = with_stored_version(usable, store.scan_dates(id_days))
         written, _ = concurrently(
             store.spark,
             lambda: store.replace_readings(rows),

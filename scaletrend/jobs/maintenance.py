@@ -9,7 +9,7 @@ from scaletrend.sources.store import LOG_VERSION, Store, submissions_in
 
 
 def adopt_store(spark: SparkSession, log_path: str, store_path: str, markers_path: str | None = None) -> None:
-    """Start a store from an existing Parquet log, and markers if any. The log is copied once, laid out by month.
+    """Start a store from an existing Parquet log, and markers if any. The log is copied once, laid out for lookups.
 
     An adoption may be repeated for as long as nothing else has been written to the log.
     """
@@ -18,10 +18,12 @@ def adopt_store(spark: SparkSession, log_path: str, store_path: str, markers_pat
     if version and not store.measurements.has(f"adoption:{version}"):
         raise FileExistsError(f"{store_path} has a measurement log already")
     log = spark.read.schema(schemas.LOG).parquet(log_path)
-    copies = [
-        lambda: store.measurements.replace(log, f"adoption:{version + 1}"),
-        lambda: store.submissions.replace(submissions_in(log), f"{LOG_VERSION}:{version + 1}"),
-    ]
+
+    def index() -> None:
+        store.submissions.replace(submissions_in(log), f"{LOG_VERSION}:{version + 1}")
+        store.submissions.raise_heads()
+
+    copies = [lambda: store.measurements.replace(log, f"adoption:{version + 1}"), index]
     if markers_path is not None:
         copies.append(lambda: store.markers.replace(spark.read.schema(schemas.SYNC_MARKERS).parquet(markers_path)))
     concurrently(spark, *copies)
@@ -30,9 +32,9 @@ def adopt_store(spark: SparkSession, log_path: str, store_path: str, markers_pat
 def compact_store(spark: SparkSession, store_path: str) -> list[str]:
     """Fold each table of a store into one segment, and return the paths that it no longer reads.
 
-    Refresh any page before those are deleted: it finds its changed competitions in them.
+    Refresh any page or cache before those are deleted: it finds what has changed in them.
     """
     store = Store(spark, store_path)
     refresh_daily_if_kept(store)
-    store.index_submissions()
+    store.update_ledgers()
     return [path for table in store.tables().values() for path in table.compact()]

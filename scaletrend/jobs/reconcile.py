@@ -1,7 +1,8 @@
 """Accounting for everything that a scheduled run was given, so that no reading is lost unnoticed.
 
 What should have become of each landed item is worked out anew, from the store as it was when the run began. That is
-then held against the log and the quarantine as they are stored now.
+then held against the log and the quarantine as they are stored now. Whether an item was rightly skipped is not taken
+from the sync: the store must show a row or an earlier delivery that accounts for it.
 """
 
 from functools import partial, reduce
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
+from scaletrend.functions.doc_ids import day_id
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
-from scaletrend.jobs.manual import check_entries
+from scaletrend.jobs.manual import judge_entries
 from scaletrend.jobs.scheduled import Run, run_sources
-from scaletrend.operators.log import new_readings, scan_days
-from scaletrend.schemas import GROUP, MANUAL, RUN_REPORTS, SUMMARY
+from scaletrend.operators.log import READING_KEY, new_readings, scan_days
+from scaletrend.operators.manual_entries import ENTRY_KEY
+from scaletrend.operators.skew import lookup_join
+from scaletrend.schemas import DOC_KEY, GROUP, MANUAL, RUN_REPORTS, SUMMARY
 from scaletrend.sources.landing import MANUAL_FILES
 from scaletrend.sources.scratch import Stage, staging
 from scaletrend.sources.snapshot import read_subjects
@@ -30,13 +34,17 @@ class ReconciliationError(RuntimeError):
 
 
 class _Expectation(NamedTuple):
-    """A source's distinct ``items``, and the quarantine ``records`` and log ``rows`` in ``months`` due to them."""
+    """A source's distinct ``items``, and the quarantine ``records`` and log ``rows`` on ``days`` due to them.
+
+    ``unaccounted`` are its accepted readings that left no trace in the store, in this run or before it.
+    """
 
     source: str
     items: DataFrame
     records: DataFrame
     rows: DataFrame
-    months: list[int]
+    days: list[int]
+    unaccounted: DataFrame
 
 
 def reconcile_sync_run(
@@ -85,23 +93,30 @@ def _tag(run: Run) -> str:
 
 def _of_feed(feed: type[FeedSync], subjects: DataFrame, store: Store, run: Run, stage: Stage) -> _Expectation:
     sync = feed(store, subjects, run.clock)
-    markers = store.markers.read(version=run.versions["sync_markers"])
-    screened = sync.screen(sync.read_items(run.files[feed.source]), markers, stage)
-    known = store.fetches.read(screened.buckets, run.versions["fetches"])
-    readings, records = sync.readings(screened, known), sync.rejections(screened, known)
-    log = store.scan_months(screened.months, run.versions["measurements"])
+    batch = sync.judge(sync.read_items(run.files[feed.source]), stage, run.versions)
+    before, now = store.scan_dates(batch.days, run.versions["measurements"]), store.scan_dates(batch.days)
+    accepted = batch.items.where(F.isnull("reason") & F.isnotnull("weight"))
+    first_delivered = lookup_join(accepted, batch.known, ["subject_id", "fetch_seq"], "anti")
     if feed is GroupSync:
-        rows = GroupSync.winners(readings, log)
+        rows = GroupSync.winners(batch.readings, before)
+        days = first_delivered.groupBy("subject_id", day_id(F.col("date")).alias("doc_id")).max("fetch_seq")
+        stored = days.toDF(*DOC_KEY, "delivered_in").join(now.select(*DOC_KEY, "fetch_seq"), DOC_KEY, "left")
+        unaccounted = stored.where(F.isnull("fetch_seq") | (F.col("fetch_seq") < F.col("delivered_in")))
     else:
-        rows = new_readings(readings, scan_days(log, readings)).withColumn("replaced", F.lit(False))
-    return _Expectation(feed.source, screened.items.distinct(), stage(records), stage(rows), screened.months)
+        rows = new_readings(batch.readings, scan_days(before, batch.readings)).withColumn("replaced", F.lit(False))
+        delivered, stored = (side.select(READING_KEY).distinct() for side in (first_delivered, before.union(now)))
+        unaccounted = delivered.join(stored, READING_KEY, "anti")
+    records = stage(batch.rejections)
+    return _Expectation(feed.source, batch.items.distinct(), records, stage(rows), batch.days, unaccounted)
 
 
 def _of_entries(store: Store, run: Run, stage: Stage) -> _Expectation:
-    checked = check_entries(MANUAL_FILES.read(store.spark, run.files[MANUAL], run.file_format), run.clock, stage)
-    rows = checked.to_store(store.submissions.read(checked.buckets, run.versions["submissions"]), run.clock)
-    rows = stage(rows.withColumn("replaced", F.lit(False)))
-    return _Expectation(MANUAL, checked.entries.distinct(), stage(checked.rejections()), rows, checked.months)
+    records = MANUAL_FILES.read(store.spark, run.files[MANUAL], run.file_format)
+    batch = judge_entries(store, records, run.clock, stage, submissions_version=run.versions["submissions"])
+    rows = batch.readings.withColumn("replaced", F.lit(False))
+    stored = batch.known.union(store.scan_dates(batch.days).select(ENTRY_KEY).dropna())
+    unaccounted = batch.items.where(F.isnull("reason")).select(ENTRY_KEY).subtract(stored)
+    return _Expectation(MANUAL, batch.items.distinct(), stage(batch.rejections), rows, batch.days, unaccounted)
 
 
 def _verify(store: Store, expected: _Expectation) -> None:
@@ -112,11 +127,12 @@ def _verify(store: Store, expected: _Expectation) -> None:
         return counted.where(F.col("copies") != 1).select(fault.alias("fault"))
 
     origin = ["subject_id", "entry_seq" if expected.source == MANUAL else "fetch_seq", "date", "weight"]
-    in_log = not_there_once("log", expected.rows, store.scan_months(expected.months), origin, origin)
+    in_log = not_there_once("log", expected.rows, store.scan_dates(expected.days), origin, origin)
     in_quarantine = not_there_once(
         "quarantine", expected.records, store.quarantine.read(), ["record_id"], ["subject_id", "item_id"]
     )
-    if faults := in_log.union(in_quarantine).take(_EXAMPLES):
+    dropped = expected.unaccounted.select(F.to_json(F.struct(F.lit("no table").alias("in"), "*")))
+    if faults := in_log.union(in_quarantine).union(dropped).take(_EXAMPLES):
         examples = ", ".join(fault for (fault,) in faults)
         raise ReconciliationError(f"{expected.source} items are missing or doubled, such as {examples}")
 

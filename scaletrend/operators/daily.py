@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from scaletrend.functions.dates import date_spine
 from scaletrend.functions.numbers import finite_mean, is_finite
-from scaletrend.operators.skew import lookup_join
 from scaletrend.schemas import DAY_KEY
 
 
@@ -62,24 +61,6 @@ def order_series(daily: DataFrame) -> DataFrame:
     return daily.withColumn("point_idx", F.row_number().over(in_date_order()) - 1)
 
 
-def day_changes(daily: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
-    """Recompute some distinct ``days`` from the log, with the ``action`` that updates ``daily`` to match."""
-    old = daily.select(*DAY_KEY, F.col("weight").alias("old_weight"), F.col("readings").alias("old_readings"))
-    action = (
-        F.when(F.col("readings").isNull(), "delete")
-        .when(F.col("old_readings").isNull(), "insert")
-        .otherwise("update")
-    )
-    # The semi joins let a short list of days filter both tables before they are shuffled.
-    return (
-        days.join(daily_means(lookup_join(log, days, DAY_KEY, "semi")), DAY_KEY, "left")
-        .join(old.join(days, DAY_KEY, "semi"), DAY_KEY, "left")
-        .withColumn("action", action)
-        .fillna({"readings": 0})
-        .drop("old_readings")
-    )
-
-
 def fill_gaps(daily: DataFrame) -> DataFrame:
     """Every calendar day between a subject's first and last weight, with gaps bridged by straight lines."""
     segments = drop_missing_weight(daily).select(

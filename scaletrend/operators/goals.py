@@ -41,6 +41,14 @@ def subject_profiles(subjects: DataFrame, daily: DataFrame, *aggregates: Column)
     )
 
 
+def deciding_days(days: DataFrame) -> DataFrame:
+    """Of each subject's daily weights, the one or two that its profile rests on, given its ``start_date`` if any."""
+    day = F.struct("date", "weight")
+    both = F.array(F.min_by(day, _distance_from_start()), F.max_by(day, "date"))
+    chosen = drop_missing_weight(days).groupBy("subject_id", "start_date").agg(F.array_distinct(both).alias("days"))
+    return chosen.select("subject_id", "start_date", F.inline("days"))
+
+
 def subject_days(subjects: DataFrame, daily: DataFrame) -> DataFrame:
     """Every daily weight of a listed subject, beside its settings and its resolved ``start_weight``."""
     nearest = F.min_by("weight", _distance_from_start()).over(Window.partitionBy("subject_id"))

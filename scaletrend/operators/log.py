@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scaletrend.functions.doc_ids import id_date, numbered_id
@@ -10,7 +10,7 @@ from scaletrend.functions.numbers import finite
 from scaletrend.operators.skew import HotKeys, by_group_size, hot_keys, lookup_join, number_rows
 from scaletrend.schemas import DAY_KEY, DOC_KEY
 
-_READING_KEY = [*DAY_KEY, "weight"]
+READING_KEY = [*DAY_KEY, "weight"]
 _NUMBERS_PER_BLOCK = 65_536
 
 
@@ -29,11 +29,11 @@ def scan_days(log: DataFrame, rows: DataFrame) -> DataFrame:
 
 def new_readings(readings: DataFrame, stored_days: DataFrame) -> DataFrame:
     """The first fetch of each weight that no stored row of its day has exactly. Body fat plays no part."""
-    fetched = readings.select(*_READING_KEY, "fetch_seq", "body_fat")
-    stored = stored_days.where("dated_here").select(*_READING_KEY, "dated_here")
+    fetched = readings.select(*READING_KEY, "fetch_seq", "body_fat")
+    stored = stored_days.where("dated_here").select(*READING_KEY, "dated_here")
     return (
         fetched.unionByName(stored, allowMissingColumns=True)
-        .groupBy(_READING_KEY)
+        .groupBy(READING_KEY)
         .agg(
             F.min("fetch_seq").alias("fetch_seq"),
             F.min_by("body_fat", "fetch_seq").alias("body_fat"),
@@ -44,14 +44,18 @@ def new_readings(readings: DataFrame, stored_days: DataFrame) -> DataFrame:
     )
 
 
-def assign_doc_ids(rows: DataFrame, stored_days: DataFrame, sequence: str, hot: HotKeys | None) -> DataFrame:
+def assign_doc_ids(
+    rows: DataFrame, stored_days: DataFrame, sequence: str, hot: HotKeys | None, gained: Column | int = 0
+) -> DataFrame:
     """Add ids ``yyyy-MM-dd_n`` in ``sequence`` order, counting on from the number of rows stored that day.
 
     Deletions and corrections leave ids in use above that count, and those are skipped: the nth new row of a day
-    gets the day's nth free id. ``hot`` comes from :func:`hot_days`.
+    gets the day's nth free id. ``hot`` comes from :func:`hot_days`. ``gained`` is added to the count, and must be the
+    same for all rows of a day.
     """
     row = F.struct(F.col(sequence).alias("arrival"), *rows.drop(*DAY_KEY).columns).alias("row")
-    events = rows.select(*DAY_KEY, row).unionByName(stored_days.drop("weight"), allowMissingColumns=True)
+    incoming = rows.select(*DAY_KEY, row, F.lit(gained).alias("gained"))
+    events = incoming.unionByName(stored_days.drop("weight"), allowMissingColumns=True)
     pairs = by_group_size(events, hot, _pair_in_one_row, _pair_by_join)
     return pairs.select(*DAY_KEY, "doc_id", "row.*").drop("arrival")
 
@@ -61,12 +65,16 @@ def hot_days(rows: DataFrame, stored_days: DataFrame, hot_rows: int | None = Non
     return hot_keys(rows.select(DAY_KEY).unionByName(stored_days.select(DAY_KEY)), DAY_KEY, hot_rows)
 
 
+def _stored_rows() -> Column:
+    return (F.count_if("dated_here") + F.zeroifnull(F.max("gained"))).alias("stored_rows")
+
+
 def _pair_in_one_row(events: DataFrame) -> DataFrame:
     """Gather each day's new rows and taken ids into arrays, and zip the rows with the free ids."""
     days = events.groupBy(DAY_KEY).agg(
         F.sort_array(F.collect_list("row")).alias("rows"),
         F.collect_list("doc_id").alias("taken"),
-        F.count_if("dated_here").alias("stored_rows"),
+        _stored_rows(),
     )
     count = F.col("stored_rows")
     numbers = F.sequence(count + 1, count + F.size("taken") + F.size("rows"))
@@ -87,7 +95,7 @@ def _candidate_ids(events: DataFrame) -> DataFrame:
     """For each day, enough ids above its row count that the new rows fit once taken ids are removed."""
     days = events.groupBy(DAY_KEY).agg(
         F.count("row").alias("new_rows"),
-        F.count_if("dated_here").alias("stored_rows"),
+        _stored_rows(),
         F.count("doc_id").alias("stored_ids"),
         F.max(F.substring_index("doc_id", "_", -1).try_cast("long")).alias("top_suffix"),
     )
@@ -112,14 +120,15 @@ def stamp_provenance(rows: DataFrame, source: str, written_at: datetime | None)
     return rows.withColumns({"source": F.lit(source), "ingested_at": F.lit(written_at).cast("timestamp")})
 
 
+def finite_values(log: DataFrame) -> DataFrame:
+    """The rows with null for a weight or body fat that is not finite."""
+    return log.withColumns({name: finite(F.col(name)) for name in ("weight", "body_fat")})
+
+
 def with_stored_version(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Add whether the log has each row's id (``replaced``), that row's date, and the fetch that wrote it, if known."""
-    stored = log.select(
-        *DOC_KEY,
-        F.lit(True).alias("replaced"),
-        F.col("date").alias("stored_date"),
-        F.col("fetch_seq").alias("stored_fetch_seq"),
-    )
+    """Add whether the log has each row's id (``replaced``), and that row's other columns as the struct ``stored``."""
+    values = F.struct(*log.drop(*DOC_KEY).columns)
+    stored = log.select(*DOC_KEY, F.lit(True).alias("replaced"), values.alias("stored"))
     # The semi join lets a small batch filter the log in place; a large one needs the same shuffle anyway.
     return rows.join(stored.join(rows, DOC_KEY, "semi"), DOC_KEY, "left").fillna({"replaced": False})
 
@@ -133,7 +142,7 @@ def day_inventory(log: DataFrame, days: DataFrame) -> DataFrame:
     weight = F.col("weight")
     counted = (
         lookup_join(log.select(*DAY_KEY, finite(weight).alias("weight")), days, DAY_KEY, "semi")
-        .groupBy(_READING_KEY)
+        .groupBy(READING_KEY)
         .count()
     )
     inventory = counted.groupBy(DAY_KEY).agg(

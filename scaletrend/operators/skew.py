@@ -37,16 +37,24 @@ def hot_key_parts(rows: DataFrame, keys: list[str], hot_rows: int | None = None)
     Only the largest 100,000 are named, which bounds what is collected and broadcast. Any other key holds less than
     a 100,000th of the rows, and the ordinary plan gives it the same result.
     """
-    hot_rows = hot_rows or int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).alias("_parts")
-    sizes = rows.groupBy(keys).count().where(F.col("count") > hot_rows)
-    return sizes.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts)
+    return _parts_of_largest(rows.groupBy(keys).count(), keys, hot_rows)
 
 
 def hot_keys(rows: DataFrame, keys: list[str], hot_rows: int | None = None) -> HotKeys | None:
     """The :func:`hot_key_parts`, or None if there are none. This counts the rows at once."""
-    largest = hot_key_parts(rows, keys, hot_rows).toArrow()
-    return HotKeys(keys, F.broadcast(rows.sparkSession.createDataFrame(largest))) if largest.num_rows else None
+    return hot_among(rows.groupBy(keys).count(), keys, hot_rows)
+
+
+def hot_among(sizes: DataFrame, keys: list[str], hot_rows: int | None = None) -> HotKeys | None:
+    """The same from each key's ``count``, where that is known already."""
+    largest = _parts_of_largest(sizes, keys, hot_rows).toArrow()
+    return HotKeys(keys, F.broadcast(sizes.sparkSession.createDataFrame(largest))) if largest.num_rows else None
+
+
+def _parts_of_largest(sizes: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame:
+    hot_rows = hot_rows or int(sizes.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    parts = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).alias("_parts")
+    return sizes.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(*keys, parts)
 
 
 def by_group_size(rows: DataFrame, hot: HotKeys | None, ordinary: Plan, spread: Plan) -> DataFrame:
@@ -107,14 +115,35 @@ def running_total(rows: DataFrame, keys: list[str], order: str, band: Column, am
 
 
 def number_rows(rows: DataFrame, keys: list[str], sequence: str) -> DataFrame:
-    """Add ``nth``, which counts a group's rows from 1 in the order of a column that is unique in it.
+    """Add ``nth``, which counts a group's rows from 1 in the order of a column that is unique in it."""
+    numbered = running_total(_in_bands(rows, keys, sequence), keys, sequence, F.col("_band"), F.lit(1))
+    return numbered.withColumnRenamed("running", "nth").drop("total")
+
+
+def carry_forward(rows: DataFrame, keys: list[str], order: str, value: str, hot: HotKeys | None) -> DataFrame:
+    """Fill each null ``value`` with the last one before it in its group."""
+
+    def last(column: str, partition: list[str], by: str, through: int = Window.currentRow) -> Column:
+        so_far = Window.partitionBy(partition).orderBy(by).rowsBetween(Window.unboundedPreceding, through)
+        return F.last(column, ignorenulls=True).over(so_far)
+
+    def spread(hot_rows: DataFrame) -> DataFrame:
+        banded, band = _in_bands(hot_rows, keys, order), [*keys, "_band"]
+        ends = banded.groupBy(band).agg(F.max_by(value, F.when(F.isnotnull(value), F.col(order))).alias("_end"))
+        carried = ends.select(*band, last("_end", keys, "_band", through=-1).alias("_carried"))
+        filled = F.coalesce(last(value, band, order), "_carried")
+        return banded.join(carried, band).withColumn(value, filled).drop("_band", "_carried")
+
+    return by_group_size(rows, hot, lambda others: others.withColumn(value, last(value, keys, order)), spread)
+
+
+def _in_bands(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add a ``_band`` that never falls as ``order`` rises.
 
     Bands are cut at the rows' own quantiles, so they are even however the values are spaced, and no more than there are
     shuffle partitions. They are stored with the rows, so a task that is run again sees the same ones.
     """
-    banded = materialize(rows.repartitionByRange(*keys, sequence).withColumn("_band", F.spark_partition_id()))
-    numbered = running_total(banded, keys, sequence, F.col("_band"), F.lit(1))
-    return numbered.withColumnRenamed("running", "nth").drop("total")
+    return materialize(rows.repartitionByRange(*keys, order).withColumn("_band", F.spark_partition_id()))
 
 
 def rank_descending(rows: DataFrame, keys: list[str], score: Column, hot: HotKeys | None) -> DataFrame:

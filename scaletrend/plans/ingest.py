@@ -1,16 +1,17 @@
 """What the batch jobs would write, given a snapshot's stored log and its pending input."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
-from scaletrend.functions.numbers import finite
-from scaletrend.jobs import daily, erasure, exports, feeds, imports, manual, reconcile, scheduled
+from scaletrend.jobs import closed_accounts, daily, erasure, exports, feeds, imports, manual, reconcile, scheduled
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.operators.documents import decode_documents
+from scaletrend.operators.log import finite_values
 from scaletrend.plans import inputs
 from scaletrend.plans.rehearsal import SYNCED_TABLES, Rehearsal
 from scaletrend.schemas import DAY_KEY, DOC_KEY
@@ -59,7 +60,7 @@ def sync_all_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT
     landed = run.seed_and_land(*SYNCED_TABLES)
     daily.refresh_daily(spark, run.store_path)
     log = scheduled.sync_all_sources(spark, *landed, run.subjects_path, run.store_path, clock)
-    return _finite_values(log).select(*_READING, "source", "entry_seq")
+    return finite_values(log).select(*_READING, "source", "entry_seq")
 
 
 def resume_stopped_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
@@ -92,7 +93,7 @@ def merge_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     written = imports.import_documents(spark, *run.seed_and_land("raw_documents"), run.store_path)
     log = Store(spark, run.store_path).scan_measurements().join(written.select(*DOC_KEY, "replaced"), DOC_KEY, "left")
     action = F.when(F.col("replaced"), "replaced").when(~F.col("replaced"), "inserted").otherwise("kept")
-    return _finite_values(log).select(*_READING, action.alias("action"))
+    return finite_values(log).select(*_READING, action.alias("action"))
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +111,12 @@ def materialize_daily(
 ) -> DataFrame:
     """The daily cache after runs some minutes before the clock, each honouring the refreshes forced since."""
     run = Rehearsal(spark, data_dir)
+    run.seed_store()
     forcing = read_table(spark, data_dir, "view_requests").where("force_refresh")
     times = [clock.now - timedelta(minutes=minutes) for minutes in minutes_ago]
     for previous, now in zip([times[0], *times], times, strict=False):
         forced = forcing.where((F.col("requested_at") > previous) & (F.col("requested_at") <= now))
-        daily.materialize_daily(spark, run.log_path, run.output_path, Clock(now, clock.zone), forced=forced)
+        daily.materialize_daily(spark, run.store_path, run.output_path, Clock(now, clock.zone), forced=forced)
     return daily.cached_daily_table(spark, run.output_path).read()
 
 
@@ -149,8 +151,7 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the accounts that are not among the subjects from a store with copies of all tables; count what went."""
     run = Rehearsal(spark, data_dir)
     store = Store(spark, run.store_path)
-    accounts = reduce(DataFrame.union, (read_table(spark, data_dir, name).select("subject_id") for name in TABLES))
-    closed = accounts.distinct().join(inputs.subjects(spark, data_dir), "subject_id", "anti")
+    closed = _accounts(spark, data_dir, TABLES).join(inputs.subjects(spark, data_dir), "subject_id", "anti")
     copies = (partial(store.archive(name).replace, read_table(spark, data_dir, name)) for name in ARCHIVED_INPUTS)
     concurrently(spark, run.seed_store, partial(closed.write.parquet, run.output_path), *copies)
     daily.refresh_daily(spark, run.store_path)
@@ -158,5 +159,21 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.where(F.col("table_name").isin("daily_means", *TABLES))
 
 
-def _finite_values(log: DataFrame) -> DataFrame:
-    return log.withColumns({name: finite(F.col(name)) for name in ("weight", "body_fat")})
+def screen_closed_accounts(
+    spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK, ended_before: date = date(2025, 7, 24)
+) -> DataFrame:
+    """Erase the subjects whose goal period is long over, deliver all input, and count what is blocked and stored."""
+    run = Rehearsal(spark, data_dir)
+    *synced, documents = run.seed_and_land(*SYNCED_TABLES, "raw_documents")
+    daily.refresh_daily(spark, run.store_path)
+    inputs.subjects(spark, data_dir).where(F.col("end_date") < ended_before).write.parquet(run.output_path)
+    erasure.erase_subjects(spark, run.store_path, run.output_path)
+    scheduled.sync_all_sources(spark, *synced, run.subjects_path, run.store_path, clock)
+    imports.import_documents(spark, documents, run.store_path)
+    accounts = _accounts(spark, data_dir, [name for name in TABLES if name != "view_requests"])
+    return closed_accounts.account_report(Store(spark, run.store_path), accounts)
+
+
+def _accounts(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> DataFrame:
+    named = (read_table(spark, data_dir, name).select("subject_id") for name in tables)
+    return reduce(DataFrame.union, named).distinct()

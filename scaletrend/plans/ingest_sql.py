@@ -228,3 +228,23 @@ stored AS (
 )
 SELECT table_name, subject_id, erased, count(*) AS rows_before, count(*) FILTER (NOT erased) AS rows_after
 FROM (SELECT *, subject_id NOT IN (SELECT subject_id FROM subjects) AS erased FROM stored) GROUP BY ALL"""
+
+_DELIVERED = " UNION ALL ".join(f"SELECT subject_id FROM (SELECT DISTINCT * FROM {name})" for name in _COPIED[2:-1])
+
+# No account's rows depend on another's, so the open ones end as in a run without any erasure.
+SCREEN_CLOSED_ACCOUNTS = f"""
+WITH counted AS (
+    SELECT subject_id, 'listed' AS kind FROM subjects
+    UNION ALL SELECT subject_id, 'delivered' FROM ({_DELIVERED})
+    UNION ALL SELECT subject_id, 'marker' FROM ({RESUME_STOPPED_SYNC})
+    UNION ALL SELECT subject_id, 'rejected' FROM ({QUARANTINED_INPUT})
+    UNION ALL SELECT subject_id, 'log' FROM (
+        SELECT subject_id, doc_id FROM ({SYNC_ALL_SOURCES}) UNION SELECT subject_id, doc_id FROM ({LOAD_RAW_DOCUMENTS})
+    )
+)
+SELECT subject_id, closed, count(*) FILTER (closed AND kind = 'delivered') AS blocked,
+       count(*) FILTER (NOT closed AND kind = 'log') AS log_rows,
+       count(*) FILTER (NOT closed AND kind = 'marker') AS marker_rows,
+       count(*) FILTER (NOT closed AND kind = 'rejected') AS quarantined
+FROM (SELECT *, subject_id IN (SELECT subject_id FROM subjects WHERE end_date < '2025-07-24') AS closed FROM counted)
+GROUP BY ALL"""

@@ -1,7 +1,7 @@
 """Running the real jobs on a snapshot's rows, unchanged, without touching the snapshot."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +46,19 @@ class Rehearsal:
         """Write a table's rows as the files that its producer would land, and return their folder."""
         return self._land(table, read_table(self.spark, self.data_dir, table))
 
-    def stream(self, table: str, start: Callable[..., StreamingQuery]) -> None:
-        """Land a table in two deliveries, oldest rows first, and run ``start(spark, folder, options=...)``.
+    def stream(self, start: Callable[..., StreamingQuery], *tables: str) -> None:
+        """Land some tables in two deliveries, oldest rows first, and run ``start(spark, *folders, options=...)``.
 
         The stream stops after each delivery, so the second is handled by resuming from the checkpoint.
         """
-        rows, arrival = read_table(self.spark, self.data_dir, table), F.col(_ARRIVAL_ORDER[table]).cast("long")
-        halfway = rows.agg(F.avg(arrival)).first()[0]
-        early = F.coalesce(arrival <= F.lit(halfway), F.lit(False))
-        options = StreamOptions(f"{self.root}/checkpoint")
-        for delivery in (early, ~early):
-            start(self.spark, self._land(table, rows.where(delivery)), options=options).awaitTermination()
+        rows = {table: read_table(self.spark, self.data_dir, table) for table in tables}
+        arrival = {table: F.col(_ARRIVAL_ORDER[table]).cast("long").alias("arrival") for table in tables}
+        arrivals = reduce(DataFrame.union, (rows[table].select(arrival[table]) for table in tables))
+        halfway, options = arrivals.agg(F.avg("arrival")).first()[0], StreamOptions(f"{self.root}/checkpoint")
+        for early in (True, False):
+            due = {table: (arrival[table] <= F.lit(halfway)).eqNullSafe(True) == early for table in tables}
+            folders = [self._land(table, rows[table].where(due[table])) for table in tables]
+            start(self.spark, *folders, options=options).awaitTermination()
 
     def _land(self, table: str, rows: DataFrame) -> str:
         path = f"{self.root}/landed/{table}"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
-from scaletrend.operators.log import with_stored_version
-from scaletrend.plans.rehearsal import Rehearsal
-from scaletrend.schemas import DOC_KEY
+from scaletrend.jobs.daily import refresh_daily
+from scaletrend.operators.log import finite_values, with_stored_version
+from scaletrend.plans.rehearsal import SYNCED_TABLES, Rehearsal
+from scaletrend.schemas import DOC_KEY, WEIGHIN_SESSIONS
 from scaletrend.sources.snapshot import SNAPSHOT_CLOCK
 from scaletrend.streaming import ingest, live_tables
 from scaletrend.streaming.live_tables import LiveTables
@@ -21,7 +22,7 @@ def stream_summary_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPS
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
     seeded = log.version
-    _stream_feed(run, "summary_feed", ingest.stream_summary_feed, clock)
+    _stream_feeds(run, ingest.stream_summary_feed, clock, "summary_feed")
     return log.written_after(seeded).select(*DOC_KEY, "date", "weight", "body_fat")
 
 
@@ -30,7 +31,7 @@ def stream_group_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHO
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
     before = log.read()
-    _stream_feed(run, "group_feed", ingest.stream_group_feed, clock)
+    _stream_feeds(run, ingest.stream_group_feed, clock, "group_feed")
     written = with_stored_version(log.read().where(F.col("fetch_seq").isNotNull()), before)
     return written.select(*DOC_KEY, "date", "weight", "body_fat", "fetch_seq", "replaced")
 
@@ -40,14 +41,24 @@ def stream_manual_entries(spark: SparkSession, data_dir: str, clock: Clock = SNA
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
     seeded = log.version
-    run.stream("manual_entries", partial(ingest.stream_manual_entries, store_path=run.store_path, clock=lambda: clock))
+    run.stream(partial(ingest.stream_manual_entries, store_path=run.store_path, clock=lambda: clock), "manual_entries")
     return log.written_after(seeded).select("subject_id", "entry_seq", "doc_id", "date", "weight", "body_fat")
 
 
+def stream_all_sources(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHOT_CLOCK) -> DataFrame:
+    """The whole log after one stream has applied both feeds and the entries, each subject's in order of number."""
+    run = Rehearsal(spark, data_dir)
+    store = run.seed_store()
+    refresh_daily(spark, run.store_path)
+    _stream_feeds(run, ingest.stream_all_sources, clock, *SYNCED_TABLES)
+    log = finite_values(store.scan_measurements())
+    return log.select(*DOC_KEY, "date", "weight", "body_fat", "source", "entry_seq")
+
+
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means, maintained from the log as a stream."""
     run = Rehearsal(spark, data_dir)
-    run.stream("measurements", partial(live_tables.stream_daily_means, live_path=run.output_path))
+    run.stream(partial(live_tables.stream_daily_means, live_path=run.output_path), "measurements")
     return LiveTables(spark, run.output_path).daily.read()
 
 
@@ -55,31 +66,31 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's start weight, latest weight and share of its goal, maintained from the log as a stream."""
     run = Rehearsal(spark, data_dir)
     start = partial(live_tables.stream_progress, subjects_path=run.subjects_path, live_path=run.output_path)
-    run.stream("measurements", start)
+    run.stream(start, "measurements")
     return LiveTables(spark, run.output_path).progress.read()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable, empty and malformed payloads per day, maintained as the summary feed lands."""
     run = Rehearsal(spark, data_dir)
-    run.stream("summary_feed", partial(live_tables.stream_feed_health, live_path=run.output_path))
+    run.stream(partial(live_tables.stream_feed_health, live_path=run.output_path), "summary_feed")
     return LiveTables(spark, run.output_path).feed_health.read()
 
 
 def stream_weighin_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated steps on the scale folded into sessions, maintained as the group feed lands."""
     run = Rehearsal(spark, data_dir)
-    run.stream("group_feed", partial(live_tables.stream_weighin_sessions, live_path=run.output_path))
-    return LiveTables(spark, run.output_path).sessions.read()
+    run.stream(partial(live_tables.stream_weighin_sessions, live_path=run.output_path), "group_feed")
+    return LiveTables(spark, run.output_path).sessions.read().select(WEIGHIN_SESSIONS.names)
 
 
 def stream_refresh_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh signal per competition and half hour, maintained from the log as a stream."""
     run = Rehearsal(spark, data_dir)
     start = partial(live_tables.stream_refresh_signals, subjects_path=run.subjects_path, live_path=run.output_path)
-    run.stream("measurements", start)
+    run.stream(start, "measurements")
     return LiveTables(spark, run.output_path).signals.read()
 
 
-def _stream_feed(run: Rehearsal, table: str, start: Callable[..., StreamingQuery], clock: Clock) -> None:
-    run.stream(table, partial(start, subjects_path=run.subjects_path, store_path=run.store_path, clock=lambda: clock))
+def _stream_feeds(run: Rehearsal, start: Callable[..., StreamingQuery], clock: Clock, *tables: str) -> None:
+    run.stream(partial(start, subjects_path=run.subjects_path, store_path=run.store_path, clock=lambda: clock), *tables)

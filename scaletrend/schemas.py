@@ -9,7 +9,7 @@ DAY_KEY = ["subject_id", "date"]
 DOC_KEY = ["subject_id", "doc_id"]
 FEED_KEY = ["subject_id", "source"]
 
-_TEXT, _FLAG = T.StringType(), T.BooleanType()
+_TEXT, _BYTES, _FLAG = T.StringType(), T.BinaryType(), T.BooleanType()
 _INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 _DATE, _TIME = T.DateType(), T.TimestampType()
 
@@ -72,6 +72,9 @@ QUARANTINE = _struct(
 )
 FETCHES = _struct(subject_id=_TEXT, source=_TEXT, fetch_seq=_LONG, last_date=_DATE)
 SUBMISSIONS = _struct(subject_id=_TEXT, entry_seq=_LONG)
+CLOSED_ACCOUNTS = _struct(account=_BYTES)
+BLOCKED = _struct(account=_BYTES, source=_TEXT, record_id=_TEXT)
+RUN_FILES = _struct(run=_INT, source=_TEXT, path=_TEXT, length=_LONG, modified_at=_TIME)
 RUN_REPORTS = _struct(
     run=_INT,
     subject_id=_TEXT,
@@ -85,7 +88,12 @@ RUN_REPORTS = _struct(
 )
 _DAY_MEANS = _struct(subject_id=_TEXT, date=_DATE, weight=_DOUBLE, body_fat=_DOUBLE)
 DAILY = extended(_DAY_MEANS, readings=_LONG, last_ingested_at=_TIME)
+_SUMS = {"count": _LONG, "infinite": _LONG, "high": _DOUBLE, "low": _DOUBLE}
+DAILY_SUMS = extended(
+    DAILY, timed=_LONG, **{f"{name}_{part}": kind for name in ("weight", "body_fat") for part, kind in _SUMS.items()}
+)
 CACHED_DAILY = extended(_DAY_MEANS, refreshed_at=_TIME)
+CACHE_ROSTER = _struct(subject_id=_TEXT, months=T.ArrayType(_INT), refreshed_at=_TIME)
 
 # Tables behind the progress page
 
@@ -97,6 +105,7 @@ VIEW_AXES = _struct(
     subject_id=_TEXT, preset=_TEXT, window_start=_DATE, window_end=_DATE, range_min=_DOUBLE, range_max=_DOUBLE
 )
 REFRESHES = _struct(subject_id=_TEXT, refreshes=_INT)
+PUBLISHED_SETTINGS = _struct(subject_id=_TEXT, competition_id=_TEXT, digest=_BYTES, pending=_FLAG)
 PROGRESS = _struct(
     subject_id=_TEXT,
     status=_TEXT,
@@ -115,6 +124,7 @@ PROGRESS_REPORT = _struct(
 LIVE_PROGRESS = _struct(
     subject_id=_TEXT, start_weight=_DOUBLE, latest_date=_DATE, latest_weight=_DOUBLE, pct_of_goal=_DOUBLE
 )
+DECIDING_DAYS = _struct(subject_id=_TEXT, start_date=_DATE, date=_DATE, weight=_DOUBLE)
 FEED_HEALTH = _struct(
     date=_DATE, payloads=_LONG, with_weight=_LONG, no_weight=_LONG, malformed=_LONG, malformed_share=_DOUBLE
 )
@@ -122,6 +132,7 @@ WEIGHIN_SESSIONS = _struct(
     subject_id=_TEXT, started_at=_TIME, ended_at=_TIME, weighins=_LONG, min_weight=_DOUBLE, max_weight=_DOUBLE
 )
 WEIGHIN_SLOTS = extended(WEIGHIN_SESSIONS, slot=_LONG)
+SLOTTED_SESSIONS = extended(WEIGHIN_SESSIONS, first_slot=_LONG, last_slot=_LONG)
 SUBJECT_WRITES = _struct(
     subject_id=_TEXT, window_start=_TIME, writes=_LONG, first_date=_DATE, last_date=_DATE
 )

@@ -2,12 +2,15 @@
 
 from collections.abc import Collection
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend import schemas
 from scaletrend.functions.dates import month_number
 from scaletrend.functions.doc_ids import id_date
+from scaletrend.sources.layout import around_days, by_day_and_subject, of_subjects
+from scaletrend.sources.ledger import Ledger
 from scaletrend.sources.snapshot import TABLES
 from scaletrend.sources.table import Table
 
@@ -17,29 +20,32 @@ LOG_VERSION = "log"
 # The kinds of input of which a store can keep a copy.
 ARCHIVED_INPUTS = ("summary_feed", "group_feed", "manual_entries", "raw_documents", "view_requests")
 
-# Tables that are looked up by subject are partitioned by a hash of it. Stored tables depend on this number.
-SUBJECT_BUCKETS = 16
-
 # The "month" of log rows that are undated, or dated otherwise than their id says. Keeping them
-# apart lets a lookup by date and a lookup by id both skip all other months.
+# apart lets a lookup by date and a lookup by id both skip all other days.
 STRAY = 0
 
 
 class Store:
-    """The store under the folder ``root``. Tables that were never written read as empty."""
+    """The store under the folder ``root``. Tables that were never written read as empty.
+
+    The log and the daily means have a folder per month, and in it files that are sorted for lookups by day and subject.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        month, bucket = month_number(F.col("date")), subject_bucket()
-        log_month = F.when(id_date(F.col("doc_id")) == F.col("date"), month).otherwise(STRAY)
+        month, order = month_number(F.col("date")), by_day_and_subject()
         self.spark, self.root = spark, root
-        self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month)
+        self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month(), order)
         self.markers = Table(spark, f"{root}/sync_markers", schemas.SYNC_MARKERS, schemas.FEED_KEY)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE, ["record_id"])
-        self.daily = Table(spark, f"{root}/daily", schemas.DAILY, schemas.DAY_KEY, month)
+        self.daily = Table(spark, f"{root}/daily", schemas.DAILY_SUMS, schemas.DAY_KEY, month, order)
         # What has been delivered before, so that a second delivery is known for one.
-        self.fetches = Table(spark, f"{root}/fetches", schemas.FETCHES, schemas.FETCHES.names, bucket)
-        self.submissions = Table(spark, f"{root}/submissions", schemas.SUBMISSIONS, schemas.SUBMISSIONS.names, bucket)
+        self.fetches = Ledger(spark, f"{root}/fetches", schemas.FETCHES, schemas.FEED_KEY, "fetch_seq")
+        self.submissions = Ledger(spark, f"{root}/submissions", schemas.SUBMISSIONS, ["subject_id"], "entry_seq")
+        self.run_files = Table(spark, f"{root}/run_files", schemas.RUN_FILES, ["run"])
         self.run_reports = Table(spark, f"{root}/run_reports", schemas.RUN_REPORTS, ["run"])
+        # These two hold nothing but digests.
+        self.closed_accounts = Table(spark, f"{root}/closed_accounts", schemas.CLOSED_ACCOUNTS, ["account"])
+        self.blocked = Table(spark, f"{root}/blocked", schemas.BLOCKED, ["record_id"])
 
     def archive(self, name: str) -> Table:
         """The store's copy of one of the :data:`ARCHIVED_INPUTS`."""
@@ -53,39 +59,73 @@ class Store:
             "quarantine": self.quarantine,
             "daily_means": self.daily,
             "fetches": self.fetches,
+            "fetch_heads": self.fetches.heads,
             "submissions": self.submissions,
+            "submission_heads": self.submissions.heads,
+            "run_files": self.run_files,
             "run_reports": self.run_reports,
+            "closed_accounts": self.closed_accounts,
+            "blocked": self.blocked,
             **{name: self.archive(name) for name in ARCHIVED_INPUTS},
         }
 
-    def scan_measurements(self, subject_ids: Collection[str] | None = None) -> DataFrame:
-        """The log of all subjects, or of the named ones."""
-        log = self.measurements.read()
-        return log if subject_ids is None else log.where(F.col("subject_id").isin(*subject_ids))
+    def scan_measurements(
+        self, subject_ids: Collection[str] | None = None, months: DataFrame | None = None
+    ) -> DataFrame:
+        """The log of all subjects or of the named ones, and of all months or of a frame of :func:`log_month` values.
+
+        That frame prunes the partitions at run time. Its distinct values, which are broadcast, fit in a calendar.
+        """
+
+        def narrow(scan: DataFrame) -> DataFrame:
+            named = scan.where(of_subjects(subject_ids))
+            return named if months is None else named.join(F.broadcast(months.toDF("part").distinct()), "part", "semi")
+
+        return self.measurements.read(narrow=narrow)
+
+    def scan_dates(
+        self, days: Collection[int], version: int | None = None, subject_ids: Collection[str] | None = None
+    ) -> DataFrame:
+        """At least the log rows that are dated on one of some ``days`` since 1970, or whose id names one."""
 
-    def scan_months(self, months: Collection[int], version: int | None = None) -> DataFrame:
-        """At least the log rows that are dated in one of ``months``, or whose id names one."""
-        return self.measurements.read([*months, STRAY], version)
+        def narrow(scan: DataFrame) -> DataFrame:
+            named, stray = scan.where(of_subjects(subject_ids)), F.col("part") == STRAY
+            return named.where(~stray & around_days(days)).union(named.where(stray))
 
-    def replace_readings(self, rows: DataFrame) -> DataFrame:
-        """Upsert log rows that tell whether they have ``replaced`` one, and its ``stored_date``; return them.
+        return self.measurements.read([*_months_of(days), STRAY], version, narrow)
 
-        Where the date changes, a removal with the old date is written too. It tells lookups in the old month, and the
-        refresh of the old day's mean, that the row has left.
+    def scan_daily(self, days: Collection[int]) -> DataFrame:
+        """At least the daily means of some ``days`` since 1970."""
+        return self.daily.read(_months_of(days), narrow=lambda scan: scan.where(around_days(days)))
+
+    def replace_readings(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Upsert log rows that tell whether they have ``replaced`` one, and its ``stored`` values; return them.
+
+        This is the only way in which log rows may change. Each old row is written again as a removal, which tells
+        lookups of its date that it has left, and lets its day's mean retract it.
         """
-        moved = F.col("replaced") & ~F.col("stored_date").eqNullSafe(F.col("date"))
-        doubled = rows.withColumn("deleted", F.explode(F.when(moved, F.lit([False, True])).otherwise(F.lit([False]))))
-        dated = doubled.withColumn("date", F.when(F.col("deleted"), F.col("stored_date")).otherwise(F.col("date")))
-        return self.measurements.upsert(dated.drop("stored_date")).where(~F.col("deleted")).drop("deleted")
+        copies = F.when(F.col("replaced"), F.lit([False, True])).otherwise(F.lit([False]))
+        new = {name: F.col(name) if name in rows.columns else None for name in rows.schema["stored"].dataType.names}
+        values = {name: F.when(F.col("deleted"), F.col("stored")[name]).otherwise(value) for name, value in new.items()}
+        doubled = rows.withColumn("deleted", F.explode(copies)).withColumns(values).drop("stored")
+        return self.measurements.upsert(doubled, tag).where(~F.col("deleted")).drop("deleted")
+
+    def update_ledgers(self) -> None:
+        """Let both ledgers and their heads catch up with all that has been written."""
+        self.index_submissions()
+        self.submissions.raise_heads()
+        self.fetches.raise_heads()
 
     def index_submissions(self) -> None:
         """Add to ``submissions`` the entries written to the log since the last call. Corrections remove none."""
-        seen, latest = int(self.submissions.position(LOG_VERSION) or 0), self.measurements.version
-        if latest > seen:
-            written = submissions_in(self.measurements.written_after(seen))
-            if seen < self.measurements.first_version:
-                written = written.join(self.submissions.read(), self.submissions.key, "anti")
-            self.submissions.append(written, f"{LOG_VERSION}:{latest}")
+        log, seen = self.measurements, int(self.submissions.position(LOG_VERSION) or 0)
+        if seen < log.first_version:
+            written = submissions_in(log.read()).join(self.submissions.read(), self.submissions.key, "anti")
+        elif seen < log.version:
+            written = submissions_in(log.changes_after(seen).where(F.col("sign") > 0))
+        else:
+            return
+        self.submissions.append(written, f"{LOG_VERSION}:{log.version}")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -103,15 +143,16 @@ def submissions_in(log: DataFrame) -> DataFrame:
     return log.select(schemas.SUBMISSIONS.names).where(F.isnotnull("entry_seq"))
 
 
-def subject_bucket() -> Column:
-    return F.pmod(F.xxhash64("subject_id"), F.lit(SUBJECT_BUCKETS)).cast("int")
-
-
-def buckets() -> Column:
-    """Aggregate: the partitions that hold the rows' subjects."""
-    return F.collect_set(subject_bucket())
+def log_month() -> Column:
+    """The partition of a log row."""
+    return F.when(id_date(F.col("doc_id")) == F.col("date"), month_number(F.col("date"))).otherwise(STRAY)
 
 
 def months(day: Column) -> Column:
     """Aggregate: the distinct months of a date expression, a list as short as the calendar."""
     return F.collect_set(month_number(day))
+
+
+def _months_of(days: Collection[int]) -> list[int]:
+    years, in_year = np.divmod(np.unique(np.array(list(days), "datetime64[D]").astype("datetime64[M]")).astype(int), 12)
+    return ((1970 + years) * 100 + in_year + 1).tolist()

@@ -8,7 +8,7 @@ are never changed or deleted.
 A table expects one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from scaletrend.schemas import extended
 from scaletrend.sources.files import Folder, Journal
+from scaletrend.sources.layout import SORTED_FILE_OPTIONS
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 # A read covers at most this many segments, whose upserts hold at most this many times the rows of the oldest.
 MAX_SEGMENTS = 12
@@ -49,7 +52,8 @@ class Table:
     """The table at ``path``, which is empty until its first write.
 
     ``partition`` is an integer expression by which readers can skip folders, if any. An upsert that moves a row to
-    another partition must leave a removal in the old one, for those who read only that.
+    another partition must leave a removal in the old one, for those who read only that. With an ``order``, files are
+    sorted so that Parquet can skip most of them in a lookup, and rewrites give each file a range of its own.
 
     Every write returns its rows as read back, with any extra columns they carried. Its ``tag``, of the form
     ``writer:position``, is committed with it and kept until that writer's next, so that a restarted job can ask how
@@ -57,9 +61,16 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: list[str],
+        partition: Column | None = None,
+        order: Sequence[Column | str] = (),
     ) -> None:
-        self.spark, self.path, self.schema, self.key, self.partition = spark, path, schema, key, partition
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.partition, self.order = partition, order
         self._journal = Journal(spark, f"{path}/_commits")
 
     @property
@@ -80,16 +91,34 @@ class Table:
         writer, _, position = tag.partition(":")
         return self.position(writer) == position
 
-    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
-        """The rows now or as of ``version``, of all partitions or only of some."""
-        rows = self._newest(self._commit_at(version).segments, partitions)
-        return rows.where(~_is_removal()).select(self.schema.names)
+    def read(
+        self, partitions: Collection[int] | None = None, version: int | None = None, narrow: Narrowing | None = None
+    ) -> DataFrame:
+        """The rows now or as of ``version``, of all partitions or only of some.
 
-    def written_after(self, version: int) -> DataFrame:
-        """Every row and removal that the writes after ``version`` carried, as far as history reaches."""
+        ``narrow`` filters the files' rows before replaced ones are dropped. With any row that it keeps it must keep
+        what replaces or removes it, as every filter on the key does.
+        """
+
+        def select(scan: DataFrame) -> DataFrame:
+            chosen = scan if partitions is None else scan.where(F.col("part").isin(*partitions))
+            return narrow(chosen) if narrow else chosen
+
+        return self._newest(self._commit_at(version).segments, select).where(~_is_removal()).select(self.schema.names)
+
+    def on_file(self) -> DataFrame:
+        """All that the files of the current version hold, replaced rows and removals included."""
+        return self._scan(self._commit_at().segments).select(self.schema.names)
+
+    def changes_after(self, version: int) -> DataFrame:
+        """What the writes after ``version`` carried, as far as history reaches: a ``sign`` of -1 marks a removal."""
         versions = range(max(version + 1, self.first_version), self.version + 1)
         written = [segment for number in versions for segment in self._commit_at(number).written]
-        return self._scan(written).select(self.schema.names)
+        return self._scan(written).select(*self.schema.names, F.when(_is_removal(), -1).otherwise(1).alias("sign"))
+
+    def written_after(self, version: int) -> DataFrame:
+        """The same rows and removals alike."""
+        return self.changes_after(version).drop("sign")
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows whose keys are new."""
@@ -103,6 +132,11 @@ class Table:
         """Replace the whole table, and end its history."""
         return self._write(rows, tag, starts_over=True)
 
+    def end_history(self, tag: str = "") -> None:
+        """Make all earlier versions unreadable, without writing a row."""
+        last = self._commit_at()
+        self._commit(Commit(last.version + 1, last.segments, [], _positions(last, tag), last.version + 1))
+
     def compact(self) -> list[str]:
         """Fold the table into one segment, and return its :meth:`obsolete_paths`."""
         last = self._commit_at()
@@ -119,22 +153,29 @@ class Table:
     def _write(self, rows: DataFrame, tag: str, replaces: bool = False, starts_over: bool = False) -> DataFrame:
         last = self._commit_at()
         version = last.version + 1
-        segment = self._write_segment(rows, version, replaces)
+        segment = self._write_segment(rows, version, replaces, in_ranges=starts_over)
         written = [segment] if segment.rows else []
         if written or tag or starts_over or not last.version:
             segments = written if starts_over else [*last.segments, *written]
             if (start := _fold_start(segments)) is not None:
                 segments = self._fold(segments, start, version)
-            writer, _, position = tag.partition(":")
-            positions = last.positions | ({writer: position} if tag else {})
-            self._commit(Commit(version, segments, written, positions, version if starts_over else last.first_version))
+            first_version = version if starts_over else last.first_version
+            self._commit(Commit(version, segments, written, _positions(last, tag), first_version))
         return self.spark.read.schema(rows.schema).parquet(self._folder(segment.name)).select(rows.columns)
 
-    def _write_segment(self, rows: DataFrame, version: int, replaces: bool) -> Segment:
-        name, counted, layout = f"v{version:010d}-{uuid4().hex}", Observation(), None
+    def _write_segment(self, rows: DataFrame, version: int, replaces: bool, in_ranges: bool) -> Segment:
+        """Finding ranges takes a pass of its own over the rows, which a small write is not worth."""
+        name, counted, folders = f"v{version:010d}-{uuid4().hex}", Observation(), []
         if self.partition is not None:
-            rows, layout = rows.withColumn("part", self.partition).hint("rebalance", "part"), "part"
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(self._folder(name), partitionBy=layout)
+            rows, folders = rows.withColumn("part", self.partition), ["part"]
+        if self.order and in_ranges:
+            rows = rows.repartitionByRange(*folders, *self.order)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
+        rows, options = rows.observe(counted, F.count("*").alias("rows")), {}
+        if self.order:
+            rows, options = rows.sortWithinPartitions(*folders, *self.order), SORTED_FILE_OPTIONS
+        rows.write.options(**options).parquet(self._folder(name), partitionBy=folders)
         return Segment(name, counted.get["rows"], replaces)
 
     def _fold(self, segments: list[Segment], start: int, version: int) -> list[Segment]:
@@ -143,28 +184,26 @@ class Table:
         rows = self._newest(folded).where(~_is_removal())
         if replaces := bool(kept) and any(segment.replaces for segment in folded):
             rows = rows.unionByName(self._scan(folded).where(_is_removal()).dropDuplicates([*self.key, "part"]))
-        segment = self._write_segment(rows.drop("segment", "part"), version, replaces)
+        segment = self._write_segment(rows.drop("segment", "part"), version, replaces, in_ranges=True)
         return [*kept, segment] if segment.rows else kept
 
-    def _newest(self, segments: list[Segment], partitions: Collection[int] | None = None) -> DataFrame:
+    def _newest(self, segments: list[Segment], select: Narrowing = lambda scan: scan) -> DataFrame:
         """The rows and removals of some segments that no later one of them replaces."""
         upserts = [segment for segment in segments[1:] if segment.replaces]
         if not upserts:
-            return self._scan(segments, partitions)
+            return select(self._scan(segments))
         last_upsert = segments.index(upserts[-1])
-        newest = self._scan(upserts, partitions).groupBy(self.key).agg(F.max("segment").alias("newest"))
-        older = self._scan(segments[:last_upsert], partitions).join(newest, self.key, "left")
+        newest = select(self._scan(upserts)).groupBy(self.key).agg(F.max("segment").alias("newest"))
+        older = select(self._scan(segments[:last_upsert])).join(newest, self.key, "left")
         current = older.where(F.col("segment") >= F.coalesce("newest", "segment")).drop("newest")
-        return current.unionByName(self._scan(segments[last_upsert:], partitions))
+        return current.unionByName(select(self._scan(segments[last_upsert:])))
 
-    def _scan(self, segments: Sequence[Segment], partitions: Collection[int] | None = None) -> DataFrame:
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows and removals of some segments, each with the version of its ``segment`` and its ``part``."""
         stored = extended(self.schema, deleted=T.BooleanType(), segment=T.StringType(), part=T.IntegerType())
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         folders = [self._folder(segment.name) for segment in segments]
         rows = reader.parquet(*folders) if folders else self.spark.range(0).limit(0).to(stored)
-        if partitions is not None:
-            rows = rows.where(F.col("part").isin(*partitions))
         return rows.withColumn("segment", F.substring("segment", 2, 10).cast("long"))
 
     def _commit_at(self, version: int | None = None) -> Commit:
@@ -183,6 +222,11 @@ class Table:
         return f"{self.path}/segment={segment_name}"
 
 
+def _positions(last: Commit, tag: str) -> dict[str, str]:
+    writer, _, position = tag.partition(":")
+    return last.positions | ({writer: position} if tag else {})
+
+
 def _is_removal() -> Column:
     return F.col("deleted").eqNullSafe(True)
 

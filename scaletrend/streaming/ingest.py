@@ -4,10 +4,14 @@ A subject's fetches must land whole, and its fetches and entries in rising order
 the files then fall into batches does not matter. The clock and the subjects are read anew for each batch, and
 if the store keeps daily means, each batch ends by refreshing them.
 
-The streams' state is the store itself. They write to the same log, so only one may run on a store at a time.
+A store takes one writer at a time, so :func:`stream_all_sources` is the way to feed it from several sources at once.
+Markers stay in the store, where the feed clients and the batch jobs read them. A stream's own keyed state tells which
+deliveries cannot be copies, so a batch of new ones reads no history.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +19,58 @@ from pyspark.sql.streaming import StreamingQuery
 from scaletrend.clock import Clock
 from scaletrend.jobs.daily import refresh_daily_if_kept
 from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
+from scaletrend.jobs.interleaved import store_interleaved
 from scaletrend.jobs.manual import store_entries
-from scaletrend.sources.landing import MANUAL_FILES
+from scaletrend.schemas import GROUP, MANUAL, SUMMARY
+from scaletrend.sources.files import Folder
+from scaletrend.sources.landing import GROUP_FILES, MANUAL_FILES, SUMMARY_FILES
+from scaletrend.sources.scratch import staging
 from scaletrend.sources.snapshot import read_subjects
 from scaletrend.sources.store import Store
+from scaletrend.streaming.deliveries import earlier_heads, records_of, tracked_union
 from scaletrend.streaming.runner import StreamOptions, start_stream
 
 
+class _Batch(NamedTuple):
+    """Each source's ``records``, the ``heads`` that earlier batches reached, and the ``clock`` of its first attempt."""
+
+    records: dict[str, DataFrame]
+    heads: DataFrame
+    clock: Clock
+    tag: str
+
+
+def stream_all_sources(
+    spark: SparkSession,
+    summary_path: str,
+    group_path: str,
+    entries_path: str,
+    subjects_path: str,
+    store_path: str,
+    options: StreamOptions,
+    clock: Callable[[], Clock] = Clock.current,
+    file_format: str = "json",
+) -> StreamingQuery:
+    """Stream both feeds and the hand-typed entries into one log, as one query with one checkpoint.
+
+    A subject's deliveries take effect in the order of their numbers across all sources, with ties going to the summary
+    feed and then the group feed, and each sees the log as those before it left it. They must therefore land in that
+    order. A limit on the files per batch holds for each folder apart, and so may let one source overtake another.
+    """
+    store, limit = Store(spark, store_path), options.files_per_batch
+    streams = {
+        SUMMARY: SUMMARY_FILES.stream(spark, summary_path, files_per_batch=limit),
+        GROUP: GROUP_FILES.stream(spark, group_path, files_per_batch=limit),
+        MANUAL: MANUAL_FILES.stream(spark, entries_path, file_format, limit),
+    }
+
+    def write(batch: _Batch) -> None:
+        subjects = read_subjects(spark, subjects_path)
+        store_interleaved(store, batch.records, subjects, batch.clock, batch.tag, batch.heads)
+
+    return _start(store, streams, write, options, clock)
+
+
 def stream_summary_feed(
     spark: SparkSession,
     feed_path: str,
@@ -57,12 +106,11 @@ def stream_manual_entries(
     """Append hand-typed entries as they land, each once however often it is delivered."""
     store = Store(spark, store_path)
 
-    def write_batch(records: DataFrame, _tag: str) -> None:
-        store_entries(store, records, clock())
-        refresh_daily_if_kept(store)
+    def write(batch: _Batch) -> None:
+        store_entries(store, batch.records[MANUAL], batch.clock, batch.heads)
 
     entries = MANUAL_FILES.stream(spark, entries_path, file_format, options.files_per_batch)
-    return start_stream(entries, write_batch, options)
+    return _start(store, {MANUAL: entries}, write, options, clock)
 
 
 def _stream_feed(
@@ -73,10 +121,38 @@ def _stream_feed(
     options: StreamOptions,
     clock: Callable[[], Clock],
 ) -> StreamingQuery:
-    def write_batch(items: DataFrame, tag: str) -> None:
-        if not store.markers.has(tag):
-            feed(store, read_subjects(store.spark, subjects_path), clock()).run(items, tag, fetch_by_fetch=True)
-        refresh_daily_if_kept(store)
+    def write(batch: _Batch) -> None:
+        if not store.markers.has(batch.tag):
+            subjects = read_subjects(store.spark, subjects_path)
+            sync = feed(store, subjects, batch.clock, fetch_by_fetch=True, later_heads=batch.heads)
+            sync.run(sync.items(batch.records[feed.source]), batch.tag)
 
     records = feed.files.stream(store.spark, feed_path, files_per_batch=options.files_per_batch)
-    return start_stream(feed.decode(records, clock().zone), write_batch, options)
+    return _start(store, {feed.source: records}, write, options, clock)
+
+
+def _start(
+    store: Store,
+    streams: Mapping[str, DataFrame],
+    write: Callable[[_Batch], None],
+    options: StreamOptions,
+    clock: Callable[[], Clock],
+) -> StreamingQuery:
+    clocks = Folder(store.spark, f"{options.checkpoint_path}/clocks")
+
+    def first_clock(tag: str) -> Clock:
+        name, current = tag.replace(":", "-"), clock()
+        if not clocks.has(name):
+            clocks.create_file(name, current.now.isoformat())
+        return Clock(datetime.fromisoformat(clocks.read_file(name)), current.zone)
+
+    def write_batch(rows: DataFrame, tag: str) -> None:
+        with staging(store.spark) as stage:
+            rows = stage(rows)
+            records = {source: records_of(rows, source) for source in streams}
+            write(_Batch(records, earlier_heads(rows), first_clock(tag), tag))
+        refresh_daily_if_kept(store)
+
+    # The stored heads cover what any writer has taken so far, and the stream's state all that follows.
+    store.update_ledgers()
+    return start_stream(tracked_union(streams), write_batch, options)

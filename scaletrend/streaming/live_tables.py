@@ -6,24 +6,38 @@ are then upserted. Each table therefore ends up equal to a batch run over all th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend import schemas
-from scaletrend.functions.dates import local_date, month_number
+from scaletrend.functions.dates import SECONDS_PER_DAY, local_date, month_number, time_slot
 from scaletrend.functions.goal_line import pct_of_goal
-from scaletrend.operators.activity import SIGNAL_KEY, refresh_signals, subject_writes, weighin_sessions, weighin_slots
+from scaletrend.operators.activity import (
+    SESSION_GAP_SECONDS,
+    SIGNAL_KEY,
+    refresh_signals,
+    subject_writes,
+    weighin_sessions,
+    weighin_slots,
+)
 from scaletrend.operators.daily import daily_means
-from scaletrend.operators.goals import subject_profiles
+from scaletrend.operators.goals import deciding_days, subject_profiles
 from scaletrend.operators.summary_feed import feed_health
 from scaletrend.sources.landing import GROUP_FILES, SUMMARY_FILES, LandedFiles, stream_measurements
+from scaletrend.sources.layout import any_of, covering_ranges, few_subjects, of_subjects
+from scaletrend.sources.scratch import observed, staging
 from scaletrend.sources.snapshot import read_subjects
-from scaletrend.sources.store import buckets, months, subject_bucket
+from scaletrend.sources.store import months
 from scaletrend.sources.table import Table
 from scaletrend.streaming.runner import StreamOptions, start_stream
 
+_SESSION_KEY = ["subject_id", "started_at"]
+_SLOT_KEY = ["subject_id", "slot"]
+_SLOTS_PER_DAY = SECONDS_PER_DAY // SESSION_GAP_SECONDS
+
 
 class LiveTables:
     """The tables under the folder ``root``. Each belongs to one stream, so all streams may run at once."""
@@ -32,13 +46,14 @@ class LiveTables:
         self.daily = Table(spark, f"{root}/daily", schemas.DAILY, schemas.DAY_KEY)
         self.progress = Table(spark, f"{root}/progress", schemas.LIVE_PROGRESS, ["subject_id"])
         self.feed_health = Table(spark, f"{root}/feed_health", schemas.FEED_HEALTH, ["date"])
-        self.sessions = Table(spark, f"{root}/sessions", schemas.WEIGHIN_SESSIONS, ["subject_id"])
+        self.sessions = Table(spark, f"{root}/sessions", schemas.SLOTTED_SESSIONS, _SESSION_KEY, order=["last_slot"])
         self.signals = Table(spark, f"{root}/signals", schemas.REFRESH_SIGNALS, SIGNAL_KEY)
 
         # The first steps of the results that take two aggregations, laid out by what a batch looks up in them.
-        bucket, slot_key = subject_bucket(), ["subject_id", "slot"]
-        self.progress_days = Table(spark, f"{root}/progress_days", schemas.DAILY, schemas.DAY_KEY, bucket)
-        self.session_slots = Table(spark, f"{root}/session_slots", schemas.WEIGHIN_SLOTS, slot_key, bucket)
+        day_key = schemas.DAY_KEY
+        self.progress_days = Table(spark, f"{root}/progress_days", schemas.DAILY, day_key, order=day_key)
+        self.deciding_days = Table(spark, f"{root}/deciding_days", schemas.DECIDING_DAYS, ["subject_id"])
+        self.session_slots = Table(spark, f"{root}/session_slots", schemas.WEIGHIN_SLOTS, _SLOT_KEY, order=["slot"])
         self.subject_writes = Table(
             spark,
             f"{root}/subject_writes",
@@ -64,14 +79,14 @@ def stream_progress(
 ) -> StreamingQuery:
     """Keep ``progress`` current for every subject with a daily weight.
 
-    A late reading may change the start weight as well as the latest, or spoil a subject's only day, so
-    changed subjects are recomputed from all their days.
+    A late reading may change the start weight as well as the latest, so changed days compete with the two that have
+    decided those so far. A subject's other days are read only if one of the two is spoilt or its start date has moved.
     """
     tables, subjects = LiveTables(spark, live_path), read_subjects(spark, subjects_path)
 
     def update_progress(changed_days: DataFrame) -> None:
         changed = subjects.join(changed_days.select("subject_id").distinct(), "subject_id", "semi")
-        their_days = tables.progress_days.read(changed_days.agg(buckets()).first()[0])
+        their_days = _update_deciding_days(tables, subjects, changed_days)
         rows = subject_profiles(changed, their_days).withColumns(
             {"pct_of_goal": pct_of_goal(F.col("latest_weight")), "deleted": F.isnull("latest_weight")}
         )
@@ -90,16 +105,10 @@ def stream_feed_health(spark: SparkSession, feed_path: str, live_path: str, opti
 def stream_weighin_sessions(
     spark: SparkSession, feed_path: str, live_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``sessions`` current. A late weigh-in may join two sessions, so a subject's are replaced together."""
+    """Keep ``sessions`` current. A late weigh-in may join two sessions, so those around it are worked out anew."""
     tables = LiveTables(spark, live_path)
-
-    def update_sessions(changed_slots: DataFrame) -> None:
-        changed = changed_slots.select("subject_id").distinct()
-        their_slots = tables.session_slots.read(changed_slots.agg(buckets()).first()[0])
-        tables.sessions.upsert(weighin_sessions(their_slots.join(changed, "subject_id", "semi")))
-
     slots = weighin_slots(_readable(spark, GROUP_FILES, feed_path, options))
-    return _keep_current(slots, tables.session_slots, options, update_sessions)
+    return _keep_current(slots, tables.session_slots, options, partial(_update_sessions, tables))
 
 
 def stream_refresh_signals(
@@ -118,6 +127,48 @@ def stream_refresh_signals(
     return _keep_current(writes, tables.subject_writes, options, update_signals)
 
 
+def _update_deciding_days(tables: LiveTables, subjects: DataFrame, changed_days: DataFrame) -> DataFrame:
+    """Store and return the deciding days of the subjects that have ``changed_days``."""
+    key, changed_ids = schemas.DAY_KEY, changed_days.select("subject_id").distinct()
+    starts = changed_ids.join(subjects.select("subject_id", "start_date"), "subject_id", "left")
+    chosen = tables.deciding_days.read().withColumnRenamed("start_date", "chosen_for").join(starts, "subject_id")
+    chosen = chosen.join(changed_days.select(*key, F.isnull("weight").alias("spoilt")), key, "left")
+    outdated = F.col("spoilt") | ~F.col("chosen_for").eqNullSafe(F.col("start_date"))
+    with staging(subjects.sparkSession) as stage:
+        chosen, outdated_count = observed(stage, chosen, F.count_if(outdated))
+        candidates = changed_days.union(chosen.where(F.isnull("spoilt")).select(changed_days.columns))
+        if outdated_count:
+            lost = chosen.where(outdated)
+            history = tables.progress_days.read().where(of_subjects(few_subjects(lost)))
+            candidates = candidates.union(history.join(lost, "subject_id", "semi").select(changed_days.columns))
+        removals = changed_ids.withColumn("deleted", F.lit(True))
+        rows = deciding_days(candidates.join(starts, "subject_id")).unionByName(removals, allowMissingColumns=True)
+        return tables.deciding_days.upsert(rows).where(F.isnull("deleted")).select(changed_days.columns)
+
+
+def _update_sessions(tables: LiveTables, changed_slots: DataFrame) -> None:
+    """Replace the sessions that hold or border one of the ``changed_slots``, reading only the days around those."""
+    slot, their_slots = F.col("slot"), F.explode(F.sequence("first_slot", "last_slot"))
+    their_days = F.collect_set(F.floor(slot / _SLOTS_PER_DAY))
+
+    def meeting(days: list[int], first: str, last: str) -> Callable[[DataFrame], DataFrame]:
+        """Sessions only ever grow, so whatever replaces one that meets these days does too."""
+        spans = [(low * _SLOTS_PER_DAY, (high + 1) * _SLOTS_PER_DAY) for low, high in covering_ranges(days)]
+        return lambda scan: scan.where(any_of([(F.col(last) >= start) & (F.col(first) < end) for start, end in spans]))
+
+    with staging(changed_slots.sparkSession) as stage:
+        nearby = changed_slots.select("subject_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        sessions = tables.sessions.read(narrow=meeting(nearby.agg(their_days).first()[0], "first_slot", "last_slot"))
+        touched = sessions.withColumn("slot", their_slots).join(nearby, _SLOT_KEY, "semi").drop("slot").distinct()
+        touched, days = observed(stage, touched.withColumn("slot", their_slots), their_days)
+        old_slots = tables.session_slots.read(narrow=meeting(days, "slot", "slot")).join(touched, _SLOT_KEY, "semi")
+        first, last = (time_slot(F.col(end), SESSION_GAP_SECONDS) for end in ("started_at", "ended_at"))
+        renewed = weighin_sessions(old_slots.unionByName(changed_slots).distinct())
+        rows = renewed.withColumns({"first_slot": first, "last_slot": last})
+        removals = touched.where(slot == F.col("first_slot")).drop("slot").withColumn("deleted", F.lit(True))
+        tables.sessions.upsert(rows.unionByName(removals, allowMissingColumns=True))
+
+
 def _keep_current(
     aggregates: DataFrame, table: Table, options: StreamOptions, then: Callable[[DataFrame], None] | None = None
 ) -> StreamingQuery:

@@ -32,6 +32,12 @@ def day(offset: int) -> date:
     return START + timedelta(days=int(offset))
 
 
+def day_range(first: int, last: int) -> range:
+    """The same days, both ends included, counted from 1970."""
+    origin = (START - date(1970, 1, 1)).days
+    return range(origin + first, origin + last + 1)
+
+
 def at(offset: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
     return datetime(START.year, START.month, START.day, hour, minute, second, tzinfo=UTC) + timedelta(days=offset)
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from scaletrend import session_builder
 from tests.awkward_snapshot import awkward_tables
 from tests.builders import Site, write_snapshot
+from tests.metering import Usage, metered
 
 
 @pytest.fixture(scope="session")
@@ -84,3 +85,16 @@ def spark_settings(spark: SparkSession):
                     spark.conf.set(name, value)
 
     return changed
+
+
+@pytest.fixture
+def meter(spark: SparkSession, spark_settings, tmp_path_factory: pytest.TempPathFactory):
+    """A context manager that measures a block's jobs, planned as they would be on tables too large to broadcast."""
+
+    @contextmanager
+    def measuring() -> Iterator[Usage]:
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+        with spark_settings(settings), metered(spark, tmp_path_factory.mktemp("events")) as usage:
+            yield usage
+
+    return measuring

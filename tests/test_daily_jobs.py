@@ -7,6 +7,7 @@ from scaletrend.jobs.daily import materialize_daily, refresh_daily
 from scaletrend.jobs.maintenance import compact_store
 from scaletrend.jobs.publish import PageTables, publish_progress_page
 from scaletrend.operators.daily import daily_means
+from scaletrend.schemas import DAILY
 from scaletrend.sources import table
 from tests.builders import CLOCK, Stopped, at, day, reading, rows_scanned, series, stop_before_commit, subject, tuples
 from tests.compare import assert_same_rows
@@ -25,7 +26,7 @@ def test_a_refresh_touches_only_changed_days_and_equals_a_rebuild(spark, site):
         (day(1), "update", 81.0, 82.0),
         (day(60), "insert", None, 70.0),
     ]
-    assert_same_rows(site.store.daily.read(), daily_means(site.store.scan_measurements()))
+    assert_same_rows(site.store.daily.read().select(DAILY.names), daily_means(site.store.scan_measurements()))
     assert refresh_daily(spark, site.store_path).isEmpty()
 
 

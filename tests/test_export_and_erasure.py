@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from scaletrend import Store
+from scaletrend.jobs import closed_accounts
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.jobs.erasure import erase_subjects, erased_files
 from scaletrend.jobs.exports import current_export, export_documents
 from scaletrend.jobs.imports import import_documents
 from scaletrend.jobs.manual import ingest_manual_entries
 from scaletrend.plans import ingest, ingest_sql
+from scaletrend.streaming.ingest import stream_manual_entries
 from tests.builders import CLOCK, Stopped, at, entry, reading, stop_before_commit, subject, tuples
 from tests.compare import assert_same_rows, run_sql
 
@@ -64,5 +66,36 @@ def test_an_erasure_survives_a_stop_and_lists_every_file_that_still_holds_the_ac
     assert refresh_daily(spark, site.store_path).isEmpty()
     doomed = erased_files(spark, site.store_path)
     for file in Path(site.store_path).rglob("*.parquet"):
-        if "closed" in pq.ParquetFile(file).read()["subject_id"].to_pylist():
+        if any("closed" in row.values() for row in pq.ParquetFile(file).read().to_pylist()):
             assert any(file.is_relative_to(folder) for folder in doomed)
+
+
+@pytest.mark.parametrize("broadcast_accounts", [0, 10])
+def test_redelivered_input_brings_no_closed_account_back(spark, site, monkeypatch, broadcast_accounts):
+    monkeypatch.setattr(closed_accounts, "BROADCAST_ACCOUNTS", broadcast_accounts)
+    # The cut-off line is made up.
+    cut_off = '{"weight": 80.5, "subject_id": "cl\\u006fsed", "entry_'
+    valid, invalid = entry("closed", 1, 0, 80.0), entry("closed", 2, 0, 8.0)
+    entries = site.land("entries", valid, valid, invalid, cut_off, entry("Closed", 1, 0, 81.0))
+    site.store_readings(reading("closed", 0, 80.0, entry_seq=1))
+    site.enrol(subject("closed"))
+    erase_subjects(spark, site.store_path, site.subjects_path)
+
+    if broadcast_accounts:
+        stream_manual_entries(spark, entries, site.store_path, site.stream_options(), lambda: CLOCK).awaitTermination()
+    ingest_manual_entries(spark, entries, site.store_path, CLOCK)
+
+    assert site.log("subject_id") == [("Closed",)] and site.reasons() == []
+    assert site.store.blocked.read().count() == 3
+
+
+def test_only_tables_that_hold_a_closed_account_are_rewritten(spark, site):
+    site.store_readings(*(reading("open", n, 80.0) for n in range(3)))
+    site.set_marker("open", "group", None)
+    site.set_marker("closed", "group", None)
+    site.store.markers.upsert(site.store.markers.read().where("subject_id = 'closed'").selectExpr("*", "true deleted"))
+    log_files = site.store.scan_measurements().inputFiles()
+    site.enrol(subject("closed"))
+    erase_subjects(spark, site.store_path, site.subjects_path)
+    assert site.store.scan_measurements().inputFiles() == log_files
+    assert tuples(site.store.markers.on_file(), "subject_id") == [("open",)]

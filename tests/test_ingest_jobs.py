@@ -1,6 +1,5 @@
 """The batch jobs on landed files. The damaged lines, payloads and bodies here are made up for the tests."""
 
-import re
 from datetime import date
 
 import pytest
@@ -10,10 +9,8 @@ from scaletrend import Clock
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.jobs.feeds import backfill_summary_feed, sync_group_feed, sync_summary_feed
 from scaletrend.jobs.imports import import_documents
-from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.jobs.manual import ingest_manual_entries
 from scaletrend.jobs.scheduled import sync_all_sources
-from scaletrend.sources.table import Table
 from tests.builders import (
     CLOCK,
     Stopped,
@@ -29,7 +26,6 @@ from tests.builders import (
     summary_row,
     tuples,
 )
-from tests.compare import executed_plan
 
 
 def test_summary_sync_appends_new_weights_once_and_quarantines_the_rest(spark, site):
@@ -217,30 +213,6 @@ def test_a_corrected_entry_is_not_appended_again(spark, site):
     assert site.log("doc_id", "weight") == [("2025-07-30_1", 80.0)]
 
 
-def test_a_days_input_reads_only_its_month_of_the_log_and_refreshes_that_day(spark, site, monkeypatch):
-    site.enrol(subject("a"))
-    adopt_store(spark, site.land_readings(*(reading("a", offset, 80.0) for offset in (-90, 0, 90))), site.store_path)
-    refresh_daily(spark, site.store_path)
-    read, log_reads = Table.read, []
-
-    def recording(table, *arguments, **options):
-        rows = read(table, *arguments, **options)
-        if table.path == site.store.measurements.path:
-            log_reads.append(executed_plan(rows))
-        return rows
-
-    monkeypatch.setattr(Table, "read", recording)
-    paths = site.subjects_path, site.store_path
-    sync_summary_feed(spark, site.land("summary", summary_row("a", 1, 0, weight=81000)), *paths, CLOCK)
-    sync_group_feed(spark, site.land("group", response("a", 1, group(at(0, 8), (1, 82, 0)))), *paths, CLOCK)
-    ingest_manual_entries(spark, site.land("entries", entry("a", 1, 0, 83.0)), site.store_path, CLOCK)
-    import_documents(spark, site.land("documents", document("a", "2025-07-24_1", 0, 90.0)), site.store_path)
-
-    scans = [line for plan in log_reads for line in plan.splitlines() if "FileScan" in line]
-    assert len(scans) >= 8 and all(re.search(r"PartitionFilters: \[part#\d+ IN \(202507,0\)", scan) for scan in scans)
-    assert tuples(site.store.daily.read(), "date", "weight") == [(day(-90), 80.0), (day(0), 84.0), (day(90), 80.0)]
-
-
 @pytest.mark.parametrize(("table", "occurrence"), [("sync_markers", 1), ("sync_markers", 2), ("daily", 1)])
 def test_a_restarted_scheduled_run_ends_like_an_uninterrupted_one(spark, site, table, occurrence):
     # The first summary reading duplicates a group row that the same run then replaces. It must stay a duplicate.
@@ -274,6 +246,7 @@ def test_files_that_land_before_a_restart_are_not_lost(spark, site):
     sync_all_sources(spark, *landed, site.subjects_path, site.store_path, CLOCK)
     assert site.markers() == [("a", "summary", day(2))]
     assert site.log("weight") == [(80.0,), (81.0,), (82.0,)]
+    assert tuples(site.store.run_files.read().groupBy("run").count()) == [(1, 3), (2, 1)]
 
 
 def test_a_stopped_run_is_finished_before_the_next_delivery_is_read(spark, site):

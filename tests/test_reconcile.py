@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scaletrend.jobs import feeds, manual
 from scaletrend.jobs.reconcile import ReconciliationError, reconcile_sync_run
 from scaletrend.sources.table import Table
 from tests.builders import CLOCK, at, entry, group, reading, response, subject, summary_row, tuples
@@ -50,3 +51,21 @@ def test_a_faulty_write_is_noticed(spark, site, monkeypatch, name, fault, messag
     with pytest.raises(ReconciliationError, match=message):
         reconcile_sync_run(spark, *landed, site.subjects_path, site.store_path, CLOCK)
     assert site.store.run_reports.version == 0
+
+
+@pytest.mark.parametrize(
+    ("source", "record"),
+    [
+        ("summary", summary_row("a", 1, 0, weight=80000)),
+        ("group", response("a", 1, group(at(0, 8), (1, 82, 0)))),
+        ("manual", entry("a", 1, 0, 83.0)),
+    ],
+)
+def test_a_reading_that_the_sync_itself_drops_is_not_taken_for_skipped(spark, site, monkeypatch, source, record):
+    monkeypatch.setattr(feeds, "first_readings", lambda readings, *_: readings.limit(0))
+    monkeypatch.setattr(manual, "new_entries", lambda entries, _: entries.limit(0))
+    site.enrol(subject("a"))
+    (site.root / "nothing").mkdir()
+    landed = (site.land(of, record) if of == source else site.path("nothing") for of in ("summary", "group", "manual"))
+    with pytest.raises(ReconciliationError, match=f'{source} items .*"in":"no table"'):
+        reconcile_sync_run(spark, *landed, site.subjects_path, site.store_path, CLOCK)

@@ -12,8 +12,8 @@ from scaletrend import Store
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.jobs.maintenance import adopt_store
 from scaletrend.plans import streams_sql
+from scaletrend.schemas import WEIGHIN_SESSIONS
 from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, table_path
-from scaletrend.sources.table import Table
 from scaletrend.streaming import ingest, live_tables
 from scaletrend.streaming.live_tables import LiveTables
 from scaletrend.streaming.runner import StreamOptions
@@ -199,17 +199,6 @@ def test_unreadable_lines_are_counted_in_a_streams_progress(spark, site):
     assert tuple(running.recentProgress[0].observedMetrics["landed"]) == (2, 1)
 
 
-def test_a_batch_looks_up_only_the_bucket_of_its_subject(spark, site, monkeypatch):
-    read, lookups = Table.read, []
-    monkeypatch.setattr(Table, "read", lambda table, buckets: lookups.append(buckets) or read(table, buckets))
-    site.enrol(subject("a"))
-    log, live = site.land_readings(reading("a", 0, 80.0)), site.path("live")
-    feed = site.land("feed", response("a", 1, group(at(0, 8), (1, 80, 0))))
-    live_tables.stream_progress(spark, log, site.subjects_path, live, site.stream_options()).awaitTermination()
-    live_tables.stream_weighin_sessions(spark, feed, live, StreamOptions(site.path("other"))).awaitTermination()
-    assert [len(buckets) for buckets in lookups] == [1, 1]
-
-
 def test_a_late_weighin_joins_two_sessions(spark, site):
     def step(minute, second, kilograms):
         return group(at(0, 8, minute, second), (1, kilograms, 0))
@@ -220,7 +209,7 @@ def test_a_late_weighin_joins_two_sessions(spark, site):
 
     stop_and_resume(lambda: live_tables.stream_weighin_sessions(spark, *arguments), "sessions", 2)
 
-    assert tuples(LiveTables(spark, site.path("live")).sessions.read()) == [
+    assert tuples(LiveTables(spark, site.path("live")).sessions.read(), *WEIGHIN_SESSIONS.names) == [
         ("a", at(0, 8, 5), at(0, 8, 25), 3, 79.0, 81.0),
         ("a", at(0, 8, 35, 1), at(0, 8, 35, 1), 1, 82.0, 82.0),
     ]
