@@ -27,28 +27,23 @@ class Ledger(Table):
 
     def raise_heads(self) -> None:
         """Bring ``heads`` up to date with what has been written since the last call."""
-        seen, latest = int(self.heads.position(_HISTORY_VERSION) or 0), self.version
-        if seen < self.first_version:
-            self.heads.replace(self._highest(self.read()), f"{_HISTORY_VERSION}:{latest}")
-        elif seen < latest:
-            new = self._highest(self.written_after(seen))
+        if (unraised := self._unraised()) is not None:
+            new = self._highest(unraised)
             old = self.heads.read().join(new, self.sender, "semi")
-            self.heads.upsert(self._highest(new.unionByName(old)), f"{_HISTORY_VERSION}:{latest}")
+            self.heads.upsert(self._highest(new.unionByName(old)), f"{_HISTORY_VERSION}:{self.version}")
 
     def find(
         self, deliveries: DataFrame, stage: Stage, later_heads: DataFrame | None = None, version: int | None = None
     ) -> DataFrame:
         """At least those rows, now or as of ``version``, that have the sender and number of one of some deliveries.
 
-        A stream that tracks the heads since they were last raised passes its ``later_heads``, and saves a write.
+        A stream that tracks the heads since they were last raised passes its ``later_heads``, and need not raise them.
         """
         if not self.version:
             return self.read()
-        if later_heads is None:
-            self.raise_heads()
-            heads = self.heads.read()
-        else:
-            heads = self._highest(self.heads.read().unionByName(later_heads.select(self.heads.schema.names)))
+        heads = self.heads.read()
+        if (later := self._unraised() if later_heads is None else later_heads) is not None:
+            heads = self._highest(heads.union(later.select(heads.columns)))
         number = F.col(self.number)
         keys = deliveries.select(heads.columns).distinct()
         below = lookup_join(keys, heads.toDF(*self.sender, "head"), self.sender).where(number <= F.col("head"))
@@ -58,6 +53,12 @@ class Ledger(Table):
         pushed = self._naming(suspects) if count <= MAX_NAMED else number.between(least, most)
         return stage(bloom_prefilter(self.read(version=version).where(pushed), suspects, count))
 
+    def _unraised(self) -> DataFrame | None:
+        seen = int(self.heads.position(_HISTORY_VERSION) or 0)
+        if seen == self.version:
+            return None
+        return self.read() if seen < self.first_version else self.written_after(seen)
+
     def _highest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.sender).agg(F.max(self.number).alias(self.number))
 
