@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scaletrend.llm.joins import stored_hot_keys
 from scaletrend.llm.texts import whole_text
 from scaletrend.operators.skew import by_group_size, lookup_join, number_rows
+from scaletrend.sources.scratch import materialize
 
 # The ChatML markers around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -25,11 +26,12 @@ def rotate_perspectives(
     The participant whose ``perspective`` it is speaks as ``assistant``, and every other as ``user name=...``. The
     speaker ``system`` stays the system and has no perspective, so a dialogue without any other gives no row.
 
-    Returns ``(conv_id, perspective, part, n_turns, text, loss_spans, n_loss_chars)``. ``loss_spans`` are the ``(start,
-    end)`` ranges of ``text``, in characters from 0 and without ``end``, that a model should learn: what the assistant
-    says and the marker that closes it. All else is masked. A dialogue goes on in a further ``part`` after every
-    ``turns_per_part`` turns, so that no row grows without bound; its parts, from 0 on, make up the whole of it.
-    Dialogues of more than ``hot_rows`` turns are numbered and rendered by many tasks.
+    A training example is always a whole dialogue. So that no row grows without bound, it is stored in ``n_parts`` rows
+    of ``turns_per_part`` turns: ``(conv_id, perspective, part, n_turns, text, loss_spans, n_loss_chars, offset,
+    n_parts)``, where ``text`` is the example's from ``offset`` on. :func:`assemble_examples` joins them again.
+    ``loss_spans`` are the ``(start, end)`` ranges of the example, in characters from 0 and without ``end``, that a
+    model should learn: what the assistant says and the marker that closes it. All else is masked. Dialogues of more
+    than ``hot_rows`` turns are numbered and rendered by many tasks.
 
     Turns are ordered by ``turn``, nulls last, and ties by speaker and a digest of the text. Repeated rows count once. A
     null text is empty, a null or empty speaker is ``unknown``, and all rows without a ``conv_id`` are one dialogue. A
@@ -46,14 +48,35 @@ def rotate_perspectives(
         numbered = rows.repartition(*_KEY).distinct().withColumn("nth", F.row_number().over(dialogue.orderBy("order")))
         speakers = F.flatten(F.collect_list(F.array_distinct("turns.speaker")).over(dialogue))
         parts = _parts(numbered, turns_per_part).withColumn("speakers", F.array_distinct(speakers))
-        return parts.withColumn("perspective", F.explode("speakers")).drop("speakers")
+        rendered = _render(parts.withColumn("perspective", F.explode("speakers")))
+        return rendered.withColumns(_place(F.length("text")))
 
     def spread(rows: DataFrame) -> DataFrame:
         speakers = rows.select(*_KEY, F.col("speaker").alias("perspective")).distinct()
-        return lookup_join(_parts(number_rows(rows.distinct(), _KEY, "order"), turns_per_part), speakers, _KEY)
+        parts = _parts(number_rows(rows.distinct(), _KEY, "order"), turns_per_part)
+        rendered, key = materialize(_render(lookup_join(parts, speakers, _KEY))), [*_KEY, "perspective", "part"]
+        lengths = rendered.select(*key, F.length("text").alias("length"))
+        return rendered.join(lengths.withColumns(_place(F.col("length"))).drop("length"), key)
 
-    views = by_group_size(rows, stored_hot_keys(rows, _KEY, hot_rows), in_one_task, spread)
-    return _render(views.where(F.col("perspective") != SYSTEM))
+    def in_example(span: Column) -> Column:
+        return F.struct(*((span[bound] + F.col("offset")).alias(bound) for bound in ("start", "end")))
+
+    placed = by_group_size(rows, stored_hot_keys(rows, _KEY, hot_rows), in_one_task, spread)
+    shifted = placed.withColumn("loss_spans", F.transform("loss_spans", in_example))
+    return shifted.select("conversation.conv_id", *shifted.drop(*_KEY).columns)
+
+
+def assemble_examples(parts: DataFrame) -> DataFrame:
+    """``(conv_id, perspective, text, loss_spans)``: each example in one row, for a trainer that can hold it in one."""
+    ordered = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans"))).alias("parts")
+    whole = F.array_join("parts.text", "").alias("text"), F.flatten("parts.loss_spans").alias("loss_spans")
+    return parts.groupBy("conv_id", "perspective").agg(ordered).select("conv_id", "perspective", *whole)
+
+
+def _place(length: Column) -> dict[str, Column]:
+    example = Window.partitionBy(*_KEY, "perspective").orderBy("part")
+    before, whole = (example.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    return {"offset": F.zeroifnull(F.sum(length).over(before)), "n_parts": F.count("*").over(whole)}
 
 
 def _parts(numbered: DataFrame, turns_per_part: int) -> DataFrame:
@@ -63,12 +86,12 @@ def _parts(numbered: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _render(views: DataFrame) -> DataFrame:
-    rendered = views.withColumn("turns", F.transform("turns", _rendered_turn))
+    rendered = views.where(F.col("perspective") != SYSTEM).withColumn("turns", F.transform("turns", _rendered_turn))
     masked = rendered.withColumn("loss_spans", _loss_spans(F.col("turns")))
     text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n"))), "")
     loss_chars = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return masked.select(
-        "conversation.conv_id",
+        *_KEY,
         "perspective",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

@@ -37,12 +37,13 @@ rendered AS (
            regexp_replace(text, '<(\|im_(start|end)\|>)', '< \1', 'g') || '<|im_end|>' AS body
     FROM numbered JOIN participants USING (conv_id)),
 placed AS (
-    SELECT *, (sum(length(opening || body) + 1) OVER (PARTITION BY conv_id, perspective, part ORDER BY nth))::BIGINT - 1
-              AS body_end
-    FROM rendered)
+    SELECT *, (sum(length(opening || body) + 1) OVER (example ORDER BY nth))::BIGINT - 1 AS body_end,
+           max(part) OVER example + 1 AS n_parts
+    FROM rendered WINDOW example AS (PARTITION BY conv_id, perspective))
 SELECT conv_id, perspective, part, count(*) AS n_turns, string_agg(opening || body || chr(10), '' ORDER BY nth) AS text,
        coalesce(list({'start': body_end - length(body), 'end': body_end} ORDER BY nth) FILTER (own), []) AS loss_spans,
-       coalesce(sum(length(body)) FILTER (own), 0)::BIGINT AS n_loss_chars
+       coalesce(sum(length(body)) FILTER (own), 0)::BIGINT AS n_loss_chars,
+       min(body_end - length(opening || body)) AS "offset", max(n_parts) AS n_parts
 FROM placed GROUP BY conv_id, perspective, part
 """
 

@@ -1,7 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 from scaletrend.llm import queries, queries_sql
-from scaletrend.llm.chat import rotate_perspectives
+from scaletrend.llm.chat import assemble_examples, rotate_perspectives
 from tests.compare import executed_plan
 from tests.llm.corpus import rows_of, run_sql
 
@@ -12,7 +12,7 @@ def turns(spark, rows: list[tuple]):
 
 
 def learned(row) -> list[str]:
-    return [row.text[span.start : span.end] for span in row.loss_spans]
+    return [row.text[span.start - row.offset : span.end - row.offset] for span in row.loss_spans]
 
 
 def test_the_query_agrees_with_sql_in_one_shuffle_of_the_jvm(spark, sample_dir):
@@ -72,6 +72,14 @@ def test_a_hot_dialogue_is_spread_in_parts_that_add_up_to_the_whole(spark):
     assert [part.n_turns for part in parts] == [16] * 6 + [4]
     assert "".join(part.text for part in parts) == whole.text
     assert [text for part in parts for text in learned(part)] == learned(whole)
+    assert all(part.n_parts == 7 and whole.text.startswith(part.text, part.offset) for part in parts)
+
+
+def test_examples_are_the_same_for_any_part_size(spark):
+    table = turns(spark, [(1, 0, "system", "Be brief."), *((1, n, "ab"[n % 2], f"é {n}") for n in range(1, 513))])
+    in_one_row = rows_of(rotate_perspectives(table, turns_per_part=513), "conv_id", "perspective", "text", "loss_spans")
+    for turns_per_part in (1, 512):
+        assert rows_of(assemble_examples(rotate_perspectives(table, turns_per_part=turns_per_part))) == in_one_row
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
