@@ -98,17 +98,23 @@ class _Lattice:
             reach[nodes] = np.logaddexp.reduceat(paths, self._first_edges[nodes] - edges.start)
         return reach
 
-    def expected_uses(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, if every word's count is shared among its paths by their weights."""
-        reach = self.forward(log_probs)
+    def expected_uses(
+        self, log_probs: np.ndarray, exits: np.ndarray | slice, counts: np.ndarray, known: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """How often each piece is used and each node visited, if the ``counts`` at ``exits`` are shared among paths.
+
+        Each path gets a share by its weight. The visits of nodes that were ``known`` are left for the stretch before.
+        """
+        reach, first_level = self.forward(log_probs, known), 1 if known is None else len(known)
         flows = np.exp(reach[self._sources] + log_probs[self._pieces] - reach[self._targets])
         visits = np.zeros(len(reach))
-        visits[self.word_ends] = word_counts
-        for level in reversed(range(1, len(self._levels))):
+        visits[exits] = counts
+        for level in reversed(range(first_level, len(self._levels))):
             _, edges = self._level(level)
             flows[edges] *= visits[self._targets[edges]]
             visits[self._sources[edges]] += flows[edges]
-        return np.bincount(self._pieces, flows, len(log_probs))
+        own = slice(self._level(first_level)[1].start, None)
+        return np.bincount(self._pieces[own], flows[own], len(log_probs)), visits
 
     def _level(self, level: int) -> tuple[slice, slice]:
         """The nodes that lie ``level`` bytes into their word, and the edges that lead to them."""
@@ -130,12 +136,20 @@ def log_likelihoods(vocabulary: Vocabulary, words: pa.Array, log_probs: np.ndarr
     return np.add.reduceat(result, np.flatnonzero(np.diff(owners, prepend=-1)))
 
 
-def expected_uses(vocabulary: Vocabulary, words: pa.Array, counts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
-    """How often each piece is expected in words with these ``counts``. Runs are cut after every :data:`WINDOW`."""
+def expected_uses(
+    vocabulary: Vocabulary, words: pa.Array, counts: np.ndarray, log_probs: np.ndarray, window: int = WINDOW
+) -> np.ndarray:
+    """How often each piece is expected in words with these ``counts``, over all their segmentations."""
+    window = max(window, 2 * vocabulary.longest)
     data, sizes, owners = _runs(vocabulary, words)
-    part_sizes, parts = _cut_every(WINDOW, sizes)
-    part_counts, lattices = np.repeat(counts[owners], parts), _lattices(vocabulary, data, part_sizes, WINDOW)
-    return sum(lattice.expected_uses(log_probs, part_counts[block]) for block, lattice in lattices)
+    ends, short, uses = np.cumsum(sizes), sizes <= window, np.zeros(len(log_probs))
+    short_counts = counts[owners[short]]
+    for block, lattice in _lattices(vocabulary, data[np.repeat(short, sizes)], sizes[short], window):
+        uses += lattice.expected_uses(log_probs, lattice.word_ends, short_counts[block])[0]
+    for row in np.flatnonzero(~short):
+        run = data[ends[row] - sizes[row] : ends[row]]
+        uses += counts[owners[row]] * _uses_in_long_word(vocabulary, run, log_probs, window)
+    return uses
 
 
 def _runs(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,13 +181,30 @@ def _lattices(
         yield block, _Lattice(vocabulary, data[starts[block.start] : starts[block.stop]], sizes[block])
 
 
-def _long_word(vocabulary: Vocabulary, data: np.ndarray, log_probs: np.ndarray, window: int) -> np.ndarray:
-    """The same sum in stretches that overlap by the longest piece, each going on from the one before."""
+def _stretches(
+    vocabulary: Vocabulary, data: np.ndarray, log_probs: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray | None, np.ndarray]]:
+    """A long word in stretches that overlap by the longest piece, each with the forward values at its two ends."""
     overlap, known = vocabulary.longest, None
     for start in range(0, len(data) - overlap, window - overlap):
         stretch = data[start : start + window]
-        known = _Lattice(vocabulary, stretch, np.array([len(stretch)])).forward(log_probs, known)[-overlap - 1 :]
-    return known[-1]
+        reached = _Lattice(vocabulary, stretch, np.array([len(stretch)])).forward(log_probs, known)[-overlap - 1 :]
+        yield stretch, known, (known := reached.copy())
+
+
+def _long_word(vocabulary: Vocabulary, data: np.ndarray, log_probs: np.ndarray, window: int) -> np.ndarray:
+    *_, (_, _, reached) = _stretches(vocabulary, data, log_probs, window)
+    return reached[-1]
+
+
+def _uses_in_long_word(vocabulary: Vocabulary, data: np.ndarray, log_probs: np.ndarray, window: int) -> np.ndarray:
+    """Go back through the stretches, each handing the visits of its first nodes to the one before."""
+    uses, carried = np.zeros(len(log_probs)), np.ones(1)
+    for stretch, known, _ in reversed(list(_stretches(vocabulary, data, log_probs, window))):
+        lattice = _Lattice(vocabulary, stretch, np.array([len(stretch)]))
+        own, visits = lattice.expected_uses(log_probs, slice(-len(carried), None), carried, known)
+        uses, carried = uses + own, visits[: vocabulary.longest + 1]
+    return uses
 
 
 def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

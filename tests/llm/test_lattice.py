@@ -38,21 +38,23 @@ def test_the_forward_recursion_sums_every_segmentation(words, window):
 
 
 @settings(deadline=None)
-@given(WORD_LISTS)
-def test_expected_uses_weigh_every_segmentation(words):
+@given(WORD_LISTS, st.sampled_from([1, 11, 10_000]))
+def test_expected_uses_weigh_every_segmentation(words, window):
     counts, expected = np.arange(1, len(words) + 1), np.zeros(len(PIECES))
     for word, count in zip(words, counts):
         paths = list(segmentations(spelled(word)))
         weights = np.array([np.exp(LOG_PROBS[path, 0].sum()) for path in paths])
         for path, weight in zip(paths, weights):
             np.add.at(expected, path, count * weight / weights.sum())
-    assert expected_uses(VOCABULARY, pa.array(words), counts, LOG_PROBS[:, 0]) == pytest.approx(expected)
+    assert expected_uses(VOCABULARY, pa.array(words), counts, LOG_PROBS[:, 0], window) == pytest.approx(expected)
 
 
 def test_a_very_long_word_neither_underflows_nor_depends_on_the_window():
     word = pa.array(["abaab" * 2_000])
     whole, in_stretches = (log_likelihoods(VOCABULARY, word, LOG_PROBS, window) for window in (100_000, 300))
     assert np.isfinite(whole).all() and in_stretches == pytest.approx(whole)
+    whole, in_stretches = (expected_uses(VOCABULARY, word, np.ones(1), LOG_PROBS[:, 0], size) for size in (100_000, 301))
+    assert in_stretches == pytest.approx(whole, rel=1e-9)
 
 
 @pytest.mark.parametrize("window", [300, 100_000])
