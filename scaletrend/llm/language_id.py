@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ from scaletrend.llm.words import Words, count_words, lower_unicode
 from scaletrend.sources.scratch import staging
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
+
+# Languages are fitted and scored this many at a time, which bounds a task's lattices and sums.
+LANGUAGES_PER_BLOCK = 64
 
 _PSEUDO_COUNT = 0.05
 _DRAW_BITS = 52
@@ -25,19 +28,34 @@ _TIERS_PER_BIT = 16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, and ``pieces`` with one column for each."""
+    """The learned ``languages``, ``blocks`` with one column for each in turn, and a ``background`` for any other text.
+
+    The background is the vocabulary with the weights that its file gives it, which come from text of all kinds.
+    """
 
     languages: list[str]
-    pieces: PieceModel
+    blocks: list[PieceModel]
+    background: PieceModel
 
     def predict(self, texts: pa.Array) -> dict[str, pa.Array]:
+        """Each text's ``lang_pred`` and ``score``, and whether that language ``fits`` it better than the background."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = _has_letter(texts).to_numpy(zero_copy_only=False)
+        lettered, fits = _has_letter(texts).to_numpy(zero_copy_only=False), np.zeros(len(texts), bool)
         if self.languages and lettered.any():
-            likelihoods = self.pieces.score(Words(lower_unicode(texts.filter(lettered))))
-            names[lettered] = np.array(self.languages, object)[likelihoods.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
-        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)}
+            winners, scores[lettered], fits[lettered] = self._likeliest(Words(lower_unicode(texts.filter(lettered))))
+            names[lettered] = np.array(self.languages, object)[winners]
+        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores), "fits": pa.array(fits)}
+
+    def _likeliest(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # A text's words are far from independent. Taken at face value, any paragraph would make its language certain.
+        temperature = np.sqrt(words.totals(np.ones(len(words.distinct))))[:, None]
+        first = self.background.beside(self.blocks[0]).score(words) / temperature
+        winners, highest, total, done = 0, -np.inf, -np.inf, 0
+        for tempered in chain([first[:, 1:]], (block.score(words) / temperature for block in self.blocks[1:])):
+            winners = np.where(tempered.max(axis=1) > highest, done + tempered.argmax(axis=1), winners)
+            highest, done = np.maximum(highest, tempered.max(axis=1)), done + tempered.shape[1]
+            total = np.logaddexp(total, np.logaddexp.reduce(tempered, axis=1))
+        return winners, np.exp(highest - total).round(12), highest > first[:, 0]
 
 
 def fit_languages(
@@ -46,28 +64,34 @@ def fit_languages(
     """Learn each ``lang``'s probabilities for the pieces of a SentencePiece file, by expectation maximisation.
 
     A language learns from the whole texts of at most ``docs_per_language`` documents, drawn by a hash of each.
-    Rows without a ``lang`` or a ``text`` teach nothing, and there may be at most :data:`MAX_LANGUAGES` languages.
+    Rows without a ``lang`` or a ``text`` teach nothing, and neither does a table without the column ``lang``. There may
+    be any number of languages; each adds a number per piece to the model.
     """
-    languages, sample = _sample(labelled, docs_per_language)
-    pieces = read_piece_model(vocabulary_path)
+    pieces, blocks, label = read_piece_model(vocabulary_path), [], F.col("label")
+    languages, sample = _sample(labelled, docs_per_language) if "lang" in labelled.columns else ([], None)
     if languages:
-        pieces = pieces.beside(*[pieces] * (len(languages) - 1))
         with staging(labelled.sparkSession) as stage:
-            counts = stage(count_words(sample, lower_unicode, F.col("label")))
-            for _ in range(em_steps):
-                pieces = reestimate(pieces, counts, _PSEUDO_COUNT)
-    return LanguageModel(languages, pieces)
+            counts = stage(count_words(sample, lower_unicode, label))
+            for labels in batched(range(len(languages)), LANGUAGES_PER_BLOCK):
+                their_counts = counts.where(label.between(labels[0], labels[-1])).withColumn("label", label - labels[0])
+                block = pieces.beside(*[pieces] * (len(labels) - 1))
+                for _ in range(em_steps):
+                    block = reestimate(block, their_counts, _PSEUDO_COUNT)
+                blocks.append(block)
+    return LanguageModel(languages, blocks, pieces)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)``: the likeliest language of each whole text, and its posterior probability.
 
     Only the text counts, case aside, and all languages are equally likely beforehand; a tie goes to the first in the
-    alphabet. A text that is null or has no letter is ``und`` with a score of 0, as is every text if no language was
-    learned. Every row is judged on its own, without a shuffle, also if its id is null or repeated. Other columns are
-    ignored, and an empty table gives an empty result.
+    alphabet. Log-likelihoods are divided by the root of the text's number of words, its end counting as one. A text
+    that is null or has no letter is ``und`` with a score of 0, as is every text if no language was learned. A very long
+    text is scored whole, and must fit in one task. Every row is judged on its own, without a shuffle, also if its id is
+    null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", _prediction(model).alias("prediction")).select("doc_id", "prediction.*")
+    predicted = docs.select("doc_id", _prediction(model).alias("prediction"))
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def keep_identified(
@@ -75,7 +99,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are found to be in one of ``languages`` (default: any learned) with ``min_score``.
 
-    If no language was learned and none is asked for, only the texts without a letter go.
+    A text that the background finds likelier than its best language goes too, such as code, encoded data or a language
+    that was not learned. If no language was learned and none is asked for, only the texts without a letter go.
     """
     wanted = pa.array(list(model.languages if languages is None else languages), pa.string())
 
@@ -83,7 +108,8 @@ def keep_identified(
         if not model.languages and languages is None:
             return {"kept": _has_letter(texts)}
         found = model.predict(texts)
-        return {"kept": pc.and_(pc.is_in(found["lang_pred"], wanted), pc.greater_equal(found["score"], min_score))}
+        convincing = pc.and_(found["fits"], pc.greater_equal(found["score"], min_score))
+        return {"kept": pc.and_(pc.is_in(found["lang_pred"], wanted), convincing)}
 
     return docs.where(per_text(whole_text(), judge, "kept boolean")["kept"])
 
@@ -93,7 +119,7 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 
 
 def _prediction(model: LanguageModel) -> Column:
-    return per_text(whole_text(), model.predict, "lang_pred string, score double")
+    return per_text(whole_text(), model.predict, "lang_pred string, score double, fits boolean")
 
 
 def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
@@ -105,9 +131,7 @@ def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _DRAW_BITS) + 1
     tiered = labelled.select("text", "lang", F.floor(F.log2(draw) * _TIERS_PER_BIT).alias("tier")).dropna()
     tiers = F.sort_array(F.collect_list(F.struct("tier", "count")))
-    found = sorted(tiered.groupBy("lang", "tier").count().groupBy("lang").agg(tiers).take(MAX_LANGUAGES + 1))
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    found = sorted(tiered.groupBy("lang", "tier").count().groupBy("lang").agg(tiers).collect())
     chosen = []
     for label, (language, sizes) in enumerate(found):
         room = limit

@@ -1,9 +1,19 @@
+import base64
+import random
+import re
+import string
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from scaletrend.llm import language_id, queries
-from scaletrend.llm.language_id import fit_languages, identify_languages, keep_identified
+from scaletrend.llm.language_id import LanguageModel, fit_languages, identify_languages, keep_identified
+from scaletrend.llm.piece_model import PieceModel
 from scaletrend.llm.token_ids import tokenizer_file
+from tests.llm import test_lattice as small
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 
 VOCABULARY = tokenizer_file(queries.PIECE_VOCABULARY)
@@ -69,3 +79,42 @@ def test_without_labels_nothing_is_identified_and_an_empty_table_stays_empty(spa
     assert rows_of(identify_languages(documents(spark, ["words"]), untaught)) == [(0, "und", 0)]
     assert rows_of(keep_identified(documents(spark, ["words", "123"]), untaught), "text") == [("words",)]
     assert identify_languages(empty, untaught).collect() == []
+
+
+def test_junk_and_unlearned_languages_go_and_clean_documents_stay(spark, sample_dir):
+    # All six texts are made up.
+    chance = random.Random(0)
+    junk = [
+        "Сегодня утром мы долго гуляли по берегу реки и говорили о погоде.",
+        "今天早上我们沿着河边走了很久，一直在聊天气。",
+        base64.b64encode(chance.randbytes(600)).decode(),
+        '#include <stdio.h>\nint main(void) { for (int i = 0; i < 9; i++) printf("%d", i); return 0; }',
+        "".join(chance.choices(string.ascii_lowercase + " " * 5, k=600)),
+        "x" * 500,
+    ]
+    docs = queries.read_corpus_table(spark, sample_dir)
+    model, held_out = queries.language_model(docs), docs.where(F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    assert keep_identified(documents(spark, junk), model).isEmpty()
+    assert keep_identified(held_out, model).count() >= 0.99 * held_out.count()
+
+
+@pytest.mark.parametrize("blocks", [[[0, 1, 2]], [[0], [1, 2]]])
+def test_the_prediction_is_a_plain_sum_over_all_segmentations(blocks):
+    def likelihoods(word):
+        return sum(np.exp(small.LOG_PROBS[path].sum(axis=0)) for path in small.segmentations(small.spelled(word)))
+
+    texts = ["aba", "BAB é", "aa aab baé", "b b b", "ééé a"]
+    expected = np.array([np.prod([likelihoods(word) for word in [*text.lower().split(), ""]], 0) for text in texts])
+    expected **= np.array([[(len(text.split()) + 1) ** -0.5] for text in texts])
+    models = [PieceModel(small.VOCABULARY, small.LOG_PROBS[:, columns]) for columns in ([0], *blocks)]
+    found = LanguageModel(["x", "y", "z"], models[1:], models[0]).predict(pa.array(texts))
+    assert found["lang_pred"].to_pylist() == ["xyz"[winner] for winner in expected.argmax(axis=1)]
+    assert found["score"].to_pylist() == pytest.approx(expected.max(axis=1) / expected.sum(axis=1))
+
+
+def test_any_number_of_languages_is_fitted_in_blocks(spark):
+    pieces = SentencePieceProcessor(model_file=VOCABULARY).id_to_piece(list(range(5_000)))
+    labels = [piece[1:] for piece in pieces if re.fullmatch("▁[a-z]{4,}", piece)][:501]
+    texts = [f"{label} " * 999 for label in labels]
+    many = fit_languages(documents(spark, texts, lang=labels), VOCABULARY, em_steps=1)
+    assert len(many.languages) == 501 and many.predict(pa.array(labels))["lang_pred"].to_pylist() == labels
