@@ -97,29 +97,26 @@ _CC_LICENSES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _SUBJECTS = ["", *(f"This {work} is" for work in ("work", "software", "project", "file", "code", "content", "article"))]
 _VERBS = ["licensed", "released", "distributed", "published", "available"]
 
-# Canonical digests of licences that are too long to spell out here; Apache-2.0 with and without its appendix.
-LONG_LICENSE_DIGESTS = {
-    "a84b09a20288dab839372f85394ca63d6c31e06d4f342a2b1b9daded882bddfa": "Apache-2.0",
-    "8deb95dae37a0c53766a1e7c4b077359d99b7ccbef82aa25b431b1a78664b33d": "Apache-2.0",
-    "5765d28dd994eb885b0df6637a100b5aa6c90e1dbef1634217992d11cce42ef9": "CC0-1.0",
-    "f44fbb21db6495f3a2f425f5ace105c310bdec306f4cbf629c4267f4cb8d974f": "GFDL-1.2",
-    "862a1767c4b63955a43496bc02b26a3ec18a5811a30d78b973d7f7a1a2327003": "GFDL-1.3",
-    "f09b8951baca308e573181a88e960b1e91961a635b658a95074c5d244614a7ff": "GPL-2.0",
-    "51ff1bcf9f09c5ba06156c9f1a46a1cfc7635d92f864da11e700153cff3888d5": "GPL-3.0",
-    "3aadfda6d52ee82e52ede9b0f7edd729bb82cc22ecd7fcc2190910906252f757": "LGPL-2.1",
-    "fa1c5e424b041b18aed5e20d91be8a2336b81f1c5979741d1cee94c41df3b18f": "LGPL-3.0",
-    "a13487612c825140bbe15d4e80727ce2bae1ecb5aef85243edfa22aa0143d8be": "MPL-1.1",
-    "e49647f3ca600b10aaf47f6f888e58426d677cc4a3e54b153b5e7d98ef57e653": "MPL-2.0",
-}
+# The canonical digest and length of licences that are too long to spell out; Apache-2.0 with and without its appendix.
+LONG_LICENSES = [
+    ("f0b47e070076fbadc6fc884f72d48d8a8c345528f299ecd1db544f36e2ab3724", 8303, "Apache-2.0"),
+    ("3b58534d94fb2c36c84c512f0c3c584ef5ea31b4f18b3cf379bc02561470d173", 7441, "Apache-2.0"),
+    ("42009458afceba00cf6ebab5377fb4f7f1e3af6238227ec9745f5435b37d39b0", 5586, "CC0-1.0"),
+    ("bd940808b6faa6b5444b293ec2865f1b5d5439bb54d930d2d268e075982acb1a", 16317, "GFDL-1.2"),
+    ("a07ff25b1f9d066e79fa58c16ee1749bd0e08ff61b20d1f256f82413be85c8ad", 18340, "GFDL-1.3"),
+    ("547288742b0e0fa0b500ce50d3b7a046966387bede6327ded8885e301a95cf75", 14131, "GPL-2.0"),
+    ("95fe83a80c9559b451dab0d9edde0adfe9195a18619cc62b80d2809b869fa626", 27820, "GPL-3.0"),
+    ("1b70113016ab00155b98042553fca5383af15b62530c16f6cd8ca421209bc1b7", 20896, "LGPL-2.1"),
+    ("6dca226c7daa7a3ba7eeba5ed5231f28dea8b4f6490b0fb125c3678458200fd6", 5901, "LGPL-3.0"),
+    ("a53e08456346528e24f92e8a028cbc03aaa551dc488982faf17768ed9121eed0", 18652, "MPL-1.1"),
+    ("18a0ba23a83cc45253b81a80e454632923085d8eb72fdd8058b4eac62679baa3", 11930, "MPL-2.0"),
+]
 
 
 def known_wordings() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and one way to word that licence or to apply it."""
     for license_id, (text, titles) in _SHORT_LICENSES.items():
         yield from ((license_id, f"{title}\n\n{text}") for title in ["", *titles])
-    # These licences are told apart by their first paragraphs, by which they are found within longer texts.
-    for license_id in ("MIT", "ISC", "0BSD"):
-        yield license_id, _SHORT_LICENSES[license_id][0].partition("\n\n")[0]
     yield "Apache-2.0", _APACHE_HEADER
     yield "Apache-2.0", _APACHE_HEADER.partition("\n\n")[0]
     yield "MPL-2.0", _MPL_HEADER

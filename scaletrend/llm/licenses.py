@@ -1,22 +1,29 @@
 """Recognising licences by the digest of their canonical wording.
 
 The canonical form follows the SPDX matching guidelines: it ignores case, punctuation, white space, comment and list
-markers, copyright lines and equivalent spellings. Any other change of a word makes another digest, so a licence with
-an added or altered condition is never taken for the original.
+markers, copyright statements, the holder's name and equivalent spellings. It is made from the stream of words, so line
+breaks play no part. Any other change of a word makes another digest.
+
+A holder's name is the one place with free words. It ends at the first word that a sentence or a condition would need,
+so that an added condition stays in the text.
+
+``python -m scaletrend.llm.licenses FILE...`` prints the digest and length of licence files, for the built-in catalog.
 """
 
 import re
+import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from itertools import groupby
+from itertools import accumulate, groupby
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.llm.joins import broadcast_if_small
-from scaletrend.llm.license_texts import LONG_LICENSE_DIGESTS, known_wordings
+from scaletrend.llm.license_texts import LONG_LICENSES, known_wordings
 from scaletrend.llm.texts import per_document, per_text, whole_text
 from scaletrend.sources.scratch import materialize
 
@@ -52,90 +59,134 @@ _EQUIVALENTS = {
     "©": "copyright",
 }
 
+# Words with which sentences begin or conditions are stated, and which are therefore no part of a holder's name.
+_NOT_IN_A_NAME = """
+    all allowed any are as at be by can cannot commercial confidential copyright distributed do everyone except
+    forbidden if is it licence licenced license licensed may must never no non noncommercial nor not only permission
+    permitted prohibited proprietary redistribution released required reserved restricted see shall spdx this to under
+    unless use with without you
+""".split()
+
+_NAME_WORD = rf"(?!(?:{'|'.join(_NOT_IN_A_NAME)})\b)\w++"
+_SIGN, _YEAR = r"(?:copyright|\(c\)|©)", r"(?:\d{4}|year|yyyy)\b"
+_ADDRESS = r"(?:https?://|[\w.+-]++@)[\w./-]*\w"
+# The holder's name does not reach beyond a full stop, unless that follows an initial.
+_HOLDER = rf"(?:(?:[^\w.]|(?<=\W\w)\.)*+(?:{_ADDRESS}|{_NAME_WORD})){{0,10}}"
+_COPYRIGHT = re.compile(rf"{_SIGN}(?:[^\w(©]{{0,80}}+(?:{_SIGN}|{_YEAR}(?:[-–](?:\d\d|present)\b)?))++{_HOLDER}")
+_NAMED_HOLDER = re.compile(
+    rf"(?<=neither the name of )(?:copyright |{_NAME_WORD} ){{1,10}}(?=nor )"
+    rf"|(?<=is provided by )(?:copyright |{_NAME_WORD} ){{1,10}}(?=as is )"
+    rf"|(?<=in no event shall )(?:copyright |{_NAME_WORD} ){{1,10}}(?=be liable )"
+)
+_LIST_MARKER = re.compile(r"\s\(?(?:(\d{1,2})|[a-z]|[ivx]{2,4})[.)](?!\S)")
+_BEFORE_VERSION = re.compile(r"\b(?:version|v\.?|[al]?gpl|gfdl|[em]pl|apache|licen[cs]e)[^\w.:;]*\Z")
 _WORD = re.compile(r"[^\W_]+|[&©]")
-_LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
-_COPYRIGHT_LINE = re.compile(r"[^\w(©]*+(?:copyright\s*+(?:\(c\)|©)|(?:copyright|\(c\)|©)\W*+(?:\d{4}|year\b|yyyy\b))")
 _RESERVATION = "allrightsreserved"
 
 _PASSAGES = "passages array<struct<first_line: int, last_line: int, digest: binary>>"
 
 
+def canonical_text(text: str) -> str:
+    """A text's words run together, so that hyphens make no difference, without what does not belong to the terms."""
+    stream = _COPYRIGHT.sub(" ", unicodedata.normalize("NFKC", text).casefold())
+    words = _WORD.findall(_LIST_MARKER.sub(_unless_version, f" {stream}"))
+    wording = " ".join(map(_EQUIVALENTS.get, words, words))
+    if " nor " in wording or " as is " in wording or " liable " in wording:
+        wording = _NAMED_HOLDER.sub("", wording)
+    wording = wording.replace(" ", "")
+    # Beside other words, "All rights reserved" belongs to the copyright statement; alone, it is a notice.
+    return wording.replace(_RESERVATION, "") or wording
+
+
 def canonical_digest(text: str) -> bytes:
     """The SHA-256 of a text's canonical form."""
-    return _digest([_canonical_line(line) for line in text.split("\n")])
+    return _digest(canonical_text(text))
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """``(digest, license_id)`` of common licences, their standard headers and their usual one-line notices."""
-    known = {canonical_digest(text): license_id for license_id, text in known_wordings()}
-    known |= {bytes.fromhex(digest): license_id for digest, license_id in LONG_LICENSE_DIGESTS.items()}
-    return spark.createDataFrame(pa.table({"digest": list(known), "license_id": list(known.values())}))
+    """``(digest, length, license_id)`` of common licences, their standard headers and their usual one-line notices."""
+    wordings = {canonical_text(text): license_id for license_id, text in known_wordings()}
+    rows = [(_digest(wording), len(wording), license_id) for wording, license_id in wordings.items()]
+    rows += [(bytes.fromhex(digest), length, license_id) for digest, length, license_id in LONG_LICENSES]
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["digest", "length", "license_id"]))
 
 
 def catalog_of(licenses: DataFrame) -> DataFrame:
-    """``(digest, license_id)`` for rows of ``(license_id, text)``, such as the SPDX list or a firm's own terms."""
+    """``(digest, length, license_id)`` for rows of ``(license_id, text)``, such as the SPDX list or one's own terms."""
 
-    def digests(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"digest": pa.array(map(canonical_digest, texts.to_pylist()), pa.binary())}
+    def describe(texts: pa.Array) -> dict[str, pa.Array]:
+        wordings = list(map(canonical_text, texts.to_pylist()))
+        return {"digest": pa.array(map(_digest, wordings), pa.binary()), "length": pa.array(map(len, wordings))}
 
-    return licenses.select(per_text(whole_text(), digests, "digest binary")["digest"].alias("digest"), "license_id")
+    entries = licenses.select(per_text(whole_text(), describe, "digest binary, length long").alias("it"), "license_id")
+    return entries.select("it.*", "license_id")
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(doc_id, canonical_sha256, license_id, notices, license_ids)``: what the ``catalog`` knows of each text.
+    """``(doc_id, canonical_sha256, license_id, notices, license_ids, partial)``: what ``catalog`` knows of a text.
 
-    ``license_id`` is the licence that the entire text is, if any. Its paragraphs and lines are looked up in the same
-    way, and those that match are its ``notices``: ``(first_line, last_line, license_id)``, with lines counted from 1.
-    ``license_ids`` lists all of them once, in order. Only digests leave the scan, and only matches are shuffled.
+    ``license_id`` is the licence that the entire text is, if any. Its lines and runs of paragraphs are looked up in the
+    same way, and those that match are its ``notices``: ``(first_line, last_line, license_id)``, counted from 1.
+    ``license_ids`` lists all of them once, in order. They are ``partial`` if there is other text too, which may add
+    conditions. Only digests leave the scan, and only matches are shuffled.
 
-    A text that is null or has no words matches nothing. If licences share a digest, the first id in the alphabet
-    counts. Rows equal in id, null or not, and in canonical text give one row. Other columns are ignored, and an empty
-    table gives an empty result.
+    A text that is null or has no words matches nothing, and a very long one must fit in one task. If licences share a
+    digest, the first id in the alphabet counts. Rows equal in id, null or not, and in canonical text give one row.
+    Other columns are ignored, and an empty table gives an empty result.
     """
+    entries = catalog.where(F.col("length") > 0).groupBy("digest", "length")
+    worded = materialize(entries.agg(F.min("license_id").alias("license_id")))
+    # There are no more of these than the longest licence has letters.
+    lengths = worded.agg(F.collect_set("length")).first()[0]
 
     def digests(texts: pa.Array) -> dict[str, pa.Array]:
         passage = pa.struct({"first_line": pa.int32(), "last_line": pa.int32(), "digest": pa.binary()})
-        return {"passages": pa.array([list(_passages(text)) for text in texts.to_pylist()], pa.list_(passage))}
+        passages = [list(_passages(text, lengths)) for text in texts.to_pylist()]
+        return {"passages": pa.array(passages, pa.list_(passage))}
 
-    worded = catalog.where(F.col("digest") != F.lit(canonical_digest("")))
-    known = broadcast_if_small(materialize(worded.groupBy("digest").agg(F.min("license_id").alias("license_id"))))
+    known = broadcast_if_small(worded.drop("length"))
     hashed = per_document(docs, whole_text(), digests, _PASSAGES).withColumn("entire", F.col("passages")[0]["digest"])
     passages = hashed.select("doc_id", "entire", F.inline("passages"))
     is_entire = F.isnull("first_line")
     matches = passages.join(known, "digest", "left").where(is_entire | F.isnotnull("license_id"))
     notice = F.when(~is_entire, F.struct("first_line", "last_line", "license_id"))
-    return matches.groupBy("doc_id", F.lower(F.hex("entire")).alias("canonical_sha256")).agg(
+    found = matches.groupBy("doc_id", F.lower(F.hex("entire")).alias("canonical_sha256")).agg(
         F.min(F.when(is_entire, F.col("license_id"))).alias("license_id"),
         F.sort_array(F.collect_set(notice)).alias("notices"),
         F.sort_array(F.collect_set("license_id")).alias("license_ids"),
     )
+    return found.withColumn("partial", F.isnull("license_id") & (F.size("notices") > 0))
 
 
-def _passages(text: str) -> Iterator[tuple[int | None, int | None, bytes]]:
-    """The entire text, without line numbers, and then each line and each paragraph of several lines."""
-    lines = [_canonical_line(line) for line in text.split("\n")]
-    yield None, None, _digest(lines)
-    numbered = ((number, line) for number, line in enumerate(lines, 1) if line is not None)
-    for has_words, run in groupby(numbered, key=lambda item: bool(item[1])):
+def _passages(text: str, lengths: Sequence[int]) -> Iterator[tuple[int | None, int | None, bytes]]:
+    """The entire text, without line numbers, each line, and each run of paragraphs that has one of some ``lengths``."""
+    yield None, None, canonical_digest(text)
+    paragraphs = []
+    for has_words, run in groupby(enumerate(text.split("\n"), 1), key=lambda line: bool(_WORD.search(line[1]))):
         if has_words:
-            numbers, paragraph = zip(*run, strict=True)
-            yield from ((number, number, _digest([line])) for number, line in zip(numbers, paragraph, strict=True))
-            if len(paragraph) - paragraph.count(_RESERVATION) > 1:
-                yield numbers[0], numbers[-1], _digest(paragraph)
-
-
-def _canonical_line(line: str) -> str | None:
-    """A line's words run together, so that hyphens and wrapping make no difference; None for a copyright line."""
-    line = unicodedata.normalize("NFKC", line).casefold()
-    marker = _LIST_MARKER.match(line)
-    words = _WORD.findall(line, marker.end() if marker else 0)
-    canonical = "".join(map(_EQUIVALENTS.get, words, words))
-    if _COPYRIGHT_LINE.match(line):
-        return _RESERVATION if canonical.endswith(_RESERVATION) else None
-    return canonical
-
-
-def _digest(lines: list[str | None]) -> bytes:
-    """Beside other words, "All rights reserved" belongs to the copyright line; alone, it is a notice."""
-    wording = "".join(line for line in lines if line and line != _RESERVATION)
-    return sha256((wording or (_RESERVATION if _RESERVATION in lines else "")).encode()).digest()
+            numbers, lines = zip(*run, strict=True)
+            worded = {number: wording for number, wording in zip(numbers, map(canonical_text, lines)) if wording}
+            yield from ((number, number, _digest(wording)) for number, wording in worded.items())
+            if worded and (wording := canonical_text("\n".join(lines))) not in ("", _RESERVATION):
+                paragraphs.append((min(worded), max(worded), wording))
+
+    bounds = {at: nth for nth, at in enumerate(accumulate((len(wording) for *_, wording in paragraphs), initial=0))}
+    for start, first in bounds.items():
+        for end in bounds.keys() & [start + length for length in lengths]:
+            run = paragraphs[first : bounds[end]]
+            yield run[0][0], run[-1][1], _digest("".join(wording for *_, wording in run))
+
+
+def _unless_version(marker: re.Match) -> str:
+    is_version = marker[1] and _BEFORE_VERSION.search(marker.string, max(marker.start() - 200, 0), marker.start())
+    return marker[0] if is_version else " "
+
+
+def _digest(wording: str) -> bytes:
+    return sha256(wording.encode()).digest()
+
+
+if __name__ == "__main__":
+    for file in map(Path, sys.argv[1:]):
+        canonical = canonical_text(file.read_text(encoding="utf-8"))
+        print(f'("{_digest(canonical).hex()}", {len(canonical)}, "{file.name}"),')
