@@ -136,22 +136,24 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     Texts are copies if they are identical once every run of ASCII white space is one space; null counts as empty. Of
     each group exactly one row is ``kept``: that with the smallest id, null ids coming last, and of rows with equal ids
-    the first in storage. A repeated row is thus a copy like any other. Other columns are ignored, and an empty table
+    the first in storage. A repeated row is thus a copy like any other. A very long text is compared whole, and must fit
+    in one task. Files that land after ``docs`` was opened take no part. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    return _verdicts(ParquetRows.of(docs))
+    return _indexed(ParquetRows.of(docs))[1]
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that :func:`find_copies` keeps, with all their columns unchanged."""
-    source = ParquetRows.of(docs)
-    return source.without(_verdicts(source).where(~F.col("kept")))
+    source, verdicts = _indexed(ParquetRows.of(docs))
+    return source.without(verdicts.where(~F.col("kept")))
 
 
-def _verdicts(source: ParquetRows) -> DataFrame:
+def _indexed(source: ParquetRows) -> tuple[ParquetRows, DataFrame]:
+    """The verdicts on some rows, and where those are. If a file lands meanwhile, a copy of them is indexed instead."""
     index = CopyIndex(source, scratch_path(source.spark, "copies"))
     index.start().awaitTermination()
-    return index.verdicts()
+    return (source, index.verdicts()) if source.is_all_there_is() else _indexed(ParquetRows.copy_of(source.read()))
 
 
 def _session_with_disk_state(spark: SparkSession) -> SparkSession:

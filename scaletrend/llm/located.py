@@ -28,24 +28,39 @@ def precedence() -> Column:
 
 @dataclass(frozen=True)
 class ParquetRows:
-    """The rows in a Parquet file or folder. Files may be added, but never changed."""
+    """The rows in a Parquet file or folder. Files may be added, but never changed.
+
+    With a ``pinned`` scan, reads see only the files that there were when it was opened.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    pinned: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """The files of ``rows``: their own if they are a plain scan, or else a copy in the shared folder."""
+        """The files of ``rows``: their own if they are a plain scan of all there is under a path, or else a copy."""
         for path in _possible_roots(rows.inputFiles()):
-            if (source := cls(rows.sparkSession, path, rows.schema)).read().sameSemantics(rows):
+            if (source := cls(rows.sparkSession, path, rows.schema, rows)).is_all_there_is():
                 return source
+        return cls.copy_of(rows)
+
+    @classmethod
+    def copy_of(cls, rows: DataFrame) -> Self:
         path = scratch_path(rows.sparkSession, "rows")
         rows.write.parquet(path)
         return cls(rows.sparkSession, path, rows.schema)
 
+    def is_all_there_is(self) -> bool:
+        """Whether the path, listed anew as a stream lists it, holds just the rows that :meth:`read` gives."""
+        if self.pinned is None:
+            return True
+        listed = self._open()
+        return listed.sameSemantics(self.pinned) and set(listed.inputFiles()) == set(self.pinned.inputFiles())
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._open() if self.pinned is None else self.pinned
 
     def stream(self, session: SparkSession, files_per_batch: int | None) -> DataFrame:
         reader = session.readStream.schema(self.schema)
@@ -67,6 +82,9 @@ class ParquetRows:
         located = scan.select(locator(scan), F.struct("*").alias("row"))
         return located.join(locators, "locator", "anti").select("row.*")
 
+    def _open(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
 
 def _possible_roots(files: list[str]) -> list[str]:
     """The paths under which a plain scan of ``files`` would have been opened."""

@@ -111,3 +111,18 @@ def test_a_plain_scan_is_streamed_in_place_and_anything_else_from_a_copy(spark,
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert find_copies(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("moment", ["before", "during", "after"])
+def test_a_file_that_lands_later_changes_no_result(spark, tmp_path, monkeypatch, moment):
+    def land(when):
+        if when == moment:
+            pq.write_table(pa.table({"doc_id": [1], "text": ["five"]}), tmp_path / "part-1")
+
+    pq.write_table(pa.table({"doc_id": [5, 6], "text": ["five", "six"]}), tmp_path / "part-0")
+    docs, start = spark.read.parquet(str(tmp_path)), CopyIndex.start
+    monkeypatch.setattr(CopyIndex, "start", lambda index: land("during") or start(index))
+    land("before")
+    kept = drop_copies(docs)
+    land("after")
+    assert rows_of(kept, "doc_id") == [(5,), (6,)]
