@@ -172,8 +172,9 @@ class BytePairCodec(TaskCached):
 def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """``(doc_id, ids)``, and with ``round_trip`` also the ``text`` that the ids decode to. Nothing is shuffled.
 
-    A null or empty text has no ids. Every row is encoded on its own, also if its id is null or repeated. Other columns
-    are ignored, and an empty table gives an empty result.
+    A null or empty text has no ids. A very long text takes linear time, and must fit in one task with its ids. Every
+    row is encoded on its own, also if its id is null or repeated. Other columns are ignored, and an empty table gives
+    an empty result.
     """
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:

@@ -22,7 +22,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Every row gets a result,
     null ids included. Rows equal in id and text count as one document, and so does a document that repeats a line.
-    Other columns are ignored, and an empty table gives an empty result.
+    A very long text must fit in one task, with its list of lines. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     texts = docs.select(F.struct("doc_id", F.xxhash64(whole_text()).alias("hash")).alias("document"), _lines())
     keyed = texts.select("document", F.posexplode("lines").alias("position", "line"))

@@ -60,7 +60,8 @@ def score_documents(docs: DataFrame, pieces: PieceModel, counts: WordCounts) ->
     smoothed ``counts``; ``n_known`` of the tokens have a count.
 
     A null or blank text is just its end. Every row is scored on its own, also if its id is null or repeated. Other
-    columns are ignored, and an empty table gives an empty result. If nothing was counted, no token is known.
+    columns are ignored, and an empty table gives an empty result. If nothing was counted, no token is known. A very
+    long text is scored whole and must fit in one task; a run of one sign in it is slow, at about 100 kB a second.
     """
     prior = pieces.vocabulary.size * np.exp(pieces.log_probs)
     both, common = pieces.beside(reestimate(pieces, counts.table, prior)), counts.common

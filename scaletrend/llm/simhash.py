@@ -44,7 +44,8 @@ def near_copy_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Null, empty and blank texts all
     have the fingerprint zero and are linked like any others. Every row gets a result, repeated rows and rows that share
     an id included; a row with a null id links others too, and ``component_id`` is null only if a group has no id at
-    all. Other columns are ignored, and an empty table gives an empty result.
+    all. A very long text is hashed whole, and must fit in one task. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     rows = docs.select("doc_id", simhash(whole_text(), shingle_words))
     grouped = with_least_of_group(rows, F.col("doc_id"), max_distance)

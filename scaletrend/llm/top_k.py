@@ -40,7 +40,8 @@ class _Index(NamedTuple):
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector)`` with ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
-    Rows are left out if their embedding is null, or holds a null, NaN or infinity.
+    Rows are left out if their embedding is null, or holds a null, NaN or infinity. A component too large for a long
+    becomes the nearest long.
     """
     values = F.col("embedding").cast("array<double>")
     finite = embeddings.where(F.forall(values, lambda x: F.abs(x) < float("inf")))
