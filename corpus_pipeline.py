@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: language ID, exact dedup, near-dedup and best-fit packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-rows that they keep with every column unchanged, whatever further columns there are. An empty table stays empty.
+rows that they keep with every column unchanged, whatever further columns there are. An empty table stays empty. A
+very long text is taken whole by every stage, and must fit in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from scaletrend.sources.scratch import scratch_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those for which no language is more likely than not.
+    """Drop texts that are null, have no letter or fit no learned language, and those whose language is in doubt.
 
-    The languages are learned from the labels in ``docs``; a row without a label is judged like any other. If there is
-    no label to learn from, every text with a letter stays.
+    The languages are learned from the labels in ``docs``; a row without a label is judged like any other, and so is a
+    repeated one. If there is no label to learn from, or no column ``lang``, every text with a letter stays.
     """
     return language_id.keep_identified(docs, queries.language_model(docs), min_score=0.5)
 
