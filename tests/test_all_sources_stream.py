@@ -1,26 +1,18 @@
 """One stream of all sources against a plain version that applies one delivery at a time."""
 
-import json
-import math
 from collections import defaultdict
-from datetime import UTC, date, datetime, timedelta
-from itertools import count
 from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scaletrend import Clock, schemas
+from scaletrend import Clock
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.operators.skew import HOT_ROWS_SETTING
 from scaletrend.plans import streams
-from scaletrend.plans.inputs_sql import PAYLOADS
-from scaletrend.sources.snapshot import SNAPSHOT_CLOCK, table_path
 from scaletrend.streaming.ingest import stream_all_sources
 from tests.builders import (
     Site,
-    arrow_table,
     at,
     day,
     entry,
@@ -32,71 +24,8 @@ from tests.builders import (
     summary_row,
     write_snapshot,
 )
-from tests.compare import assert_same_rows, run_sql
-
-NOW, TODAY = SNAPSHOT_CLOCK.now, SNAPSHOT_CLOCK.today
-COLUMNS = ["subject_id", "doc_id", "date", "weight", "body_fat", "source", "entry_seq"]
-
-
-class Account:
-    def __init__(self):
-        self.rows, self.entries = {}, set()
-        self.markers = {"summary": date(2025, 1, 1), "group": TODAY - timedelta(days=300)}
-
-    def summary(self, payloads):
-        accepted = [p for p in payloads if p["weight"] is not None and self.markers["summary"] <= p["date"] <= TODAY]
-        for payload in accepted:
-            if all(row["weight"] != payload["weight"] for row in self._on(payload["date"])):
-                self._append(payload | {"source": "summary"})
-            self.markers["summary"] = max(self.markers["summary"], payload["date"])
-
-    def group(self, copies):
-        start = datetime.combine(self.markers["group"], datetime.min.time(), UTC).timestamp()
-        for step in filter(None, copies[0]["measuregrps"] or []):
-            measures = (m for m in step["measures"] or [] if m and None not in m.values())
-            amounts = {m["type"]: m["value"] * float(f"1e{m['unit']}") for m in measures}
-            if 1 in amounts and step["date"] is not None and start <= step["date"] <= NOW.timestamp():
-                when = datetime.fromtimestamp(step["date"], UTC).date()
-                self.rows[f"{when}"] = dict(date=when, weight=amounts[1], body_fat=amounts.get(6), source="group")
-                self.markers["group"] = max(self.markers["group"], when)
-
-    def manual(self, copies):
-        weight, fat, number = (copies[0][name] for name in ("weight", "body_fat", "entry_seq"))
-        if number not in self.entries and 30 <= (weight or 0) <= 200 and 0 <= (fat or 0) <= 100:
-            values = {"weight": round(weight, 2), "body_fat": round(fat, 1) if fat else None, "entry_seq": number}
-            self._append(values | {"date": copies[0]["date"] or TODAY, "source": "manual"})
-
-    def _on(self, when):
-        return [row for row in self.rows.values() if row["date"] == when]
-
-    def _append(self, row):
-        ids = (f"{row['date']}_{n}" for n in count(len(self._on(row["date"])) + 1))
-        self.rows[next(doc_id for doc_id in ids if doc_id not in self.rows)] = row
-
-
-def one_at_a_time(data_dir):
-    def rows(name):
-        return pq.read_table(table_path(data_dir, name)).to_pylist()
-
-    accounts, deliveries, listed = defaultdict(Account), defaultdict(list), {s["subject_id"] for s in rows("subjects")}
-    for row in rows("measurements"):
-        accounts[row["subject_id"]].rows[row["doc_id"]] = row
-        accounts[row["subject_id"]].entries.add(row["entry_seq"])
-    for marker in rows("sync_markers"):
-        if marker["last_date"]:
-            accounts[marker["subject_id"]].markers[marker["source"]] = marker["last_date"]
-    payloads = run_sql(f"WITH {PAYLOADS} FROM payloads", data_dir).to_pylist()
-    for rank, records in enumerate([payloads, rows("group_feed"), rows("manual_entries")]):
-        for record in records:
-            if rank == 2 or record["subject_id"] in listed:
-                deliveries[record["subject_id"], record.get("fetch_seq", record.get("entry_seq")), rank].append(record)
-    for (who, _, rank), records in sorted(deliveries.items()):
-        (Account.summary, Account.group, Account.manual)[rank](accounts[who], records)
-
-    log = [row | {"subject_id": who, "doc_id": key} for who, held in accounts.items() for key, row in held.rows.items()]
-    for row in log:
-        row |= {name: None for name in ("weight", "body_fat") if not math.isfinite(row[name] or 0)}
-    return arrow_table(schemas.MEASUREMENTS, log).select(COLUMNS)
+from tests.compare import assert_same_rows
+from tests.plain_deliveries import one_at_a_time
 
 
 @pytest.fixture(scope="module")
@@ -121,13 +50,9 @@ def crowded_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("crowded"), **tables)
 
 
-@pytest.mark.parametrize(
-    ("snapshot", "hot_rows"), [("sample_dir", 50_000), ("awkward_dir", 50_000), ("crowded_dir", 8)]
-)
-def test_a_batch_is_its_deliveries_one_at_a_time(spark, request, spark_settings, snapshot, hot_rows):
-    data_dir = request.getfixturevalue(snapshot)
-    with spark_settings({HOT_ROWS_SETTING: str(hot_rows)}):
-        assert_same_rows(streams.stream_all_sources(spark, data_dir), one_at_a_time(data_dir))
+def test_a_batch_is_its_deliveries_one_at_a_time_on_hot_days_and_others(spark, crowded_dir, spark_settings):
+    with spark_settings({HOT_ROWS_SETTING: "8"}):
+        assert_same_rows(streams.stream_all_sources(spark, crowded_dir), one_at_a_time(crowded_dir))
 
 
 def test_a_stop_at_every_write_ends_like_an_uninterrupted_run(spark, tmp_path):
@@ -141,7 +66,7 @@ def test_a_stop_at_every_write_ends_like_an_uninterrupted_run(spark, tmp_path):
         folders = (
             site.land("summary", *summaries, summary_row("a", 3, 0, weight=81000)),
             site.land("group", response("a", 2, group(at(0, 8), (1, 82, 0)))),
-            site.land("entries", entry("a", 2, 0, 86.0), entry("a", 4, None, 85.0), json.dumps("a made-up bad line")),
+            site.land("entries", entry("a", 2, 0, 86.0), entry("a", 4, None, 85.0), "a made-up bad line"),
         )
 
         def run(now):

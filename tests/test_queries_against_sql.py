@@ -1,4 +1,4 @@
-"""Every query is run on three snapshots and, where SQL can state its result, compared with that SQL in DuckDB."""
+"""Every query is run on three snapshots and compared with its SQL in DuckDB or a plain version, if it has one."""
 
 import importlib
 import importlib.util
@@ -8,10 +8,13 @@ import pytest
 
 from scaletrend.plans.catalog import QUERIES
 from tests.compare import assert_same_rows, run_sql
+from tests.plain_deliveries import one_at_a_time
 
 # Sums of squares lose about half their digits when a fit is nearly perfect.
 TOLERANCES = {"linear_fit": 1e-6, "trend_breakpoint": 1e-6}
 
+PLAIN_VERSIONS = {"stream_all_sources": one_at_a_time}
+
 
 def statement(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -42,3 +45,5 @@ def test_query(results, request, name, snapshot):
         assert result.num_rows > 0
     if sql := statement(name):
         assert_same_rows(result, run_sql(sql, request.getfixturevalue(snapshot)), TOLERANCES.get(name, 1e-9))
+    elif name in PLAIN_VERSIONS:
+        assert_same_rows(result, PLAIN_VERSIONS[name](request.getfixturevalue(snapshot)))
