@@ -53,7 +53,7 @@ def test_a_very_long_word_neither_underflows_nor_depends_on_the_window():
     word = pa.array(["abaab" * 2_000])
     whole, in_stretches = (log_likelihoods(VOCABULARY, word, LOG_PROBS, window) for window in (100_000, 300))
     assert np.isfinite(whole).all() and in_stretches == pytest.approx(whole)
-    whole, in_stretches = (expected_uses(VOCABULARY, word, np.ones(1), LOG_PROBS[:, 0], size) for size in (100_000, 301))
+    whole, in_stretches = (expected_uses(VOCABULARY, word, np.ones(1), LOG_PROBS[:, 0], n) for n in (100_000, 301))
     assert in_stretches == pytest.approx(whole, rel=1e-9)
 
 

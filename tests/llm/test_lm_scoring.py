@@ -1,3 +1,4 @@
+import struct
 import zlib
 from collections import Counter
 from math import log, log10
@@ -8,7 +9,7 @@ import pytest
 from scaletrend.llm import queries
 from scaletrend.llm.lattice import END_PIECE, Vocabulary
 from scaletrend.llm.lm_scoring import count_corpus, score_documents
-from scaletrend.llm.piece_model import PieceModel
+from scaletrend.llm.piece_model import PieceModel, read_piece_model
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 
 BYTES = [bytes([byte]) for byte in range(256) if not 9 <= byte <= 13]
@@ -75,3 +76,42 @@ def test_with_nothing_counted_no_token_is_known_and_an_empty_table_stays_empty(s
     counts = count_corpus(empty)
     assert rows_of(score_documents(documents(spark, ["one"]), MODEL, counts), *BASELINE) == [(0, 2, 0, 0, 0)]
     assert score_documents(empty, MODEL, counts).collect() == []
+
+
+def unigram_file(scores: dict[str, float]) -> bytes:
+    """A made-up SentencePiece unigram model in the wire format: each piece with its score and type."""
+    typed = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    entries = (
+        bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        for piece, score, kind in typed
+    )
+    return b"".join(bytes([0x0A, len(entry)]) + entry for entry in entries)
+
+
+def test_both_scores_on_a_unigram_file_match_listing_every_segmentation(spark, tmp_path):
+    scores = {"▁": -2.5, "k": -3.25, "a": -1.75, "ka": -2.125, "▁ka": -1.5, "ak": -4.5}
+    (tmp_path / "unigram.model").write_bytes(unigram_file(scores))
+    weights = dict.fromkeys([END_PIECE, *BYTES], np.exp(-4.5))
+    weights |= {piece.replace("▁", " ").encode(): np.exp(score) for piece, score in scores.items()}
+
+    def shares(amounts):
+        return {key: amount / sum(amounts.values()) for key, amount in amounts.items()}
+
+    def paths(rest, probabilities):
+        starts = [piece for piece in probabilities if rest.startswith(piece)]
+        tails = {piece: paths(rest[len(piece) :], probabilities) for piece in starts}
+        found = {(piece, *tail): probabilities[piece] * p for piece in starts for tail, p in tails[piece].items()}
+        return found if rest else {(): 1.0}
+
+    texts = ["kaka ak", "KA z", ""]
+    spelled = ["".join(f" {word}" for word in text.lower().split()).encode() + END_PIECE for text in texts]
+    given = shares(weights)
+    uses = {piece: len(given) * probability for piece, probability in given.items()}
+    for path, share in (item for text in spelled for item in shares(paths(text, given)).items()):
+        for piece in path:
+            uses[piece] += share
+    expected = [[log10(sum(paths(text, model).values())) for model in (given, shares(uses))] for text in spelled]
+
+    docs = documents(spark, texts)
+    scored = score_documents(docs, read_piece_model(str(tmp_path / "unigram.model")), count_corpus(docs))
+    assert np.array(rows_of(scored, "doc_id", "score", "adapted_score"))[:, 1:] == pytest.approx(np.array(expected))

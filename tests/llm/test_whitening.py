@@ -19,7 +19,7 @@ def query_on(spark, folder, embeddings, ids=None):
     columns = {
         "vec_id": pa.array(range(len(embeddings)) if ids is None else ids, pa.int64()),
         "embedding": pa.array(embeddings, pa.list_(pa.float32())),
-        **{name: pa.array(["noise"] * len(embeddings), pa.string()) for name in ("vector", "whitened", "n", "position")},
+        **{name: pa.array(["noise"] * len(embeddings), pa.string()) for name in ("vector", "whitened", "position")},
     }
     pq.write_table(pa.table(columns), table_path(str(folder), "embeddings"))
     return queries.whitened_embeddings(spark, str(folder))
