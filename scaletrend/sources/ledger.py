@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scaletrend.operators.bloom import bloom_prefilter
-from scaletrend.operators.skew import lookup_join
+from scaletrend.operators.skew import hot_keys, salted_join
 from scaletrend.sources.layout import MAX_NAMED, any_of, covering_ranges, of_subjects
 from scaletrend.sources.scratch import Stage, observed
 from scaletrend.sources.table import Table
@@ -45,9 +45,10 @@ class Ledger(Table):
         if (later := self._unraised() if later_heads is None else later_heads) is not None:
             heads = self._highest(heads.union(later.select(heads.columns)))
         number = F.col(self.number)
-        keys = deliveries.select(heads.columns).distinct()
-        below = lookup_join(keys, heads.toDF(*self.sender, "head"), self.sender).where(number <= F.col("head"))
-        suspects, count, least, most = observed(stage, below.drop("head"), F.count("*"), F.min(number), F.max(number))
+        keys, hot = deliveries.select(heads.columns).distinct(), hot_keys(deliveries, self.sender)
+        placed = salted_join(keys, heads.toDF(*self.sender, "head"), self.sender, hot, [self.number])
+        below = placed.where(number <= F.col("head")).drop("head")
+        suspects, count, least, most = observed(stage, below, F.count("*"), F.min(number), F.max(number))
         if not count:
             return self.read().limit(0)
         pushed = self._naming(suspects) if count <= MAX_NAMED else number.between(least, most)

@@ -41,7 +41,9 @@ def observed(stage: Stage, rows: DataFrame, *aggregates: Column) -> tuple:
     return staged, *observation.get.values()
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, by: str | None = None, **options: str) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, by: str | None = None, **options: str
+) -> DataFrame:
     rows.write.options(**options).parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -62,7 +62,7 @@ def test_a_batch_sync_reads_a_head_a_subject_and_no_history(spark, site, meter):
 
 
 @pytest.mark.parametrize("named", [0, 250], ids=["bloom filter alone", "pushed filters too"])
-def test_entries_shuffle_no_submission_history_and_late_copies_are_still_skipped(spark, site, meter, monkeypatch, named):
+def test_entries_shuffle_no_history_and_late_copies_are_still_skipped(spark, site, meter, monkeypatch, named):
     monkeypatch.setattr(ledger, "MAX_NAMED", named)
     site.store.submissions.append(history(spark, 500).where("number % 100 <> 3").toDF(*schemas.SUBMISSIONS.names))
     site.store.update_ledgers()

@@ -98,7 +98,8 @@ def test_a_refresh_reads_nothing_of_the_log_but_the_changes(spark, site, meter):
     with meter() as usage:
         changes = refresh_daily(spark, site.store_path)
     assert usage.rows["measurements"] == 3
-    assert tuples(changes, "subject_id", "date", "weight") == [("s1", START, 81), ("s2", START, None), ("s2", day(1), 75)]
+    expected = [("s1", START, 81), ("s2", START, None), ("s2", day(1), 75)]
+    assert tuples(changes, "subject_id", "date", "weight") == expected
 
 
 def test_forcing_one_subject_prunes_the_log_and_newcomers_are_still_found(spark, site, meter):
