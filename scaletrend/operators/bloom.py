@@ -14,7 +14,12 @@ _BITS_PER_KEY = 5
 
 
 def bloom_prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """All ``rows`` that equal one of the ``keys`` in the latter's columns, and a few others.
+    """All ``rows`` that equal one of the ``keys`` in the latter's columns, and a few others."""
+    return bloom_split(rows, keys, key_count)[0]
+
+
+def bloom_split(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may equal one of the ``keys``, and the rest, which certainly do not.
 
     This is a blocked Bloom filter: a key's hash chooses one word and some bits in it, so a test is one lookup.
     """
@@ -23,4 +28,5 @@ def bloom_prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFra
     places = (F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "semi"), rows.join(F.broadcast(words), passes, "anti")

@@ -18,6 +18,8 @@ class Usage:
     rows: Counter = field(default_factory=Counter)
     scans: dict[str, list[dict]] = field(default_factory=dict)
     shuffled: int = 0
+    shuffled_bytes: int = 0
+    input_rows: int = 0
 
 
 @contextmanager
@@ -46,6 +48,8 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Usage]:
                 table_of |= {m["accumulatorId"]: table[1] for m in node["metrics"] if m["name"].endswith("output rows")}
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             usage.shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            usage.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            usage.input_rows += event["Task Metrics"]["Input Metrics"]["Records Read"]
             for update in event["Task Info"]["Accumulables"]:
                 if update.get("Name") == "number of output rows":
                     updates[update["ID"]] += int(update["Update"])
