@@ -140,7 +140,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     in one task. Files that land after ``docs`` was opened take no part. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    return _indexed(ParquetRows.of(docs))[1]
+    return _indexed(ParquetRows.of(docs, ["doc_id", "text"]))[1]
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

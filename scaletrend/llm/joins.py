@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scaletrend.operators.bloom import bloom_prefilter, bloom_split
 from scaletrend.operators.skew import HotKeys, hot_key_parts, salted_join
 from scaletrend.sources.scratch import Stage, materialize
 
@@ -34,6 +35,26 @@ def stored_hot_keys(
     return None if largest.isEmpty() else HotKeys(keys, F.broadcast(largest))
 
 
+def pick_listed(wide_rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Join a scan to a stored, narrow list. If that is too long to broadcast, only likely matches are shuffled."""
+    if (count := listed.count()) <= BROADCAST_ROWS:
+        return wide_rows.join(F.broadcast(listed), key)
+    return bloom_prefilter(wide_rows, listed.select(key), count).join(listed, key)
+
+
+def drop_listed(wide_rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows of a scan whose unique ``key`` is not in a stored list of keys.
+
+    If the list is too long to broadcast, the rows that its Bloom filter clears pass by without a shuffle. Those that it
+    suspects wrongly are found from the keys alone and picked out afterwards, so dropped rows need not travel either.
+    """
+    if (count := listed.count()) <= BROADCAST_ROWS:
+        return wide_rows.join(F.broadcast(listed), key, "anti")
+    suspects, cleared = bloom_split(wide_rows, listed, count)
+    spared = materialize(suspects.select(key).join(listed, key, "anti"))
+    return cleared.unionByName(pick_listed(wide_rows, spared, key))
+
+
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     """Mark stored rows for broadcast if they are few enough; otherwise their join is a shuffle."""
     return F.broadcast(narrow_rows) if narrow_rows.count() <= BROADCAST_ROWS else narrow_rows

@@ -1,5 +1,6 @@
 """Rows addressed by file and position, which tells them apart even where ids are null or repeated."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
@@ -8,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scaletrend.llm.joins import broadcast_if_small
+from scaletrend.llm.joins import drop_listed, pick_listed
 from scaletrend.sources.files import literal_path
 from scaletrend.sources.scratch import materialize, scratch_path
 
 LOCATOR = "struct<file: string, row: long>"
 
+# Files are hashed into this many classes, which bounds the filter that tells a scan what to skip.
+FILE_CLASSES = 1 << 16
+
 
 def locator(scan: DataFrame) -> Column:
     """Where each row of a Parquet scan is stored."""
@@ -30,21 +34,23 @@ def precedence() -> Column:
 class ParquetRows:
     """The rows in a Parquet file or folder. Files may be added, but never changed.
 
-    With a ``pinned`` scan, reads see only the files that there were when it was opened.
+    With a ``pinned`` scan, reads see only the files that there were when it was opened. In a ``partitioned`` folder,
+    subfolders named ``column=value`` supply some of the columns.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     pinned: DataFrame | None = None
+    partitioned: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """The files of ``rows``: their own if they are a plain scan of all there is under a path, or else a copy."""
-        for path in _possible_roots(rows.inputFiles()):
-            if (source := cls(rows.sparkSession, path, rows.schema, rows)).is_all_there_is():
+    def of(cls, rows: DataFrame, needed: Sequence[str] = ("*",)) -> Self:
+        """The files of ``rows`` if they are a plain scan of a whole path, or else a copy of the ``needed`` columns."""
+        for path, partitioned in _possible_roots(rows).items():
+            if (source := cls(rows.sparkSession, path, rows.schema, rows, partitioned)).is_all_there_is():
                 return source
-        return cls.copy_of(rows)
+        return cls.copy_of(rows.select(*needed))
 
     @classmethod
     def copy_of(cls, rows: DataFrame) -> Self:
@@ -66,29 +72,43 @@ class ParquetRows:
         reader = session.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.partitioned:
+            return reader.parquet(self.path)
         # A stream takes a single file only if a pattern names it.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return reader.parquet(parent + slash + "{" + name.replace(",", r"\,") + "}")
 
     def fetch(self, requests: DataFrame, content: Column) -> DataFrame:
-        """Add the ``content`` at each ``locator`` of the stored ``requests``, reading only the files that they name."""
-        files = requests.agg(F.collect_set("locator.file")).first()[0]
-        scan = self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(file)) for file in files))
-        return scan.select(locator(scan), content).join(broadcast_if_small(requests), "locator")
+        """Add the ``content`` at each ``locator`` of the stored ``requests``.
+
+        A file is opened only if a request names it, or another file of its class.
+        """
+        file_class = f"pmod(hash(locator.file), {FILE_CLASSES})"
+        named = requests.agg(F.collect_set(F.expr(file_class))).first()[0]
+        scan, is_named = self._open(), f"{file_class} IN ({', '.join(map(str, named))})" if named else "false"
+        return pick_listed(scan.select(locator(scan), content).where(is_named), requests, "locator")
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """All rows, unchanged, but those at an ``unwanted`` ``locator``."""
-        scan, locators = self.read(), broadcast_if_small(materialize(unwanted.select("locator")))
+        scan = self.read()
         located = scan.select(locator(scan), F.struct("*").alias("row"))
-        return located.join(locators, "locator", "anti").select("row.*")
+        return drop_listed(located, materialize(unwanted.select("locator")), "locator").select("row.*")
 
     def _open(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def _possible_roots(files: list[str]) -> list[str]:
-    """The paths under which a plain scan of ``files`` would have been opened."""
-    uris = [unquote(files[0])] if len(files) == 1 else []
-    if len(files) > 1 or any("/part-" in file for file in files):
-        uris.append(unquote(files[0]).rpartition("/")[0])
-    return list(dict.fromkeys(path for uri in uris for path in (uri, uri.removeprefix("file://"))))
+def _possible_roots(rows: DataFrame) -> dict[str, bool]:
+    """The paths under which ``rows`` would have been opened as a plain scan, and whether each is partitioned."""
+    if not (files := rows.inputFiles()):
+        return {}
+    file = unquote(files[0])
+    uris, folder = {file: False} if len(files) == 1 else {}, file.rpartition("/")[0]
+    if len(files) > 1 or "/part-" in file:
+        uris[folder] = False
+    while folder.rpartition("/")[2].startswith(tuple(f"{name}=" for name in rows.columns)):
+        folder = folder.rpartition("/")[0]
+        # Under a path that looks like a pattern, a stream finds no partition columns.
+        if literal_path(folder) == folder:
+            uris[folder] = True
+    return {literal_path(path): split for uri, split in uris.items() for path in (uri, uri.removeprefix("file://"))}
