@@ -4,6 +4,8 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
+from math import inf
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,9 @@ STRETCH = 100_000
 
 WHITE_SPACE = re.compile(rb"\s")
 
+# About what an entry takes in a dictionary's own table.
+_SLOT_BYTES = 48
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null as the empty text."""
@@ -78,15 +83,21 @@ class TaskCached:
 
 
 class Memo(dict):
-    """``memo[key]`` is ``compute(key)``. Short keys are remembered, and all are forgotten when there are too many."""
+    """``memo[key]`` is ``compute(key)``. Short keys are remembered, and all are forgotten when there is no room."""
 
-    def __init__(self, compute: Callable, max_entries: int = 600_000, max_key_length: int = 48) -> None:
+    def __init__(
+        self, compute: Callable, max_entries: int = 600_000, max_key_length: int = 48, max_bytes: float = inf
+    ) -> None:
         self._compute, self._max_entries, self._max_key_length = compute, max_entries, max_key_length
+        self._max_bytes = self._room = max_bytes
 
     def __missing__(self, key):
         value = self._compute(key)
         if len(key) <= self._max_key_length:
-            if len(self) >= self._max_entries:
+            size = getsizeof(key) + getsizeof(value) + _SLOT_BYTES
+            if len(self) >= self._max_entries or size > self._room:
                 self.clear()
+                self._room = self._max_bytes
             self[key] = value
+            self._room -= size
         return value

@@ -92,11 +92,11 @@ class FileTokenizer(TaskCached):
             spelled = stem if stem.isascii() else codecs.charmap_decode(stem.encode(), "strict", spelling)[0]
             return pack_ids([token.id for token in tokenize(spelled)])
 
-        return Memo(encode_stem, max_entries=500_000)
+        return Memo(encode_stem, max_bytes=48 << 20)
 
     @cached_property
     def _other_words(self) -> Memo:
-        return Memo(self._encode, max_entries=200_000)
+        return Memo(self._encode, max_bytes=16 << 20)
 
 
 def _look_up(memo: Memo, words: pa.Array) -> pa.Array:

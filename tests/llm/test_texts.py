@@ -54,3 +54,10 @@ def test_the_routines_load_where_the_package_is_not_installed():
     routines = CODEC, FileTokenizer, LanguageModel, DualTreeSearch, canonical_digest, simhash._fingerprint
     load = "import pickle, sys; sys.modules['scaletrend'] = None; pickle.load(sys.stdin.buffer)[0].encode('text')"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(routines), check=True)
+
+
+def test_a_memo_of_large_values_stays_within_its_bytes():
+    memo = Memo(lambda key: key * 1_000, max_bytes=50_000)
+    for key in map(str, range(500)):
+        assert memo[key] == key * 1_000 and key in memo
+        assert sum(map(len, memo.values())) <= 50_000
