@@ -3,13 +3,18 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
 rows that they keep with every column unchanged, whatever further columns there are. An empty table stays empty. A
 very long text is taken whole by every stage, and must fit in one task.
+
+Unless the session sets a size for Arrow batches, the stages set it to that of the blocks in which Python takes texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scaletrend.llm import exact_dedup, language_id, packing, queries, simhash
+from scaletrend.llm.texts import BLOCK_BYTES
 from scaletrend.sources.scratch import scratch_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit no learned language, and those whose language is in doubt.
@@ -17,6 +22,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The languages are learned from the labels in ``docs``; a row without a label is judged like any other, and so is a
     repeated one. If there is no label to learn from, or no column ``lang``, every text with a letter stays.
     """
+    _limit_batches(spark)
     return language_id.keep_identified(docs, queries.language_model(docs), min_score=0.5)
 
 
@@ -27,11 +33,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose SimHashes are linked by steps of at most 4 bits, keep one row: that with the smallest id."""
+    _limit_batches(spark)
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's token ``ids`` a place in a sequence of 4,096, in several pieces if they are more than that."""
+    _limit_batches(spark)
     packed = packing.pack_pieces(queries.training_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
@@ -51,3 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A task holds several copies of its batch outside the heap, and a batch larger than a block saves no work."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
