@@ -32,3 +32,10 @@ def test_the_sample_corpus_ends_in_full_sequences_without_copies(spark, sample_d
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stage_keeps_the_batch_size_that_the_session_sets(spark, sample_dir, spark_settings):
+    setting, docs = "spark.sql.execution.arrow.maxBytesPerBatch", spark.sql("SELECT 1L AS doc_id, 'word' AS text")
+    with spark_settings({setting: "1024"}):
+        assert corpus_pipeline.keep_identified_languages(spark, docs, sample_dir).count() == 1
+        assert spark.conf.get(setting) == "1024"
