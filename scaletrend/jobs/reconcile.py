@@ -78,7 +78,7 @@ def reconcile(store: Store, subjects: DataFrame, run: Run) -> None:
 
         def account(expect) -> DataFrame:
             expected = expect(store, run, stage)
-            _verify(store, expected)
+            _verify(store, expected, store.quarantined_after(run.versions["quarantine"]))
             return _tally(expected)
 
         sources = (partial(_of_feed, SummarySync, subjects), partial(_of_feed, GroupSync, subjects), _of_entries)
@@ -119,7 +119,7 @@ def _of_entries(store: Store, run: Run, stage: Stage) -> _Expectation:
     return _Expectation(MANUAL, batch.items.distinct(), stage(batch.rejections), rows, batch.days, unaccounted)
 
 
-def _verify(store: Store, expected: _Expectation) -> None:
+def _verify(store: Store, expected: _Expectation, quarantined: DataFrame) -> None:
     def not_there_once(place: str, wanted: DataFrame, stored: DataFrame, key: list[str], item: list[str]) -> DataFrame:
         copies = stored.where(F.col("source") == expected.source).join(wanted, key, "semi").groupBy(key).count()
         counted = wanted.join(copies, key, "left").withColumn("copies", F.zeroifnull("count"))
@@ -128,9 +128,7 @@ def _verify(store: Store, expected: _Expectation) -> None:
 
     origin = ["subject_id", "entry_seq" if expected.source == MANUAL else "fetch_seq", "date", "weight"]
     in_log = not_there_once("log", expected.rows, store.scan_dates(expected.days), origin, origin)
-    in_quarantine = not_there_once(
-        "quarantine", expected.records, store.quarantine.read(), ["record_id"], ["subject_id", "item_id"]
-    )
+    in_quarantine = not_there_once("quarantine", expected.records, quarantined, ["record_id"], ["subject_id", "item_id"])
     dropped = expected.unaccounted.select(F.to_json(F.struct(F.lit("no table").alias("in"), "*")))
     if faults := in_log.union(in_quarantine).union(dropped).take(_EXAMPLES):
         examples = ", ".join(fault for (fault,) in faults)

@@ -98,6 +98,10 @@ class Store:
         """At least the daily means of some ``days`` since 1970."""
         return self.daily.read(_months_of(days), narrow=lambda scan: scan.where(around_days(days)))
 
+    def quarantined_after(self, version: int) -> DataFrame:
+        """At least the current quarantine records that were written after ``version``. Older files are skipped."""
+        return self.quarantine.read(narrow=lambda scan: scan.where(F.col("segment") > version))
+
     def replace_readings(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Upsert log rows that tell whether they have ``replaced`` one, and its ``stored`` values; return them.
 

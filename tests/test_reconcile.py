@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.jobs import feeds, manual
 from scaletrend.jobs.reconcile import ReconciliationError, reconcile_sync_run
+from scaletrend.schemas import QUARANTINE
 from scaletrend.sources.table import Table
 from tests.builders import CLOCK, at, entry, group, reading, response, subject, summary_row, tuples
 
@@ -69,3 +70,16 @@ def test_a_reading_that_the_sync_itself_drops_is_not_taken_for_skipped(spark, si
     landed = (site.land(of, record) if of == source else site.path("nothing") for of in ("summary", "group", "manual"))
     with pytest.raises(ReconciliationError, match=f'{source} items .*"in":"no table"'):
         reconcile_sync_run(spark, *landed, site.subjects_path, site.store_path, CLOCK)
+
+
+def test_a_run_reads_only_its_own_part_of_the_quarantine(spark, site, meter):
+    earlier = spark.range(10_000).selectExpr("'manual' AS source", "'a' AS subject_id", "string(id) AS record_id")
+    site.store.quarantine.upsert(earlier.to(QUARANTINE))
+    site.enrol(subject("a"))
+    (site.root / "nothing").mkdir()
+    for delivery in ("first", "again"):
+        landed = *[site.path("nothing")] * 2, site.land(delivery, entry("a", 1, 0, 8.0))
+        with meter() as usage:
+            report = reconcile_sync_run(spark, *landed, site.subjects_path, site.store_path, CLOCK)
+        assert tuples(report, "delivered", "rejected") == [(1, 1)]
+        assert 0 < usage.rows["quarantine"] < earlier.count() / 1_000
