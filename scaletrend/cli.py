@@ -14,7 +14,8 @@ from scaletrend.operators.charts import PRESETS
 from scaletrend.operators.trends import METHODS
 from scaletrend.plans.catalog import QUERIES
 from scaletrend.session import session_builder
-from scaletrend.streaming import ingest, live_tables
+from scaletrend.sources.store import ARCHIVED_INPUTS
+from scaletrend.streaming import archive, ingest, live_tables
 from scaletrend.streaming.runner import StreamOptions
 
 
@@ -49,6 +50,7 @@ COMMANDS = (
     ingest.stream_summary_feed,
     ingest.stream_group_feed,
     ingest.stream_manual_entries,
+    archive.archive_input,
     live_tables.stream_daily_means,
     live_tables.stream_progress,
     live_tables.stream_feed_health,
@@ -71,6 +73,8 @@ _OPTIONS = {
     "group_path": {"help": "folder of the group feed's landed JSON files"},
     "entries_path": {"help": "folder of hand-typed entries"},
     "documents_path": {"help": "folder of exported JSON documents"},
+    "landed_path": {"help": "folder of landed files"},
+    "kind": {"choices": ARCHIVED_INPUTS, "help": "what the landed files hold"},
     "export_path": {"help": "folder of the exports of the log"},
     "closed_path": {"help": "Parquet table with the subject_id of each closed account"},
     "log_path": {"help": "Parquet files of measurements"},

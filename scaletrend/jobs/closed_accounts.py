@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scaletrend.operators.skew import hot_keys, salted_join
 from scaletrend.sources.landing import LandedFiles
 from scaletrend.sources.store import Store
+from scaletrend.sources.table import Table
 
 # Up to this many digests are broadcast.
 BROADCAST_ACCOUNTS = 500_000
@@ -18,10 +19,18 @@ def account_digest(subject_id: Column | str = "subject_id") -> Column:
     return F.unhex(F.sha2(subject_id, 256)).alias("account")
 
 
-def close_accounts(store: Store, accounts: DataFrame) -> None:
-    """From now on, block all input for each ``subject_id`` of ``accounts``."""
-    digests = accounts.select(account_digest()).dropna().distinct()
-    store.closed_accounts.append(digests.join(store.closed_accounts.read(), _KEY, "anti"))
+def close_accounts(register: Table, digests: DataFrame) -> None:
+    """Add :func:`account_digest` values to a ``register`` of closed accounts, which blocks their input from then on."""
+    register.append(digests.dropna().distinct().join(register.read(), _KEY, "anti"))
+
+
+def of_open_accounts(aggregates: DataFrame, register: Table) -> DataFrame:
+    """The rows of subjects that are not in the ``register``. They must be sums by day or slot, so that none is hot."""
+    if not register.version:
+        return aggregates
+    closed = register.read()
+    closed = F.broadcast(closed) if closed.count() <= BROADCAST_ACCOUNTS else closed
+    return aggregates.withColumn("account", account_digest()).join(closed, _KEY, "anti").drop(*_KEY)
 
 
 def admit(store: Store, records: DataFrame, files: LandedFiles, source: str) -> DataFrame:

@@ -5,48 +5,70 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scaletrend.jobs.closed_accounts import close_accounts
+from scaletrend.jobs.closed_accounts import account_digest, close_accounts
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.daily import cache_roster, cached_daily_table, refresh_daily_if_kept
+from scaletrend.jobs.exports import export_documents, export_folders
 from scaletrend.jobs.publish import PageTables
 from scaletrend.operators.skew import hot_among, salted_join
 from scaletrend.sources.scratch import materialize, observed
 from scaletrend.sources.store import LOG_VERSION, Store
 from scaletrend.sources.table import Table
+from scaletrend.streaming.live_tables import LiveTables
 
 _KEY = ["subject_id"]
 _REPORT = "table_name string, subject_id string, erased boolean, rows_before long, rows_after long"
 
 
 def erase_subjects(
-    spark: SparkSession, store_path: str, closed_path: str, page_path: str | None = None, cache_path: str | None = None
+    spark: SparkSession,
+    store_path: str,
+    closed_path: str,
+    page_path: str | None = None,
+    cache_path: str | None = None,
+    live_path: str | None = None,
+    export_path: str | None = None,
 ) -> DataFrame:
-    """Erase the accounts in a Parquet table of ``subject_id`` from a store, page and cache, and keep them out for good.
+    """Erase the accounts in a Parquet table of ``subject_id`` from a store and what derives from it, for good.
 
     The store first notes a digest of each id, by which every ingest blocks its input. Each table that holds one of
     them is then replaced in one commit, and the history of every table ends, so that no version shows an erased row.
     The job deletes no file: the old ones stay on storage until the paths that :func:`erased_files` lists are deleted.
 
+    An export is written anew. The streams of the live tables must be stopped meanwhile; once resumed, they pass over
+    the closed accounts. Landed files and the streams' checkpoints are left as they are.
+
     Returns ``(table_name, subject_id, erased, rows_before, rows_after)`` for every account that had rows in a table.
     """
     store, closed = Store(spark, store_path), spark.read.schema("subject_id string").parquet(closed_path).distinct()
-    close_accounts(store, closed)
+    close_accounts(store.closed_accounts, closed.select(account_digest()))
+    if live_path is not None:
+        close_accounts(LiveTables(spark, live_path).closed_accounts, store.closed_accounts.read())
     # What is derived from the log catches up while it still can, and is then up to date with the rewritten log too.
     refresh_daily_if_kept(store)
     store.index_submissions()
-    tables = {name: table for name, table in _tables(spark, store_path, page_path, cache_path).items() if table.version}
+    tables = _tables(spark, store_path, page_path, cache_path, live_path)
+    tables = {name: table for name, table in tables.items() if table.version}
     reports = [erase_from(tables.pop("measurements"), "measurements", closed)] if "measurements" in tables else []
     tag = f"{LOG_VERSION}:{store.measurements.version}"
     reports += concurrently(spark, *(partial(erase_from, table, name, closed, tag) for name, table in tables.items()))
+    if export_path is not None and export_folders(spark, export_path)[0]:
+        export_documents(spark, store_path, export_path)
     return reduce(DataFrame.unionByName, reports or [spark.createDataFrame([], _REPORT)])
 
 
 def erased_files(
-    spark: SparkSession, store_path: str, page_path: str | None = None, cache_path: str | None = None
+    spark: SparkSession,
+    store_path: str,
+    page_path: str | None = None,
+    cache_path: str | None = None,
+    live_path: str | None = None,
+    export_path: str | None = None,
 ) -> list[str]:
     """List the folders that must be deleted to finish an erasure. No table reads them any more."""
-    tables = _tables(spark, store_path, page_path, cache_path)
-    return [path for table in tables.values() for path in table.obsolete_paths()]
+    tables = _tables(spark, store_path, page_path, cache_path, live_path)
+    old_exports = [] if export_path is None else export_folders(spark, export_path)[1]
+    return [path for table in tables.values() for path in table.obsolete_paths()] + old_exports
 
 
 def erase_from(table: Table, name: str, closed: DataFrame, tag: str = "") -> DataFrame:
@@ -67,11 +89,15 @@ def erase_from(table: Table, name: str, closed: DataFrame, tag: str = "") -> Dat
     return counted.select(F.lit(name).alias("table_name"), *_KEY, "erased", *counts)
 
 
-def _tables(spark: SparkSession, store_path: str, page_path: str | None, cache_path: str | None) -> dict[str, Table]:
+def _tables(
+    spark: SparkSession, store_path: str, page_path: str | None, cache_path: str | None, live_path: str | None
+) -> dict[str, Table]:
     tables = Store(spark, store_path).tables()
     if page_path is not None:
         tables |= {f"page_{name}": table for name, table in vars(PageTables(spark, page_path)).items()}
     if cache_path is not None:
         tables["cached_daily"] = cached_daily_table(spark, cache_path)
         tables["cache_roster"] = cache_roster(spark, cache_path)
+    if live_path is not None:
+        tables |= {f"live_{name}": table for name, table in vars(LiveTables(spark, live_path)).items()}
     return {name: table for name, table in tables.items() if "subject_id" in table.schema.names}

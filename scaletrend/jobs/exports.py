@@ -9,11 +9,13 @@ from scaletrend.jobs.concurrency import concurrently
 from scaletrend.operators.documents import encode_documents
 from scaletrend.operators.quarantine import quarantine_records
 from scaletrend.schemas import RAW_DOCUMENTS
-from scaletrend.sources.files import Journal
+from scaletrend.sources.files import Folder, Journal
 from scaletrend.sources.store import STRAY, Store
 
 SOURCE = "export"
 
+_FOLDER_PREFIX = "documents-"
+
 
 def export_documents(spark: SparkSession, store_path: str, export_path: str) -> DataFrame:
     """Write every dated row of the log as a JSON document that the import can read, and quarantine the undated ones.
@@ -21,7 +23,7 @@ def export_documents(spark: SparkSession, store_path: str, export_path: str) ->
     Each run fills a new folder under ``export_path``, which replaces the last as the :func:`current_export` once it is
     complete. Returns the documents as read back, each with its ``shape``.
     """
-    store, exports, folder = Store(spark, store_path), _exports(spark, export_path), f"documents-{uuid4().hex}"
+    store, exports, folder = Store(spark, store_path), _exports(spark, export_path), _FOLDER_PREFIX + uuid4().hex
     if not store.measurements.version:
         raise FileNotFoundError(f"{store_path} has no measurement log; exporting would blank the export")
     documents = encode_documents(store.scan_measurements().where(F.isnotnull("date")))
@@ -45,5 +47,12 @@ def current_export(spark: SparkSession, export_path: str) -> str:
     return f"{export_path}/{exports.read(number)['folder']}"
 
 
+def export_folders(spark: SparkSession, export_path: str) -> tuple[str | None, list[str]]:
+    """The :func:`current_export`, if there is one, and the folders of all earlier and interrupted ones."""
+    current = current_export(spark, export_path) if _exports(spark, export_path).last_number() else None
+    names = (name for name in Folder(spark, export_path).names() if name.startswith(_FOLDER_PREFIX))
+    return current, sorted({f"{export_path}/{name}" for name in names} - {current})
+
+
 def _exports(spark: SparkSession, export_path: str) -> Journal:
     return Journal(spark, f"{export_path}/_exports")

@@ -134,7 +134,7 @@ WEIGHIN_SESSIONS = _struct(
 WEIGHIN_SLOTS = extended(WEIGHIN_SESSIONS, slot=_LONG)
 SLOTTED_SESSIONS = extended(WEIGHIN_SESSIONS, first_slot=_LONG, last_slot=_LONG)
 SUBJECT_WRITES = _struct(
-    subject_id=_TEXT, window_start=_TIME, writes=_LONG, first_date=_DATE, last_date=_DATE
+    subject_id=_TEXT, window_start=_TIME, writes=_LONG, first_date=_DATE, last_date=_DATE, slot=_LONG
 )
 REFRESH_SIGNALS = _struct(
     competition_id=_TEXT,

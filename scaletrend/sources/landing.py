@@ -46,6 +46,7 @@ SUMMARY_FILES = LandedFiles(schemas.SUMMARY_FEED, ("subject_id", "fetch_seq", "d
 GROUP_FILES = LandedFiles(schemas.GROUP_FEED, ("subject_id", "fetch_seq"))
 MANUAL_FILES = LandedFiles(schemas.MANUAL_ENTRIES, ("subject_id", "entry_seq"))
 DOCUMENT_FILES = LandedFiles(schemas.RAW_DOCUMENTS, ("subject_id", "doc_id"))
+REQUEST_FILES = LandedFiles(schemas.VIEW_REQUESTS, ("subject_id", "request_id"))
 
 
 def require_format(file_format: str) -> None:

@@ -2,7 +2,7 @@
 
 Each stream is a batch operator run as a streaming aggregation. No row is ever too late, so there is no
 watermark; Spark's state holds the running aggregates and hands on only those that a batch changed, which
-are then upserted. Each table therefore ends up equal to a batch run over all the input.
+are then upserted. Each table therefore ends up equal to a batch run over all the input, less the erased accounts.
 """
 
 from collections.abc import Callable
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend import schemas
-from scaletrend.functions.dates import SECONDS_PER_DAY, local_date, month_number, time_slot
+from scaletrend.functions.dates import SECONDS_PER_DAY, time_slot
 from scaletrend.functions.goal_line import pct_of_goal
+from scaletrend.jobs.closed_accounts import of_open_accounts
 from scaletrend.operators.activity import (
     SESSION_GAP_SECONDS,
     SIGNAL_KEY,
+    SIGNAL_WINDOW_SECONDS,
     refresh_signals,
     subject_writes,
     weighin_sessions,
@@ -30,7 +32,6 @@ from scaletrend.sources.landing import GROUP_FILES, SUMMARY_FILES, LandedFiles,
 from scaletrend.sources.layout import any_of, covering_ranges, few_subjects, of_subjects
 from scaletrend.sources.scratch import observed, staging
 from scaletrend.sources.snapshot import read_subjects
-from scaletrend.sources.store import months
 from scaletrend.sources.table import Table
 from scaletrend.streaming.runner import StreamOptions, start_stream
 
@@ -54,13 +55,10 @@ class LiveTables:
         self.progress_days = Table(spark, f"{root}/progress_days", schemas.DAILY, day_key, order=day_key)
         self.deciding_days = Table(spark, f"{root}/deciding_days", schemas.DECIDING_DAYS, ["subject_id"])
         self.session_slots = Table(spark, f"{root}/session_slots", schemas.WEIGHIN_SLOTS, _SLOT_KEY, order=["slot"])
-        self.subject_writes = Table(
-            spark,
-            f"{root}/subject_writes",
-            schemas.SUBJECT_WRITES,
-            ["subject_id", "window_start"],
-            month_number(local_date(F.col("window_start"))),
-        )
+        self.subject_writes = Table(spark, f"{root}/subject_writes", schemas.SUBJECT_WRITES, _SLOT_KEY, order=["slot"])
+
+        # Written by an erasure, and read by every stream.
+        self.closed_accounts = Table(spark, f"{root}/closed_accounts", schemas.CLOSED_ACCOUNTS, ["account"])
 
 
 def compact_live_tables(spark: SparkSession, live_path: str) -> list[str]:
@@ -70,8 +68,9 @@ def compact_live_tables(spark: SparkSession, live_path: str) -> list[str]:
 
 def stream_daily_means(spark: SparkSession, log_path: str, live_path: str, options: StreamOptions) -> StreamingQuery:
     """Keep ``daily`` current. A back-dated reading updates its old day."""
+    tables = LiveTables(spark, live_path)
     days = daily_means(stream_measurements(spark, log_path, options.files_per_batch))
-    return _keep_current(days, LiveTables(spark, live_path).daily, options)
+    return _keep_current(days, tables.daily, tables.closed_accounts, options)
 
 
 def stream_progress(
@@ -92,14 +91,14 @@ def stream_progress(
         )
         tables.progress.upsert(rows.select(*schemas.LIVE_PROGRESS.names, "deleted"))
 
-    days = daily_means(stream_measurements(spark, log_path, options.files_per_batch))
-    return _keep_current(days.select(*schemas.DAY_KEY, "weight"), tables.progress_days, options, update_progress)
+    days = daily_means(stream_measurements(spark, log_path, options.files_per_batch)).select(*schemas.DAY_KEY, "weight")
+    return _keep_current(days, tables.progress_days, tables.closed_accounts, options, update_progress)
 
 
 def stream_feed_health(spark: SparkSession, feed_path: str, live_path: str, options: StreamOptions) -> StreamingQuery:
     """Keep ``feed_health`` current, counting a payload once even if its copies land in different batches."""
     health = feed_health(_readable(spark, SUMMARY_FILES, feed_path, options))
-    return _keep_current(health, LiveTables(spark, live_path).feed_health, options)
+    return _keep_current(health, LiveTables(spark, live_path).feed_health, None, options)
 
 
 def stream_weighin_sessions(
@@ -108,23 +107,28 @@ def stream_weighin_sessions(
     """Keep ``sessions`` current. A late weigh-in may join two sessions, so those around it are worked out anew."""
     tables = LiveTables(spark, live_path)
     slots = weighin_slots(_readable(spark, GROUP_FILES, feed_path, options))
-    return _keep_current(slots, tables.session_slots, options, partial(_update_sessions, tables))
+    return _keep_current(slots, tables.session_slots, tables.closed_accounts, options, partial(_update_sessions, tables))
 
 
 def stream_refresh_signals(
     spark: SparkSession, log_path: str, subjects_path: str, live_path: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``signals`` current: one per competition and half hour in which its members wrote."""
+    """Keep ``signals`` current: one per competition and half hour in which its members wrote.
+
+    Of the earlier writes, a batch reads only those of its own half hours.
+    """
     tables, subjects = LiveTables(spark, live_path), read_subjects(spark, subjects_path)
 
     def update_signals(changed_writes: DataFrame) -> None:
-        their_months = changed_writes.agg(months(local_date(F.col("window_start")))).first()[0]
-        writes = tables.subject_writes.read(their_months)
+        their_slots = changed_writes.agg(F.collect_set("slot")).first()[0]
+        in_ranges = any_of([F.col("slot").between(*bounds) for bounds in covering_ranges(their_slots)])
+        writes = tables.subject_writes.read(narrow=lambda scan: scan.where(in_ranges))
         changed = refresh_signals(changed_writes, subjects).select(SIGNAL_KEY)
         tables.signals.upsert(refresh_signals(writes, subjects).join(changed, SIGNAL_KEY, "semi"))
 
     writes = subject_writes(stream_measurements(spark, log_path, options.files_per_batch))
-    return _keep_current(writes, tables.subject_writes, options, update_signals)
+    slotted = writes.withColumn("slot", time_slot(F.col("window_start"), SIGNAL_WINDOW_SECONDS))
+    return _keep_current(slotted, tables.subject_writes, tables.closed_accounts, options, update_signals)
 
 
 def _update_deciding_days(tables: LiveTables, subjects: DataFrame, changed_days: DataFrame) -> DataFrame:
@@ -170,12 +174,19 @@ def _update_sessions(tables: LiveTables, changed_slots: DataFrame) -> None:
 
 
 def _keep_current(
-    aggregates: DataFrame, table: Table, options: StreamOptions, then: Callable[[DataFrame], None] | None = None
+    aggregates: DataFrame,
+    table: Table,
+    closed: Table | None,
+    options: StreamOptions,
+    then: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch's changed aggregates and hand them to ``then``. A replay upserts the same values again."""
+    """Upsert each batch's changed aggregates, but for those of ``closed`` accounts, and hand them to ``then``.
+
+    A replay upserts the same values again.
+    """
 
     def write_batch(batch: DataFrame, _tag: str) -> None:
-        changed = table.upsert(batch)
+        changed = table.upsert(batch if closed is None else of_open_accounts(batch, closed))
         if then is not None:
             then(changed)
 

@@ -113,3 +113,17 @@ def test_live_sessions_read_only_the_days_around_a_batch(spark, site, meter):
     assert 0 < usage.rows["session_slots"] < 50 * len(WHO) and 0 < usage.rows["sessions"] < 50 * len(WHO)
     sessions = live_tables.LiveTables(spark, site.path("live")).sessions.read()
     assert tuples(sessions.groupBy("weighins").count()) == [(1, 200 * len(WHO)), (2, len(WHO))]
+
+
+def test_live_signals_read_only_the_half_hours_of_a_batch(spark, site, meter):
+    def run(times):
+        log = site.land_readings(*(reading(f"s{who}", 0, 80.0, ingested_at=time) for who in WHO for time in times))
+        paths = log, site.subjects_path, site.path("live")
+        live_tables.stream_refresh_signals(spark, *paths, site.stream_options()).awaitTermination()
+
+    run([at(-n, hour) for n in range(10) for hour in range(20)])
+    with meter() as usage:
+        run([at(0, 19, 10)])
+    assert 0 < usage.rows["subject_writes"] < 50 * len(WHO)
+    signals = live_tables.LiveTables(spark, site.path("live")).signals.read()
+    assert tuples(signals.groupBy("writes").count()) == [(len(WHO), 199), (2 * len(WHO), 1)]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from scaletrend import Store
 from scaletrend.jobs import closed_accounts
@@ -14,6 +15,8 @@ from scaletrend.jobs.exports import current_export, export_documents
 from scaletrend.jobs.imports import import_documents
 from scaletrend.jobs.manual import ingest_manual_entries
 from scaletrend.plans import ingest, ingest_sql
+from scaletrend.streaming import live_tables
+from scaletrend.streaming.archive import archive_input
 from scaletrend.streaming.ingest import stream_manual_entries
 from tests.builders import CLOCK, Stopped, at, entry, reading, stop_before_commit, subject, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -99,3 +102,50 @@ def test_only_tables_that_hold_a_closed_account_are_rewritten(spark, site):
     erase_subjects(spark, site.store_path, site.subjects_path)
     assert site.store.scan_measurements().inputFiles() == log_files
     assert tuples(site.store.markers.on_file(), "subject_id") == [("open",)]
+
+
+def test_an_erasure_reaches_live_tables_and_exports_and_a_resumed_stream_brings_nothing_back(spark, site):
+    places = {"live_path": site.path("live"), "export_path": site.path("export")}
+
+    def weigh_in(offset: int, weight: float) -> list[dict]:
+        readings = [reading(who, offset, weight) for who in ("closed", "open")]
+        site.enrol(subject("closed"), subject("open"))
+        paths = site.land_readings(*readings), site.subjects_path, places["live_path"]
+        live_tables.stream_progress(spark, *paths, site.stream_options()).awaitTermination()
+        return readings
+
+    site.store_readings(*weigh_in(0, 80.0))
+    export_documents(spark, site.store_path, places["export_path"])
+    site.enrol(subject("closed"))
+    report = erase_subjects(spark, site.store_path, site.subjects_path, **places)
+    emptied = ["live_deciding_days", "live_progress", "live_progress_days", "measurements"]
+    assert tuples(report.where("erased"), "table_name", "rows_after") == [(name, 0) for name in emptied]
+    doomed = erased_files(spark, site.store_path, **places)
+    weigh_in(1, 79.0)
+
+    progress = live_tables.LiveTables(spark, places["live_path"]).progress.read()
+    assert tuples(progress, "subject_id", "start_weight", "latest_weight") == [("open", 80.0, 79.0)]
+    files = (file for place in places.values() for file in Path(place).rglob("part-*"))
+    kept = [file for file in files if not any(file.is_relative_to(folder) for folder in doomed)]
+    rows = [row for file in kept if file.suffix == ".parquet" for row in pq.ParquetFile(file).read().to_pylist()]
+    exported = [json.loads(line) for file in kept if file.suffix == ".json" for line in file.read_text().splitlines()]
+    assert {row["subject_id"] for row in rows if "subject_id" in row} == {"open"}
+    assert [document["subject_id"] for document in exported] == ["open"]
+
+
+def test_each_landed_file_is_archived_once_and_closed_accounts_leave_the_archive_for_good(spark, site):
+    def archive(folder: str) -> None:
+        archive_input(spark, "manual_entries", folder, site.store_path, site.stream_options(1)).awaitTermination()
+
+    site.land("entries", entry("open", 1, 0, 8.0), entry("closed", 1, 0, 80.0), "a made-up line that is not JSON")
+    entries = site.land("entries", entry("open", 1, 0, 8.0))
+    with stop_before_commit("manual_entries", 2), pytest.raises(StreamingQueryException):
+        archive(entries)
+    site.enrol(subject("closed"))
+    report = erase_subjects(spark, site.store_path, site.subjects_path)
+    assert tuples(report.where("erased")) == [("manual_entries", "closed", True, 1, 0)]
+
+    archive(site.land("entries", entry("open", 2, 0, 81.0), entry("closed", 2, 0, 80.0)))
+    archived = tuples(site.store.archive("manual_entries").read(), "subject_id", "weight")
+    assert archived == [("open", 8.0), ("open", 8.0), ("open", 81.0)]
+    assert site.store.blocked.read().count() == 1
