@@ -40,7 +40,7 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
 
     with staging(spark) as stage:
         deltas, days = observed(stage, day_deltas(log.changes_after(seen)), day_numbers(F.col("date")))
-        merged = apply_deltas(store.scan_daily(days), deltas)
+        merged = apply_deltas(store.scan_daily(days, few_subjects(deltas)), deltas)
         changes, unsettled_days = observed(stage, merged, day_numbers(F.when(F.col("recount"), F.col("date"))))
         if unsettled_days:
             unsettled = changes.where("recount").select(*DAY_KEY, "old_weight", "action", "recount")

@@ -12,7 +12,7 @@ from scaletrend.operators.log import with_stored_version
 from scaletrend.operators.quarantine import quarantine_records, reject_unreadable
 from scaletrend.schemas import DOC_KEY
 from scaletrend.sources.landing import DOCUMENT_FILES
-from scaletrend.sources.layout import day_numbers
+from scaletrend.sources.layout import day_numbers, few_subjects
 from scaletrend.sources.scratch import observed, staging
 from scaletrend.sources.store import Store
 
@@ -34,11 +34,13 @@ def import_documents(spark: SparkSession, documents_path: str, store_path: str)
 def store_documents(store: Store, documents_path: str) -> DataFrame:
     """The import without the refresh of the daily means that follows it."""
     records = admit(store, DOCUMENT_FILES.read(store.spark, documents_path), DOCUMENT_FILES, SOURCE)
-    decoded = reject_unreadable(decode_documents(records))
+    decoded, named_day = reject_unreadable(decode_documents(records)), id_date(F.col("doc_id"))
+    names_no_day = F.bool_or(F.isnull("reason") & named_day.isNull())
     with staging(store.spark) as stage:
-        documents, id_days = observed(stage, decoded, day_numbers(id_date(F.col("doc_id"))))
+        documents, id_days, other_ids = observed(stage, decoded, day_numbers(named_day), names_no_day)
         usable = documents.where(F.isnull("reason")).drop("body", "reason").dropDuplicates(DOC_KEY)
-        rows = with_stored_version(usable, store.scan_dates(id_days))
+        log = store.scan_dates(id_days, subject_ids=few_subjects(documents), other_ids=bool(other_ids))
+        rows = with_stored_version(usable, log)
         written, _ = concurrently(
             store.spark,
             lambda: store.replace_readings(rows),

@@ -58,10 +58,14 @@ def _log_rows(
 ) -> DataFrame:
     appended_days = summary.readings.select(DAY_KEY).union(manual.readings.select(DAY_KEY))
     first_fetch = F.min("fetch_seq").alias("first_fetch")
+    named = summary.subject_ids, manual.subject_ids
+    appending = None if None in named else set().union(*named)
+    group_log = store.scan_dates(group.days, subject_ids=group.subject_ids)
+    appended_log = store.scan_dates([*summary.days, *manual.days], subject_ids=appending)
     upserts, stored_days = concurrently(
         store.spark,
-        lambda: stage(GroupSync.winners(group.readings, store.scan_dates(group.days), first_fetch)),
-        lambda: stage(scan_days(store.scan_dates([*summary.days, *manual.days]), appended_days)),
+        lambda: stage(GroupSync.winners(group.readings, group_log, first_fetch)),
+        lambda: stage(scan_days(appended_log, appended_days)),
     )
     appended = appended_rows(summary.readings, group.readings, manual.readings, upserts, stored_days, stage)
     stamped = appended.withColumns({"ingested_at": F.lit(clock.now), "replaced": F.lit(False)})

@@ -34,7 +34,7 @@ class ReconciliationError(RuntimeError):
 
 
 class _Expectation(NamedTuple):
-    """A source's distinct ``items``, and the quarantine ``records`` and log ``rows`` on ``days`` due to them.
+    """A source's distinct ``items``, their part of the ``log``, and the ``rows`` and quarantine ``records`` due.
 
     ``unaccounted`` are its accepted readings that left no trace in the store, in this run or before it.
     """
@@ -43,7 +43,7 @@ class _Expectation(NamedTuple):
     items: DataFrame
     records: DataFrame
     rows: DataFrame
-    days: list[int]
+    log: DataFrame
     unaccounted: DataFrame
 
 
@@ -94,7 +94,8 @@ def _tag(run: Run) -> str:
 def _of_feed(feed: type[FeedSync], subjects: DataFrame, store: Store, run: Run, stage: Stage) -> _Expectation:
     sync = feed(store, subjects, run.clock)
     batch = sync.judge(sync.read_items(run.files[feed.source]), stage, run.versions)
-    before, now = store.scan_dates(batch.days, run.versions["measurements"]), store.scan_dates(batch.days)
+    their_log = partial(store.scan_dates, batch.days, subject_ids=batch.subject_ids)
+    before, now = their_log(run.versions["measurements"]), their_log()
     accepted = batch.items.where(F.isnull("reason") & F.isnotnull("weight"))
     first_delivered = lookup_join(accepted, batch.known, ["subject_id", "fetch_seq"], "anti")
     if feed is GroupSync:
@@ -107,16 +108,17 @@ def _of_feed(feed: type[FeedSync], subjects: DataFrame, store: Store, run: Run,
         delivered, stored = (side.select(READING_KEY).distinct() for side in (first_delivered, before.union(now)))
         unaccounted = delivered.join(stored, READING_KEY, "anti")
     records = stage(batch.rejections)
-    return _Expectation(feed.source, batch.items.distinct(), records, stage(rows), batch.days, unaccounted)
+    return _Expectation(feed.source, batch.items.distinct(), records, stage(rows), now, unaccounted)
 
 
 def _of_entries(store: Store, run: Run, stage: Stage) -> _Expectation:
     records = MANUAL_FILES.read(store.spark, run.files[MANUAL], run.file_format)
     batch = judge_entries(store, records, run.clock, stage, submissions_version=run.versions["submissions"])
     rows = batch.readings.withColumn("replaced", F.lit(False))
-    stored = batch.known.union(store.scan_dates(batch.days).select(ENTRY_KEY).dropna())
+    log = store.scan_dates(batch.days, subject_ids=batch.subject_ids)
+    stored = batch.known.union(log.select(ENTRY_KEY).dropna())
     unaccounted = batch.items.where(F.isnull("reason")).select(ENTRY_KEY).subtract(stored)
-    return _Expectation(MANUAL, batch.items.distinct(), stage(batch.rejections), rows, batch.days, unaccounted)
+    return _Expectation(MANUAL, batch.items.distinct(), stage(batch.rejections), rows, log, unaccounted)
 
 
 def _verify(store: Store, expected: _Expectation, quarantined: DataFrame) -> None:
@@ -127,7 +129,7 @@ def _verify(store: Store, expected: _Expectation, quarantined: DataFrame) -> Non
         return counted.where(F.col("copies") != 1).select(fault.alias("fault"))
 
     origin = ["subject_id", "entry_seq" if expected.source == MANUAL else "fetch_seq", "date", "weight"]
-    in_log = not_there_once("log", expected.rows, store.scan_dates(expected.days), origin, origin)
+    in_log = not_there_once("log", expected.rows, expected.log, origin, origin)
     in_quarantine = not_there_once("quarantine", expected.records, quarantined, ["record_id"], ["subject_id", "item_id"])
     dropped = expected.unaccounted.select(F.to_json(F.struct(F.lit("no table").alias("in"), "*")))
     if faults := in_log.union(in_quarantine).union(dropped).take(_EXAMPLES):

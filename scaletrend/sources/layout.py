@@ -5,11 +5,14 @@ Rows are therefore sorted by what is looked up, and a batch describes what it ne
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scaletrend.sources.scratch import Stage, observed
+
 SORTED_FILE_OPTIONS = {
     "parquet.block.row.count.limit": "100000",
     "parquet.page.row.count.limit": "1000",
@@ -21,7 +24,7 @@ SORTED_FILE_OPTIONS = {
     "parquet.bloom.filter.candidates.number#subject_id": "7",
 }
 
-# A day's lookup reads the days of its band, and a subject's reads a page or two of each band.
+# A day's lookup reads the days of its band, and a subject's reads about a page of each band.
 DAYS_PER_BAND = 4
 
 # A filter names at most this many values or ranges. Beyond that it lets more rows through, for a join to drop.
@@ -31,10 +34,17 @@ MAX_RANGES = 16
 # Of a longer list, Parquet holds only the least and the greatest value against a page.
 _VALUES_PER_LIST = 10
 
+_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
+
 
-def by_day_and_subject() -> list[Column | str]:
-    """A sort order that serves lookups by date and by subject alike."""
-    return [F.floor(F.unix_date("date") / DAYS_PER_BAND), "subject_id", "date"]
+def by_day_and_subject(day: Column | str = "date") -> list[Column | str]:
+    """A sort order that serves lookups by ``day`` and by subject alike.
+
+    Every other band lists its subjects backwards. A page on which two bands meet would otherwise hold the last subject
+    and the first, and be read for all those between.
+    """
+    band = F.floor(F.unix_date(day) / DAYS_PER_BAND)
+    return [band, F.when(band % 2 != 0, F.col("subject_id")).desc(), "subject_id", "date"]
 
 
 def day_numbers(day: Column) -> Column:
@@ -44,10 +54,16 @@ def day_numbers(day: Column) -> Column:
 
 def few_subjects(rows: DataFrame) -> list[str] | None:
     """The subjects of some stored rows, if they are few enough to be named in a filter."""
-    found = rows.select("subject_id").distinct().take(MAX_NAMED + 1)
+    found = rows.select("subject_id").dropna().distinct().take(MAX_NAMED + 1)
     return [subject_id for (subject_id,) in found] if len(found) <= MAX_NAMED else None
 
 
+def staged_with_subjects(stage: Stage, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """The staged ``rows`` and their :func:`few_subjects`. An estimate made on the way spares a large batch the look."""
+    staged, estimate = observed(stage, rows, F.approx_count_distinct("subject_id", rsd=0.1))
+    return staged, few_subjects(staged) if estimate <= 2 * MAX_NAMED else None
+
+
 def of_subjects(subject_ids: Collection[str] | None) -> Column:
     """Whether a row belongs to one of some subjects; None stands for all."""
     if subject_ids is None:
@@ -62,6 +78,14 @@ def around_days(days: Collection[int]) -> Column:
     return any_of([F.col("date").between(*bounds) for bounds in as_dates])
 
 
+def naming_days(days: Collection[int]) -> Column:
+    """True at least where ``doc_id`` begins with one of some :func:`day_numbers`. Such ids sort as their days do."""
+    ordinals = [day + _EPOCH_ORDINAL for day in days if 0 < day + _EPOCH_ORDINAL <= date.max.toordinal()]
+    texts = ([date.fromordinal(ordinal).isoformat() for ordinal in bounds] for bounds in covering_ranges(ordinals))
+    doc_id = F.col("doc_id")
+    return any_of([(doc_id >= first) & (doc_id < last[:-1] + chr(ord(last[-1]) + 1)) for first, last in texts])
+
+
 def covering_ranges(numbers: Collection[int]) -> list[tuple[int, int]]:
     """At most :data:`MAX_RANGES` closed ranges that hold all ``numbers`` and leave out the widest gaps between them."""
     ordered = sorted(set(numbers))

@@ -1,12 +1,14 @@
 """Telling a delivery that was taken before from a new one, at a cost that does not grow with the history."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scaletrend.operators.bloom import bloom_prefilter
 from scaletrend.operators.skew import hot_keys, salted_join
-from scaletrend.sources.layout import MAX_NAMED, any_of, covering_ranges, of_subjects
+from scaletrend.sources.layout import MAX_NAMED, any_of, covering_ranges, few_subjects, of_subjects
 from scaletrend.sources.scratch import Stage, observed
 from scaletrend.sources.table import Table
 
@@ -23,25 +25,33 @@ class Ledger(Table):
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sender: list[str], number: str) -> None:
         super().__init__(spark, path, schema, schema.names, order=[number, *sender])
         self.sender, self.number = sender, number
-        self.heads = Table(spark, f"{path}_heads", T.StructType([schema[name] for name in (*sender, number)]), sender)
+        head = T.StructType([schema[name] for name in (*sender, number)])
+        self.heads = Table(spark, f"{path}_heads", head, sender, order=sender)
 
     def raise_heads(self) -> None:
         """Bring ``heads`` up to date with what has been written since the last call."""
         if (unraised := self._unraised()) is not None:
             new = self._highest(unraised)
-            old = self.heads.read().join(new, self.sender, "semi")
+            named = few_subjects(unraised) if self.heads.version else None
+            old = self.heads.rows_of(named).join(new, self.sender, "semi")
             self.heads.upsert(self._highest(new.unionByName(old)), f"{_HISTORY_VERSION}:{self.version}")
 
     def find(
-        self, deliveries: DataFrame, stage: Stage, later_heads: DataFrame | None = None, version: int | None = None
+        self,
+        deliveries: DataFrame,
+        stage: Stage,
+        later_heads: DataFrame | None = None,
+        version: int | None = None,
+        subject_ids: Collection[str] | None = None,
     ) -> DataFrame:
         """At least those rows, now or as of ``version``, that have the sender and number of one of some deliveries.
 
         A stream that tracks the heads since they were last raised passes its ``later_heads``, and need not raise them.
+        If the ``subject_ids`` of the deliveries are given, other subjects' heads are skipped.
         """
         if not self.version:
             return self.read()
-        heads = self.heads.read()
+        heads = self.heads.rows_of(subject_ids)
         if (later := self._unraised() if later_heads is None else later_heads) is not None:
             heads = self._highest(heads.union(later.select(heads.columns)))
         number = F.col(self.number)
@@ -52,7 +62,8 @@ class Ledger(Table):
         if not count:
             return self.read().limit(0)
         pushed = self._naming(suspects) if count <= MAX_NAMED else number.between(least, most)
-        return stage(bloom_prefilter(self.read(version=version).where(pushed), suspects, count))
+        history = self.rows_of(subject_ids if count > MAX_NAMED else None, version)
+        return stage(bloom_prefilter(history.where(pushed), suspects, count))
 
     def _unraised(self) -> DataFrame | None:
         seen = int(self.heads.position(_HISTORY_VERSION) or 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scaletrend import schemas
 from scaletrend.functions.dates import month_number
 from scaletrend.functions.doc_ids import id_date
-from scaletrend.sources.layout import around_days, by_day_and_subject, of_subjects
+from scaletrend.sources.layout import around_days, by_day_and_subject, naming_days, of_subjects
 from scaletrend.sources.ledger import Ledger
 from scaletrend.sources.snapshot import TABLES
 from scaletrend.sources.table import Table
@@ -34,8 +34,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         month, order = month_number(F.col("date")), by_day_and_subject()
         self.spark, self.root = spark, root
-        self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month(), order)
-        self.markers = Table(spark, f"{root}/sync_markers", schemas.SYNC_MARKERS, schemas.FEED_KEY)
+        # Undated rows can be looked up only by their ids, so they lie together in the order of those.
+        log_order = [F.isnull("date"), *by_day_and_subject(F.coalesce("date", id_date(F.col("doc_id"))))]
+        self.measurements = Table(spark, f"{root}/measurements", schemas.LOG, schemas.DOC_KEY, log_month(), log_order)
+        feed_key = schemas.FEED_KEY
+        self.markers = Table(spark, f"{root}/sync_markers", schemas.SYNC_MARKERS, feed_key, order=feed_key)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE, ["record_id"])
         self.daily = Table(spark, f"{root}/daily", schemas.DAILY_SUMS, schemas.DAY_KEY, month, order)
         # What has been delivered before, so that a second delivery is known for one.
@@ -84,19 +87,28 @@ class Store:
         return self.measurements.read(narrow=narrow)
 
     def scan_dates(
-        self, days: Collection[int], version: int | None = None, subject_ids: Collection[str] | None = None
+        self,
+        days: Collection[int],
+        version: int | None = None,
+        subject_ids: Collection[str] | None = None,
+        other_ids: bool = False,
     ) -> DataFrame:
-        """At least the log rows that are dated on one of some ``days`` since 1970, or whose id names one."""
+        """At least the log rows that are dated on one of some ``days`` since 1970, or whose id names one.
+
+        With ``other_ids`` also those whose id names no day at all, which takes a read of all stray rows.
+        """
+        wanted = F.lit(True) if other_ids else around_days(days) | naming_days(days)
 
         def narrow(scan: DataFrame) -> DataFrame:
             named, stray = scan.where(of_subjects(subject_ids)), F.col("part") == STRAY
-            return named.where(~stray & around_days(days)).union(named.where(stray))
+            return named.where(~stray & around_days(days)).union(named.where(stray & wanted))
 
         return self.measurements.read([*_months_of(days), STRAY], version, narrow)
 
-    def scan_daily(self, days: Collection[int]) -> DataFrame:
-        """At least the daily means of some ``days`` since 1970."""
-        return self.daily.read(_months_of(days), narrow=lambda scan: scan.where(around_days(days)))
+    def scan_daily(self, days: Collection[int], subject_ids: Collection[str] | None = None) -> DataFrame:
+        """At least the daily means of some ``days`` since 1970, of all subjects or of the named ones."""
+        wanted = around_days(days) & of_subjects(subject_ids)
+        return self.daily.read(_months_of(days), narrow=lambda scan: scan.where(wanted))
 
     def quarantined_after(self, version: int) -> DataFrame:
         """At least the current quarantine records that were written after ``version``. Older files are skipped."""
@@ -152,11 +164,6 @@ def log_month() -> Column:
     return F.when(id_date(F.col("doc_id")) == F.col("date"), month_number(F.col("date"))).otherwise(STRAY)
 
 
-def months(day: Column) -> Column:
-    """Aggregate: the distinct months of a date expression, a list as short as the calendar."""
-    return F.collect_set(month_number(day))
-
-
 def _months_of(days: Collection[int]) -> list[int]:
     years, in_year = np.divmod(np.unique(np.array(list(days), "datetime64[D]").astype("datetime64[M]")).astype(int), 12)
     return ((1970 + years) * 100 + in_year + 1).tolist()

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from scaletrend.schemas import extended
 from scaletrend.sources.files import Folder, Journal
-from scaletrend.sources.layout import SORTED_FILE_OPTIONS
+from scaletrend.sources.layout import SORTED_FILE_OPTIONS, of_subjects
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -106,6 +106,10 @@ class Table:
 
         return self._newest(self._commit_at(version).segments, select).where(~_is_removal()).select(self.schema.names)
 
+    def rows_of(self, subject_ids: Collection[str] | None, version: int | None = None) -> DataFrame:
+        """The rows of some subjects, or of all for None, in a table whose key names the subject."""
+        return self.read(version=version, narrow=lambda scan: scan.where(of_subjects(subject_ids)))
+
     def on_file(self) -> DataFrame:
         """All that the files of the current version hold, replaced rows and removals included."""
         return self._scan(self._commit_at().segments).select(self.schema.names)
@@ -183,7 +187,9 @@ class Table:
         kept, folded = segments[:start], segments[start:]
         rows = self._newest(folded).where(~_is_removal())
         if replaces := bool(kept) and any(segment.replaces for segment in folded):
-            rows = rows.unionByName(self._scan(folded).where(_is_removal()).dropDuplicates([*self.key, "part"]))
+            # A lookup must find a removal wherever it can find the row that this hides.
+            places = [*self.key, "part", *(name for name in self.order if isinstance(name, str))]
+            rows = rows.unionByName(self._scan(folded).where(_is_removal()).dropDuplicates(places))
         segment = self._write_segment(rows.drop("segment", "part"), version, replaces, in_ranges=True)
         return [*kept, segment] if segment.rows else kept
 

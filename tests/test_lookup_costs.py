@@ -13,6 +13,7 @@ from scaletrend.jobs.feeds import sync_group_feed, sync_summary_feed
 from scaletrend.jobs.imports import import_documents, store_documents
 from scaletrend.jobs.manual import ingest_manual_entries
 from scaletrend.jobs.publish import publish_progress_page, republish_changed_settings
+from scaletrend.sources import table
 from scaletrend.sources.layout import MAX_RANGES, covering_ranges
 from tests.builders import (
     CLOCK,
@@ -20,6 +21,7 @@ from tests.builders import (
     Site,
     at,
     day,
+    day_range,
     document,
     entry,
     group,
@@ -92,6 +94,73 @@ def test_a_days_input_reads_a_fraction_of_its_month_and_finds_stray_rows(spark,
     assert tuples(changed, "subject_id", "date", "weight", "readings") == [("s7", START, 82.0, 5)]
 
 
+def test_one_subjects_input_for_many_days_reads_only_its_part_of_the_log(spark, site, meter):
+    paths, days = (site.subjects_path, site.store_path), range(-20, 6)
+    summaries = site.land("summary", *(summary_row("s7", 1, n, weight=81000) for n in days))
+    groups = site.land("group", response("s7", 1, *(group(at(n), (1, 82, 0)) for n in days)))
+    entries = site.land("entries", *(entry("s7", 100 + n, n, 83.0) for n in days))
+    documents = site.land("export", *(document("s7", f"{day(n)}_1", n, 86.0) for n in days))
+    for ingest in (
+        lambda: sync_summary_feed(spark, summaries, *paths, CLOCK),
+        lambda: sync_group_feed(spark, groups, *paths, CLOCK),
+        lambda: ingest_manual_entries(spark, entries, site.store_path, CLOCK),
+        lambda: import_documents(spark, documents, site.store_path),
+    ):
+        with meter() as usage:
+            ingest()
+        assert 0 < usage.rows["measurements"] < LOG_ROWS / 10 and 0 < usage.rows["daily"] < LOG_ROWS / 10
+    changed = site.store.daily.read().where("readings = 4")
+    assert tuples(changed, "subject_id", "date", "weight") == [("s7", day(n), 83.0) for n in days if n]
+
+
+def test_a_small_sync_skips_the_markers_and_heads_of_other_subjects(spark, site, meter):
+    senders = 200_000
+    everybody = spark.range(senders).selectExpr("concat('s', id) AS subject_id", "'group' AS source")
+    site.store.markers.replace(everybody.withColumn("last_date", F.lit(START)))
+    site.store.fetches.append(everybody.withColumn("fetch_seq", F.lit(1)).to(schemas.FETCHES))
+    site.store.update_ledgers()
+    feed = site.land("group", response("s7", 2, group(at(-1), (1, 70, 0)), group(at(1), (1, 82, 0))))
+    with meter() as usage:
+        written = sync_group_feed(spark, feed, site.subjects_path, site.store_path, CLOCK)
+        site.store.update_ledgers()
+    assert 0 < usage.rows["sync_markers"] < senders / 10 and 0 < usage.rows["fetches_heads"] < senders / 10
+    assert tuples(written, "date", "weight") == [(day(1), 82.0)] and site.reasons() == ["late"]
+    assert tuples(site.store.fetches.heads.rows_of(["s7", "s8"]), "subject_id", "fetch_seq") == [("s7", 2), ("s8", 1)]
+
+
+def test_a_days_lookup_skips_the_stray_rows_of_other_days(spark, site, meter):
+    strays = spark.range(LOG_ROWS).selectExpr(
+        "concat('s', id % 1000) AS subject_id",
+        f"concat(date_add(DATE '{day(100)}', int(id div 1000)), '_9') AS doc_id",
+        f"if(id % 2 = 0, NULL, date_add(DATE '{day(101)}', int(id div 1000))) AS date",
+    )
+    site.store.measurements.append(strays.to(schemas.LOG))
+    with meter() as usage:
+        found = tuples(site.store.scan_dates(day_range(150, 150)).groupBy("doc_id", "date").count())
+    named = f"{day(150)}_9"
+    assert found == [(f"{day(149)}_9", day(150), 500), (named, None, 500), (named, day(151), 500)]
+    assert 0 < usage.rows["measurements"] < LOG_ROWS / 10
+
+
+def test_a_stray_row_that_moves_again_and_again_is_found_only_where_it_ends(site, monkeypatch):
+    monkeypatch.setattr(table, "MAX_SEGMENTS", 2)
+    site.store.measurements.compact()
+    for offset in (300, 301, 302):
+        site.correct_readings(reading("s7", 200, 70.0, date=day(offset)))
+    lookups = {n: site.store.scan_dates(day_range(n, n)).where("weight = 70") for n in (0, 200, 300, 301, 302)}
+    found = {offset: tuples(rows, "date") for offset, rows in lookups.items()}
+    assert found == {0: [], 200: [(day(302),)], 300: [], 301: [], 302: [(day(302),)]}
+
+
+def test_an_import_replaces_rows_whose_ids_name_no_day_or_the_last_one(spark, site):
+    ids = ["0001-01-01", "9999-12-31_1", "legacy"]
+    site.store_readings(*(reading("odd", 0, 70.0, doc_id=doc_id) for doc_id in ids))
+    for folder, some in (("dated", ids[:2]), ("other", ids[2:])):
+        store_documents(site.store, site.land(folder, *(document("odd", doc_id, 1, 71.0) for doc_id in some)))
+    assert site.store.scan_dates([*day_range(0, 0), 10**7], subject_ids=["odd"]).isEmpty()
+    assert tuples(site.store.scan_measurements(["odd"]), "doc_id", "weight") == [(doc_id, 71.0) for doc_id in ids]
+
+
 def test_a_refresh_reads_nothing_of_the_log_but_the_changes(spark, site, meter):
     site.store_readings(reading("s1", 0, 82.0, 2, ingested_at=at(1)))
     store_documents(site.store, site.land("export", document("s2", f"{START}_1", 1, 70.0)))
