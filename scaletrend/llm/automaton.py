@@ -31,6 +31,10 @@ _TOKEN = re.compile(rf"{_ATOM}|\((?:\?:)?|[)|?*+]|\{{\d+(?:,\d*)?\}}", re.DOTALL
 _REPEATS = {"?": "{0,1}", "*": "{0,}", "+": "{1,}"}
 
 
+class TooLargeError(ValueError):
+    """Some patterns do not fit in one automaton."""
+
+
 class Match(NamedTuple):
     """Where a match of the ``pattern`` with this number starts, where its tail does, and where it ends, in bytes."""
 
@@ -127,7 +131,7 @@ class Automaton:
 
     def __init__(self, patterns: Sequence[str]) -> None:
         if not 0 < len(patterns) <= MAX_PATTERNS:
-            raise ValueError(f"an automaton takes 1 to {MAX_PATTERNS} patterns")
+            raise TooLargeError(f"an automaton takes 1 to {MAX_PATTERNS} patterns")
         positions = _Positions(patterns)
         self._classes = positions.byte_classes.astype(np.uint8)
         self.transitions, self._marks = _minimised(*_search_automaton(positions))
@@ -178,6 +182,35 @@ class Automaton:
         return start
 
 
+class PatternSet:
+    """Any number of ``patterns``: in one automaton if they fit, and otherwise in several that each read the bytes.
+
+    The states of overlapping patterns multiply, so a set that is too large is halved until its parts fit. Patterns do
+    not affect each other, and the matches are the same however they are divided.
+    """
+
+    def __init__(self, patterns: Sequence[str]) -> None:
+        self.parts = list(_fitting_parts(patterns, 0, len(patterns))) if patterns else []
+
+    def matches(self, data: np.ndarray, min_tails: Sequence[int]) -> Iterator[Match]:
+        for numbers, automaton in self.parts:
+            for pattern, *places in automaton.matches(data, min_tails[numbers]):
+                yield Match(numbers.start + pattern, *places)
+
+
+def _fitting_parts(patterns: Sequence[str], first: int, end: int) -> Iterator[tuple[slice, Automaton]]:
+    try:
+        automaton = Automaton(patterns[first:end])
+    except TooLargeError:
+        if end - first == 1:
+            raise
+        middle = (first + end) // 2
+        yield from _fitting_parts(patterns, first, middle)
+        yield from _fitting_parts(patterns, middle, end)
+    else:
+        yield slice(first, end), automaton
+
+
 def _marks_of(pattern: int) -> tuple[int, int]:
     """The bits that say that a pattern's tail opens at a byte, and that it goes on there."""
     return 1 << 2 * pattern, 2 << 2 * pattern
@@ -232,7 +265,7 @@ def _explore[State](
                 states.append(successor)
             transitions[-1].append(number)
         if len(states) > MAX_STATES:
-            raise ValueError(f"the patterns need over {MAX_STATES} states; use minimum tails for counted repeats")
+            raise TooLargeError(f"the patterns need over {MAX_STATES} states; use minimum tails for counted repeats")
     return states, transitions
 
 

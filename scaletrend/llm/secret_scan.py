@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from scaletrend.llm.automaton import SEPARATOR, Automaton, Match
+from scaletrend.llm.automaton import SEPARATOR, Match, PatternSet
 from scaletrend.llm.texts import per_document, whole_text
 
 
@@ -46,18 +46,21 @@ _SPANS = "spans array<struct<kind: string, start: long, value_start: long, end:
 
 
 class SecretScanner:
-    """Some ``rules``, compiled where this object is made. Only their transition arrays travel to the tasks."""
+    """Some ``rules``, compiled where this object is made. Only their transition arrays travel to the tasks.
+
+    There may be any number of them. Only a set that is too large for one automaton takes more than one pass.
+    """
 
     def __init__(self, rules: Sequence[Rule]) -> None:
         self._kinds, self._min_values = [rule.kind for rule in rules], np.array([rule.min_value for rule in rules])
-        self._automaton = Automaton([rule.pattern for rule in rules])
+        self.patterns = PatternSet([rule.pattern for rule in rules])
 
     def spans(self, texts: pa.Array) -> dict[str, pa.Array]:
         closed = pc.binary_join_element_wise(texts.cast(pa.binary()), bytes([SEPARATOR]), b"")
         bounds = np.append(0, np.cumsum(pc.binary_length(closed).to_numpy()))
         data = np.frombuffer(closed.buffers()[2], np.uint8, bounds[-1])
 
-        found = np.fromiter(self._automaton.matches(data, self._min_values), (np.int64, len(Match._fields)))
+        found = np.fromiter(self.patterns.matches(data, self._min_values), (np.int64, len(Match._fields)))
         rules, starts, tails, ends = found[np.argsort(found[:, 1], kind="stable")].T
         offsets = starts, np.where(self._min_values[rules], tails, starts), ends
         firsts, continuations = np.searchsorted(starts, bounds), np.flatnonzero((data & 0xC0) == 0x80)

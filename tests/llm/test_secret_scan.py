@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scaletrend.llm import queries
+from scaletrend.llm import automaton, queries
 from scaletrend.llm.automaton import Automaton
 from scaletrend.llm.secret_scan import BASE_RULES, Rule, SecretScanner, default_scanner, find_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, rows_of
@@ -86,6 +86,31 @@ def test_patterns_beyond_the_automaton_are_refused(pattern):
         Automaton([pattern])
 
 
+def test_the_built_in_rules_share_one_automaton():
+    assert len(default_scanner().patterns.parts) == 1
+
+
+@pytest.mark.parametrize("max_states", [40, automaton.MAX_STATES])
+def test_any_number_of_rules_gives_the_same_spans_however_they_are_divided(monkeypatch, max_states):
+    monkeypatch.setattr(automaton, "MAX_STATES", max_states)
+    rules = [Rule(f"vendor{n}", f"{n}_([a-c]+)", n % 3) for n in range(150)]
+    texts = ["".join(signs) for signs in np.random.default_rng(2).choice(list("0123456789___abc "), (5, 3_000))]
+
+    def expected(text):
+        matches = ((rule, match) for rule in rules for match in re.finditer(rule.pattern, text))
+        found = [(rule.kind, *match.span()) for rule, match in matches if len(match[1]) >= rule.min_value]
+        return sorted(found, key=lambda span: span[1])
+
+    assert scan(texts, SecretScanner(rules)) == list(map(expected, texts))
+    assert scan(texts, SecretScanner([])) == [[]] * len(texts)
+
+
+def test_a_single_rule_that_is_too_large_is_refused(monkeypatch):
+    monkeypatch.setattr(automaton, "MAX_STATES", 40)
+    with pytest.raises(automaton.TooLargeError):
+        SecretScanner([Rule("small", "ab"), Rule("large", "a[ab]{8}c")])
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = f"é token{' ' * 300_000}= '{'ab' * 300_000}' AKIA{'A' * 12}"
     texts = [*ODD_TEXTS, long, "secret: 12345678", "secret: 12345678", "0" * 16, "0" * 16]
