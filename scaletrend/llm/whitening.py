@@ -7,6 +7,7 @@ Each pass sums the Gram matrix of the rows as the factors so far have orthogonal
 the next. Q is never stored: tasks repeat the triangular solves, so only Gram matrices are shuffled or collected.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,7 +15,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,8 @@ class Centre:
     def centred(self, vectors: pa.Array) -> np.ndarray:
         """The vectors as a matrix, less their mean as far as a double holds it."""
         width = len(self.sums)
+        if not width or not len(vectors):
+            return np.zeros((len(vectors), width))
         if pc.max(pc.list_value_length(vectors)).as_py() > width:
             vectors = pc.list_slice(vectors, 0, width)
         matrix = np.full((len(vectors), width), float(self.fill))
@@ -131,18 +134,46 @@ def fit_whitening(vectors: DataFrame, fill: int = 0) -> Whitening:
 def whiten(vectors: DataFrame, fit: Whitening, n_components: int | None = None) -> DataFrame:
     """Add ``whitened``: the centred ``vector`` on each of the first components, over that one's standard deviation.
 
-    It is 0 on a component without variance. Entries beyond the fitted dimensions are ignored. Every row is transformed
-    on its own, without a shuffle, and keeps its other columns.
+    The rows need not be the fitted ones. The result is null for a vector that is null or has a null or non-finite
+    entry, and 0 on a component without variance. Entries beyond the fitted dimensions are ignored. Every row is
+    transformed on its own, without a shuffle, and keeps its other columns.
     """
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
-        matrix = fit.project(batch, n_components)
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+        usable = _is_usable(batch)
+        matrix = fit.project(batch.filter(usable), n_components)
+        bounds = pa.array(np.append(0, np.cumsum(usable)) * matrix.shape[1], pa.int32())
+        return pa.ListArray.from_arrays(bounds, matrix.ravel(), mask=pa.array(~usable))
 
     return vectors.withColumn("whitened", project("vector"))
 
 
+def save_whitening(spark: SparkSession, fit: Whitening, path: str) -> None:
+    """Write a fit to a new Parquet folder, a row per dimension, so that later vectors can join the same space."""
+    centre, width = fit.centre, len(fit.variances)
+    columns = {
+        "position": pa.array(range(width), pa.int32()),
+        "count": pa.array([centre.count] * width, pa.int64()),
+        "fill": pa.array([centre.fill] * width, pa.int64()),
+        # As text, a sum stays exact whether it is a double or an integer of any size.
+        "sum": pa.array(map(json.dumps, centre.sums), pa.string()),
+        "residual": fit.residual,
+        "component": pa.array(list(fit.components), pa.list_(pa.float64())),
+        "variance": fit.variances,
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that :func:`save_whitening` wrote, to the last bit."""
+    saved = spark.read.parquet(path).toArrow().sort_by("position")
+    count, fill = (pc.max(saved[name]).as_py() or 0 for name in ("count", "fill"))
+    centre = Centre(count, [json.loads(total) for total in saved["sum"].to_pylist()], fill)
+    components = pc.list_flatten(saved["component"]).to_numpy().reshape(len(saved), len(saved))
+    return Whitening(centre, saved["residual"].to_numpy(), components, saved["variance"].to_numpy())
+
+
 def identity_error(vectors: DataFrame, fit: Whitening, n_components: int | None = None) -> float:
     """Measure the largest entry by which the covariance of the fitted ``vectors``, whitened, misses the identity.
 
@@ -155,6 +186,14 @@ def identity_error(vectors: DataFrame, fit: Whitening, n_components: int | None
     return float(np.abs(gram / fit.centre.count - np.outer(mean, mean) - np.eye(width)).max())
 
 
+def _is_usable(vectors: pa.Array) -> np.ndarray:
+    ends = np.cumsum(pc.list_value_length(vectors).fill_null(0).to_numpy())
+    faults = pc.indices_nonzero(pc.invert(pc.is_finite(vectors.flatten()).fill_null(False))).to_numpy()
+    usable = np.array(vectors.is_valid())
+    usable[np.searchsorted(ends, faults, "right")] = False
+    return usable
+
+
 def _find_centre(vectors: DataFrame, fill: int) -> Centre:
     whole = isinstance(vectors.schema["vector"].dataType.elementType, T.IntegralType)
     entries = vectors.select(F.posexplode_outer("vector").alias("dimension", "entry"))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scaletrend.llm import queries
-from scaletrend.llm.whitening import fit_whitening, identity_error, whiten
+from scaletrend.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from scaletrend.sources.snapshot import table_path
 from tests.llm.corpus import rows_of
 
@@ -82,3 +82,26 @@ def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
 @pytest.mark.parametrize(("embeddings", "expected"), [([], []), ([[]], []), ([[0.5]], [(0, 1, 1, 0, 0.0, 0.0, 0.0)])])
 def test_tables_with_nothing_to_whiten(spark, tmp_path, embeddings, expected):
     assert rows_of(query_on(spark, tmp_path, embeddings)) == expected
+
+
+@pytest.mark.parametrize("entry_type", [int, float])
+def test_a_saved_fit_whitens_later_vectors_and_gives_null_for_unusable_ones(spark, tmp_path, entry_type):
+    matrix = (100 * np.random.default_rng(2).normal(size=(50, 3))).astype(entry_type)
+    fit = fit_whitening(vectors_of(spark, matrix), fill=7)
+    save_whitening(spark, fit, str(tmp_path / "fit"))
+    loaded = load_whitening(spark, str(tmp_path / "fit"))
+    assert repr(loaded.centre) == repr(fit.centre)
+    assert all((vars(loaded)[name] == vars(fit)[name]).all() for name in ("residual", "components", "variances"))
+
+    later = [None, [1.0, 2.0, 3.0], [None, 1.0, 1.0], [], [1.0, 1.0, math.nan], [4.0, 5.0], [math.inf]]
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(later)), "vector": later}))
+    expected = ([[1, 2, 3], [7, 7, 7], [4, 5, 7]] - matrix.mean(axis=0)) @ fit.components.T / np.sqrt(fit.variances)
+    for batched in (rows.coalesce(1), rows.repartitionByRange(len(later), "vec_id")):
+        found = [whitened for _, whitened in rows_of(whiten(batched, loaded), "vec_id", "whitened")]
+        assert found[::2] == [None] * 4 and np.allclose(found[1::2], expected)
+
+
+def test_a_fit_on_nothing_can_be_saved_too(spark, tmp_path):
+    vectors = vectors_of(spark, np.ones((1, 2)))
+    save_whitening(spark, fit_whitening(vectors.limit(0)), str(tmp_path / "fit"))
+    assert rows_of(whiten(vectors, load_whitening(spark, str(tmp_path / "fit"))), "whitened") == [([],)]
