@@ -49,6 +49,21 @@ def align_documents(
     return joined.select("doc_id", *SIZES, "n_best", "count_sum", "groups")
 
 
+def token_map(docs: DataFrame, aligner: Aligner) -> DataFrame:
+    """``(a_id, a_token, b_id, b_token, documents, share, best)`` for every pair of ids that some text links.
+
+    This is the table by which embeddings or logits are carried from one vocabulary to the other. ``documents`` is the
+    pair's count, ``share`` its part of all counts of that A id, and ``best`` marks the highest, ties included. Tokens
+    are bytes. Rows count as in :func:`align_documents`, and a table without tokens gives an empty map.
+    """
+    with staging(docs.sparkSession) as stage:
+        counts = materialize(count_links(stage(align_texts(docs, aligner), compression="zstd"), aligner.layout))
+    for vocabulary in aligner.vocabularies():
+        counts = counts.join(F.broadcast(docs.sparkSession.createDataFrame(vocabulary)), vocabulary.column_names[0])
+    share = F.col("documents") / F.sum("documents").over(Window.partitionBy("a_id"))
+    return counts.select("a_id", "a_token", "b_id", "b_token", "documents", share.alias("share"), "best")
+
+
 def align_texts(docs: DataFrame, aligner: Aligner) -> DataFrame:
     """One row per distinct text: its SHA-256 as ``text_key``, its number of ``copies``, its sizes and its alignment.
 

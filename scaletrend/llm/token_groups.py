@@ -122,6 +122,11 @@ class Aligner(TaskCached):
         self._tokenizers = a, b
         self.layout = AlignmentLayout(len(a.token_bytes), len(b.token_bytes))
 
+    def vocabularies(self) -> Iterator[pa.Table]:
+        """For each side, ``(a_id, a_token)`` or ``(b_id, b_token)``: the bytes that every id stands for."""
+        for side, tokens in zip("ab", self._spellings, strict=True):
+            yield pa.table({f"{side}_id": np.arange(len(tokens)), f"{side}_token": tokens})
+
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The :data:`SIZES` and :data:`ALIGNMENT` of each text. It has no tokens unless both sides spell it exactly."""
         words, bounds = _words(texts)

@@ -89,6 +89,20 @@ def test_odd_rows_and_copies_when_most_pairs_are_joined(spark, monkeypatch, larg
     assert rows_of(alignment.align_documents(documents(spark, texts, ids), aligner())) == plain_rows(ids, texts)
 
 
+def test_the_token_map_counts_every_copy_and_spells_both_sides(spark):
+    texts = [*ODD_TEXTS, prose(1, 300), *["the unbelievable"] * 3, "the the"]
+    linked = ({link for group in plain_groups(text) for link in product(*group)} for text in texts)
+    counts, partners = Counter(link for links in linked for link in links), defaultdict(list)
+    for (a, _), count in counts.items():
+        partners[a].append(count)
+    expected = [(a, b, n, n / sum(partners[a]), n == max(partners[a])) for (a, b), n in counts.items()]
+
+    mapped = alignment.token_map(documents(spark, texts), aligner())
+    assert rows_of(mapped, "a_id", "b_id", "documents", "share", "best") == sorted(expected)
+    assert (b" the", b" the", 4) in rows_of(mapped, "a_token", "b_token", "documents")
+    assert alignment.token_map(documents(spark, [None, ""]), aligner()).isEmpty()
+
+
 def test_a_group_of_a_billion_links_is_not_listed():
     aligned = pa.record_batch(aligner().align(pa.array(["#" * 1_000_000])))
     links = aligner().layout.links(aligned)
