@@ -28,6 +28,7 @@ from scaletrend.llm import (
 from scaletrend.llm.piece_model import read_piece_model
 from scaletrend.llm.token_groups import Aligner, ByteLevelTokenizer, PieceTokenizer
 from scaletrend.llm.token_ids import ID_BYTES, tokenizer_file
+from scaletrend.sources.scratch import materialize
 from scaletrend.sources.snapshot import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -115,10 +116,13 @@ def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector, in steps of 1/64 around a million, on the 32 strongest components of them all, whitened."""
     offset, n_components = 1_000_000, 32
-    vectors = whitening.on_grid(whitening.usable_vectors(read_corpus_table(spark, data_dir, "embeddings")), 64, offset)
+    usable = whitening.usable_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    vectors = materialize(whitening.on_grid(usable, 64, offset))
     fit = whitening.fit_whitening(vectors, fill=offset)
     rows = whitening.whiten(vectors.withColumn("deviation", fit.centre.scaled_deviation()), fit, n_components)
-    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+    # For a plain explode Spark would project every vector a second time, only to see that the result is not empty.
+    entries = rows.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("position", "whitened"))
+    return entries.where(F.isnotnull("position")).select(
         "vec_id",
         (F.col("position") + 1).alias("component"),
         F.lit(fit.centre.count).cast("long").alias("n"),
