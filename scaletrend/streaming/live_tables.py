@@ -107,7 +107,8 @@ def stream_weighin_sessions(
     """Keep ``sessions`` current. A late weigh-in may join two sessions, so those around it are worked out anew."""
     tables = LiveTables(spark, live_path)
     slots = weighin_slots(_readable(spark, GROUP_FILES, feed_path, options))
-    return _keep_current(slots, tables.session_slots, tables.closed_accounts, options, partial(_update_sessions, tables))
+    update_sessions = partial(_update_sessions, tables)
+    return _keep_current(slots, tables.session_slots, tables.closed_accounts, options, update_sessions)
 
 
 def stream_refresh_signals(
