@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scaletrend.llm.lattice import log_likelihoods
 from scaletrend.llm.piece_model import PieceModel, reestimate
-from scaletrend.llm.texts import per_document, whole_text
+from scaletrend.llm.texts import per_document, per_text, whole_text
 from scaletrend.llm.words import Words, count_words, lower_ascii
 from scaletrend.operators.skew import lookup_join
 from scaletrend.sources.scratch import materialize
@@ -22,7 +23,10 @@ SMOOTHING = 0.1
 COMMON_WORDS = 500_000
 _COMMON_WORD_BYTES = 48
 
-_SCANNED = "n_tokens long, n_common long, common_sum double, rare array<string>, score double, adapted_score double"
+_SCANNED = (
+    "n_tokens long, n_common long, common_sum double, rare array<string>, "
+    "score double, adapted_score double, fitted_sum double"
+)
 
 
 class WordCounts(NamedTuple):
@@ -52,42 +56,61 @@ def count_corpus(training: DataFrame, common_words: int = COMMON_WORDS) -> WordC
 
 
 def score_documents(docs: DataFrame, pieces: PieceModel, counts: WordCounts) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, adapted_score)``; scores are log10 probabilities.
+    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, adapted_score, fitted_score)``.
+
+    All scores are log10 probabilities.
 
     A text is taken as its words, with A-Z in lower case, and one end. ``score`` sums over all its segmentations into
     ``pieces``, weighted as they are given. ``adapted_score`` does so after one step of expectation maximisation on
     ``counts``, which suits a corpus that is unlike the vocabulary's own. ``base_score`` takes whole words by their
     smoothed ``counts``; ``n_known`` of the tokens have a count.
 
+    ``fitted_score`` is the model of the corpus. Pieces are independent, so they alone make a frequent word of several
+    pieces far too unlikely. Its lattice therefore has one more edge over each whole word that was counted, and the
+    adapted segmentations share the weight that Witten-Bell smoothing leaves for new words. Unlike the baseline, it
+    pays for the spelling of each of those.
+
     A null or blank text is just its end. Every row is scored on its own, also if its id is null or repeated. Other
     columns are ignored, and an empty table gives an empty result. If nothing was counted, no token is known. A very
     long text is scored whole and must fit in one task; a run of one sign in it is slow, at about 100 kB a second.
     """
     prior = pieces.vocabulary.size * np.exp(pieces.log_probs)
-    both, common = pieces.beside(reestimate(pieces, counts.table, prior)), counts.common
+    adapted = reestimate(pieces, counts.table, prior)
+    both, common, escapes = pieces.beside(adapted), counts.common, counts.distinct + 1
 
     def scan(texts: pa.Array) -> dict[str, pa.Array]:
         words = Words(lower_ascii(texts))
         seen = common["n"].take(pc.index_in(words.distinct, common["word"])).fill_null(0).to_numpy()
-        score, adapted_score = both.score(words).T / log(10)
+        given, spelled = np.ascontiguousarray(log_likelihoods(both.vocabulary, words.distinct, both.log_probs).T)
+        whole = np.log(seen, out=np.full(len(seen), -np.inf), where=seen > 0)
         return {
             "n_tokens": words.totals(np.ones_like(seen)),
             "n_common": words.totals(np.sign(seen)),
             "common_sum": words.totals(np.where(seen > 0, np.log10(seen + SMOOTHING), 0)),
             "rare": words.only(seen == 0),
-            "score": score,
-            "adapted_score": adapted_score,
+            "score": words.totals(given) / log(10),
+            "adapted_score": words.totals(spelled) / log(10),
+            "fitted_sum": words.totals(np.logaddexp(whole, spelled + log(escapes))) / log(10),
         }
 
+    def spell(words: pa.Array) -> dict[str, pa.Array]:
+        return {"spelled": log_likelihoods(adapted.vocabulary, words, adapted.log_probs)[:, 0] + log(escapes)}
+
+    # The scan has only spelled the rare words. Each gains what the edge over the whole of it adds to that.
+    spellings = counts.rare.withColumn("spelled", per_text(F.col("word"), spell, "spelled double")["spelled"])
+    gain = (F.log(F.col("n") + F.exp("spelled")) - F.col("spelled")) / log(10)
+    rare_words = spellings.select("word", "n", gain.alias("gain"))
+
     scanned = per_document(docs, whole_text(), scan, _SCANNED)
     rows = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    found = lookup_join(rows.select("row", F.explode("rare").alias("word")), counts.rare, ["word"])
-    rare_sum = F.sum(F.log10(F.col("n") + SMOOTHING))
-    rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum.alias("rare_sum"))
+    found = lookup_join(rows.select("row", F.explode("rare").alias("word")), rare_words, ["word"])
+    rare_sum = F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_sum")
+    rare = found.groupBy("row").agg(F.count("*").alias("n_rare"), rare_sum, F.sum("gain").alias("gain"))
 
     n_tokens, n_known = F.col("n_tokens"), F.col("n_common") + F.zeroifnull("n_rare")
     numerators = F.col("common_sum") + F.zeroifnull("rare_sum") + (n_tokens - n_known) * log10(SMOOTHING)
     denominator = log10(counts.tokens + SMOOTHING * (counts.distinct + 1))
+    fitted = F.col("fitted_sum") + F.zeroifnull("gain") - n_tokens * log10(counts.tokens + escapes)
     return rows.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -96,4 +119,5 @@ def score_documents(docs: DataFrame, pieces: PieceModel, counts: WordCounts) ->
         (numerators - n_tokens * denominator).alias("base_score"),
         "score",
         "adapted_score",
+        fitted.alias("fitted_score"),
     )

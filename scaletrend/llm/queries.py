@@ -93,10 +93,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by subword lattice and by word counts. A tenth is ``held_out``."""
+    """Each document's log10 probability by subword lattice and by word counts. A tenth is ``held_out``.
+
+    ``score`` is by the lattice that is fitted to the other nine tenths, and ``given_score`` by the vocabulary's own.
+    """
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, folds=10)
     counts = lm_scoring.count_corpus(docs.where(~held_out))
     scored = lm_scoring.score_documents(docs, read_piece_model(tokenizer_file(PIECE_VOCABULARY)), counts)
+    scored = scored.withColumnRenamed("score", "given_score").withColumnRenamed("fitted_score", "score")
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 

@@ -55,7 +55,10 @@ def test_the_query_agrees_with_plain_counting_and_adapting_helps_on_held_out_tex
     assert rows_of(result, *BASELINE) == plain_baseline(ids, texts, training)
     unseen = result.where("held_out").collect()
     assert {row.doc_id for row in unseen} == held_out
-    assert sum(row.score for row in unseen) < sum(row.adapted_score for row in unseen) < 0
+    given, adapted, score = (sum(row[name] for row in unseen) for name in ("given_score", "adapted_score", "score"))
+    assert given < adapted < score < 0
+    assert all(np.isfinite(row.score) for row in unseen)
+    assert score > 1.1 * sum(row.base_score for row in unseen)
 
 
 @pytest.mark.parametrize("common_words", [0, 20])
@@ -115,3 +118,19 @@ def test_both_scores_on_a_unigram_file_match_listing_every_segmentation(spark, t
     docs = documents(spark, texts)
     scored = score_documents(docs, read_piece_model(str(tmp_path / "unigram.model")), count_corpus(docs))
     assert np.array(rows_of(scored, "doc_id", "score", "adapted_score"))[:, 1:] == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("common_words", [0, 2, 20])
+def test_the_fitted_score_adds_each_counted_word_to_its_segmentations(spark, common_words):
+    training = ["kalone kalone one", "Kalone ne", "kalo" * 500, None]
+    texts = ["", "kalone", "ne", "unseen", "kalo" * 500, "kalone NE unseen kalone"]
+    counts = Counter(token for text in training for token in tokens(text))
+    scored = score_documents(documents(spark, texts), MODEL, count_corpus(documents(spark, training), common_words))
+    _, adapted, fitted = zip(*rows_of(scored, "doc_id", "adapted_score", "fitted_score"))
+    spelled = {None: adapted[0]} | {text.encode(): score - adapted[0] for text, score in zip(texts[1:5], adapted[1:])}
+    escapes = len(counts) + 1
+
+    def probability(token):
+        return (counts[token] + escapes * 10 ** spelled[token]) / (counts.total() + escapes)
+
+    assert fitted == pytest.approx([sum(log10(probability(token)) for token in tokens(text)) for text in texts])
