@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.maintenance import adopt_store
+from scaletrend.sources.landing import GZIPPED_JSON
 from scaletrend.sources.scratch import scratch_path
 from scaletrend.sources.snapshot import read_table, table_path
 from scaletrend.sources.store import Store
@@ -62,5 +63,6 @@ class Rehearsal:
 
     def _land(self, table: str, rows: DataFrame) -> str:
         path = f"{self.root}/landed/{table}"
-        rows.write.save(path, format="parquet" if table == "measurements" else "json", mode="append")
+        file_format, options = ("parquet", {}) if table == "measurements" else ("json", GZIPPED_JSON)
+        rows.write.save(path, format=file_format, mode="append", **options)
         return path

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from scaletrend import schemas
 
+# JSON lines repeat their field names, and shrink manifold. A gzip file cannot be split, so each is kept short.
+GZIPPED_JSON = {"compression": "gzip", "maxRecordsPerFile": "100000"}
+
 _COMMON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable", "dateFormat": "yyyy-MM-dd"}
 _FORMAT_OPTIONS = {"json": {}, "csv": {"header": "true", "enforceSchema": "false"}}
 

@@ -43,3 +43,9 @@ def test_looking_up_days_shuffles_little_but_those(stocked, meter):
         found = tuples(scan_days(log, log.where("subject_id = 's7'")), "subject_id", "date")
     assert found == [("s7", day(offset)) for offset in range(DAYS)]
     assert usage.shuffled < ROWS / 10
+
+
+def test_a_rehearsal_lands_gzipped_files(spark, awkward_dir):
+    landed = spark.read.text(Rehearsal(spark, awkward_dir).land("summary_feed"))
+    assert {Path(file).suffix for file in landed.inputFiles()} == {".gz"}
+    assert landed.count() == spark.read.parquet(f"{awkward_dir}/summary_feed.parquet").count()
