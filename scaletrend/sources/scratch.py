@@ -13,6 +13,8 @@ from scaletrend.sources.files import OwnFolder
 # Takes a DataFrame, as ``by`` a column whose values get a folder each, and options for the Parquet writer.
 Stage = Callable[..., DataFrame]
 
+PARQUET_CODEC = "zstd"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, under the folder that ``spark.checkpoint.dir`` names."""
@@ -44,7 +46,7 @@ def observed(stage: Stage, rows: DataFrame, *aggregates: Column) -> tuple:
 def _write_and_read(
     spark: SparkSession, rows: DataFrame, path: str, by: str | None = None, **options: str
 ) -> DataFrame:
-    rows.write.options(**options).parquet(path, partitionBy=by)
+    rows.write.options(**options).parquet(path, partitionBy=by, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

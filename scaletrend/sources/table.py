@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from scaletrend.schemas import extended
 from scaletrend.sources.files import Folder, Journal
 from scaletrend.sources.layout import SORTED_FILE_OPTIONS, of_subjects
+from scaletrend.sources.scratch import PARQUET_CODEC
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -179,7 +180,7 @@ class Table:
         rows, options = rows.observe(counted, F.count("*").alias("rows")), {}
         if self.order:
             rows, options = rows.sortWithinPartitions(*folders, *self.order), SORTED_FILE_OPTIONS
-        rows.write.options(**options).parquet(self._folder(name), partitionBy=folders)
+        rows.write.options(**options).parquet(self._folder(name), partitionBy=folders, compression=PARQUET_CODEC)
         return Segment(name, counted.get["rows"], replaces)
 
     def _fold(self, segments: list[Segment], start: int, version: int) -> list[Segment]:

@@ -49,3 +49,8 @@ def test_a_rehearsal_lands_gzipped_files(spark, awkward_dir):
     landed = spark.read.text(Rehearsal(spark, awkward_dir).land("summary_feed"))
     assert {Path(file).suffix for file in landed.inputFiles()} == {".gz"}
     assert landed.count() == spark.read.parquet(f"{awkward_dir}/summary_feed.parquet").count()
+
+
+def test_tables_are_stored_with_zstd(stocked):
+    files = Path(stocked.store_path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
