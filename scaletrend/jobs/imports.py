@@ -7,6 +7,7 @@ from scaletrend.functions.doc_ids import id_date
 from scaletrend.jobs.closed_accounts import admit
 from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.daily import refresh_daily_if_kept
+from scaletrend.operators.bloom import thinned
 from scaletrend.operators.documents import decode_documents
 from scaletrend.operators.log import with_stored_version
 from scaletrend.operators.quarantine import quarantine_records, reject_unreadable
@@ -40,7 +41,7 @@ def store_documents(store: Store, documents_path: str) -> DataFrame:
         documents, id_days, other_ids = observed(stage, decoded, day_numbers(named_day), names_no_day)
         usable = documents.where(F.isnull("reason")).drop("body", "reason").dropDuplicates(DOC_KEY)
         log = store.scan_dates(id_days, subject_ids=few_subjects(documents), other_ids=bool(other_ids))
-        rows = with_stored_version(usable, log)
+        rows = with_stored_version(usable, thinned(log, documents.select(DOC_KEY)))
         written, _ = concurrently(
             store.spark,
             lambda: store.replace_readings(rows),

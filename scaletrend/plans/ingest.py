@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scaletrend.clock import Clock
 from scaletrend.jobs import closed_accounts, daily, erasure, exports, feeds, imports, manual, reconcile, scheduled
 from scaletrend.jobs.concurrency import concurrently
+from scaletrend.operators.bloom import sparse_left_join
 from scaletrend.operators.documents import decode_documents
 from scaletrend.operators.log import finite_values
 from scaletrend.plans import inputs
@@ -91,7 +92,8 @@ def merge_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exported documents into the log; return the whole log and what happened to each row."""
     run = Rehearsal(spark, data_dir)
     written = imports.import_documents(spark, *run.seed_and_land("raw_documents"), run.store_path)
-    log = Store(spark, run.store_path).scan_measurements().join(written.select(*DOC_KEY, "replaced"), DOC_KEY, "left")
+    stored = Store(spark, run.store_path).scan_measurements()
+    log = sparse_left_join(stored, written.select(*DOC_KEY, "replaced"), written.select(DOC_KEY), written.count())
     action = F.when(F.col("replaced"), "replaced").when(~F.col("replaced"), "inserted").otherwise("kept")
     return finite_values(log).select(*_READING, action.alias("action"))
 

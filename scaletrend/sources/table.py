@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scaletrend.operators.bloom import sparse_left_join
 from scaletrend.schemas import extended
 from scaletrend.sources.files import Folder, Journal
 from scaletrend.sources.layout import SORTED_FILE_OPTIONS, of_subjects
@@ -200,8 +201,13 @@ class Table:
         if not upserts:
             return select(self._scan(segments))
         last_upsert = segments.index(upserts[-1])
-        newest = select(self._scan(upserts)).groupBy(self.key).agg(F.max("segment").alias("newest"))
-        older = select(self._scan(segments[:last_upsert])).join(newest, self.key, "left")
+        older, upserted = select(self._scan(segments[:last_upsert])), select(self._scan(upserts))
+        newest = upserted.groupBy(self.key).agg(F.max("segment").alias("newest"))
+        older_rows, upserted_rows = (sum(segment.rows for segment in some) for some in (segments[:last_upsert], upserts))
+        if 2 * upserted_rows < older_rows:
+            older = sparse_left_join(older, newest, upserted.select(self.key), upserted_rows)
+        else:
+            older = older.join(newest, self.key, "left")
         current = older.where(F.col("segment") >= F.coalesce("newest", "segment")).drop("newest")
         return current.unionByName(select(self._scan(segments[last_upsert:])))
 

@@ -54,3 +54,12 @@ def test_a_rehearsal_lands_gzipped_files(spark, awkward_dir):
 def test_tables_are_stored_with_zstd(stocked):
     files = Path(stocked.store_path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_importing_and_reading_back_leave_the_other_rows_unshuffled(spark, stocked, meter):
+    landed = stocked.land("documents", *(document("s7", f"{day(n)}_1", n, 70.0) for n in range(DAYS)))
+    with meter() as usage:
+        import_documents(spark, landed, stocked.store_path)
+        weights = stocked.log("weight")
+    assert weights == [(70.0,)] * DAYS + [(80.0,)] * (ROWS - DAYS)
+    assert usage.shuffled < ROWS / 5
