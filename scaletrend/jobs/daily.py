@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
-from scaletrend.operators.daily import daily_means
+from scaletrend.operators.daily import daily_means, dated
 from scaletrend.operators.day_sums import apply_deltas, day_deltas, day_sums
 from scaletrend.schemas import CACHE_ROSTER, CACHED_DAILY, DAY_KEY
-from scaletrend.sources.layout import day_numbers, few_subjects
+from scaletrend.sources.layout import day_numbers, few_subjects, in_day_ranges
 from scaletrend.sources.scratch import observed, staging
 from scaletrend.sources.store import LOG_VERSION, Store, log_month
 from scaletrend.sources.table import Table
@@ -36,7 +36,9 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
     if seen == log.version:
         return _as_inserts(store.daily.read().limit(0))
     if not seen or seen < log.first_version:
-        return _as_inserts(store.daily.replace(day_sums(log.read()), tag))
+        # Most days have one reading, which is narrower than its sums. So readings travel, straight to their day's file.
+        readings, dealt_by = in_day_ranges(dated(log.read()))
+        return _as_inserts(store.daily.replace(day_sums(readings, dealt_by), tag, arranged=True))
 
     with staging(spark) as stage:
         deltas, days = observed(stage, day_deltas(log.changes_after(seen)), day_numbers(F.col("date")))

@@ -5,6 +5,8 @@ and each finite value is split into a ``high`` multiple of 2^-16 and the ``low``
 sums of both are exact, so a day's mean depends only on the readings that it has now, not on how it came by them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ _STEP = 2.0**-16
 _ORDINARY_SIZE = float(2**20)
 
 
-def day_sums(measurements: DataFrame) -> DataFrame:
-    """The daily means, each with its sums and counts."""
+def day_sums(measurements: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """The daily means, each with its sums and counts. Columns that the rows are ``dealt_by`` must not split a day."""
     sums = (F.sum(term).alias(name) for name, term in _terms().items())
-    return _with_means(dated(measurements).groupBy(DAY_KEY).agg(*sums, F.max("ingested_at").alias("last_ingested_at")))
+    days = dated(measurements).groupBy(*DAY_KEY, *dealt_by)
+    return _with_means(days.agg(*sums, F.max("ingested_at").alias("last_ingested_at")))
 
 
 def day_deltas(changes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import batched, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scaletrend.functions.dates import month_number
 from scaletrend.sources.scratch import Stage, observed
 
 SORTED_FILE_OPTIONS = {
@@ -43,8 +44,24 @@ def by_day_and_subject(day: Column | str = "date") -> list[Column | str]:
     Every other band lists its subjects backwards. A page on which two bands meet would otherwise hold the last subject
     and the first, and be read for all those between.
     """
+    band, backwards = _band_keys(day)
+    return [band, backwards.desc(), "subject_id", "date"]
+
+
+def in_day_ranges(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows dealt out in ranges of their month and :func:`by_day_and_subject`, and the columns added for that.
+
+    Grouping by those columns, the subject and the date takes no further shuffle.
+    """
+    band, backwards = _band_keys("date")
+    added = {"_month": month_number(F.col("date")), "_band": band, "_backwards": backwards}
+    dealt = rows.withColumns(added).repartitionByRange("_month", "_band", F.desc("_backwards"), "subject_id", "date")
+    return dealt, list(added)
+
+
+def _band_keys(day: Column | str) -> tuple[Column, Column]:
     band = F.floor(F.unix_date(day) / DAYS_PER_BAND)
-    return [band, F.when(band % 2 != 0, F.col("subject_id")).desc(), "subject_id", "date"]
+    return band, F.when(band % 2 != 0, F.col("subject_id"))
 
 
 def day_numbers(day: Column) -> Column:

@@ -134,9 +134,9 @@ class Table:
         """Replace all stored rows that share a key with ``rows``. A row with a true ``deleted`` only removes."""
         return self._write(rows, tag, replaces=True)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace the whole table, and end its history."""
-        return self._write(rows, tag, starts_over=True)
+    def replace(self, rows: DataFrame, tag: str = "", arranged: bool = False) -> DataFrame:
+        """Replace the whole table, and end its history. Rows ``arranged`` in ranges of its order are not shuffled."""
+        return self._write(rows, tag, starts_over=True, arranged=arranged)
 
     def end_history(self, tag: str = "") -> None:
         """Make all earlier versions unreadable, without writing a row."""
@@ -156,10 +156,12 @@ class Table:
         folders = {f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if "segment=" in name}
         return sorted(folders - {self._folder(segment.name) for segment in self._commit_at().segments})
 
-    def _write(self, rows: DataFrame, tag: str, replaces: bool = False, starts_over: bool = False) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, tag: str, replaces: bool = False, starts_over: bool = False, arranged: bool = False
+    ) -> DataFrame:
         last = self._commit_at()
         version = last.version + 1
-        segment = self._write_segment(rows, version, replaces, in_ranges=starts_over)
+        segment = self._write_segment(rows, version, replaces, in_ranges=starts_over, arranged=arranged)
         written = [segment] if segment.rows else []
         if written or tag or starts_over or not last.version:
             segments = written if starts_over else [*last.segments, *written]
@@ -169,14 +171,16 @@ class Table:
             self._commit(Commit(version, segments, written, _positions(last, tag), first_version))
         return self.spark.read.schema(rows.schema).parquet(self._folder(segment.name)).select(rows.columns)
 
-    def _write_segment(self, rows: DataFrame, version: int, replaces: bool, in_ranges: bool) -> Segment:
+    def _write_segment(
+        self, rows: DataFrame, version: int, replaces: bool, in_ranges: bool, arranged: bool = False
+    ) -> Segment:
         """Finding ranges takes a pass of its own over the rows, which a small write is not worth."""
         name, counted, folders = f"v{version:010d}-{uuid4().hex}", Observation(), []
         if self.partition is not None:
             rows, folders = rows.withColumn("part", self.partition), ["part"]
-        if self.order and in_ranges:
+        if self.order and in_ranges and not arranged:
             rows = rows.repartitionByRange(*folders, *self.order)
-        elif folders:
+        elif folders and not arranged:
             rows = rows.hint("rebalance", *folders)
         rows, options = rows.observe(counted, F.count("*").alias("rows")), {}
         if self.order:

@@ -63,3 +63,10 @@ def test_importing_and_reading_back_leave_the_other_rows_unshuffled(spark, stock
         weights = stocked.log("weight")
     assert weights == [(70.0,)] * DAYS + [(80.0,)] * (ROWS - DAYS)
     assert usage.shuffled < ROWS / 5
+
+
+def test_the_daily_means_are_built_in_one_shuffle(spark, stocked, meter):
+    with meter() as usage:
+        built = refresh_daily(spark, stocked.store_path)
+    assert tuples(built, "subject_id", "date", "weight") == stocked.log("subject_id", "date", "weight")
+    assert usage.shuffled == ROWS
