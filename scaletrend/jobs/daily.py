@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
+from scaletrend.operators.bloom import bloom_prefilter, thinned
 from scaletrend.operators.daily import daily_means, dated
 from scaletrend.operators.day_sums import apply_deltas, day_deltas, day_sums
 from scaletrend.schemas import CACHE_ROSTER, CACHED_DAILY, DAY_KEY
@@ -42,11 +43,12 @@ def refresh_daily(spark: SparkSession, store_path: str) -> DataFrame:
 
     with staging(spark) as stage:
         deltas, days = observed(stage, day_deltas(log.changes_after(seen)), day_numbers(F.col("date")))
-        merged = apply_deltas(store.scan_daily(days, few_subjects(deltas)), deltas)
+        merged = apply_deltas(thinned(store.scan_daily(days, few_subjects(deltas)), deltas.select(DAY_KEY)), deltas)
         changes, unsettled_days = observed(stage, merged, day_numbers(F.when(F.col("recount"), F.col("date"))))
         if unsettled_days:
             unsettled = changes.where("recount").select(*DAY_KEY, "old_weight", "action", "recount")
-            recounted = day_sums(store.scan_dates(unsettled_days, subject_ids=few_subjects(unsettled)))
+            on_those_dates = store.scan_dates(unsettled_days, subject_ids=few_subjects(unsettled))
+            recounted = day_sums(bloom_prefilter(on_those_dates, unsettled.select(DAY_KEY), unsettled.count()))
             changes = changes.where(~F.col("recount")).unionByName(recounted.join(unsettled, DAY_KEY))
         rows = changes.drop("recount").withColumn("deleted", F.col("action") == "delete")
         return store.daily.upsert(rows, tag).drop("deleted")

@@ -70,3 +70,13 @@ def test_the_daily_means_are_built_in_one_shuffle(spark, stocked, meter):
         built = refresh_daily(spark, stocked.store_path)
     assert tuples(built, "subject_id", "date", "weight") == stocked.log("subject_id", "date", "weight")
     assert usage.shuffled == ROWS
+
+
+def test_a_refresh_and_its_recount_shuffle_little_but_the_changed_days(spark, stocked, meter):
+    stocked.store_readings(*(reading("s7", offset, 1e300, 2) for offset in range(DAYS)))
+    refresh_daily(spark, stocked.store_path)
+    stocked.correct_readings(*(reading("s7", offset, 70.0, 2) for offset in range(DAYS)))
+    with meter() as usage:
+        changed = refresh_daily(spark, stocked.store_path)
+    assert tuples(changed, "subject_id", "weight") == [("s7", 75.0)] * DAYS
+    assert usage.shuffled < ROWS / 5
