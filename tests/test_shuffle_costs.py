@@ -80,3 +80,10 @@ def test_a_refresh_and_its_recount_shuffle_little_but_the_changed_days(spark, st
         changed = refresh_daily(spark, stocked.store_path)
     assert tuples(changed, "subject_id", "weight") == [("s7", 75.0)] * DAYS
     assert usage.shuffled < ROWS / 5
+
+
+def test_erasure_leaves_open_accounts_unshuffled(spark, stocked, meter):
+    with meter() as usage:
+        erase_from(stocked.store.measurements, "measurements", spark.sql("SELECT 's7' AS subject_id"))
+    assert stocked.log("subject_id") == sorted([(f"s{n}",) for n in range(SUBJECTS) if n != 7] * DAYS)
+    assert usage.shuffled < ROWS / 2
