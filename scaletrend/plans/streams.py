@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scaletrend.clock import Clock
 from scaletrend.jobs.daily import refresh_daily
+from scaletrend.operators.bloom import thinned
 from scaletrend.operators.log import finite_values, with_stored_version
 from scaletrend.plans.rehearsal import SYNCED_TABLES, Rehearsal
 from scaletrend.schemas import DOC_KEY, WEIGHIN_SESSIONS
@@ -30,8 +31,9 @@ def stream_group_sync(spark: SparkSession, data_dir: str, clock: Clock = SNAPSHO
     """The final state of each row that the group stream writes, and whether the log had its id before."""
     run = Rehearsal(spark, data_dir)
     log = run.seed_store().measurements
-    before = log.read()
+    seeded = log.version
     _stream_feeds(run, ingest.stream_group_feed, clock, "group_feed")
+    before = thinned(log.read(version=seeded), log.written_after(seeded).select(DOC_KEY))
     written = with_stored_version(log.read().where(F.col("fetch_seq").isNotNull()), before)
     return written.select(*DOC_KEY, "date", "weight", "body_fat", "fetch_seq", "replaced")
 

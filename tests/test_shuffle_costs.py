@@ -87,3 +87,8 @@ def test_erasure_leaves_open_accounts_unshuffled(spark, stocked, meter):
         erase_from(stocked.store.measurements, "measurements", spark.sql("SELECT 's7' AS subject_id"))
     assert stocked.log("subject_id") == sorted([(f"s{n}",) for n in range(SUBJECTS) if n != 7] * DAYS)
     assert usage.shuffled < ROWS / 2
+
+
+@pytest.mark.parametrize(("name", "sql"), [("stream_group_sync", streams_sql), ("screen_closed_accounts", ingest_sql)])
+def test_filtered_plans_give_the_same_rows(spark, awkward_dir, name, sql):
+    assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(getattr(sql, name.upper()), awkward_dir), 1e-9)
