@@ -89,6 +89,20 @@ def test_erasure_leaves_open_accounts_unshuffled(spark, stocked, meter):
     assert usage.shuffled < ROWS / 2
 
 
+@pytest.mark.parametrize(("max_words", "most_shuffled"), [(bloom.MAX_WORDS, 20_000), (1, 200_000)])
+def test_reading_a_republished_series_shuffles_its_subjects(site, meter, monkeypatch, max_words, most_shuffled):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    series = PageTables(site.spark, site.path("page")).series
+    points = site.spark.range(100_000).selectExpr("string(id div 200) AS subject_id", "int(id) AS point_idx")
+    series.replace(points.withColumn("value", F.lit(1.0)))
+    series.upsert(points.where("point_idx < 60000").withColumn("value", F.lit(2.0)))
+    series.upsert(points.where("point_idx < 200").withColumn("deleted", F.lit(True)))
+    with meter() as usage:
+        values = tuples(series.read(), "point_idx", "value")
+    assert values == [(n, 2.0 if n < 60_000 else 1.0) for n in range(200, 100_000)]
+    assert usage.shuffled < most_shuffled
+
+
 @pytest.mark.parametrize(("name", "sql"), [("stream_group_sync", streams_sql), ("screen_closed_accounts", ingest_sql)])
 def test_filtered_plans_give_the_same_rows(spark, awkward_dir, name, sql):
     assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(getattr(sql, name.upper()), awkward_dir), 1e-9)
