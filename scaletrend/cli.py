@@ -76,6 +76,7 @@ _OPTIONS = {
     "landed_path": {"help": "folder of landed files"},
     "kind": {"choices": ARCHIVED_INPUTS, "help": "what the landed files hold"},
     "export_path": {"help": "folder of the exports of the log"},
+    "gzipped": {"action": argparse.BooleanOptionalAction, "help": "compress the files; default: as the last export"},
     "closed_path": {"help": "Parquet table with the subject_id of each closed account"},
     "log_path": {"help": "Parquet files of measurements"},
     "markers_path": {"help": "Parquet table of sync markers"},

@@ -10,6 +10,7 @@ from scaletrend.operators.documents import encode_documents
 from scaletrend.operators.quarantine import quarantine_records
 from scaletrend.schemas import RAW_DOCUMENTS
 from scaletrend.sources.files import Folder, Journal
+from scaletrend.sources.landing import GZIPPED_JSON
 from scaletrend.sources.store import STRAY, Store
 
 SOURCE = "export"
@@ -17,24 +18,27 @@ SOURCE = "export"
 _FOLDER_PREFIX = "documents-"
 
 
-def export_documents(spark: SparkSession, store_path: str, export_path: str) -> DataFrame:
+def export_documents(spark: SparkSession, store_path: str, export_path: str, gzipped: bool | None = None) -> DataFrame:
     """Write every dated row of the log as a JSON document that the import can read, and quarantine the undated ones.
 
     Each run fills a new folder under ``export_path``, which replaces the last as the :func:`current_export` once it is
-    complete. Returns the documents as read back, each with its ``shape``.
+    complete. Its files are ``gzipped`` or plain; by default as the last export's were, so that its readers can go on,
+    and plain at first. Returns the documents as read back, each with its ``shape``.
     """
     store, exports, folder = Store(spark, store_path), _exports(spark, export_path), _FOLDER_PREFIX + uuid4().hex
     if not store.measurements.version:
         raise FileNotFoundError(f"{store_path} has no measurement log; exporting would blank the export")
+    if gzipped is None and (last := exports.last_number()):
+        gzipped = exports.read(last).get("gzipped")
     documents = encode_documents(store.scan_measurements().where(F.isnotnull("date")))
     undated = store.measurements.read([STRAY]).where(F.isnull("date"))
     rejected = undated.withColumns({"reason": F.lit("undated"), "body": F.lit(None).cast("string")})
     concurrently(
         spark,
-        lambda: documents.write.json(f"{export_path}/{folder}"),
+        lambda: documents.write.options(**(GZIPPED_JSON if gzipped else {})).json(f"{export_path}/{folder}"),
         lambda: store.quarantine.upsert(quarantine_records(rejected, SOURCE, ["doc_id"], ["weight", "body_fat"])),
     )
-    exports.write(exports.last_number() + 1, {"folder": folder})
+    exports.write(exports.last_number() + 1, {"folder": folder, "gzipped": bool(gzipped)})
     exported = spark.read.schema(documents.schema).json(current_export(spark, export_path), mode="FAILFAST")
     return exported.select(*RAW_DOCUMENTS.names, "shape")
 

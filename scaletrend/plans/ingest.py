@@ -145,7 +145,7 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as documents, and return each with the values that an import would read from it."""
     run = Rehearsal(spark, data_dir)
     run.seed_store()
-    exported = decode_documents(exports.export_documents(spark, run.store_path, run.output_path))
+    exported = decode_documents(exports.export_documents(spark, run.store_path, run.output_path, gzipped=True))
     return exported.select(*DOC_KEY, "shape", "body", "date", "weight", "body_fat", "ingested_at")
 
 

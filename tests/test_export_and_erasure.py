@@ -149,3 +149,13 @@ def test_each_landed_file_is_archived_once_and_closed_accounts_leave_the_archive
     archived = tuples(site.store.archive("manual_entries").read(), "subject_id", "weight")
     assert archived == [("open", 8.0), ("open", 8.0), ("open", 81.0)]
     assert site.store.blocked.read().count() == 1
+
+
+def test_a_gzipped_export_stays_gzipped_and_can_be_imported(spark, site):
+    site.store_readings(reading("a", 0, 80.5), reading("b", 1, 70.25))
+    export_documents(spark, site.store_path, site.path("export"), gzipped=True)
+    export_documents(spark, site.store_path, site.path("export"))
+    folder = current_export(spark, site.path("export"))
+    assert {file.suffix for file in Path(folder).glob("part-*")} == {".gz"}
+    imported = import_documents(spark, folder, site.path("other store"))
+    assert tuples(imported, "subject_id", "weight") == [("a", 80.5), ("b", 70.25)]
