@@ -17,10 +17,11 @@ from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.feeds import FeedSync, GroupSync, SummarySync
 from scaletrend.jobs.manual import judge_entries
 from scaletrend.jobs.scheduled import Run, run_sources
+from scaletrend.operators.bloom import thinned
 from scaletrend.operators.log import READING_KEY, new_readings, scan_days
 from scaletrend.operators.manual_entries import ENTRY_KEY
 from scaletrend.operators.skew import lookup_join
-from scaletrend.schemas import DOC_KEY, GROUP, MANUAL, RUN_REPORTS, SUMMARY
+from scaletrend.schemas import DAY_KEY, DOC_KEY, GROUP, MANUAL, RUN_REPORTS, SUMMARY
 from scaletrend.sources.landing import MANUAL_FILES
 from scaletrend.sources.scratch import Stage, staging
 from scaletrend.sources.snapshot import read_subjects
@@ -101,11 +102,13 @@ def _of_feed(feed: type[FeedSync], subjects: DataFrame, store: Store, run: Run,
     if feed is GroupSync:
         rows = GroupSync.winners(batch.readings, before)
         days = first_delivered.groupBy("subject_id", day_id(F.col("date")).alias("doc_id")).max("fetch_seq")
-        stored = days.toDF(*DOC_KEY, "delivered_in").join(now.select(*DOC_KEY, "fetch_seq"), DOC_KEY, "left")
+        candidates = thinned(now, accepted.select("subject_id", day_id(F.col("date")).alias("doc_id")))
+        stored = days.toDF(*DOC_KEY, "delivered_in").join(candidates.select(*DOC_KEY, "fetch_seq"), DOC_KEY, "left")
         unaccounted = stored.where(F.isnull("fetch_seq") | (F.col("fetch_seq") < F.col("delivered_in")))
     else:
         rows = new_readings(batch.readings, scan_days(before, batch.readings)).withColumn("replaced", F.lit(False))
-        delivered, stored = (side.select(READING_KEY).distinct() for side in (first_delivered, before.union(now)))
+        candidates = thinned(before.union(now), accepted.select(DAY_KEY))
+        delivered, stored = (side.select(READING_KEY).distinct() for side in (first_delivered, candidates))
         unaccounted = delivered.join(stored, READING_KEY, "anti")
     records = stage(batch.rejections)
     return _Expectation(feed.source, batch.items.distinct(), records, stage(rows), now, unaccounted)
@@ -129,7 +132,7 @@ def _verify(store: Store, expected: _Expectation, quarantined: DataFrame) -> Non
         return counted.where(F.col("copies") != 1).select(fault.alias("fault"))
 
     origin = ["subject_id", "entry_seq" if expected.source == MANUAL else "fetch_seq", "date", "weight"]
-    in_log = not_there_once("log", expected.rows, expected.log, origin, origin)
+    in_log = not_there_once("log", expected.rows, thinned(expected.log, expected.rows.select(DAY_KEY)), origin, origin)
     in_quarantine = not_there_once("quarantine", expected.records, quarantined, ["record_id"], ["subject_id", "item_id"])
     dropped = expected.unaccounted.select(F.to_json(F.struct(F.lit("no table").alias("in"), "*")))
     if faults := in_log.union(in_quarantine).union(dropped).take(_EXAMPLES):

@@ -49,8 +49,8 @@ class Ledger(Table):
         A stream that tracks the heads since they were last raised passes its ``later_heads``, and need not raise them.
         If the ``subject_ids`` of the deliveries are given, other subjects' heads are skipped.
         """
-        if not self.version:
-            return self.read()
+        if not self.version or version == 0:
+            return self.read(version=version)
         heads = self.heads.rows_of(subject_ids)
         if (later := self._unraised() if later_heads is None else later_heads) is not None:
             heads = self._highest(heads.union(later.select(heads.columns)))
@@ -63,7 +63,9 @@ class Ledger(Table):
             return self.read().limit(0)
         pushed = self._naming(suspects) if count <= MAX_NAMED else number.between(least, most)
         history = self.rows_of(subject_ids if count > MAX_NAMED else None, version)
-        return stage(bloom_prefilter(history.where(pushed), suspects, count))
+        found, found_rows = observed(stage, bloom_prefilter(history.where(pushed), suspects, count), F.count("*"))
+        # Spark drops a join with a frame that it knows to be empty, and so the shuffle of all the deliveries.
+        return found if found_rows else found.limit(0)
 
     def _unraised(self) -> DataFrame | None:
         seen = int(self.heads.position(_HISTORY_VERSION) or 0)

@@ -103,6 +103,20 @@ def test_reading_a_republished_series_shuffles_its_subjects(site, meter, monkeyp
     assert usage.shuffled < most_shuffled
 
 
+def test_reconciling_shuffles_little_but_the_delivered_days(spark, stocked, meter):
+    stocked.enrol(subject("s7"))
+    refresh_daily(spark, stocked.store_path)
+    landed = (
+        stocked.land("summary", *(summary_row("s7", 1, offset, weight=81000) for offset in range(6))),
+        stocked.land("group", response("s7", 1, *(group(at(offset), (1, 82, 0)) for offset in range(6)))),
+        stocked.land("entries", entry("s7", 1, 1, 85.0)),
+    )
+    with meter() as usage:
+        report = reconcile_sync_run(spark, *landed, stocked.subjects_path, stocked.store_path, CLOCK)
+    assert tuples(report, "source", "inserted") == [("group", 6), ("manual", 1), ("summary", 6)]
+    assert usage.shuffled < ROWS / 4
+
+
 @pytest.mark.parametrize(("name", "sql"), [("stream_group_sync", streams_sql), ("screen_closed_accounts", ingest_sql)])
 def test_filtered_plans_give_the_same_rows(spark, awkward_dir, name, sql):
     assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(getattr(sql, name.upper()), awkward_dir), 1e-9)
