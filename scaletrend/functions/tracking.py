@@ -1,6 +1,7 @@
 """Telling apart the people in one series of weights, with a one-dimensional Kalman filter for each."""
 
 from itertools import pairwise
+from math import inf, log
 
 import numpy as np
 from pyspark.sql import Column
@@ -20,37 +21,37 @@ def person_numbers(days: Column, weights: Column, counts: Column) -> Column:
 
 
 def _track(days: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Score a whole day against all people at once, and then update each by the mean of their readings."""
-    seen, numbers = np.log(weights), np.empty(len(days))
+    """Score a whole day against all people, and then update each by the mean of their readings.
+
+    Most days have one reading and most accounts one or two people, for which plain floats are far faster than arrays.
+    """
+    bounds = [0, *(np.flatnonzero(np.diff(days)) + 1).tolist(), len(days)]
+    dates, seen, sizes, numbers = days.tolist(), np.log(weights).tolist(), counts.tolist(), []
+    scatter, wander, widest, gate = _SCATTER**2, _WANDER**2, _MAX_UNCERTAINTY**2, _GATE_SIGMAS**2
+    out_of_reach, alike = 2 * gate * (widest + scatter), 2 * (_GATE_SIGMAS * _SCATTER) ** 2
     # What is known of each person: the logarithm of their weight, as of a day, and its variance.
-    level, last_day, variance = np.empty((3, 0))
-    for first, end in pairwise([0, *(np.flatnonzero(np.diff(days)) + 1).tolist(), len(days)]):
-        day, levels, sizes = days[first], seen[first:end], counts[first:end]
-        away = day - last_day
-        expected = np.minimum(variance + _WANDER**2 * away + (_DRIFT * away) ** 2, _MAX_UNCERTAINTY**2)
-        numbers[first:end] = people = _assign(levels, level, expected + _SCATTER**2)
-        if (newcomers := people.max() + 1 - len(level)) > 0:
-            unknown = np.repeat([[0], [day], [np.inf], [np.inf]], newcomers, axis=1)
-            level, last_day, variance, expected = np.hstack([[level, last_day, variance, expected], unknown])
-
-        readings = np.bincount(people, sizes)
-        present = readings.nonzero()
-        variance[present] = 1 / (1 / expected[present] + readings[present] / _SCATTER**2)
-        deviations = np.bincount(people, sizes * (levels - level[people]))
-        level[present] += variance[present] * deviations[present] / _SCATTER**2
-        last_day[present] = day
-    return numbers
-
-
-def _assign(levels: np.ndarray, known: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """The likeliest person for each of a day's ascending ``levels``. Those too far from everybody make new people."""
-    surprise = (levels[:, None] - known) ** 2 / spread
-    plausible = surprise <= _GATE_SIGMAS**2
-    cost = np.where(plausible, surprise + np.log(spread), np.inf)
-    people = cost.argmin(axis=1) if len(known) else np.zeros(len(levels), int)
-    strangers, number = np.flatnonzero(~plausible.any(axis=1)), len(known)
-    while len(strangers):
-        alike = (levels[strangers] - levels[strangers[0]]) ** 2 <= 2 * (_GATE_SIGMAS * _SCATTER) ** 2
-        people[strangers[alike]] = number
-        strangers, number = strangers[~alike], number + 1
-    return people
+    people: dict[int, tuple[float, float, float]] = {}
+    for first, end in pairwise(bounds):
+        day, present, newcomer, newcomer_level = dates[first], {}, len(people) - 1, -inf
+        for position in range(first, end):
+            value, size, lowest, match = seen[position], sizes[position], inf, None
+            for number, (level, last_day, variance) in people.items():
+                if (distance := (value - level) * (value - level)) > out_of_reach:
+                    continue
+                away = day - last_day
+                expected = min(variance + wander * away + (_DRIFT * away) * (_DRIFT * away), widest)
+                surprise = distance / (expected + scatter)
+                if surprise <= gate and (cost := surprise + log(expected + scatter)) < lowest:
+                    lowest, match = cost, (number, level, expected)
+            if match is None:
+                # A day's weights ascend, so a stranger is like the last newcomer or like none.
+                if (value - newcomer_level) * (value - newcomer_level) > alike:
+                    newcomer, newcomer_level = newcomer + 1, value
+                match = newcomer, 0.0, inf
+            readings, deviation = present.get(match, (0, 0.0))
+            present[match] = readings + size, deviation + size * (value - match[1])
+            numbers.append(match[0])
+        for (number, level, expected), (readings, deviation) in present.items():
+            variance = 1 / (1 / expected + readings / scatter)
+            people[number] = level + variance * deviation / scatter, day, variance
+    return np.array(numbers, float)
