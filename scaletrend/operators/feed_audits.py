@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scaletrend.clock import Clock
+from scaletrend.operators.bloom import bloom_prefilter
 from scaletrend.operators.group_feed import decode_groups, last_group_per_day
 from scaletrend.operators.markers import sync_windows, with_window_start
-from scaletrend.operators.skew import lookup_join
 from scaletrend.operators.summary_feed import PAYLOAD_KEY, fetch_attempts
 from scaletrend.schemas import DAY_KEY, GROUP, SUMMARY
 from scaletrend.sources.scratch import materialize
@@ -105,18 +105,20 @@ def lost_summary_days(
     day = F.col("date")
     moves_marker = F.col("has_weight") & day.between(F.col("start_date"), clock.today)
     next_marker = F.coalesce(F.max(F.when(moves_marker, day)).over(Window.partitionBy("subject_id")), "marker_date")
+    # Spark takes the fetched days for far smaller than they are, and without the hints would broadcast them all.
     passed = materialize(
         fetch_attempts(feed)
-        .join(sync_windows(subjects, markers, clock, [SUMMARY]), "subject_id")
+        .join(sync_windows(subjects, markers, clock, [SUMMARY]).hint("merge"), "subject_id")
         .withColumn("next_marker", next_marker)
         .where(F.col("all_failed") & (day < F.col("next_marker")))
+        .select(*DAY_KEY, "next_marker", "attempts")
     )
-    on_those_days = lookup_join(log, passed.select(DAY_KEY), DAY_KEY, "semi")
-    stored = on_those_days.groupBy(DAY_KEY).agg(
+    candidates = bloom_prefilter(log, passed.select(DAY_KEY), passed.count())
+    stored = candidates.groupBy(DAY_KEY).agg(
         F.count("*").alias("other_rows"), F.count_if(F.col("source") == SUMMARY).alias("summary_rows")
     )
     return (
-        passed.join(stored, DAY_KEY, "left")
+        passed.join(stored.hint("merge"), DAY_KEY, "left")
         .fillna(0, ["other_rows", "summary_rows"])
         .where(F.col("summary_rows") == 0)
         .select(*DAY_KEY, "next_marker", "attempts", "other_rows")
