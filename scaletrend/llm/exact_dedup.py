@@ -27,6 +27,9 @@ _STATE_STORE = {
     # An executor's stores share one memory budget, and none reserves disk space ahead of its data.
     "rocksdb.boundedMemoryUsage": "true",
     "rocksdb.allowFAllocate": "false",
+    # That budget lies outside the heap, beside the Python workers that earlier jobs have left idle.
+    "rocksdb.maxMemoryUsageMB": "96",
+    "rocksdb.writeBufferSizeMB": "16",
 }
 
 # The hits on one digest are compared in lanes of about this size, each with its own copy of the witness.

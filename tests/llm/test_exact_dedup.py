@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scaletrend.llm import queries, queries_sql
-from scaletrend.llm.exact_dedup import CopyIndex, drop_copies, find_copies
+from scaletrend.llm.exact_dedup import CopyIndex, _session_with_disk_state, drop_copies, find_copies
 from scaletrend.llm.located import ParquetRows
 from scaletrend.sources.table import Table
 from tests.compare import assert_same_rows
@@ -126,3 +126,10 @@ def test_a_file_that_lands_later_changes_no_result(spark, tmp_path, monkeypatch,
     kept = drop_copies(docs)
     land("after")
     assert rows_of(kept, "doc_id") == [(5,), (6,)]
+
+
+def test_the_state_takes_little_memory_outside_the_heap(spark):
+    settings, prefix = _session_with_disk_state(spark).conf, "spark.sql.streaming.stateStore.rocksdb"
+    assert settings.get(f"{prefix}.boundedMemoryUsage") == "true"
+    assert int(settings.get(f"{prefix}.writeBufferSizeMB")) < int(settings.get(f"{prefix}.maxMemoryUsageMB")) <= 128
+    assert spark.conf.get(f"{prefix}.maxMemoryUsageMB", None) is None
