@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scaletrend.llm.joins import attach
 from scaletrend.llm.texts import whole_text
+from scaletrend.operators.bloom import bloom_split
 from scaletrend.sources.scratch import materialize
 
 # Among a trillion distinct lines, two share a hash of this size with a chance below 1e-14.
@@ -18,15 +19,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 
     Lines end at ``\\n`` and are compared without surrounding ASCII white space and with A-Z in lower case. Blank lines
     always stay, and the other survivors keep their spelling and order. Only hashes and positions are counted and
-    grouped; the texts meet their lists of dropped positions in a single join.
+    grouped. Texts that lose a line are shuffled once, to meet their dropped positions, and a Bloom filter lets nearly
+    all others pass by.
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Every row gets a result,
     null ids included. Rows equal in id and text count as one document, and so does a document that repeats a line.
     A very long text must fit in one task, with its list of lines. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    texts = docs.select(F.struct("doc_id", F.xxhash64(whole_text()).alias("hash")).alias("document"), _lines())
-    keyed = texts.select("document", F.posexplode("lines").alias("position", "line"))
+    document = F.struct("doc_id", F.xxhash64(whole_text()).alias("hash"))
+    texts = docs.select(document.alias("document"), whole_text().alias("text"))
+    keyed = texts.select("document", F.posexplode(_lines()).alias("position", "line"))
     trimmed = keyed.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where(F.col("line") != "")
     lines = materialize(trimmed.select("document", "position", _line_hash(F.col("line")).alias("line_hash")))
 
@@ -35,9 +38,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     doomed = attach(lines, common, ["line_hash"], ["document", "position"], "semi")
     drops = materialize(doomed.groupBy("document").agg(F.collect_set("position").alias("dropped")))
 
+    suspects, untouched = bloom_split(texts, drops.select("document"), drops.count())
+    # Positions compress so well that, going by the size of their files, Spark might broadcast millions.
+    marked = suspects.join(drops.hint("merge"), "document", "left").unionByName(untouched, allowMissingColumns=True)
+
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     survivors = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    return texts.join(drops, "document", "left").select(
+    return marked.withColumn("lines", _lines()).select(
         "document.doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         F.size(dropped).cast("long").alias("n_dropped"),
@@ -46,7 +53,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 
 
 def _lines() -> Column:
-    return F.split(whole_text(), "\n").alias("lines")
+    return F.split("text", "\n")
 
 
 def _line_hash(line: Column) -> Column:

@@ -44,5 +44,15 @@ def test_a_hot_line_and_a_very_long_text_on_the_plan_for_large_inputs(spark, lar
     assert rows[1:] == [(n + 1, 2, 1, str(n)) for n in range(20)]
 
 
+def test_texts_that_lose_no_line_stay_out_of_the_shuffle(spark, meter):
+    # Each text is 6,400 hex digits, made up for the test, and every twentieth has a footer.
+    digits = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, '/', n), 256)), '')"
+    docs = spark.range(1_000).selectExpr("id AS doc_id", f"concat({digits}, if(id % 20 = 0, '\\nfooter', '')) AS text")
+    with meter() as usage:
+        rows = rows_of(drop_common_lines(docs).selectExpr("doc_id", "n_dropped", "length(text) AS size"))
+    assert rows == [(n, int(n % 20 == 0), 6_400) for n in range(1_000)]
+    assert usage.shuffled_bytes < 1_000 * 6_400 / 5
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []
