@@ -50,8 +50,9 @@ def admit(store: Store, records: DataFrame, files: LandedFiles, source: str) ->
         return salted_join(keyed, closed, _KEY, hot, list(files.required), how)
 
     record_id = F.sha2(F.to_json(F.struct(F.lit(source), *files.required, "unreadable")), 256)
-    blocked = matching("semi").select("account", F.lit(source).alias("source"), record_id.alias("record_id"))
-    store.blocked.upsert(blocked.distinct())
+    # Keys compress in a shuffle and their digests do not, so copies are dropped first.
+    blocked = matching("semi").select(*_KEY, *files.required, "unreadable").distinct()
+    store.blocked.upsert(blocked.select(*_KEY, F.lit(source).alias("source"), record_id.alias("record_id")))
     return matching("anti").select(records.columns)
 
 

@@ -10,7 +10,7 @@ from scaletrend.jobs.concurrency import concurrently
 from scaletrend.jobs.daily import cache_roster, cached_daily_table, refresh_daily_if_kept
 from scaletrend.jobs.exports import export_documents, export_folders
 from scaletrend.jobs.publish import PageTables
-from scaletrend.operators.bloom import bloom_split
+from scaletrend.operators.bloom import bloom_prefilter, bloom_split
 from scaletrend.operators.skew import hot_among, salted_join
 from scaletrend.sources.scratch import materialize, observed
 from scaletrend.sources.store import LOG_VERSION, Store
@@ -80,8 +80,12 @@ def erase_from(table: Table, name: str, closed: DataFrame, tag: str = "") -> Dat
     sizes, found = observed(materialize, flagged.fillna({"erased": False}), F.count_if("erased"))
     if found or not table.on_file().select(_KEY).distinct().join(closed, _KEY, "semi").isEmpty():
         # Rows that are certainly of open accounts go from file to file as they lie, without a shuffle.
-        suspects, cleared = bloom_split(before, sizes.where("erased").select(_KEY), found)
-        spared = salted_join(suspects, closed, _KEY, hot_among(sizes, _KEY), before.columns, "anti")
+        erased = sizes.where("erased").select(_KEY)
+        suspects, cleared = bloom_split(before, erased, found)
+        # Those that are certainly of closed ones are dropped where they lie.
+        mistaken = bloom_prefilter(sizes.where(~F.col("erased")).select(_KEY), erased, found)
+        in_doubt = bloom_prefilter(suspects, mistaken, found)
+        spared = salted_join(in_doubt, closed, _KEY, hot_among(sizes, _KEY), before.columns, "anti")
         after = table.replace(cleared.unionByName(spared), tag, arranged=True)
     else:
         table.end_history(tag)

@@ -3,6 +3,8 @@
 Subtracting a double does not undo adding it, and an infinity cannot be subtracted at all. So infinities are counted,
 and each finite value is split into a ``high`` multiple of 2^-16 and the ``low`` rest. For values of ordinary size the
 sums of both are exact, so a day's mean depends only on the readings that it has now, not on how it came by them.
+
+A day stores null for a sum that equals the same part of its mean, as those of a single reading always do.
 """
 
 from collections.abc import Sequence
@@ -54,9 +56,10 @@ def apply_deltas(daily: DataFrame, deltas: DataFrame) -> DataFrame:
     time_gone = F.col("last_removed").eqNullSafe(old["last_ingested_at"]) & F.isnotnull("last_removed")
     time_unknown = time_gone & (old["timed"] + F.col("timed_removed") > 0)
     time_overtaken = (F.col("last_added") > F.col("last_removed")).eqNullSafe(True)
+    implied = _implied_sums(old)
     merged = deltas.join(stored, DAY_KEY, "left").select(
         *DAY_KEY,
-        *((F.col(name) + F.zeroifnull(old[name])).alias(name) for name in _terms()),
+        *((F.col(name) + F.coalesce(old[name], implied.get(name, F.lit(0)))).alias(name) for name in _terms()),
         F.greatest("last_added", F.when(~time_gone, old["last_ingested_at"])).alias("last_ingested_at"),
         old["weight"].alias("old_weight"),
         old.isNull().alias("is_new"),
@@ -76,20 +79,31 @@ def _terms() -> dict[str, Column]:
     terms = {"readings": F.lit(1), "timed": one_if(F.isnotnull("ingested_at"))}
     for name in _MEASURES:
         value = F.col(name)
-        amount = F.coalesce(finite(value), F.lit(0.0))
-        low = amount % _STEP
         terms |= {
             f"{name}_count": one_if(is_finite(value)),
             f"{name}_infinite": one_if(~is_finite(value) & ~F.isnan(value)),
-            f"{name}_high": amount - low,
-            f"{name}_low": low,
+            **_split(name, value),
         }
     return terms
 
 
+def _split(name: str, value: Column) -> dict[str, Column]:
+    """The two parts of a measure's value, which are zero unless it is finite."""
+    amount = F.coalesce(finite(value), F.lit(0.0))
+    low = amount % _STEP
+    return {f"{name}_high": amount - low, f"{name}_low": low}
+
+
+def _implied_sums(day: Column | DataFrame) -> dict[str, Column]:
+    """What the null sums of a ``day`` stand for."""
+    return {part: amount for name in _MEASURES for part, amount in _split(name, day[name]).items()}
+
+
 def _with_means(days: DataFrame, *more: Column | str) -> DataFrame:
     def mean(name: str) -> Column:
         total = F.col(f"{name}_high") + F.col(f"{name}_low")
         return F.when(F.col(f"{name}_infinite") == 0, finite(F.try_divide(total, f"{name}_count")))
 
-    return days.withColumns({name: mean(name) for name in _MEASURES}).select(*DAILY_SUMS.names, *more)
+    days = days.withColumns({name: mean(name) for name in _MEASURES})
+    sums = {part: F.when(F.col(part) != amount, F.col(part)) for part, amount in _implied_sums(days).items()}
+    return days.withColumns(sums).select(*DAILY_SUMS.names, *more)

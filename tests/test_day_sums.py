@@ -7,7 +7,7 @@ from scaletrend import schemas
 from scaletrend.jobs.daily import refresh_daily
 from scaletrend.operators.daily import daily_means
 from scaletrend.operators.day_sums import day_sums
-from tests.builders import at, day, reading
+from tests.builders import at, day, reading, tuples
 from tests.compare import assert_same_rows
 
 VALUES = [None, math.nan, math.inf, -math.inf, 1e300, 1e10, 0.0, -3.7, *(70 + n / 7 for n in range(24))]
@@ -38,3 +38,14 @@ def test_random_appends_and_corrections_end_in_the_same_bits_as_a_rebuild(spark,
         assert_same_rows(daily, daily_means(log))
         ordinary = "coalesce(greatest(weight, body_fat), 0) < 100"
         assert daily.where(ordinary).exceptAll(day_sums(log).select(daily.columns)).isEmpty()
+
+
+def test_a_single_reading_is_stored_once_and_still_counts_when_another_follows(spark, site):
+    site.store_readings(reading("a", 0, 80.1, body_fat=20.3))
+    refresh_daily(spark, site.store_path)
+    sums = "weight_high", "weight_low", "body_fat_high", "body_fat_low"
+    assert tuples(site.store.daily.read(), "weight", "body_fat", *sums) == [(80.1, 20.3, None, None, None, None)]
+
+    site.store_readings(reading("a", 0, 70.7, 2, body_fat=None))
+    refresh_daily(spark, site.store_path)
+    assert tuples(site.store.daily.read(), "weight", "body_fat") == [((80.1 + 70.7) / 2, 20.3)]

@@ -89,6 +89,17 @@ def test_erasure_leaves_open_accounts_unshuffled(spark, stocked, meter):
     assert usage.shuffled < ROWS / 2
 
 
+@pytest.mark.parametrize(("max_words", "most_shuffled"), [(bloom.MAX_WORDS, 10_000), (1, 110_000)])
+def test_erasure_leaves_closed_accounts_unshuffled(site, meter, monkeypatch, max_words, most_shuffled):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    series = PageTables(site.spark, site.path("page")).series
+    series.replace(site.spark.range(100_000).selectExpr("string(id div 200) AS subject_id", "int(id) AS point_idx"))
+    with meter() as usage:
+        erase_from(series, "series", site.spark.range(250).selectExpr("string(id) AS subject_id"))
+    assert tuples(series.read(), "point_idx") == [(n,) for n in range(50_000, 100_000)]
+    assert usage.shuffled < most_shuffled
+
+
 @pytest.mark.parametrize(("max_words", "most_shuffled"), [(bloom.MAX_WORDS, 20_000), (1, 200_000)])
 def test_reading_a_republished_series_shuffles_its_subjects(site, meter, monkeypatch, max_words, most_shuffled):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
