@@ -53,10 +53,13 @@ def sync_windows(
     )
 
 
-def with_window_start(items: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``window_start`` to a feed's items, null for an unknown subject. Items are counted, so read twice."""
+def with_window_start(items: DataFrame, windows: DataFrame, *more: str) -> DataFrame:
+    """Add ``window_start`` and ``more`` of the window's columns to a feed's items, null for an unknown subject.
+
+    Items are counted, so read twice.
+    """
     key = ["subject_id"]
-    starts = windows.select(*key, F.col("start_date").alias("window_start"))
+    starts = windows.select(*key, F.col("start_date").alias("window_start"), *more)
     return salted_join(items, starts, key, hot_keys(items, key), ["fetch_seq", "date"], "left")
 
 
@@ -69,10 +72,12 @@ def screen_items(items: DataFrame, windows: DataFrame, clock: Clock, fetch_by_fe
     """
     defect, in_future = F.col("defect"), F.col("measured_at") > clock.now
     late, unreadable = F.col("date") < F.col("window_start"), defect.eqNullSafe("unreadable")
-    placed = with_window_start(items, windows)
     if fetch_by_fetch:
-        placed = lookup_join(placed, _passed_days(items.where(~unreadable & ~in_future)), DAY_KEY, "left")
-        late |= F.col("fetch_seq") > F.col("passed_in")
+        passed = _passed_days(items.where(~unreadable & ~in_future))
+        placed = with_window_start(items, windows.join(passed, "subject_id", "left"), "passed_in")
+        late |= F.col("fetch_seq") > F.try_element_at("passed_in", "date")
+    else:
+        placed = with_window_start(items, windows)
     reason = (
         F.when(unreadable, defect)
         .when(F.isnull("window_start"), "unknown_subject")
@@ -112,7 +117,7 @@ def new_fetches(screened: DataFrame, known_fetches: DataFrame, source: str) -> D
 
 
 def _passed_days(items: DataFrame) -> DataFrame:
-    """The days that are fetched again after the marker has passed them, and the fetch that it passes them in.
+    """Per subject, a map from each day that is fetched again behind the marker to the fetch that it was passed in.
 
     That is the first fetch with a weight for any later day. Finding it takes one row per subject and day, however
     many fetches there are, and makes the outcome independent of how fetches fall into batches.
@@ -123,8 +128,9 @@ def _passed_days(items: DataFrame) -> DataFrame:
         items.groupBy(DAY_KEY)
         .agg(first_weighed.alias("first_weighed"), F.max("fetch_seq").alias("last_fetch"))
         .withColumn("passed_in", F.min("first_weighed").over(later_days))
-        .where(F.col("last_fetch") > F.col("passed_in"))
-        .select(*DAY_KEY, "passed_in")
+        .where(F.isnotnull("date") & (F.col("last_fetch") > F.col("passed_in")))
+        .groupBy("subject_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "passed_in"))).alias("passed_in"))
     )
 
 
